@@ -1,0 +1,52 @@
+"""Lookups as text: one ``(key,value)`` line per manager or building."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leasecast.functions.common import DECIMAL_PATTERN, evaluated_once, is_finite, single_line
+from leasecast.operators.keyed import latest_per_key
+
+# Only the outer parentheses and the last comma count, so a key may hold either.
+_LINE = rf"(?s)\A\((.*),({DECIMAL_PATTERN})\)\z"
+
+
+def _is_code() -> Column:
+    return F.col("lookup_name") == "manager_code"
+
+
+def _with_value(lines: DataFrame) -> DataFrame:
+    """Add ``lookup_value``, which is null exactly for the invalid lines."""
+    text = F.regexp_extract("line_text", _LINE, 2)
+    code = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int").cast("double"))
+    score = text.try_cast("double")
+    value = F.when(_is_code(), code).when(is_finite(score), score)
+    return lines.select("*", evaluated_once(value).alias("lookup_value"))
+
+
+def read_lookup(lines: DataFrame) -> DataFrame:
+    """``(lookup_name, lookup_key, lookup_value)`` from numbered lines; a key's last line wins."""
+    entries = (
+        _with_value(lines)
+        .where(F.col("lookup_value").isNotNull())
+        .select(
+            "lookup_name",
+            F.regexp_extract("line_text", _LINE, 1).alias("lookup_key"),
+            "lookup_value",
+            "line_id",
+        )
+    )
+    return latest_per_key(entries, ["lookup_name", "lookup_key"], ["line_id"]).drop("line_id")
+
+
+def quarantine_lookup_lines(lines: DataFrame, run: str) -> None:
+    """Set the invalid lines aside in the folder of a run."""
+    invalid = _with_value(lines).where(F.col("lookup_value").isNull()).drop("lookup_value")
+    invalid.write.parquet(f"{run}/quarantine/lookup_lines")
+
+
+def write_lookup(lookups: DataFrame, path: str) -> None:
+    """Write lookups as text, one folder per lookup. A key with a line break has no text form."""
+    key, value = F.col("lookup_key"), F.col("lookup_value")
+    number = F.when(_is_code(), value.cast("int").cast("string")).otherwise(value.cast("string"))
+    line = single_line(F.format_string("(%s,%s)", key, number))
+    lookups.select("lookup_name", line).write.partitionBy("lookup_name").text(path)
