@@ -10,6 +10,7 @@ from leasecast.plans import (
     descriptions,
     evaluation,
     examples,
+    exchange,
     experiments,
     features,
     ingest,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     scoring,
     evaluation,
     profiling,
+    exchange,
     listings,
     labels,
     centers,

@@ -22,12 +22,6 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def single_line(text: Column) -> Column:
-    """``text`` for a text file; it fails the job rather than be read back as two lines."""
-    refusal = F.raise_error(F.concat(F.lit("a line of text cannot hold a line break: "), text))
-    return F.when(text.rlike(r"[\r\n]"), refusal).otherwise(text)
-
-
 def evaluated_once(value: Column) -> Column:
     """``value``, for a select of its own, in a form that Spark won't copy into later filters.
 

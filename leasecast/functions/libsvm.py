@@ -33,9 +33,10 @@ def is_example(numbers: Column) -> Column:
     return numbers.isNotNull() & numbers[0].isin(*CLASSES) & is_bounded
 
 
-def format_line(label: str = "label", slots: str = "slots") -> Column:
-    """The line for the named columns. Every number reads back as the same double."""
-    pairs = ", ".join(
-        f"concat('{index}:', nullif({slots}[{index - 1}], 0))" for index in _INDEXES
-    )
-    return F.expr(f"concat_ws(' ', string(double({label})), {pairs})")
+def format_line() -> Column:
+    """The line for the columns ``label`` and ``slots``. Numbers read back as the same doubles."""
+
+    def pair(value: Column, slot: Column) -> Column:
+        return F.when(value != 0, F.concat_ws(":", slot + 1, value))
+
+    return F.concat_ws(" ", F.col("label").cast("double"), F.transform("slots", pair))

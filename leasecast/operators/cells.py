@@ -36,7 +36,7 @@ def _pivot(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
         is_column = F.col("column_name") == name
         aggregates.append(F.max_by(field, F.when(is_column, F.struct(*CELL_ORDER))).alias(name))
         aggregates.append(F.bool_or(is_column).alias(f"has_{name}"))
-    return cells.groupBy("dataset", "row_id").agg(*aggregates)
+    return cells.groupBy("row_id", "dataset").agg(*aggregates)
 
 
 def align_columns(cells: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leasecast.functions.labels import declare_classes
-from leasecast.operators.text import hashed_tfidf_stages
+from leasecast.functions.text import TERM_PATTERN
 from leasecast.recipe import FIT_SEED
 from leasecast.runtime import arrange_for_fitting, cached
 from leasecast.schema import CLASSES, SLOTS
@@ -58,10 +58,18 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
 
     The weights aren't standardised, as that would undo the IDF and let rare terms be memorised.
     """
-    regression = LogisticRegression(
-        featuresCol="term_weights", family="multinomial", regParam=0.1, standardization=False
-    )
-    stages = [*hashed_tfidf_stages(DESCRIPTION_BUCKETS), regression]
+    stages = [
+        RegexTokenizer(
+            inputCol="description",
+            outputCol="terms",
+            pattern=TERM_PATTERN,
+            gaps=False,
+            toLowercase=False,
+        ),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=DESCRIPTION_BUCKETS),
+        IDF(inputCol="term_counts", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=0.1, standardization=False),
+    ]
     return _fit(stages, training.select(key, "label", "description"), key, len(CLASSES))
 
 

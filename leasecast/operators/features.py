@@ -51,14 +51,16 @@ class FeatureEncoder:
         A listing is complete when none of its features is null.
         """
         has_scores = all(self._track_records.fallback_score(e) is not None for e in ENTITIES)
-        own_features = with_tag_flags(listings, self._tags).withColumns(
+        own_features = listings.withColumns(
             {
                 **row_features(),
                 "neighborhood": assign_neighborhood(self._centers),
                 "is_complete": is_complete() & F.lit(has_scores),
             }
         )
-        features = self._track_records.attach(own_features)
+        # The flags come second, so that they get a projection to themselves. The code generated
+        # for all features in one is too long for the JVM to compile, and runs four times slower.
+        features = self._track_records.attach(with_tag_flags(own_features, self._tags))
         return features.select("row_id", *keep, *SLOTS, "is_complete")
 
 

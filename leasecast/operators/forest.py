@@ -6,7 +6,7 @@ where those are empty, at most ``threshold``. The table speaks of raw feature va
 needs nothing else.
 """
 
-from collections.abc import Sequence
+import json
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -65,23 +65,26 @@ def learn_categories(examples: DataFrame) -> Categories:
     return categories
 
 
-def _array_sql(values: Sequence[float]) -> str:
-    return f"array({', '.join(f'{value!r}d' for value in values)})"
+def _values_by_slot(categories: Categories) -> Column:
+    """A constant array of each slot's categories, which is empty for a continuous slot."""
+    lists = json.dumps([categories.get(slot, []) for slot in range(len(SLOTS))])
+    return F.from_json(F.lit(lists), "array<array<double>>")
 
 
 def declare_categorical(categories: Categories) -> Column:
     """``slots`` as the vector ``features``, with category slots numbered and marked as such."""
-    entries = [f"slots[{slot}]" for slot in range(len(SLOTS))]
-    for slot, values in categories.items():
+
+    def encode(value: Column, listed: Column) -> Column:
         # A value that isn't listed has position 0, which wraps to the last category.
-        position = f"array_position({_array_sql(values)}, slots[{slot}])"
-        entries[slot] = f"pmod({position} - 1, {len(values)})"
+        code = F.pmod(F.array_position(listed, value) - 1, F.size(listed))
+        return F.when(F.size(listed) > 0, code).otherwise(value)
+
     attributes = {
         "nominal": [{"idx": slot, "num_vals": len(values)} for slot, values in categories.items()],
         "numeric": [{"idx": slot} for slot in range(len(SLOTS)) if slot not in categories],
     }
     metadata = {"ml_attr": {"num_attrs": len(SLOTS), "attrs": attributes}}
-    vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
+    vector = array_to_vector(F.zip_with("slots", _values_by_slot(categories), encode))
     return vector.alias("features", metadata=metadata)
 
 
@@ -110,9 +113,8 @@ def export_trees(spark: SparkSession, model: RandomForestClassificationModel) ->
 
 def node_table(exported: DataFrame, categories: Categories) -> DataFrame:
     """Restate exported trees over raw values, with the unlisted values of a slot going right."""
-    per_slot = ", ".join(_array_sql(categories.get(slot, [])) for slot in range(len(SLOTS)))
     slot, tested = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
-    values = F.get(F.expr(f"array({per_slot})").cast("array<array<double>>"), slot)
+    values = F.get(_values_by_slot(categories), slot)
     is_leaf, is_category = F.col("leftChild") < 0, F.col("split.numCategories") > 0
     is_mirrored = is_category & F.array_contains(tested, F.size(values) - 1)
     listed = F.filter(values, lambda _, code: F.array_contains(tested, code) != is_mirrored)

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows, translate, uniform_draw
 from leasecast.recipe import OVERSAMPLING, SAMPLING_SEEDS, SPLIT_SEED, TRAINING_SHARE
-from leasecast.schema import CLASSES, LOW
+from leasecast.schema import CLASS_NAMES, CLASSES, LOW
 
 TRAINING, VALIDATION = "training", "validation"
 
 
+def filter_class(labelled: DataFrame, class_name: str) -> DataFrame:
+    """The rows whose label is "low", "medium" or "high"."""
+    return labelled.where(F.col("label") == CLASS_NAMES.index(class_name))
+
+
 def rebalance(
     examples: DataFrame, key: str, rates: Mapping[int, float] = OVERSAMPLING
 ) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Term counts and TF-IDF weights of descriptions."""
+"""Term counts and TF-IDF weights of descriptions.
 
-from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame
+Terms are counted within their listing's row, so the terms, a hundred times as many as the
+listings, are never shuffled.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasecast.functions.text import TERM_PATTERN, terms
+from leasecast.functions.text import terms
 from leasecast.operators.joins import Lookup, join_lookups
 from leasecast.runtime import checkpoint
 
@@ -17,67 +21,74 @@ def described(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("description").isNotNull())
 
 
-def term_frequencies(listings: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, term, tf)`` per listing and distinct term.
-
-    A listing's terms are sorted and the lengths of their runs measured within the row, so the
-    terms, a hundred times as many as the listings, are never shuffled.
-    """
-    in_order, ends = F.col("terms"), F.col("run_ends")
-    run_ends = F.filter(
+def _count_items(listings: DataFrame, items: Column, *keep: str) -> DataFrame:
+    """``keep``, the distinct ``items`` of each row in ascending order, and their ``counts``."""
+    in_order, edges = F.col("in_order"), F.col("edges")
+    changes = F.filter(
         F.sequence(F.lit(0), F.size(in_order)),
-        lambda end: ~F.get(in_order, end - 1).eqNullSafe(F.get(in_order, end)),
-    )
-    runs = (
-        listings.select(*keep, F.sort_array(terms(F.col("description"))).alias("terms"))
-        .withColumn("run_ends", run_ends)
-        .select("*", F.posexplode(F.slice(ends, 2, F.size(ends))).alias("run_no", "end"))
+        lambda i: ~F.get(in_order, i - 1).eqNullSafe(F.get(in_order, i)),
     )
-    start = ends[F.col("run_no")]
-    return runs.select(
-        *keep, in_order[start].alias("term"), (F.col("end") - start).cast("bigint").alias("tf")
+    run_ends = F.array_remove(edges, 0)
+    return (
+        listings.select(*keep, F.sort_array(items).alias("in_order"))
+        .withColumn("edges", changes)
+        .select(
+            *keep,
+            F.transform(run_ends, lambda end: in_order[end - 1]).alias("items"),
+            F.transform(run_ends, lambda end, i: (end - edges[i]).cast("bigint")).alias("counts"),
+        )
     )
 
 
-def tfidf(frequencies: DataFrame, training: DataFrame) -> DataFrame:
-    """Add to term counts each term's ``df`` in the training listings and its smoothed ``weight``."""
-    distinct_terms = F.explode(F.array_distinct(terms(F.col("description")))).alias("term")
-    rarity = training.select(distinct_terms).groupBy("term").agg(F.count("*").alias("df"))
+def _document_frequencies(listings: DataFrame, items: Column) -> DataFrame:
+    """``(item, df)``: the number of rows that hold each item."""
+    held = listings.select(F.explode(F.array_distinct(items)).alias("item"))
+    return held.groupBy("item").agg(F.count("*").alias("df"))
+
+
+def _idf(training: DataFrame) -> Column:
+    """The smoothed inverse of the document frequency ``df``, among the training descriptions."""
     documents = training.agg(F.count("description")).scalar()
+    return F.log((documents + 1) / (F.col("df") + 1))
+
+
+def term_frequencies(listings: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, term, tf)`` per listing and distinct term."""
+    counted = _count_items(listings, terms(F.col("description")), *keep)
+    return counted.select(*keep, F.inline(F.arrays_zip("items", "counts")).alias("term", "tf"))
+
+
+def tfidf(frequencies: DataFrame, training: DataFrame) -> DataFrame:
+    """Add to term counts each term's ``df`` in the training listings, and its ``weight``."""
+    rarity = _document_frequencies(training, terms(F.col("description"))).toDF("term", "df")
     return (
         join_lookups(frequencies, Lookup.measured(checkpoint(rarity), ["term"]))
         .select(*frequencies.columns, F.coalesce("df", F.lit(0)).alias("df"))
-        .withColumn("weight", F.col("tf") * F.log((documents + 1) / (F.col("df") + 1)))
+        .withColumn("weight", F.col("tf") * _idf(training))
     )
 
 
-def hashed_tfidf_stages(buckets: int) -> list[Transformer | Estimator]:
-    """The Spark ML stages from ``description`` to the vectors ``term_counts``, ``term_weights``."""
-    return [
-        RegexTokenizer(
-            inputCol="description",
-            outputCol="terms",
-            pattern=TERM_PATTERN,
-            gaps=False,
-            toLowercase=False,
-        ),
-        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=buckets),
-        IDF(inputCol="term_counts", outputCol="term_weights"),
-    ]
-
-
-def hashed_tfidf(listings: DataFrame, buckets: int = TERM_BUCKETS) -> DataFrame:
+def hashed_tfidf(listings: DataFrame) -> DataFrame:
     """Each description's sparse TF-IDF vector, as parallel ``buckets``, ``counts``, ``weights``.
 
-    The document frequencies are one vector of fixed width, so no row is shuffled.
+    Every task gets the rarity of all buckets, at most ``TERM_BUCKETS`` numbers, so the vectors
+    needn't be taken apart for a join.
     """
-    documents = described(listings).select("row_id", "description")
-    vectors = Pipeline(stages=hashed_tfidf_stages(buckets)).fit(documents).transform(documents)
-    counts, weights = F.unwrap_udt("term_counts"), F.unwrap_udt("term_weights")
-    return vectors.select(
+    hashed = F.transform(terms(F.col("description")), lambda t: F.pmod(F.hash(t), TERM_BUCKETS))
+    rarity = _document_frequencies(listings, hashed).select("item", _idf(listings)).toArrow()
+    used_buckets, idf = (column.to_numpy() for column in rarity.columns)
+
+    @F.arrow_udf("array<double>")
+    def weigh(buckets: pa.Array, counts: pa.Array) -> pa.Array:
+        by_bucket = np.bincount(used_buckets, idf)
+        weights = counts.flatten().to_numpy() * by_bucket[buckets.flatten().to_numpy()]
+        offsets = buckets.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(weights, pa.float64()))
+
+    return _count_items(described(listings), hashed, "row_id").select(
         "row_id",
-        F.size("terms").cast("bigint").alias("num_terms"),
-        counts["indices"].alias("buckets"),
-        counts["values"].cast("array<bigint>").alias("counts"),
-        weights["values"].alias("weights"),
+        F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, more: n + more).alias("num_terms"),
+        F.col("items").alias("buckets"),
+        "counts",
+        weigh("items", "counts").alias("weights"),
     )

@@ -7,7 +7,7 @@ the label.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.listing import row_features
+from leasecast.functions.listing import clamp_rooms, price_per_room, row_features
 from leasecast.operators.features import apply_features, assemble_vector, fit_features
 from leasecast.plans import steps
 from leasecast.schema import SLOTS, TEST, TRAIN
@@ -24,6 +24,7 @@ from leasecast.sources.tables import (
 
 __all__ = [
     "listing_row_features",
+    "clamped_room_counts",
     "listing_feature_table",
     "build_training_set",
     "build_scoring_set",
@@ -38,6 +39,24 @@ def listing_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.withColumns(features).select("row_id", *features)
 
 
+def clamped_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training listings whose room counts are clamped when their rent is divided by rooms.
+
+    These are the studios, the very large homes and the mistyped counts.
+    """
+    bedrooms, bathrooms = F.col("bedrooms"), F.col("bathrooms")
+    beds, baths = clamp_rooms(bedrooms, bathrooms)
+    listings = read_table(spark, data_dir, "train_listings")
+    return listings.where((beds != bedrooms) | (baths != bathrooms)).select(
+        "row_id",
+        bedrooms,
+        bathrooms,
+        beds.alias("counted_bedrooms"),
+        baths.alias("counted_bathrooms"),
+        price_per_room().alias("price_per_room"),
+    )
+
+
 def listing_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from leasecast.sources.column_files import (
     store_listings,
 )
 from leasecast.sources.folders import new_run
-from leasecast.sources.tables import read_table, revise_table
+from leasecast.sources.tables import read_labelled_listings, read_table, revise_table
 
 __all__ = [
     "read_column_files",
@@ -26,6 +26,7 @@ __all__ = [
     "audit_column_files",
     "incomplete_listings",
     "validate_listings",
+    "label_spellings",
     "upsert_listing_updates",
 ]
 
@@ -98,6 +99,15 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the training listings by interest level as written, with the label that it becomes.
+
+    Any level but exactly "low" or "high" is trained as medium, so "HIGH" or a typo shows up here.
+    """
+    listings = read_labelled_listings(spark, data_dir)
+    return listings.groupBy("interest_level", "label").agg(F.count("*").alias("n"))
+
+
 def upsert_listing_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

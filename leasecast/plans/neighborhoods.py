@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.geo import assign_neighborhood, has_location
+from leasecast.functions.geo import assign_neighborhood, has_location, nearest_center
 from leasecast.functions.labels import count_classes, mean_label
 from leasecast.functions.listing import price_per_room
 from leasecast.operators.neighborhoods import (
@@ -13,6 +13,7 @@ from leasecast.operators.neighborhoods import (
     city_points,
     cluster_cost,
     cluster_table,
+    filter_bbox,
     fit_clusters,
     refine_clusters,
     sweep_clusters,
@@ -27,6 +28,7 @@ from leasecast.sources.tables import read_labelled_listings, read_table, write_t
 __all__ = [
     "fit_neighborhoods",
     "assign_neighborhoods",
+    "city_listing_distances",
     "neighborhood_cost",
     "refine_neighborhoods",
     "neighborhood_count_sweep",
@@ -65,6 +67,21 @@ def assign_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.select("row_id", _saved_neighborhood(spark, data_dir))
 
 
+def city_listing_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each training listing inside the city box its distance to the nearest saved center.
+
+    Distances are in raw degrees. Many large ones in one place call for a neighborhood there.
+    """
+    listings = filter_bbox(read_table(spark, data_dir, "train_listings"))
+    return listings.withColumn("nearest", nearest_center(saved_centers(spark, data_dir))).select(
+        "row_id",
+        "longitude",
+        "latitude",
+        "nearest.center_no",
+        F.sqrt("nearest.squared_distance").alias("distance"),
+    )
+
+
 def neighborhood_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the saved neighborhoods fit the training listings, in squared distances."""
     points = city_points(read_table(spark, data_dir, "train_listings"))

@@ -11,7 +11,7 @@ from leasecast.plans import steps
 from leasecast.runtime import scratch_folder
 from leasecast.schema import TEST, TRAIN
 from leasecast.sources.column_files import delivered_files
-from leasecast.sources.examples import read_scoring_lines
+from leasecast.sources.examples import read_scoring_lines, read_training_lines
 from leasecast.sources.folders import completion_note, find_latest_run, latest_run, new_run
 from leasecast.sources.models import read_artifacts, read_forest
 
@@ -30,7 +30,7 @@ def _scoring_set(spark: SparkSession, data_dir: str, run: str, training_set: str
 
 
 def _forest(spark: SparkSession, _data_dir: str, run: str, training_set: str) -> None:
-    steps.train_and_evaluate(steps.read_training_lines(spark, training_set), run)
+    steps.train_and_evaluate(read_training_lines(spark, training_set), run)
 
 
 def _predictions(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import encode_label
@@ -18,13 +18,12 @@ from leasecast.sources.column_files import store_listings
 from leasecast.sources.examples import (
     quarantine_lines,
     read_libsvm,
-    write_libsvm,
     write_scoring_examples,
+    write_training_examples,
 )
 from leasecast.sources.models import write_artifacts, write_forest
 from leasecast.sources.predictions import write_predictions
 from leasecast.sources.tables import write_table
-from leasecast.sources.text_lines import read_lines
 
 
 def write_training_set(files: DataFrame, run: str) -> DataFrame:
@@ -34,15 +33,10 @@ def write_training_set(files: DataFrame, run: str) -> DataFrame:
     artifacts = write_artifacts(fit_features(listings), run)
     features = apply_features(artifacts, listings.where("has_label"), "label")
     stored = write_table(features, f"{run}/features")
-    write_libsvm(assemble_vector(stored), f"{run}/training_examples", "label", "row_id")
+    write_training_examples(assemble_vector(stored), run)
     return stored
 
 
-def read_training_lines(spark: SparkSession, run: str) -> DataFrame:
-    """The numbered LIBSVM lines that ``write_training_set`` left in the folder of a run."""
-    return read_lines(spark, f"{run}/training_examples")
-
-
 def write_scoring_set(files: DataFrame, artifacts: Artifacts, run: str) -> DataFrame:
     """Write and return the features of unlabelled column files. Nothing is learned from them."""
     features = apply_features(artifacts, store_listings(files, run))

@@ -17,10 +17,10 @@ from leasecast.operators.label_events import arrival_batches, encode_events
 from leasecast.runtime import checkpoint
 from leasecast.schema import COUNT_COLUMNS
 from leasecast.sources.folders import new_run
-from leasecast.sources.lookups import quarantine_lookup_lines, read_lookup
 from leasecast.sources.models import write_lookups
 from leasecast.sources.score_ledger import ScoreLedger
 from leasecast.sources.tables import read_labelled_listings, read_table, revise_table
+from leasecast.sources.text_artifacts import quarantine_lookup_lines, read_lookup
 
 __all__ = [
     "building_scores",

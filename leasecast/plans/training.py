@@ -24,7 +24,7 @@ from leasecast.plans import steps
 from leasecast.runtime import checkpoint
 from leasecast.schema import TRAIN
 from leasecast.sources.column_files import delivered_files
-from leasecast.sources.examples import example_lines, labelled_examples
+from leasecast.sources.examples import example_lines, labelled_examples, read_training_lines
 from leasecast.sources.folders import new_run
 from leasecast.sources.models import write_artifacts, write_forest, write_model
 from leasecast.sources.predictions import write_predictions
@@ -59,7 +59,7 @@ def train_from_column_files(
     """Go from the training column files to saved artifacts, a saved forest and its validation."""
     with new_run(spark, out_dir) as run:
         steps.write_training_set(delivered_files(spark, data_dir, TRAIN), run)
-        return steps.train_and_evaluate(steps.read_training_lines(spark, run), run)
+        return steps.train_and_evaluate(read_training_lines(spark, run), run)
 
 
 def retrain_with_late_labels(

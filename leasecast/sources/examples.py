@@ -1,21 +1,34 @@
 """Examples in LIBSVM form. In memory an example is an id, a ``label`` and 35 ``slots``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions import libsvm
 from leasecast.functions.common import evaluated_once
-from leasecast.schema import LOW, SLOTS, TRAIN
-from leasecast.sources.tables import read_table, write_table
-from leasecast.sources.text_lines import write_lines
+from leasecast.schema import DATASETS, LOW, SLOTS, TRAIN
+from leasecast.sources.folders import exists
+from leasecast.sources.tables import read_table, table_path, write_table
+from leasecast.sources.text_lines import read_lines, write_lines
 
 KEYED_LINES = "row_id string, listing_id bigint, line_text string"
 
 
 def example_lines(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """The rows of the ``example_lines`` table, optionally of one dataset."""
-    lines = read_table(spark, data_dir, "example_lines", spread=True)
-    return lines.where(F.col("dataset") == dataset) if dataset else lines
+    """The LIBSVM lines of ``data_dir``, optionally of one dataset.
+
+    They come from its ``example_lines`` table, or else from the text folders ``<dataset>_data``,
+    whose lines are numbered within each dataset.
+    """
+    if exists(spark, table_path(data_dir, "example_lines")):
+        lines = read_table(spark, data_dir, "example_lines", spread=True)
+        return lines.where(F.col("dataset") == dataset) if dataset else lines
+    folders = (
+        read_lines(spark, f"{data_dir}/{name}_data").withColumn("dataset", F.lit(name))
+        for name in ([dataset] if dataset else DATASETS)
+    )
+    return reduce(DataFrame.unionByName, folders)
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:
@@ -51,6 +64,16 @@ def write_libsvm(examples: DataFrame, path: str, *order: str) -> None:
     write_lines(examples, libsvm.format_line(), path, *order)
 
 
+def write_training_examples(examples: DataFrame, run: str) -> None:
+    """Write labelled examples as LIBSVM text in the folder of a run, sorted by label and key."""
+    write_libsvm(examples, f"{run}/training_examples", "label", "row_id")
+
+
+def read_training_lines(spark: SparkSession, run: str) -> DataFrame:
+    """The numbered lines that ``write_training_examples`` wrote in the folder of a run."""
+    return read_lines(spark, f"{run}/training_examples")
+
+
 def placeholder_label(examples: DataFrame) -> DataFrame:
     """Give unlabelled examples the label 0, since a LIBSVM line must start with one."""
     return examples.withColumn("label", F.lit(LOW))

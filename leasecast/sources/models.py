@@ -1,24 +1,21 @@
 """Saving and loading what training learns: the feature artifacts and the forest."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.common import single_line
 from leasecast.functions.geo import Point
-from leasecast.operators.encoders import LOOKUP_ENTITIES
 from leasecast.operators.features import Artifacts, FeatureEncoder
 from leasecast.operators.interest_model import InterestModel
 from leasecast.operators.neighborhoods import center_points
 from leasecast.operators.voting import Forest
-from leasecast.runtime import concurrently, small_table
+from leasecast.runtime import concurrently
 from leasecast.schema import TABLES
-from leasecast.sources.folders import exists, latest_run
-from leasecast.sources.lookups import read_lookup
+from leasecast.sources.folders import latest_run
 from leasecast.sources.tables import read_table, write_table
-from leasecast.sources.text_lines import read_lines, write_lines
+from leasecast.sources.text_artifacts import read_lookup
 
 _ARTIFACT_TABLES = {
     "vocabulary": "tag_no int, tag string",
@@ -98,30 +95,6 @@ def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return InterestModel(encoder, forest)
 
 
-def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
-    """Write a vocabulary as text, one tag per line in slot order."""
-    write_lines(vocabulary, single_line(F.col("tag")), path, "tag_no")
-
-
-def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """``(tag_no, tag)`` from a text vocabulary, in which the line order gives the slots."""
-    return read_lines(spark, path).select(
-        (F.col("line_id") - 1).cast("int").alias("tag_no"), F.col("line_text").alias("tag")
-    )
-
-
-def read_lookup_folders(spark: SparkSession, path: str) -> DataFrame:
-    """The text lookups that ``write_lookup`` wrote. A lookup without keys has no folder."""
-    folders = {name: f"{path}/lookup_name={name}" for name in LOOKUP_ENTITIES}
-    lines = [
-        read_lines(spark, folder).withColumn("lookup_name", F.lit(name))
-        for name, folder in folders.items()
-        if exists(spark, folder)
-    ]
-    no_lines = small_table(spark, [], TABLES["saved_lookups"])
-    return read_lookup(reduce(DataFrame.unionByName, lines, no_lines))
-
-
 def write_model(spark: SparkSession, model: PipelineModel, run: str) -> PipelineModel:
     """Save a Spark ML model in the folder of a run, and return it as reloaded."""
     model.write().session(spark).save(f"{run}/model")

@@ -1,15 +1,14 @@
 """Folders of text files in which the order of the lines matters."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.operators.joins import Lookup, join_lookups
-from leasecast.operators.ordered import with_running
-
-_SPLIT = ("file", "start")
+from leasecast.runtime import small_table
 
 
-def write_lines(frame: DataFrame, line: Column, path: str, *order: str | Column) -> None:
+def write_lines(frame: DataFrame, line: Column, path: str, *order: str) -> None:
     """Write one line per row. With ``order``, files in name order hold the lines in that order."""
     (frame.orderBy(*order) if order else frame).select(line).write.text(path)
 
@@ -17,7 +16,8 @@ def write_lines(frame: DataFrame, line: Column, path: str, *order: str | Column)
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line_text)`` of a file, folder or glob, numbered from 1 in file-name order.
 
-    A first pass counts the lines of each file split, so the lines themselves are never sorted.
+    A first pass returns one row per file split, from which follows the number that each split
+    starts at. The lines themselves are never sorted.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -25,10 +25,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    shifts = with_running(splits, [], _SPLIT, F.sum, lines_so_far="n").select(
-        *_SPLIT, (F.col("lines_so_far") - F.col("last")).alias("shift")
+    splits = sorted(lines.groupBy("file", "start").agg(F.count("*"), F.max("position")).collect())
+    last_ids = accumulate(count for _, _, count, _ in splits)
+    shifts = small_table(
+        spark,
+        [(file, start, last_id - last) for (file, start, _, last), last_id in zip(splits, last_ids)],
+        "file string, start bigint, shift bigint",
     )
-    return join_lookups(lines, Lookup.measured(shifts, _SPLIT), spread_by="position").select(
+    return lines.join(shifts, ["file", "start"]).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "line_text"
     )

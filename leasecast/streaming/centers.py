@@ -48,8 +48,8 @@ def follow_updates(centers: list[Center], updates: DataFrame) -> list[Center]:
         return centers
     before = centers[0].as_of or first
     now = max(before, last)
-    age = F.timestamp_diff("second", F.col("updated_at"), local_time(now))
-    points = updates.withColumn("weight", F.pow(0.5, age / HALF_LIFE.total_seconds()))
+    seconds_old = (local_time(now) - F.col("updated_at")).cast("bigint")
+    points = updates.withColumn("weight", F.pow(0.5, seconds_old / HALF_LIFE.total_seconds()))
     clusters = cluster_cost(points.where(F.col("weight") > 0), [c.point for c in centers])
 
     def move(center: Center, cluster: Cluster) -> Center:
