@@ -17,6 +17,8 @@ from leasecast.schema import CLASSES, SLOTS
 # Few enough buckets that an optimiser step stays cheap, and enough to keep common terms apart.
 DESCRIPTION_BUCKETS = 1 << 15
 
+ROWS_PER_TASK = 20_000
+
 
 def _slot_stages() -> list:
     """From ``slots`` to ``features``, on a signed log scale that tames absurd prices and rooms."""
@@ -35,8 +37,8 @@ def _fit(stages: list, training: DataFrame, key: str, classes: int) -> PipelineM
         even = f"SELECT *, array_repeat(1d / {classes}, {classes}) AS probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=even)])
     inputs = [name for name in training.columns if name != "label"]
-    arranged = arrange_for_fitting(training, [key], rows).select(*inputs, declare_classes(classes))
-    with cached(arranged) as examples:
+    arranged = arrange_for_fitting(training, [key], tasks=rows / ROWS_PER_TASK)
+    with cached(arranged.select(*inputs, declare_classes(classes))) as examples:
         return Pipeline(stages=stages).fit(examples)
 
 
@@ -68,7 +70,7 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
         ),
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=DESCRIPTION_BUCKETS),
         IDF(inputCol="term_counts", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.1, standardization=False),
+        LogisticRegression(family="multinomial", regParam=1.0, standardization=False, maxIter=25),
     ]
     return _fit(stages, training.select(key, "label", "description"), key, len(CLASSES))
 

@@ -51,16 +51,14 @@ def lookups_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_entity(
-    table: DataFrame, *more_keys: str, **figures: Column
-) -> tuple[list[Lookup], dict[str, dict]]:
+def _split_by_entity(table: DataFrame, **figures: Column) -> tuple[list[Lookup], dict[str, dict]]:
     """One lookup per entity from a table keyed by ``entity`` and ``entity_id``.
 
     The other columns are renamed ``<entity>_<column>``. The pass that measures the lookups also
     computes the aggregates ``figures`` for each entity.
     """
     spark = table.sparkSession
-    values = [name for name in table.columns if name not in (*ENTITY_KEY, *more_keys)]
+    values = [name for name in table.columns if name not in ENTITY_KEY]
     aggregates = {"size": F.sum(row_bytes(table)), **figures}
     summary = table.groupBy("entity").agg(*(agg.alias(name) for name, agg in aggregates.items()))
     found = {entity: dict.fromkeys(aggregates) for entity in ENTITIES}
@@ -69,11 +67,10 @@ def _split_by_entity(
     def lookup(entity: str) -> Lookup:
         rows = table.where(F.col("entity") == entity).select(
             F.col("entity_id").alias(f"{entity}_id"),
-            *more_keys,
             *(F.col(name).alias(f"{entity}_{name}") for name in values),
         )
         is_small = fits_broadcast(spark, found[entity]["size"] or 0)
-        return Lookup(rows, [f"{entity}_id", *more_keys], is_small)
+        return Lookup(rows, [f"{entity}_id"], is_small)
 
     return [lookup(entity) for entity in ENTITIES], found
 
@@ -139,24 +136,30 @@ def encode_leave_one_out(labelled: DataFrame) -> DataFrame:
 
 
 def encode_point_in_time(labelled: DataFrame) -> DataFrame:
-    """Add the number and mean label of the listings that each id had strictly before ``created``."""
-    moments = (
-        by_entity(labelled, "created", "label")
-        .groupBy(*ENTITY_KEY, "created")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("points"))
-    )
-    running = with_running(
-        moments, ENTITY_KEY, ["created"], F.sum, n_so_far="n", points_so_far="points"
-    )
-    earlier = F.col("n_so_far") - F.col("n")
-    history = running.select(
-        *ENTITY_KEY,
-        "created",
-        earlier.alias("listings"),
-        F.try_divide(F.col("points_so_far") - F.col("points"), earlier).alias("score"),
+    """Per ``row_id``, the number and mean label of its ids' listings strictly before ``created``.
+
+    On an id's timeline the totals of a moment come after that moment's listings, so a running sum
+    gives each listing what came before it and needs no join.
+    """
+    listings = by_entity(labelled, "created", "row_id", "label")
+    totals = listings.groupBy(*ENTITY_KEY, "created").agg(
+        F.count("*").alias("n"), F.sum("label").alias("points"), F.lit(True).alias("is_total")
     )
-    lookups, _ = _split_by_entity(history, "created")
-    return join_lookups(labelled, *lookups).fillna(0, [f"{e}_listings" for e in ENTITIES])
+    timeline = listings.drop("label").unionByName(totals, allowMissingColumns=True)
+    order = ["created", "is_total", "row_id"]
+    running = with_running(timeline, ENTITY_KEY, order, F.sum, earlier="n", earlier_points="points")
+
+    columns = []
+    for entity in ENTITIES:
+        earlier, points = (
+            F.max(F.when(F.col("entity") == entity, F.col(name)))
+            for name in ("earlier", "earlier_points")
+        )
+        columns.append(F.coalesce(earlier, F.lit(0)).alias(f"{entity}_listings"))
+        columns.append((points / earlier).alias(f"{entity}_score"))
+    without_ids = labelled.where(F.coalesce("manager_id", "building_id").isNull()).select("row_id")
+    rows = running.dropna(subset="row_id").unionByName(without_ids, allowMissingColumns=True)
+    return rows.groupBy("row_id").agg(*columns)
 
 
 def merge_lookups(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -186,9 +189,8 @@ def measure_coverage(lookups: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("lookup_name", "lookup_key")
         .agg(F.count("n").alias("n"), F.max("lookup_value").alias("lookup_value"))
     )
-    no_keys = small_table(
-        lookups.sparkSession, [(name, 0) for name in LOOKUP_ENTITIES], "lookup_name string, n bigint"
-    )
+    zeros = [(name, 0) for name in LOOKUP_ENTITIES]
+    no_keys = small_table(lookups.sparkSession, zeros, "lookup_name string, n bigint")
     n, is_saved = F.col("n"), F.col("lookup_value").isNotNull()
     is_code = F.col("lookup_name").endswith("_code")
     return (

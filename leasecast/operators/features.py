@@ -63,11 +63,14 @@ class FeatureEncoder:
         features = self._track_records.attach(with_tag_flags(own_features, self._tags))
         return features.select("row_id", *keep, *SLOTS, "is_complete")
 
+    def encode_complete(self, listings: DataFrame, *keep: str) -> DataFrame:
+        """``(row_id, *keep, <the 35 features>)`` of the complete listings."""
+        return self.encode(listings, *keep).where("is_complete").drop("is_complete")
+
 
 def apply_features(artifacts: Artifacts, listings: DataFrame, *keep: str) -> DataFrame:
-    """``(row_id, *keep, <the 35 features>)`` of the complete listings."""
-    features = FeatureEncoder(artifacts).encode(listings, *keep)
-    return features.where("is_complete").drop("is_complete")
+    """Load artifacts for a single use, and encode the complete listings with them."""
+    return FeatureEncoder(artifacts).encode_complete(listings, *keep)
 
 
 def assemble_vector(features: DataFrame) -> DataFrame:

@@ -30,6 +30,13 @@ NODES = f"{TABLES['saved_forest']}, shares array<double>, impurity_decrease doub
 CONCURRENT_FITS = 8
 MIN_TREES_PER_FIT = 25
 
+# A task sends statistics for every open node, however few rows it has.
+ROWS_PER_TASK = 50_000
+
+# Spark tries every subset of fewer categories than this, in a slower loop. Declaring unused
+# categories keeps a flag out of that loop, and its one possible split stays the same.
+MIN_DECLARED_CATEGORIES = 6
+
 Categories = dict[int, list[float]]
 
 
@@ -79,8 +86,10 @@ def declare_categorical(categories: Categories) -> Column:
         code = F.pmod(F.array_position(listed, value) - 1, F.size(listed))
         return F.when(F.size(listed) > 0, code).otherwise(value)
 
+    # No slot may be declared with more categories than there are examples.
+    fewest = min(MIN_DECLARED_CATEGORIES, max(map(len, categories.values())))
     attributes = {
-        "nominal": [{"idx": slot, "num_vals": len(values)} for slot, values in categories.items()],
+        "nominal": [{"idx": s, "num_vals": max(fewest, len(v))} for s, v in categories.items()],
         "numeric": [{"idx": slot} for slot in range(len(SLOTS)) if slot not in categories],
     }
     metadata = {"ml_attr": {"num_attrs": len(SLOTS), "attrs": attributes}}
@@ -104,7 +113,7 @@ def fit_trees(
 
 
 def export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
-    """A fitted model's nodes in Spark ML's saved form, the only one in which Python can see them."""
+    """A fitted model's nodes in Spark ML's saved form, the only one open to Python."""
     folder = scratch_folder(spark)
     model.write().session(spark).save(folder)
     saved = spark.read.parquet(f"{folder}/data")
@@ -117,9 +126,10 @@ def node_table(exported: DataFrame, categories: Categories) -> DataFrame:
     values = F.get(_values_by_slot(categories), slot)
     is_leaf, is_category = F.col("leftChild") < 0, F.col("split.numCategories") > 0
     is_mirrored = is_category & F.array_contains(tested, F.size(values) - 1)
-    listed = F.filter(values, lambda _, code: F.array_contains(tested, code) != is_mirrored)
+    going_left = F.array_compact(F.transform(tested, lambda code: F.get(values, code.cast("int"))))
+    listed = F.when(is_mirrored, F.array_except(values, going_left)).otherwise(going_left)
     children = F.array("leftChild", "rightChild")
-    copies = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
+    copies = sum(F.col("impurityStats")[label] for label in CLASSES)
     nodes = exported.select(
         "tree_no",
         "id",
@@ -165,7 +175,7 @@ def train_forest(
         even = [1 / len(CLASSES)] * len(CLASSES)
         return small_table(spark, [(0, 1, True, -1, 0.0, [], float(LOW), even, 0.0)], NODES)
 
-    arranged = arrange_for_fitting(copies, [key], rows)
+    arranged = arrange_for_fitting(copies, [key], tasks=rows / ROWS_PER_TASK)
     fits = max(1, min(CONCURRENT_FITS, trees // MIN_TREES_PER_FIT))
     with cached(arranged.select(declare_classes(), declare_categorical(categories))) as vectors:
 

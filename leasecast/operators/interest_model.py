@@ -17,7 +17,7 @@ class InterestModel(NamedTuple):
 
     def score_complete(self, listings: DataFrame, *keep: str) -> DataFrame:
         """The complete listings' ``row_id``, ``keep``, features, ``votes`` and ``prediction``."""
-        features = self.encoder.encode(listings, *keep).where("is_complete")
+        features = self.encoder.encode_complete(listings, *keep)
         return predict_class(self.forest, assemble_vector(features))
 
     def score_all(self, listings: DataFrame, *keep: str) -> DataFrame:

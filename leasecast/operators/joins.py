@@ -24,6 +24,16 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def measures_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` may be broadcast. This reads it once, so it should be stored or cheap."""
+    return fits_broadcast(frame.sparkSession, frame.agg(F.sum(row_bytes(frame))).first()[0] or 0)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """``frame``, marked for broadcast if it measures small; a join shuffles it otherwise."""
+    return F.broadcast(frame) if measures_small(frame) else frame
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, and whether it was measured to be small enough to broadcast."""
@@ -34,9 +44,8 @@ class Lookup:
 
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Measure ``table``. This reads it once more, so it should be stored or cheap."""
-        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-        return cls(table, keys, fits_broadcast(table.sparkSession, size))
+        """A lookup of a stored or cheap table, which is read once to measure it."""
+        return cls(table, keys, measures_small(table))
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str = "row_id") -> DataFrame:

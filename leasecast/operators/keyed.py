@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasecast.operators.joins import broadcast_if_small
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``, in which nulls come first.
@@ -27,9 +29,10 @@ def upsert(
 ) -> DataFrame:
     """``stored`` after whole-row updates; an update older than the stored row changes nothing.
 
-    Only the stored rows that have an update are compared; the others pass through.
+    Only the stored rows that have an update are compared; the others pass through, unshuffled
+    if the updated keys are few.
     """
-    touched = updates.select(*keys).distinct()
+    touched = broadcast_if_small(updates.select(*keys).distinct())
     contested = stored.join(touched, list(keys), "left_semi")
     winners = latest_per_key(contested.unionByName(updates.select(*stored.columns)), keys, order)
     return stored.join(touched, list(keys), "left_anti").unionByName(winners)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leasecast.functions.common import local_time
 from leasecast.functions.labels import encode_label
 from leasecast.operators.encoders import ENTITY_KEY, by_entity
-from leasecast.operators.ordered import with_running
 from leasecast.operators.keyed import latest_per_key, sum_per_key
+from leasecast.operators.ordered import with_running
 from leasecast.schema import CLASSES, COUNT_COLUMNS, LABEL_ORDER, UPDATE_ORDER
 
 
@@ -41,7 +41,7 @@ def attach_labels(listings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def label_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The current labels among ``arrived`` that are newer than ``known``, with the ``old_label``."""
+    """The current labels among ``arrived`` that are newer than ``known``, with ``old_label``."""
     before = known.select(
         "row_id", F.struct(*LABEL_ORDER).alias("old_order"), F.col("label").alias("old_label")
     )

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,14 @@ from leasecast.recipe import CLUSTER_MAX_ITERATIONS, CLUSTER_TOLERANCE, FIT_SEED
 from leasecast.runtime import arrange_for_fitting, cached, concurrently, small_table
 
 COORDINATES = ("longitude", "latitude")
+ROWS_PER_TASK = 20_000
 
 
 class Cluster(NamedTuple):
-    """A center, with the number, squared distances and mean of the points nearest to it."""
+    """A center, with the weight, squared distances and mean of the points nearest to it."""
 
     center: Point
-    n: int
+    weight: float
     cost: float
     mean: Point
 
@@ -41,30 +44,37 @@ def city_points(listings: DataFrame) -> DataFrame:
 def _distinct_points(listings: DataFrame) -> Iterator[DataFrame]:
     """The city's points, cached for many passes. Listings at one spot become one heavier point."""
     every = city_points(listings)
-    merged = arrange_for_fitting(
-        every.groupBy(*COORDINATES).agg(F.sum("weight").alias("weight")), COORDINATES, every.count()
-    )
-    with cached(merged) as points:
+    merged = every.groupBy(*COORDINATES).agg(F.sum("weight").alias("weight"))
+    with cached(arrange_for_fitting(merged, COORDINATES, every.count() / ROWS_PER_TASK)) as points:
         yield points
 
 
 def cluster_cost(points: DataFrame, centers: Sequence[Point]) -> list[Cluster]:
-    """Assign weighted points to their nearest center, in one pass that returns a row per center."""
+    """Assign weighted points to their nearest center, in one pass that returns a row per center.
+
+    Each Arrow batch is summed with numpy. A column expression would have to be planned and
+    compiled anew whenever the centers move.
+    """
     if not centers:
         return []
-    weight = F.col("weight")
-    sums = (
-        points.withColumn("nearest", nearest_center(centers))
-        .groupBy("nearest.center_no")
-        .agg(
-            F.sum(weight).alias("n"),
-            F.sum(weight * F.col("nearest.squared_distance")).alias("cost"),
-            *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in COORDINATES),
-        )
+    center_x, center_y = np.array(centers).T
+
+    def sum_by_center(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, weight = (column.to_numpy() for column in batch.columns)
+            squared = (x[:, None] - center_x) ** 2 + (y[:, None] - center_y) ** 2
+            used, nearest = np.unique(squared.argmin(axis=1), return_inverse=True)
+            terms = {"n": 1.0, "cost": squared.min(axis=1), "x": x, "y": y}
+            sums = {name: np.bincount(nearest, weight * term) for name, term in terms.items()}
+            yield pa.record_batch({"center_no": used, **sums})
+
+    partial_sums = points.select(*COORDINATES, "weight").mapInArrow(
+        sum_by_center, "center_no bigint, n double, cost double, x double, y double"
     )
-    clusters = [Cluster(center, 0, 0.0, center) for center in centers]
-    for center_no, n, cost, *mean in sums.collect():
-        clusters[center_no] = Cluster(centers[center_no], n, cost, tuple(mean))
+    totals = partial_sums.groupBy("center_no").sum("n", "cost", "x", "y")
+    clusters = [Cluster(center, 0.0, 0.0, center) for center in centers]
+    for center_no, n, cost, x, y in totals.collect():
+        clusters[center_no] = Cluster(centers[center_no], n, cost, (x / n, y / n))
     return clusters
 
 
@@ -97,7 +107,11 @@ def _fit(points: DataFrame, k: int) -> list[Cluster]:
     if len(few) <= k:
         return cluster_cost(points, sorted(map(tuple, few)))
     k_means = KMeans(
-        k=k, maxIter=CLUSTER_MAX_ITERATIONS, tol=CLUSTER_TOLERANCE, seed=FIT_SEED, weightCol="weight"
+        k=k,
+        maxIter=CLUSTER_MAX_ITERATIONS,
+        tol=CLUSTER_TOLERANCE,
+        weightCol="weight",
+        seed=FIT_SEED,
     )
     model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*COORDINATES))))
     # Spark's sampled start can come up with fewer than k centers when points are few.
@@ -134,7 +148,7 @@ def cluster_table(spark: SparkSession, clusters: Sequence[Cluster]) -> DataFrame
     """Clusters as the table that a neighborhood model is saved as."""
     return small_table(
         spark,
-        [(center_no, *c.center, c.n, c.cost) for center_no, c in enumerate(clusters)],
+        [(center_no, *c.center, int(c.weight), c.cost) for center_no, c in enumerate(clusters)],
         "center_no int, longitude double, latitude double, n bigint, cost double",
     )
 

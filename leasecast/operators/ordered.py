@@ -28,7 +28,7 @@ def with_running(
     aggregate: Callable[[str], Column],
     **outputs: str,
 ) -> DataFrame:
-    """Add each ``output=column`` as the running ``F.sum`` or ``F.max`` of a group, own row included.
+    """Add each ``output=column`` as a group's running ``F.sum`` or ``F.max``, own row included.
 
     ``order`` must be unique within a group. The rows are cut into ranges of about equal size, so a
     hot group spans many; a range starts from one extra row that carries over the earlier ranges.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows, translate, uniform_draw
 from leasecast.recipe import OVERSAMPLING, SAMPLING_SEEDS, SPLIT_SEED, TRAINING_SHARE
+from leasecast.runtime import checkpoint
 from leasecast.schema import CLASS_NAMES, CLASSES, LOW
 
 TRAINING, VALIDATION = "training", "validation"
@@ -56,14 +57,14 @@ def with_fold(rows: DataFrame, key: str, folds: int) -> DataFrame:
 
 
 def merge_upper_classes(examples: DataFrame) -> DataFrame:
-    """Make ``label`` 1 for medium and high interest alike, keeping the old as ``original_label``."""
+    """Make ``label`` 1 for medium and high alike, keeping the old as ``original_label``."""
     label = F.col("label")
     return examples.withColumns({"original_label": label, "label": (label > LOW).cast("int")})
 
 
 def count_leaked_copies(examples: DataFrame, key: str) -> DataFrame:
-    """Per label, the validation copies of ``rebalance_then_split``, and those with a training twin."""
-    labels = examples.select(key, "label")
+    """Per label, the validation copies, and those whose example has a training copy too."""
+    labels = checkpoint(examples.select(key, "label"))
     per_example = (
         rebalance_then_split(labels, key)
         .unionByName(labels, allowMissingColumns=True)

@@ -61,7 +61,7 @@ class Forest:
         def leaf_shares(slots: pa.Array) -> pa.Array:
             examples = slots.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             leaves = walk.roots[:, None] + walk.read_leaves(examples, places)
-            flat = np.stack([sum(share[leaves]) / len(leaves) for share in by_class], axis=1).ravel()
+            flat = np.stack([sum(s[leaves]) for s in by_class], axis=1).ravel() / len(leaves)
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, classes), flat)
 
         return leaf_shares("slots")

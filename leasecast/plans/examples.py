@@ -1,7 +1,6 @@
 """Jobs that read, resample and split LIBSVM examples."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leasecast.operators.sampling import (
     count_leaked_copies,

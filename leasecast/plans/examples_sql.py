@@ -33,7 +33,9 @@ def _draw(*parts: object) -> str:
 
 REBALANCE_CLASSES = f"""
 SELECT line_id, copy_no::INT AS copy_no, label, slots
-FROM (SELECT *, unnest(generate_series(1, [1, 2, 6][label + 1])) AS copy_no FROM ({LABELLED_EXAMPLES}))
+FROM (
+    SELECT *, unnest(generate_series(1, [1, 2, 6][label + 1])) AS copy_no FROM ({LABELLED_EXAMPLES})
+)
 WHERE label > 0 OR {_draw(123456, "line_id", 1)} < 0.55
 """
 

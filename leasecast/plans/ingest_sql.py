@@ -23,8 +23,8 @@ SELECT dataset, column_name, key AS row_id, file_id, id AS entry_no, type = 'NUL
 FROM (
     SELECT *, CASE
         WHEN column_name IN ('features', 'photos') THEN 'list'
-        WHEN column_name IN ('bathrooms', 'bedrooms', 'price', 'latitude', 'longitude', 'listing_id')
-            THEN 'number'
+        WHEN column_name IN ('bathrooms', 'bedrooms', 'price', 'latitude', 'longitude')
+            OR column_name = 'listing_id' THEN 'number'
         ELSE 'text' END AS holds
     FROM column_files
 ), json_each(CASE WHEN {_IS_OBJECT} THEN body ELSE '{{}}' END)
@@ -66,7 +66,7 @@ GROUP BY dataset, row_id
 AUDIT_COLUMN_FILES = f"""
 WITH keys AS (
     SELECT file_id, is_null,
-        NOT is_null AND coalesce(number_text, text_value) IS NULL AND list_value IS NULL AS mistyped,
+        NOT is_null AND coalesce(number_text, text_value, list_value::VARCHAR) IS NULL AS mistyped,
         count(*) OVER (PARTITION BY file_id, row_id) - 1 AS repeats,
         max(file_id) OVER (PARTITION BY dataset, column_name, row_id) > file_id AS superseded
     FROM ({_ENTRIES})

@@ -25,7 +25,7 @@ CONTINUOUS_SLOTS = (SLOTS.index("manager_code"), *range(SLOTS.index("num_tags"),
 
 
 def category_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that don't fit a slot's declared categories, such as month 12 or 1.5 baths."""
+    """Find values that don't fit a slot's declared categories, such as month 12 or 1.5 baths."""
     return profiling.check_categories(read_libsvm(example_lines(spark, data_dir)), "dataset")
 
 

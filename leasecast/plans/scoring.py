@@ -31,7 +31,7 @@ TOP_LISTINGS = 10
 def predict_interest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Predict every unlabelled example, and write the predictions keyed and as text in line order."""
+    """Predict every unlabelled example, and write the classes keyed and as text in line order."""
     forest = Forest(saved_forest(spark, data_dir, model_dir))
     lines = example_lines(spark, data_dir, TEST).drop("dataset")
     with new_run(spark, out_dir) as run:

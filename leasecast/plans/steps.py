@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import encode_label
-from leasecast.operators.features import Artifacts, apply_features, assemble_vector, fit_features
+from leasecast.operators.features import (
+    Artifacts,
+    FeatureEncoder,
+    apply_features,
+    assemble_vector,
+    fit_features,
+)
 from leasecast.operators.forest import train_forest
 from leasecast.operators.metrics import confusion_matrix, examples_per_label
 from leasecast.operators.sampling import TRAINING, VALIDATION, rebalance_then_split, subset
@@ -39,8 +45,10 @@ def write_training_set(files: DataFrame, run: str) -> DataFrame:
 
 def write_scoring_set(files: DataFrame, artifacts: Artifacts, run: str) -> DataFrame:
     """Write and return the features of unlabelled column files. Nothing is learned from them."""
-    features = apply_features(artifacts, store_listings(files, run))
-    stored = write_table(features, f"{run}/features")
+    listings, encoder = concurrently(
+        files.sparkSession, partial(store_listings, files, run), partial(FeatureEncoder, artifacts)
+    )
+    stored = write_table(encoder.encode_complete(listings), f"{run}/features")
     write_scoring_examples(assemble_vector(stored), run)
     return stored
 

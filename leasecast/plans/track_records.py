@@ -17,10 +17,10 @@ from leasecast.operators.label_events import arrival_batches, encode_events
 from leasecast.runtime import checkpoint
 from leasecast.schema import COUNT_COLUMNS
 from leasecast.sources.folders import new_run
-from leasecast.sources.models import write_lookups
+from leasecast.sources.models import saved_lookups, write_lookups
 from leasecast.sources.score_ledger import ScoreLedger
 from leasecast.sources.tables import read_labelled_listings, read_table, revise_table
-from leasecast.sources.text_artifacts import quarantine_lookup_lines, read_lookup
+from leasecast.sources.text_artifacts import quarantine_lookup_lines
 
 __all__ = [
     "building_scores",
@@ -91,22 +91,19 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Listings whose posting time isn't in the standard form are left out.
     """
     dated = read_labelled_listings(spark, data_dir).where(is_timestamp_text(F.col("created")))
-    return encoders.encode_point_in_time(dated).select(
-        "row_id", "manager_listings", "manager_score", "building_listings", "building_score"
-    )
+    return encoders.encode_point_in_time(dated)
 
 
 def read_saved_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the saved ``(key,value)`` lines into a typed table, quarantining the invalid ones."""
-    lines = read_table(spark, data_dir, "saved_lookups")
     with new_run(spark, out_dir) as run:
-        quarantine_lookup_lines(lines, run)
-    return read_lookup(lines)
+        quarantine_lookup_lines(read_table(spark, data_dir, "saved_lookups", spread=True), run)
+    return saved_lookups(spark, data_dir)
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many new listings the saved lookups miss, to decide when to relearn them."""
-    lookups = read_lookup(read_table(spark, data_dir, "saved_lookups"))
+    lookups = saved_lookups(spark, data_dir)
     return encoders.measure_coverage(lookups, read_table(spark, data_dir, "test_listings"))
 
 
@@ -118,9 +115,8 @@ def refresh_saved_lookups(
     The first run stores the saved lookups as the target. ``old_value`` and ``status`` ("added",
     "replaced" or "kept") say what this run did to each key.
     """
-    saved = read_lookup(read_table(spark, data_dir, "saved_lookups"))
     merge = partial(encoders.merge_lookups, new=_learned_lookups(spark, data_dir))
-    return revise_table(saved, merge, out_dir, "lookups")
+    return revise_table(saved_lookups(spark, data_dir), merge, out_dir, "lookups")
 
 
 def update_scores_with_labels(

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MIN_ROWS_PER_FITTING_TASK = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,16 +57,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def arrange_for_fitting(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """Place and order about ``rows`` rows by their ``keys`` alone.
+def arrange_for_fitting(frame: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
+    """Place and order rows by their ``keys`` alone, for the ``tasks`` that they are worth.
 
     Spark ML draws random numbers by partition and position, so this is what makes a seeded fit
-    independent of the input's files and of recomputation after a lost executor. Small inputs get
-    few partitions, because every iteration pays for each of them.
+    independent of the input's files and of recomputation after a lost executor. Every iteration
+    pays for each partition, so there are never more than the cluster is set up for.
     """
     spark = frame.sparkSession
     most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    partitions = min(max(1, math.ceil(rows / MIN_ROWS_PER_FITTING_TASK)), most)
+    partitions = min(max(1, math.ceil(tasks)), most)
     return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -62,6 +62,11 @@ def read_forest(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.schema(TABLES["saved_forest"]).parquet(f"{run}/forest")
 
 
+def saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the ``saved_lookups`` table of text lines."""
+    return read_lookup(read_table(spark, data_dir, "saved_lookups", spread=True))
+
+
 def saved_artifacts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Artifacts:
     """The artifacts of the latest run under ``model_dir``, or else the ``saved_*`` tables."""
     if model_dir:
@@ -69,7 +74,7 @@ def saved_artifacts(spark: SparkSession, data_dir: str, model_dir: str | None =
     return Artifacts(
         vocabulary=read_table(spark, data_dir, "saved_tags"),
         centers=read_table(spark, data_dir, "saved_centers"),
-        lookups=read_lookup(read_table(spark, data_dir, "saved_lookups")),
+        lookups=saved_lookups(spark, data_dir),
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.labels import label_mix_code, mean_label
 from leasecast.operators.encoders import ENTITIES, ENTITY_KEY
-from leasecast.operators.label_events import count_changes, current_labels, label_changes
+from leasecast.operators.joins import broadcast_if_small
 from leasecast.operators.keyed import sum_per_key
-from leasecast.runtime import cached
+from leasecast.operators.label_events import count_changes, current_labels, label_changes
+from leasecast.runtime import checkpoint
 from leasecast.sources.merged_tables import MergedTables, Table
 
 _LABELS = Table(
@@ -42,13 +43,14 @@ class ScoreLedger(MergedTables):
     def merge_labels(self, labels: DataFrame, listings: DataFrame) -> None:
         """Merge one batch of encoded label events; those for unknown listings are ignored."""
         ids = listings.select("row_id", *(f"{entity}_id" for entity in self._entities))
-        arrived = current_labels(labels)
-        known = self.read("labels", matching=arrived.select("row_id"))
-        with cached(label_changes(arrived, known).join(ids, "row_id")) as changes:
-            steps = count_changes(changes, self._entities)
-            before = self.read("scores", matching=steps.select(*ENTITY_KEY))
-            counts = sum_per_key(steps.unionByName(before.select(*steps.columns)), ENTITY_KEY)
-            self.merge(labels=changes, scores=self._scored(counts))
+        arrived = checkpoint(current_labels(labels))
+        touched = broadcast_if_small(arrived.select("row_id"))
+        changes = label_changes(arrived, known=self.read("labels", touched))
+        changes = checkpoint(changes.join(ids.join(touched, "row_id", "left_semi"), "row_id"))
+        steps = count_changes(changes, self._entities)
+        before = self.read("scores", broadcast_if_small(steps.select(*ENTITY_KEY)))
+        counts = sum_per_key(steps.unionByName(before.select(*steps.columns)), ENTITY_KEY)
+        self.merge(labels=changes, scores=self._scored(counts))
 
     def _scored(self, counts: DataFrame) -> DataFrame:
         return counts.withColumns(

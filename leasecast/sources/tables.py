@@ -19,18 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table with its declared schema.
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table out to all cores by its first column, if its files are too small to do that."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes(table.sparkSession, path) < cores * MIN_SCAN_BYTES:
+        return table.repartition(cores, table.columns[0])
+    return table
+
 
-    Ask for ``spread`` ahead of costly work per row. It deals a table that is too small to occupy
-    the cluster out to all cores by its key, and leaves a larger one alone.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table with its declared schema. Ask for ``spread`` ahead of costly work per row."""
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and stored_bytes(spark, path) < cores * MIN_SCAN_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
+    return spread_if_small(table, path) if spread else table
 
 
 def read_labelled_listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

@@ -27,11 +27,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = sorted(lines.groupBy("file", "start").agg(F.count("*"), F.max("position")).collect())
     last_ids = accumulate(count for _, _, count, _ in splits)
-    shifts = small_table(
-        spark,
-        [(file, start, last_id - last) for (file, start, _, last), last_id in zip(splits, last_ids)],
-        "file string, start bigint, shift bigint",
-    )
+    rows = [(*split, last_id - last) for (*split, _, last), last_id in zip(splits, last_ids)]
+    shifts = small_table(spark, rows, "file string, start bigint, shift bigint")
     return lines.join(shifts, ["file", "start"]).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "line_text"
     )

@@ -53,8 +53,8 @@ def follow_updates(centers: list[Center], updates: DataFrame) -> list[Center]:
     clusters = cluster_cost(points.where(F.col("weight") > 0), [c.point for c in centers])
 
     def move(center: Center, cluster: Cluster) -> Center:
-        weight = center.weight * 0.5 ** ((now - before) / HALF_LIFE) + cluster.n
-        pull = cluster.n / weight if cluster.n else 0.0
+        weight = center.weight * 0.5 ** ((now - before) / HALF_LIFE) + cluster.weight
+        pull = cluster.weight / weight if cluster.weight else 0.0
         point = tuple(old + pull * (new - old) for old, new in zip(center.point, cluster.mean))
         return Center(point, weight, now)
 
@@ -77,7 +77,7 @@ def stream_neighborhood_centers(
         return [Center((c.longitude, c.latitude), c.weight, c.as_of) for c in stored] or saved
 
     def as_table(centers: list[Center]) -> DataFrame:
-        rows = [(no, *c.point, c.weight, c.as_of, tables.next_batch) for no, c in enumerate(centers)]
+        rows = [(n, *c.point, c.weight, c.as_of, tables.next_batch) for n, c in enumerate(centers)]
         return small_table(spark, rows, _CENTERS.schema)
 
     def merge(new: DataFrame) -> None:

@@ -13,11 +13,16 @@ from leasecast.sources.tables import table_path
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_CORE_AND_BATCH = 1 << 30
 
+# By default Spark passes over a file that was last modified a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream with its declared schema; files added to it later are new rows."""
-    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[name]).options(
+        maxBytesPerTrigger=spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH,
+        maxFileAge=ANY_FILE_AGE,
+    )
     # The braces make the path a glob, which unlike a plain path may also name a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
@@ -60,5 +65,5 @@ def merge_stream(
 
 def append_stream(stream: DataFrame, path: str) -> None:
     """Append all that a stream has waiting to a Parquet table, exactly once."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{path}/_checkpoint")
-    writer.trigger(availableNow=True).start(path).awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
+    writer.trigger(availableNow=True).start(path, "parquet").awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasecast.operators.encoders import MANAGER
+from leasecast.operators.joins import broadcast_if_small
 from leasecast.operators.label_events import attach_judged_versions, encode_events
 from leasecast.runtime import cached, checkpoint
 from leasecast.schema import COUNT_COLUMNS, UPDATE_ORDER
@@ -69,8 +70,9 @@ def stream_accuracy_monitor(
 
     def merge(new: DataFrame) -> None:
         # Counting first leaves a listing at most three rows a day, however many events it has.
-        counts = new.groupBy("row_id", F.to_date("labelled_at").alias("label_date"), "label").count()
-        outcomes = counts.join(predictions, "row_id").groupBy(*_OUTCOME)
+        label_date = F.to_date("labelled_at").alias("label_date")
+        counts = checkpoint(new.groupBy("row_id", label_date, "label").count())
+        outcomes = predictions.join(broadcast_if_small(counts), "row_id").groupBy(*_OUTCOME)
         tables.merge(outcomes=outcomes.agg(F.sum("count").alias("n")))
 
     labels = encode_events(read_feed(spark, data_dir, "label_events"))
@@ -105,7 +107,7 @@ def stream_attach_labels(
         with cached(batch.distinct()) as new:
             new_labels = new.dropna(subset="event_id").select(*labels.columns)
             new_versions = new.dropna(subset="update_id").select(*versions.columns)
-            touched = new.select("row_id").distinct()
+            touched = broadcast_if_small(new.select("row_id").distinct())
             pairs = attach_judged_versions(
                 new_labels.unionByName(tables.read("labels", touched)).distinct(),
                 new_versions.unionByName(tables.read("versions", touched)).distinct(),

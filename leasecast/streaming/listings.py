@@ -16,7 +16,7 @@ from leasecast.schema import NEEDED_COLUMNS, UPDATE_ORDER, VOCABULARY_SIZE
 from leasecast.sources.column_files import malformed_files, read_column_json
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.models import saved_centers, saved_model
-from leasecast.sources.tables import read_table
+from leasecast.sources.tables import read_table, spread_if_small, table_path
 from leasecast.streaming.feeds import append_stream, first_deliveries, merge_stream, read_feed
 
 __all__ = [
@@ -79,9 +79,10 @@ def stream_assemble_listings(
     """
     tables = MergedTables(spark, out_dir, listings=_ASSEMBLED)
     files = read_feed(spark, data_dir, "column_files")
+    cells = read_column_json(spread_if_small(files, table_path(data_dir, "column_files")))
     features = {"price_per_room": price_per_room(), **created_parts(F.col("created"))}
     changed = (
-        align_lengths(read_column_json(files))
+        align_lengths(cells)
         .withColumns({**features, "is_complete": is_complete()})
         .withColumnsRenamed({**LENGTH_FEATURES, "has_interest_level": "has_label"})
     )

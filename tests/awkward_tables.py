@@ -135,7 +135,7 @@ def _column_files() -> list[dict]:
             (dataset, "building_id", r'{"90": 0, "91": "\u00e9\/\"", "9\u0032": "escaped"}'),
             (dataset, "manager_id", r'{"93": {"a": 1, "a": 2}, "94": "3", "95": 3, "96": "a\" b"}'),
             (dataset, "photos", '{"97": {"a": 1, "a": 2}, "98": ["a", null], "99": null}'),
-            (dataset, "features", '{"100": ["a", 1], "101": [["a"]], "102": "Lift", "103": [null]}'),
+            (dataset, "features", '{"100": ["a", 1], "101": [["a"]], "102": "Gym", "103": [null]}'),
         ]
     columns = ("dataset", "column_name", "body")
     return _numbered("file_id", [dict(zip(columns, file), arrived_at=START) for file in files])
@@ -189,7 +189,16 @@ def _example_lines() -> list[dict]:
     return _numbered("line_id", rows)
 
 
-INVALID_LOOKUP_LINES = ["", "(m1", "(m1,)", "(m1,NaN)", "(m1,1e999)", " (m1,1)", "(m1, 1)", "(m1,1)\n"]
+INVALID_LOOKUP_LINES = [
+    "",
+    "(m1",
+    "(m1,)",
+    "(m1,NaN)",
+    "(m1,1e999)",
+    " (m1,1)",
+    "(m1, 1)",
+    "(m1,1)\n",
+]
 
 
 def _lookup_lines() -> list[dict]:

@@ -41,16 +41,13 @@ def test_a_worked_example(spark, tmp_path):
         description="Sunny 3-bed, near park.",
         interest_level="high",
     )
-    data_dir = write_tables(
-        tmp_path,
-        train_listings=[
-            first,
-            listing(row_id="2", manager_id="m1", building_id="bA", interest_level="low", price=None),
-            listing(row_id="3", manager_id="m1", building_id="bB", interest_level="low"),
-            listing(row_id="4", manager_id="m2", building_id="bB", interest_level="medium"),
-        ],
-        test_listings=[listing(row_id="1", manager_id="new", building_id="new", street_address=None)],
-    )
+    others = [
+        listing(row_id="2", manager_id="m1", building_id="bA", interest_level="low", price=None),
+        listing(row_id="3", manager_id="m1", building_id="bB", interest_level="low"),
+        listing(row_id="4", manager_id="m2", building_id="bB", interest_level="medium"),
+    ]
+    stranger = listing(row_id="1", manager_id="new", building_id="new", street_address=None)
+    data_dir = write_tables(tmp_path, train_listings=[first, *others], test_listings=[stranger])
     training = read_labelled_listings(spark, data_dir)
     vocabulary = enumerate(["elevator", "doorman", "prewar"])
     artifacts = fit_features(training)._replace(

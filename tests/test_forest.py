@@ -84,7 +84,8 @@ def test_the_reloaded_forest_votes_as_the_fitted_trees(fitted, unseen):
     model, categories, nodes = fitted
     forest = Forest(nodes)
     vectors = training.declare_categorical(categories)
-    for features, votes, shares in unseen.select(vectors, forest.votes(), forest.shares()).collect():
+    scored = unseen.select(vectors, forest.votes(), forest.shares())
+    for features, votes, shares in scored.collect():
         assert votes == tally([tree.predict(features) for tree in model.trees])
         assert shares == pytest.approx(model.predictProbability(features).toArray())
 

@@ -76,6 +76,6 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(300)]
     for name, part in (("a", lines[:10]), ("b", lines[10:250]), ("c", lines[250:])):
         (tmp_path / name).write_text("".join(f"{line}\n" for line in part))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, small_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits):
         assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))

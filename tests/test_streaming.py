@@ -1,6 +1,8 @@
 """Streams end at the same result however their feed is batched, and wherever they are stopped."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from leasecast.streaming import centers, labels, labels_sql, listings, listings_
 from tests.awkward_tables import MALFORMED_BODIES, SAVED_MODEL, START, TABLES, listing
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
+LONG_AGO = 10**9
 FEEDS = ("listing_updates", "label_events", "column_files")
 STREAMS = {name: getattr(listings_sql, name.upper()) for name in listings.__all__} | {
     name: getattr(labels_sql, name.upper()) for name in labels.__all__
@@ -38,7 +41,9 @@ def stop_at_merge(monkeypatch, run, is_stored: bool) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_resuming_neither_loses_nor_doubles(spark, awkward_dir, tmp_path, out_dir, monkeypatch, name):
+def test_resuming_neither_loses_nor_doubles(
+    spark, awkward_dir, tmp_path, out_dir, monkeypatch, name
+):
     static = {table: rows for table, rows in TABLES.items() if table not in FEEDS}
     data_dir = write_tables(tmp_path / "data", **static)
 
@@ -50,6 +55,8 @@ def test_resuming_neither_loses_nor_doubles(spark, awkward_dir, tmp_path, out_di
     deliver(data_dir, 0)
     stop_at_merge(monkeypatch, run, is_stored=False)
     deliver(data_dir, 1)
+    for file in Path(data_dir).glob("*/*.parquet"):
+        os.utime(file, (LONG_AGO, LONG_AGO))
     assert_matches_sql(run(), STREAMS[name], awkward_dir)
 
 

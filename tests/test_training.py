@@ -7,9 +7,11 @@ import pytest
 
 from leasecast.cli import JOBS
 from leasecast.operators import classifiers
-from leasecast.plans import examples_sql, experiments, scoring, training
+from leasecast.plans import experiments, scoring, training
+from leasecast.plans.examples_sql import HOLDOUT_SPLIT, SPLIT_LEAKAGE_AUDIT
 from leasecast.plans.features_sql import with_features
 from leasecast.plans.track_records_sql import ALL_LABELLED_LISTINGS, lookups_of
+from leasecast.runtime import small_table
 from leasecast.schema import SLOTS, TAG_SLOTS
 from leasecast.sources.examples import labelled_examples
 from leasecast.sources.folders import latest_run
@@ -23,7 +25,7 @@ from tests.support import (
     write_tables,
 )
 
-SPLIT = f"SELECT line_id, label, subset FROM ({examples_sql.HOLDOUT_SPLIT})"
+SPLIT = f"SELECT line_id, label, subset FROM ({HOLDOUT_SPLIT})"
 
 
 def mean_recall(outcomes: Counter) -> float:
@@ -44,7 +46,7 @@ def separation_of_low(rows) -> float:
 def test_interest_forest(spark, medium_dir, out_dir):
     report = training.train_interest_forest(spark, medium_dir, out_dir)
     per_label = report.groupBy("label", "examples").sum("n").toDF("label", "examples", "n")
-    audit = f"SELECT label, examples, validation_copies AS n FROM ({examples_sql.SPLIT_LEAKAGE_AUDIT})"
+    audit = f"SELECT label, examples, validation_copies AS n FROM ({SPLIT_LEAKAGE_AUDIT})"
     assert_matches_sql(per_label, audit, medium_dir)
 
     cells = report.collect()
@@ -113,6 +115,18 @@ def test_a_reloaded_model_predicts_as_the_fitted_one(spark, awkward_dir, out_dir
     )
 
 
+@pytest.mark.parametrize(
+    "train",
+    [classifiers.train_logistic, classifiers.train_boosting, classifiers.train_on_descriptions],
+)
+def test_a_single_example_gives_a_model_of_its_class(spark, out_dir, train):
+    schema = "id int, label int, slots array<double>, description string"
+    example = small_table(spark, [(1, 1, [0.0] * 35, "")], schema)
+    model = write_model(spark, train(example, "id"), out_dir)
+    shares = classifiers.with_probabilities(model, example).first().probabilities
+    assert sum(shares) == pytest.approx(1) and shares[1] > 0.9
+
+
 def with_other_validation_rows(data_dir, result, folder) -> str:
     """A copy of the training listings in which the held-out rows say something else."""
     held_out = {row.row_id for row in result.collect() if row.subset == "validation"}
@@ -132,9 +146,8 @@ def test_description_model(spark, medium_dir):
 
 def test_leak_free_evaluation(spark, medium_dir, out_dir):
     rows = experiments.leak_free_evaluation(spark, medium_dir, out_dir).collect()
-    outcomes = Counter(
-        (r.label, r.prediction) for r in rows if r.subset == "validation" and r.prediction is not None
-    )
+    held_out = [row for row in rows if row.subset == "validation" and row.prediction is not None]
+    outcomes = Counter((row.label, row.prediction) for row in held_out)
     assert mean_recall(outcomes) > 0.4
     stored = spark.read.parquet(f"{latest_run(spark, out_dir)}/validation").collect()
     assert {(cell.label, cell.prediction): cell.n for cell in stored if cell.n} == outcomes
