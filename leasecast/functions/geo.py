@@ -22,14 +22,20 @@ def has_location() -> Column:
     return F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
 
 
+def _squared_distances(centers: Sequence[Point]) -> Column:
+    distances = (f"pow(longitude - {x!r}d, 2) + pow(latitude - {y!r}d, 2)" for x, y in centers)
+    return F.expr(f"array({', '.join(distances)})")
+
+
+def squared_distance(centers: Sequence[Point]) -> Column:
+    """The squared distance to the nearest of some (longitude, latitude) centers."""
+    return F.array_min(_squared_distances(centers))
+
+
 def nearest_center(centers: Sequence[Point]) -> Column:
-    """``(squared_distance, center_no)`` of the nearest (longitude, latitude), ties to the first."""
-    candidates = ", ".join(
-        f"struct(pow(longitude - {x!r}d, 2) + pow(latitude - {y!r}d, 2) AS squared_distance, "
-        f"{center_no} AS center_no)"
-        for center_no, (x, y) in enumerate(centers)
-    )
-    return F.array_min(F.expr(f"array({candidates})"))
+    """The position of the nearest center, from 0, ties to the first."""
+    position = F.array_position(_squared_distances(centers), squared_distance(centers))
+    return (position - 1).cast("int")
 
 
 def assign_neighborhood(centers: Sequence[Point]) -> Column:
@@ -37,5 +43,5 @@ def assign_neighborhood(centers: Sequence[Point]) -> Column:
 
     Without centers the whole city is neighborhood 0.
     """
-    inside = nearest_center(centers)["center_no"] if centers else F.lit(0)
+    inside = nearest_center(centers) if centers else F.lit(0)
     return F.when(in_city(), inside).when(has_location(), OUTSIDE_CITY)

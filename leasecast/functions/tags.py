@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leasecast.functions.common import translate
 from leasecast.schema import TAG_SLOTS
 
 
@@ -18,12 +19,23 @@ def normalize_tags(tags: Column) -> Column:
     return F.transform(F.array_compact(tags), normalize_tag)
 
 
-def multi_hot(tags: Column, vocabulary: Sequence[str]) -> dict[str, Column]:
-    """One 0/1 flag per tag slot for a list of normalised tags; nulls for a null list.
+def tag_bits(tags: Column, vocabulary: Sequence[str]) -> Column:
+    """An integer whose bit n says whether a list holds vocabulary tag n; null for a null list."""
+    masks = dict.fromkeys(vocabulary, 0)
+    for tag_no, tag in enumerate(vocabulary):
+        masks[tag] |= 1 << tag_no
+    if not masks:
+        return F.when(tags.isNotNull(), 0)
+
+    def include(bits: Column, tag: Column) -> Column:
+        return bits.bitwiseOR(F.coalesce(translate(normalize_tag(tag), masks), F.lit(0)))
+
+    return F.aggregate(tags, F.lit(0), include)
+
+
+def multi_hot(bits: Column) -> dict[str, Column]:
+    """One 0/1 flag per tag slot for the result of ``tag_bits``.
 
     Slots beyond the end of a short vocabulary are 0, so that the later features keep their place.
     """
-    flags = dict.fromkeys(TAG_SLOTS, F.when(tags.isNotNull(), 0))
-    for slot, tag in zip(TAG_SLOTS, vocabulary):
-        flags[slot] = F.array_contains(tags, tag).cast("int")
-    return flags
+    return {slot: F.getbit(bits, F.lit(n)).cast("int") for n, slot in enumerate(TAG_SLOTS)}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.geo import assign_neighborhood
 from leasecast.functions.listing import is_complete, row_features
+from leasecast.functions.tags import multi_hot, tag_bits
 from leasecast.operators.encoders import ENTITIES, TrackRecords, class_counts, lookups_from_counts
 from leasecast.operators.neighborhoods import center_points, cluster_table, fit_clusters
-from leasecast.operators.tags import count_tags, top_tags, vocabulary_tags, with_tag_flags
+from leasecast.operators.tags import count_tags, top_tags, vocabulary_tags
 from leasecast.runtime import concurrently
 from leasecast.schema import SLOTS
 
@@ -55,12 +56,13 @@ class FeatureEncoder:
             {
                 **row_features(),
                 "neighborhood": assign_neighborhood(self._centers),
+                "tag_bits": tag_bits(F.col("features"), self._tags),
                 "is_complete": is_complete() & F.lit(has_scores),
             }
         )
-        # The flags come second, so that they get a projection to themselves. The code generated
-        # for all features in one is too long for the JVM to compile, and runs four times slower.
-        features = self._track_records.attach(with_tag_flags(own_features, self._tags))
+        # The 20 flags go through the lookup joins, which may shuffle, as one integer.
+        flags = multi_hot(F.col("tag_bits"))
+        features = self._track_records.attach(own_features).withColumns(flags)
         return features.select("row_id", *keep, *SLOTS, "is_complete")
 
     def encode_complete(self, listings: DataFrame, *keep: str) -> DataFrame:

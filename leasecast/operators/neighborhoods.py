@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.geo import Point, in_city, nearest_center
+from leasecast.functions.geo import Point, in_city, squared_distance
 from leasecast.recipe import CLUSTER_MAX_ITERATIONS, CLUSTER_TOLERANCE, FIT_SEED, NEIGHBORHOODS
 from leasecast.runtime import arrange_for_fitting, cached, concurrently, small_table
 
@@ -96,7 +96,7 @@ def _settle(points: DataFrame, centers: Sequence[Point]) -> tuple[list[Cluster],
 def _complete(points: DataFrame, centers: list[Point], k: int) -> list[Cluster]:
     """Make up ``k`` centers with the points furthest from the given ones, and let them settle."""
     if len(centers) < k:
-        distance = nearest_center(centers)["squared_distance"]
+        distance = squared_distance(centers)
         furthest = points.where(distance > 0).orderBy(distance.desc(), *COORDINATES)
         centers = centers + [(p.longitude, p.latitude) for p in furthest.take(k - len(centers))]
     return _settle(points, sorted(centers))[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import count_classes, mean_label
-from leasecast.functions.tags import multi_hot, normalize_tag, normalize_tags
+from leasecast.functions.tags import multi_hot, normalize_tag, normalize_tags, tag_bits
 from leasecast.runtime import small_table
 from leasecast.schema import VOCABULARY_SIZE
 
@@ -68,8 +68,8 @@ def vocabulary_tags(vocabulary: DataFrame) -> list[str]:
 
 def with_tag_flags(listings: DataFrame, tags: Sequence[str]) -> DataFrame:
     """Add the flags ``tag_00`` to ``tag_19`` for a vocabulary's tags."""
-    normalized = listings.withColumn("_tags", normalize_tags(F.col("features")))
-    return normalized.withColumns(multi_hot(F.col("_tags"), tags)).drop("_tags")
+    packed = listings.withColumn("_bits", tag_bits(F.col("features"), tags))
+    return packed.withColumns(multi_hot(F.col("_bits"))).drop("_bits")
 
 
 def interest_by_tag(labelled: DataFrame) -> DataFrame:

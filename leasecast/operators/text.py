@@ -1,11 +1,10 @@
 """Term counts and TF-IDF weights of descriptions.
 
-Terms are counted within their listing's row, so the terms, a hundred times as many as the
-listings, are never shuffled.
+Terms are counted within their listing's row, so that of the terms, a hundred times as many as the
+listings, at most the rare ones are shuffled.
 """
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,80 +14,93 @@ from leasecast.runtime import checkpoint
 
 TERM_BUCKETS = 1 << 20
 
+# A term is common if it is short and makes up this share of all document frequencies. There can't
+# be more than 500,000 of those, some 40 MB, however large the dictionary grows.
+COMMON_TERM_SHARE = 1 / 500_000
+COMMON_TERM_BYTES = 40
+
 
 def described(listings: DataFrame) -> DataFrame:
     """The listings that have a description, be it one without terms."""
     return listings.where(F.col("description").isNotNull())
 
 
-def _count_items(listings: DataFrame, items: Column, *keep: str) -> DataFrame:
-    """``keep``, the distinct ``items`` of each row in ascending order, and their ``counts``."""
+def _terms() -> Column:
+    return terms(F.col("description"))
+
+
+def term_frequencies(listings: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, term, tf)`` per listing and distinct term: the runs in its sorted terms."""
     in_order, edges = F.col("in_order"), F.col("edges")
     changes = F.filter(
         F.sequence(F.lit(0), F.size(in_order)),
         lambda i: ~F.get(in_order, i - 1).eqNullSafe(F.get(in_order, i)),
     )
-    run_ends = F.array_remove(edges, 0)
+    runs = F.transform(
+        F.array_remove(edges, 0),
+        lambda end, i: F.struct(in_order[end - 1], (end - edges[i]).cast("bigint")),
+    )
     return (
-        listings.select(*keep, F.sort_array(items).alias("in_order"))
+        listings.select(*keep, F.sort_array(_terms()).alias("in_order"))
         .withColumn("edges", changes)
-        .select(
-            *keep,
-            F.transform(run_ends, lambda end: in_order[end - 1]).alias("items"),
-            F.transform(run_ends, lambda end, i: (end - edges[i]).cast("bigint")).alias("counts"),
-        )
+        .select(*keep, F.inline(runs).alias("term", "tf"))
     )
 
 
-def _document_frequencies(listings: DataFrame, items: Column) -> DataFrame:
-    """``(item, df)``: the number of rows that hold each item."""
-    held = listings.select(F.explode(F.array_distinct(items)).alias("item"))
-    return held.groupBy("item").agg(F.count("*").alias("df"))
+def document_frequencies(listings: DataFrame) -> DataFrame:
+    """``(term, df)``: the number of descriptions that hold each term."""
+    held = listings.select(F.explode(F.array_distinct(_terms())).alias("term"))
+    return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def _idf(training: DataFrame) -> Column:
-    """The smoothed inverse of the document frequency ``df``, among the training descriptions."""
-    documents = training.agg(F.count("description")).scalar()
-    return F.log((documents + 1) / (F.col("df") + 1))
+def tfidf(listings: DataFrame, training: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, term, tf, df, weight)`` per listing and term, with ``df`` from ``training``."""
+    dictionary = Lookup.measured(checkpoint(document_frequencies(training)), ["term"])
+    if dictionary.is_small:
+        counts = join_lookups(term_frequencies(listings, *keys), dictionary)
+    else:
+        counts = _join_large_dictionary(listings, dictionary, *keys)
+    df, documents = F.coalesce("df", F.lit(0)), training.agg(F.count("description")).scalar()
+    weight = F.col("tf") * F.log((documents + 1) / (df + 1))
+    return counts.select(*keys, "term", "tf", df.alias("df"), weight.alias("weight"))
 
 
-def term_frequencies(listings: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, term, tf)`` per listing and distinct term."""
-    counted = _count_items(listings, terms(F.col("description")), *keep)
-    return counted.select(*keep, F.inline(F.arrays_zip("items", "counts")).alias("term", "tf"))
-
+def _join_large_dictionary(listings: DataFrame, dictionary: Lookup, *keys: str) -> DataFrame:
+    """Term counts with their ``df``. The common terms, which are most of any text, stay in place.
 
-def tfidf(frequencies: DataFrame, training: DataFrame) -> DataFrame:
-    """Add to term counts each term's ``df`` in the training listings, and its ``weight``."""
-    rarity = _document_frequencies(training, terms(F.col("description"))).toDF("term", "df")
-    return (
-        join_lookups(frequencies, Lookup.measured(checkpoint(rarity), ["term"]))
-        .select(*frequencies.columns, F.coalesce("df", F.lit(0)).alias("df"))
-        .withColumn("weight", F.col("tf") * _idf(training))
+    Splitting the descriptions a second time for the rare terms costs less than shuffling all terms.
+    """
+    least_df = dictionary.table.agg(F.sum("df") * COMMON_TERM_SHARE).scalar()
+    is_common = (F.col("df") >= least_df) & (F.octet_length("term") <= COMMON_TERM_BYTES)
+    common = F.broadcast(dictionary.table.where(is_common))
+    rare_counts = checkpoint(
+        listings.select(*keys, F.explode(_terms()).alias("term"))
+        .join(common, "term", "left_anti")
+        .groupBy(*keys, "term")
+        .agg(F.count("*").alias("tf"))
     )
+    common_counts = term_frequencies(listings, *keys).join(common, "term")
+    return common_counts.unionByName(join_lookups(rare_counts, dictionary))
 
 
 def hashed_tfidf(listings: DataFrame) -> DataFrame:
     """Each description's sparse TF-IDF vector, as parallel ``buckets``, ``counts``, ``weights``.
 
-    Every task gets the rarity of all buckets, at most ``TERM_BUCKETS`` numbers, so the vectors
-    needn't be taken apart for a join.
+    Every task gets the rarity of all ``TERM_BUCKETS`` buckets, so no vector is taken apart for a
+    join.
     """
-    hashed = F.transform(terms(F.col("description")), lambda t: F.pmod(F.hash(t), TERM_BUCKETS))
-    rarity = _document_frequencies(listings, hashed).select("item", _idf(listings)).toArrow()
-    used_buckets, idf = (column.to_numpy() for column in rarity.columns)
-
-    @F.arrow_udf("array<double>")
-    def weigh(buckets: pa.Array, counts: pa.Array) -> pa.Array:
-        by_bucket = np.bincount(used_buckets, idf)
-        weights = counts.flatten().to_numpy() * by_bucket[buckets.flatten().to_numpy()]
-        offsets = buckets.offsets.to_numpy()
-        return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(weights, pa.float64()))
-
-    return _count_items(described(listings), hashed, "row_id").select(
+    documents = described(listings).select("row_id", _terms().alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS)
+    vectors = hashing.transform(documents)
+    if documents.isEmpty():
+        vectors = vectors.withColumn("weights", F.col("counts"))
+    else:
+        vectors = IDF(inputCol="counts", outputCol="weights").fit(vectors).transform(vectors)
+    counts, weights = F.unwrap_udt("counts"), F.unwrap_udt("weights")
+    return vectors.select(
         "row_id",
-        F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, more: n + more).alias("num_terms"),
-        F.col("items").alias("buckets"),
-        "counts",
-        weigh("items", "counts").alias("weights"),
+        F.size("terms").cast("bigint").alias("num_terms"),
+        counts["indices"].alias("buckets"),
+        counts["values"].cast("array<bigint>").alias("counts"),
+        weights["values"].alias("weights"),
     )

@@ -15,15 +15,23 @@ from leasecast.schema import CLASSES, SLOTS
 # interest forest has at most 1,023,500 nodes.
 MAX_NODES = 4_000_000
 
+_VOTING_COLUMNS = ("is_leaf", "slot", "threshold", "categories", "prediction")
+
+
+def _fetch(nodes: DataFrame, *columns: str) -> pa.Table:
+    """Some columns of a node table, sorted by tree and node."""
+    table = nodes.select("tree_no", "node_no", *columns).limit(MAX_NODES + 1).toArrow()
+    if not 0 < len(table) <= MAX_NODES:
+        raise ValueError(f"a forest must have between 1 and {MAX_NODES:,} nodes")
+    return table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
 
 class Forest:
     """A node table, loaded for scoring the column ``slots``."""
 
     def __init__(self, nodes: DataFrame):
-        table = nodes.limit(MAX_NODES + 1).toArrow()
-        if not 0 < len(table) <= MAX_NODES:
-            raise ValueError(f"a forest must have between 1 and {MAX_NODES:,} nodes")
-        self._nodes = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        self._table = nodes
+        self._nodes = _fetch(nodes, *_VOTING_COLUMNS)
         self._walk = TreeWalk(self._nodes)
         self.trees = len(self._walk.roots)
 
@@ -49,11 +57,11 @@ class Forest:
 
     def shares(self) -> Column:
         """The training share of each class in the leaf reached, averaged over the trees."""
-        if "shares" not in self._nodes.column_names:
+        if "shares" not in self._table.columns:
             raise ValueError("this forest was saved without the class shares of its leaves")
         walk, width, classes = self._walk, len(SLOTS), len(CLASSES)
-        shares = self._nodes["shares"].combine_chunks().flatten().fill_null(1 / classes)
-        by_class = shares.to_numpy().reshape(-1, classes).T.copy()
+        shares = _fetch(self._table, "shares")["shares"].combine_chunks().flatten()
+        by_class = shares.fill_null(1 / classes).to_numpy().reshape(-1, classes).T.copy()
         tree_sizes = np.diff(walk.roots, append=len(self._nodes))
         places = (np.arange(len(self._nodes)) - np.repeat(walk.roots, tree_sizes)).astype(np.int32)
 

@@ -21,7 +21,7 @@ def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = read_all_listings(spark, data_dir, spread=True)
     training = read_table(spark, data_dir, "train_listings", spread=True)
-    return tfidf(term_frequencies(listings, "dataset", "row_id"), training)
+    return tfidf(listings, training, "dataset", "row_id")
 
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

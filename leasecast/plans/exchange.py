@@ -1,15 +1,17 @@
-"""Jobs that exchange examples and models with other tools, as plain files."""
+"""Jobs that exchange listings, examples and models with other tools, as plain files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.operators.features import Artifacts, apply_features, assemble_vector
 from leasecast.operators.sampling import filter_class
+from leasecast.schema import DATASETS
+from leasecast.sources.column_files import read_column_folders, read_listings, write_column_folders
 from leasecast.sources.examples import read_libsvm, read_training_lines, write_training_examples
 from leasecast.sources.folders import new_run
 from leasecast.sources.mllib_models import read_mllib_centers, read_mllib_forest
 from leasecast.sources.models import saved_artifacts, write_artifacts, write_forest
-from leasecast.sources.tables import read_labelled_listings, write_table
+from leasecast.sources.tables import read_labelled_listings, read_table, write_table
 from leasecast.sources.text_artifacts import (
     read_lookup_folders,
     read_vocabulary,
@@ -17,7 +19,26 @@ from leasecast.sources.text_artifacts import (
     write_vocabulary,
 )
 
-__all__ = ["export_training_examples", "export_text_artifacts", "import_model"]
+__all__ = [
+    "export_column_files",
+    "export_training_examples",
+    "export_text_artifacts",
+    "import_model",
+]
+
+
+def export_column_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the typed listings as plain JSON column files, a folder of shards per column.
+
+    The run's folder serves as the ``data_dir`` of any job that starts from column files. Returns
+    the listings as read back.
+    """
+    with new_run(spark, out_dir) as run:
+        for dataset in DATASETS:
+            write_column_folders(read_table(spark, data_dir, f"{dataset}_listings"), run, dataset)
+    return read_listings(read_column_folders(spark, run))
 
 
 def export_training_examples(

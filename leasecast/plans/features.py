@@ -14,7 +14,7 @@ from leasecast.schema import SLOTS, TEST, TRAIN
 from leasecast.sources.column_files import delivered_files
 from leasecast.sources.examples import write_scoring_examples
 from leasecast.sources.folders import new_run
-from leasecast.sources.models import saved_artifacts, write_artifacts
+from leasecast.sources.models import saved_artifact, saved_artifacts, write_artifacts
 from leasecast.sources.tables import (
     read_all_listings,
     read_labelled_listings,
@@ -58,7 +58,7 @@ def clamped_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Store one keyed feature table for training and new listings, with a folder per dataset.
 
@@ -66,7 +66,7 @@ def listing_feature_table(
     the saved ones.
     """
     training = read_labelled_listings(spark, data_dir)
-    learned = fit_features(training, centers=read_table(spark, data_dir, "saved_centers"))
+    learned = fit_features(training, centers=saved_artifact(spark, data_dir, model_dir, "centers"))
     listings = read_all_listings(spark, data_dir, spread=True)
     with new_run(spark, out_dir) as run:
         features = apply_features(write_artifacts(learned, run), listings, "dataset", "label")

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.json_objects import is_json_object
 from leasecast.operators.cells import CELL_KEY, CELL_ORDER, count_file_entries, listing_faults
 from leasecast.operators.keyed import latest_per_key, upsert
 from leasecast.operators.validation import count_broken_rules
@@ -70,9 +69,7 @@ def audit_column_files(spark: SparkSession, data_dir: str, out_dir: str | None =
             partial(count_file_entries, read_column_json(files)),
             partial(quarantine_files, files, run),
         )
-    checked = files.select(
-        "file_id", "dataset", "column_name", is_json_object(F.col("body")).alias("is_valid")
-    )
+    checked = files.select("file_id", "dataset", "column_name", "is_valid")
     zero_if_valid = F.when(F.col("is_valid"), 0)
     return checked.join(counts, "file_id", "left").withColumns(
         {name: F.coalesce(name, zero_if_valid) for name in counts.columns if name != "file_id"}

@@ -5,11 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.geo import assign_neighborhood, has_location, nearest_center
+from leasecast.functions.geo import (
+    assign_neighborhood,
+    has_location,
+    nearest_center,
+    squared_distance,
+)
 from leasecast.functions.labels import count_classes, mean_label
 from leasecast.functions.listing import price_per_room
 from leasecast.operators.neighborhoods import (
     Cluster,
+    center_points,
     city_points,
     cluster_cost,
     cluster_table,
@@ -22,7 +28,7 @@ from leasecast.operators.neighborhoods import (
 from leasecast.operators.ordered import exact_medians
 from leasecast.runtime import checkpoint
 from leasecast.sources.folders import new_run
-from leasecast.sources.models import saved_centers
+from leasecast.sources.models import saved_artifact, saved_centers
 from leasecast.sources.tables import read_labelled_listings, read_table, write_table
 
 __all__ = [
@@ -47,8 +53,8 @@ def _with_total_cost(spark: SparkSession, clusters: list[Cluster]) -> DataFrame:
     return cluster_table(spark, clusters).withColumn("total_cost", F.lit(total_cost(clusters)))
 
 
-def _saved_neighborhood(spark: SparkSession, data_dir: str) -> Column:
-    return assign_neighborhood(saved_centers(spark, data_dir)).alias("neighborhood")
+def _saved_neighborhood(spark: SparkSession, data_dir: str, model_dir: str | None) -> Column:
+    return assign_neighborhood(saved_centers(spark, data_dir, model_dir)).alias("neighborhood")
 
 
 def fit_neighborhoods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,46 +67,53 @@ def fit_neighborhoods(spark: SparkSession, data_dir: str, out_dir: str | None =
         return write_table(cluster_table(spark, clusters), f"{run}/centers")
 
 
-def assign_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_neighborhoods(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Place each new listing in its nearest saved neighborhood, or in 20 if outside the city."""
     listings = read_table(spark, data_dir, "test_listings")
-    return listings.select("row_id", _saved_neighborhood(spark, data_dir))
+    return listings.select("row_id", _saved_neighborhood(spark, data_dir, model_dir))
 
 
-def city_listing_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_listing_distances(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Give each training listing inside the city box its distance to the nearest saved center.
 
     Distances are in raw degrees. Many large ones in one place call for a neighborhood there.
     """
-    listings = filter_bbox(read_table(spark, data_dir, "train_listings"))
-    return listings.withColumn("nearest", nearest_center(saved_centers(spark, data_dir))).select(
+    centers = saved_centers(spark, data_dir, model_dir)
+    return filter_bbox(read_table(spark, data_dir, "train_listings")).select(
         "row_id",
         "longitude",
         "latitude",
-        "nearest.center_no",
-        F.sqrt("nearest.squared_distance").alias("distance"),
+        nearest_center(centers).alias("center_no"),
+        F.sqrt(squared_distance(centers)).alias("distance"),
     )
 
 
-def neighborhood_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_cost(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Measure how well the saved neighborhoods fit the training listings, in squared distances."""
     points = city_points(read_table(spark, data_dir, "train_listings"))
-    clusters = cluster_cost(points, saved_centers(spark, data_dir))
+    clusters = cluster_cost(points, saved_centers(spark, data_dir, model_dir))
     return _with_total_cost(spark, clusters).drop("longitude", "latitude")
 
 
 def refine_neighborhoods(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Move the saved centers to fit the training listings, keeping their numbers between seasons.
 
     The refined model is saved beside a copy of the one it started from.
     """
     listings = read_table(spark, data_dir, "train_listings")
-    clusters, iterations = refine_clusters(listings, saved_centers(spark, data_dir))
+    previous = saved_artifact(spark, data_dir, model_dir, "centers")
+    clusters, iterations = refine_clusters(listings, center_points(previous))
     refined = cluster_table(spark, clusters).withColumn("rounds", F.lit(iterations))
     with new_run(spark, out_dir) as run:
-        read_table(spark, data_dir, "saved_centers").write.parquet(f"{run}/previous_centers")
+        previous.write.parquet(f"{run}/previous_centers")
         return write_table(refined, f"{run}/centers")
 
 
@@ -114,14 +127,16 @@ def neighborhood_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_profile(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Summarise interest and exact median rents per neighborhood of the training listings."""
     measures = ["median_price", "median_price_per_room"]
     located = (
         read_labelled_listings(spark, data_dir)
         .where(has_location())
         .select(
-            _saved_neighborhood(spark, data_dir),
+            _saved_neighborhood(spark, data_dir, model_dir),
             "label",
             F.col("price").alias("median_price"),
             price_per_room().alias("median_price_per_room"),
@@ -138,7 +153,9 @@ def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return interest.withColumn("mean_label", mean_label()).join(medians, "neighborhood", "left")
 
 
-def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_entity_counts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct managers and buildings per neighborhood, to size the lookups.
 
     Neighborhood -1 is the whole table, listings without a location included.
@@ -147,7 +164,7 @@ def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_table(spark, data_dir, "train_listings")
     # The sketch ignores empty strings, which are ids here, so every id gets a character in front.
     sketches = checkpoint(
-        listings.groupBy(_saved_neighborhood(spark, data_dir)).agg(
+        listings.groupBy(_saved_neighborhood(spark, data_dir, model_dir)).agg(
             F.count("*").alias("listings"),
             *(
                 F.hll_sketch_agg(F.concat(F.lit("#"), column), SKETCH_BITS).alias(name)

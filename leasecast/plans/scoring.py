@@ -14,7 +14,7 @@ from leasecast.schema import CLASS_NAMES, TEST
 from leasecast.sources.column_files import delivered_files
 from leasecast.sources.examples import example_lines, read_scoring_lines
 from leasecast.sources.folders import new_run
-from leasecast.sources.models import saved_artifacts, saved_forest, saved_model
+from leasecast.sources.models import model_run, saved_artifacts, saved_forest, saved_model
 from leasecast.sources.predictions import write_predictions
 from leasecast.sources.tables import read_table
 
@@ -43,6 +43,7 @@ def score_column_files(
 ) -> DataFrame:
     """Go from the unlabelled column files, through written examples, to keyed predictions."""
     files = delivered_files(spark, data_dir, TEST)
+    model_dir = model_dir and model_run(spark, model_dir)
     artifacts = saved_artifacts(spark, data_dir, model_dir)
     with new_run(spark, out_dir) as run:
         forest, _ = concurrently(

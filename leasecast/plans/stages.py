@@ -1,6 +1,7 @@
 """The whole run from column files to predictions, as four stages that exchange only files."""
 
 from collections.abc import Callable
+from functools import partial
 from posixpath import basename
 from typing import NamedTuple
 
@@ -8,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasecast.operators.voting import Forest
 from leasecast.plans import steps
-from leasecast.runtime import scratch_folder
+from leasecast.runtime import concurrently, scratch_folder
 from leasecast.schema import TEST, TRAIN
-from leasecast.sources.column_files import delivered_files
+from leasecast.sources.column_files import delivered_files, delivery_fingerprint
 from leasecast.sources.examples import read_scoring_lines, read_training_lines
 from leasecast.sources.folders import completion_note, find_latest_run, latest_run, new_run
-from leasecast.sources.models import read_artifacts, read_forest
+from leasecast.sources.models import read_artifacts, read_forest, write_artifacts
 
 __all__ = ["run_all_stages", "run_stage"]
 
@@ -30,7 +31,12 @@ def _scoring_set(spark: SparkSession, data_dir: str, run: str, training_set: str
 
 
 def _forest(spark: SparkSession, _data_dir: str, run: str, training_set: str) -> None:
-    steps.train_and_evaluate(read_training_lines(spark, training_set), run)
+    """Train the forest and put its artifacts beside it, which makes the run a whole model."""
+    concurrently(
+        spark,
+        lambda: steps.train_and_evaluate(read_training_lines(spark, training_set), run),
+        lambda: write_artifacts(read_artifacts(spark, training_set), run),
+    )
 
 
 def _predictions(
@@ -41,30 +47,33 @@ def _predictions(
 
 
 class _Stage(NamedTuple):
-    """What a stage does, the stages whose folders it is given, and the table that it returns."""
+    """A stage's work, the table it returns, the stages it builds on and the dataset it reads."""
 
     work: Callable[..., None]
-    needs: tuple[str, ...]
     result: str
+    needs: tuple[str, ...] = ()
+    dataset: str | None = None
 
 
 STAGES = {
-    "training_set": _Stage(_training_set, (), "features"),
-    "scoring_set": _Stage(_scoring_set, ("training_set",), "features"),
-    "forest": _Stage(_forest, ("training_set",), "validation"),
-    "predictions": _Stage(_predictions, ("scoring_set", "forest"), "predictions"),
+    "training_set": _Stage(_training_set, "features", dataset=TRAIN),
+    "scoring_set": _Stage(_scoring_set, "features", ("training_set",), dataset=TEST),
+    "forest": _Stage(_forest, "validation", ("training_set",)),
+    "predictions": _Stage(_predictions, "predictions", ("scoring_set", "forest")),
 }
 
 
-def _run(spark: SparkSession, data_dir: str, out_dir: str, name: str, reuse: bool) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, out_dir: str, name: str, reuse: bool) -> str:
+    """Run a stage, unless ``reuse`` finds a run from the same inputs. Returns its result's path."""
     stage, stage_dir = STAGES[name], f"{out_dir}/{name}"
     inputs = [latest_run(spark, f"{out_dir}/{needed}") for needed in stage.needs]
-    made_from = " ".join(map(basename, inputs))
+    delivery = [delivery_fingerprint(spark, data_dir, stage.dataset)] if stage.dataset else []
+    made_from = " ".join([*map(basename, inputs), *delivery])
     run = find_latest_run(spark, stage_dir) if reuse else None
     if run is None or completion_note(spark, run) != made_from:
         with new_run(spark, stage_dir, note=made_from) as run:
             stage.work(spark, data_dir, run, *inputs)
-    return spark.read.parquet(f"{run}/{stage.result}")
+    return f"{run}/{stage.result}"
 
 
 def run_stage(spark: SparkSession, data_dir: str, out_dir: str, stage: str) -> DataFrame:
@@ -74,17 +83,18 @@ def run_stage(spark: SparkSession, data_dir: str, out_dir: str, stage: str) -> D
     """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
-    return _run(spark, data_dir, out_dir, stage, reuse=False)
+    return spark.read.parquet(_run(spark, data_dir, out_dir, stage, reuse=False))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build both example sets from the column files, train the forest and predict the new listings.
 
     Returns each complete new listing's prediction and the track record it was given. Started again
-    with the same ``out_dir``, it skips the stages that finished, unless one that they build on has
-    been run anew since.
+    with the same ``out_dir``, it skips the stages that finished, unless their column files have
+    changed or a stage that they build on has been run anew. ``<out_dir>/forest`` serves other jobs
+    as a ``model_dir``.
     """
-    out_dir = out_dir or scratch_folder(spark)
-    for name in STAGES:
-        result = _run(spark, data_dir, out_dir, name, reuse=True)
-    return result
+    finish = partial(_run, spark, data_dir, out_dir or scratch_folder(spark), reuse=True)
+    finish("training_set")
+    concurrently(spark, partial(finish, "scoring_set"), partial(finish, "forest"))
+    return spark.read.parquet(finish("predictions"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leasecast.operators import tags
 from leasecast.schema import TAG_SLOTS
 from leasecast.sources.folders import new_run
+from leasecast.sources.models import saved_tags
 from leasecast.sources.tables import read_labelled_listings, read_table, write_table
 
 __all__ = [
@@ -37,9 +38,9 @@ def approx_tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.withColumnRenamed("n", "estimated_n")
 
 
-def tag_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_flags(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode each new listing's amenities as 20 flags against the saved vocabulary."""
-    vocabulary = tags.vocabulary_tags(read_table(spark, data_dir, "saved_tags"))
+    vocabulary = saved_tags(spark, data_dir, model_dir)
     listings = read_table(spark, data_dir, "test_listings")
     return tags.with_tag_flags(listings, vocabulary).select("row_id", *TAG_SLOTS)
 

@@ -101,9 +101,9 @@ def read_saved_lookups(spark: SparkSession, data_dir: str, out_dir: str | None =
     return saved_lookups(spark, data_dir)
 
 
-def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how many new listings the saved lookups miss, to decide when to relearn them."""
-    lookups = saved_lookups(spark, data_dir)
+    lookups = saved_lookups(spark, data_dir, model_dir)
     return encoders.measure_coverage(lookups, read_table(spark, data_dir, "test_listings"))
 
 

@@ -1,45 +1,103 @@
-"""Listings as they are delivered: JSON files that each map row keys to one column's values."""
+"""Listings as they are delivered: JSON files that each map row keys to one column's values.
+
+In memory a file is a row ``(file_id, dataset, column_name, body, is_valid)``.
+"""
+
+import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions import json_objects
 from leasecast.operators.cells import align_columns
-from leasecast.runtime import concurrently
+from leasecast.runtime import concurrently, scratch_folder
 from leasecast.schema import DATASETS, LABELLED_LISTING_TYPES
-from leasecast.sources.folders import exists
+from leasecast.sources.folders import exists, fingerprint
+from leasecast.sources.large_json import read_json_shards
 from leasecast.sources.tables import read_table, table_path, write_table
 
+# The work on a file of more bytes than this is shared between tasks.
+LARGE_FILE_BYTES = 8 << 20
+
+LISTINGS_PER_SHARD = 10_000
+
+
+def with_validity(files: DataFrame) -> DataFrame:
+    """Add ``is_valid`` to a table or stream of files: whether the body is one JSON object."""
+    return files.withColumn("is_valid", json_objects.is_json_object(F.col("body")))
 
-def read_column_folders(spark: SparkSession, root: str) -> DataFrame:
+
+def _folder_glob(root: str, dataset: str | None) -> str:
+    datasets, columns = dataset or ",".join(DATASETS), ",".join(LABELLED_LISTING_TYPES)
+    return f"{root}/{{{datasets}}}/{{{datasets}}}_{{{columns}}}"
+
+
+def read_column_folders(
+    spark: SparkSession, root: str, dataset: str | None = None, large: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The files at ``<root>/<dataset>/<dataset>_<column>``, each a file or a folder of shards.
 
-    A file's path serves as its ``file_id``, so of two shards the later name supersedes.
+    A file's path serves as its ``file_id``, so of two shards the later name supersedes. A file of
+    more than ``large`` bytes, be it terabytes, is cut into shards ``<path>#<number>`` first.
     """
-    datasets, columns = ",".join(DATASETS), ",".join(LABELLED_LISTING_TYPES)
-    files = spark.read.text(f"{root}/{{{datasets}}}/{{{datasets}}}_{{{columns}}}", wholetext=True)
-    path = F.col("_metadata.file_path")
+    glob, path = _folder_glob(root, dataset), F.col("_metadata.file_path")
+    files = with_validity(
+        spark.read.text(glob, wholetext=True)
+        .where(F.col("_metadata.file_size") <= large)
+        .select(path.alias("path"), path.alias("file_id"), F.col("value").alias("body"))
+    )
+    shards = read_json_shards(spark, glob, larger_than=large)
+    if shards is not None:
+        shard_id = F.format_string("%s#%012d", "path", "shard_no")
+        files = files.unionByName(shards.withColumn("file_id", shard_id).drop("shard_no"))
     layout = rf"/({'|'.join(DATASETS)})/\1_(\w+)(?:/[^/]+)?\z"
     return files.select(
-        path.alias("file_id"),
-        F.regexp_extract(path, layout, 1).alias("dataset"),
-        F.regexp_extract(path, layout, 2).alias("column_name"),
-        F.col("value").alias("body"),
+        "file_id",
+        F.regexp_extract("path", layout, 1).alias("dataset"),
+        F.regexp_extract("path", layout, 2).alias("column_name"),
+        "body",
+        "is_valid",
     ).where(F.col("dataset").isin(*DATASETS))
 
 
+def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
+    """Write the listings of one dataset as a folder of JSON shards per column, nulls included."""
+    spark = listings.sparkSession
+    columns = [name for name in listings.columns if name in LABELLED_LISTING_TYPES]
+    shards = max(1, math.ceil(listings.count() / LISTINGS_PER_SHARD))
+    bodies = listings.groupBy(F.pmod(F.xxhash64("row_id"), shards).alias("shard_no")).agg(
+        *(
+            F.to_json(F.map_from_entries(F.collect_list(F.struct("row_id", name)))).alias(name)
+            for name in columns
+        )
+    )
+    stored = write_table(bodies, scratch_folder(spark))
+
+    def write(name: str) -> None:
+        writer = stored.select(name).write.option("maxRecordsPerFile", 1)
+        writer.text(f"{root}/{dataset}/{dataset}_{name}")
+
+    concurrently(spark, *(partial(write, name) for name in columns))
+
+
 def delivered_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """The column files of ``data_dir``: its ``column_files`` table, or else its plain files."""
-    if exists(spark, table_path(data_dir, "column_files")):
-        files = read_table(spark, data_dir, "column_files", spread=True)
-    else:
-        files = read_column_folders(spark, data_dir)
+    if not exists(spark, table_path(data_dir, "column_files")):
+        return read_column_folders(spark, data_dir, dataset)
+    files = with_validity(read_table(spark, data_dir, "column_files", spread=True))
     return files.where(F.col("dataset") == dataset) if dataset else files
 
 
+def delivery_fingerprint(spark: SparkSession, data_dir: str, dataset: str) -> str:
+    """A short text that changes whenever the storage behind ``delivered_files`` does."""
+    table = table_path(data_dir, "column_files")
+    return fingerprint(spark, table if exists(spark, table) else _folder_glob(data_dir, dataset))
+
+
 def malformed_files(files: DataFrame) -> DataFrame:
     """The files whose body isn't one valid JSON object."""
-    return files.where(~json_objects.is_json_object(F.col("body")))
+    return files.where(~F.col("is_valid")).drop("is_valid")
 
 
 def quarantine_files(files: DataFrame, run: str) -> None:
@@ -52,6 +110,19 @@ def _declared_as(*types: str) -> Column:
     return F.col("column_name").isin(names)
 
 
+def _entries(files: DataFrame) -> DataFrame:
+    """One row per entry of each valid file. A large file's entries are dealt out to all tasks."""
+    body = F.col("body")
+    valid_entries = F.when(F.col("is_valid"), json_objects.object_entries(body))
+    numbered = F.posexplode(valid_entries).alias("entry_no", "entry")
+    is_large = F.octet_length(body) > LARGE_FILE_BYTES
+    of_small, of_large = (
+        files.where(size).select("file_id", "dataset", "column_name", numbered)
+        for size in (~is_large, is_large)
+    )
+    return of_small.union(of_large.repartition("file_id", "entry_no"))
+
+
 def read_column_json(files: DataFrame) -> DataFrame:
     """One typed cell per entry of each valid file, in a table or a stream of files.
 
@@ -59,11 +130,8 @@ def read_column_json(files: DataFrame) -> DataFrame:
     ``number_value`` and, exactly, ``whole_value``. A JSON null or a value of another type fills
     none, and ``is_null`` tells those two apart.
     """
-    body, value, kind = F.col("body"), F.col("value"), F.col("kind")
-    valid_entries = F.when(json_objects.is_json_object(body), json_objects.object_entries(body))
-    entries = files.select(
-        "file_id", "dataset", "column_name", F.posexplode(valid_entries).alias("entry_no", "entry")
-    ).withColumns(
+    value, kind = F.col("value"), F.col("kind")
+    entries = _entries(files).withColumns(
         {"value": F.col("entry.value"), "kind": json_objects.json_type(F.col("entry.value"))}
     )
     typed = {

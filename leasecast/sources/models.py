@@ -10,10 +10,11 @@ from leasecast.functions.geo import Point
 from leasecast.operators.features import Artifacts, FeatureEncoder
 from leasecast.operators.interest_model import InterestModel
 from leasecast.operators.neighborhoods import center_points
+from leasecast.operators.tags import vocabulary_tags
 from leasecast.operators.voting import Forest
 from leasecast.runtime import concurrently
 from leasecast.schema import TABLES
-from leasecast.sources.folders import latest_run
+from leasecast.sources.folders import completion_note, latest_run
 from leasecast.sources.tables import read_table, write_table
 from leasecast.sources.text_artifacts import read_lookup
 
@@ -42,14 +43,14 @@ def write_artifacts(artifacts: Artifacts, run: str) -> Artifacts:
     return read_artifacts(spark, run)
 
 
+def read_artifact(spark: SparkSession, run: str, name: str) -> DataFrame:
+    """The "vocabulary", "centers" or "lookups" in the folder of a run."""
+    return spark.read.schema(_ARTIFACT_TABLES[name]).parquet(f"{run}/{name}")
+
+
 def read_artifacts(spark: SparkSession, run: str) -> Artifacts:
-    """The artifacts in the folder of a training run."""
-    return Artifacts(
-        **{
-            name: spark.read.schema(schema).parquet(f"{run}/{name}")
-            for name, schema in _ARTIFACT_TABLES.items()
-        }
-    )
+    """All artifacts in the folder of a training run."""
+    return Artifacts(*(read_artifact(spark, run, name) for name in Artifacts._fields))
 
 
 def write_forest(nodes: DataFrame, run: str) -> DataFrame:
@@ -62,40 +63,58 @@ def read_forest(spark: SparkSession, run: str) -> DataFrame:
     return spark.read.schema(TABLES["saved_forest"]).parquet(f"{run}/forest")
 
 
-def saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the ``saved_lookups`` table of text lines."""
-    return read_lookup(read_table(spark, data_dir, "saved_lookups", spread=True))
+def model_run(spark: SparkSession, model_dir: str) -> str:
+    """The run that ``model_dir`` stands for: itself if it is one, or else the latest under it."""
+    is_run = completion_note(spark, model_dir) is not None
+    return model_dir if is_run else latest_run(spark, model_dir)
 
 
-def saved_artifacts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Artifacts:
-    """The artifacts of the latest run under ``model_dir``, or else the ``saved_*`` tables."""
+def saved_artifact(
+    spark: SparkSession, data_dir: str, model_dir: str | None, name: str
+) -> DataFrame:
+    """One artifact of ``model_dir``, or else of the ``saved_*`` tables of ``data_dir``."""
     if model_dir:
-        return read_artifacts(spark, latest_run(spark, model_dir))
-    return Artifacts(
-        vocabulary=read_table(spark, data_dir, "saved_tags"),
-        centers=read_table(spark, data_dir, "saved_centers"),
-        lookups=saved_lookups(spark, data_dir),
-    )
+        return read_artifact(spark, model_run(spark, model_dir), name)
+    if name == "lookups":
+        return read_lookup(read_table(spark, data_dir, "saved_lookups", spread=True))
+    return read_table(spark, data_dir, "saved_tags" if name == "vocabulary" else "saved_centers")
+
+
+def saved_artifacts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Artifacts:
+    """All saved artifacts, from one run even if another finishes meanwhile."""
+    run = model_dir and model_run(spark, model_dir)
+    return Artifacts(*(saved_artifact(spark, data_dir, run, name) for name in Artifacts._fields))
+
+
+def saved_tags(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> list[str]:
+    """The tags of the saved vocabulary, in slot order."""
+    return vocabulary_tags(saved_artifact(spark, data_dir, model_dir, "vocabulary"))
+
+
+def saved_centers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> list[Point]:
+    """The saved centers, in the order of their numbers."""
+    return center_points(saved_artifact(spark, data_dir, model_dir, "centers"))
 
 
-def saved_centers(spark: SparkSession, data_dir: str) -> list[Point]:
-    """The centers of the ``saved_centers`` table, in the order of their numbers."""
-    return center_points(read_table(spark, data_dir, "saved_centers"))
+def saved_lookups(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The entries of the saved lookups."""
+    return saved_artifact(spark, data_dir, model_dir, "lookups")
 
 
 def saved_forest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The forest of the latest run under ``model_dir``, or else the ``saved_forest`` table."""
+    """The nodes of the forest of ``model_dir``, or else the ``saved_forest`` table."""
     if model_dir:
-        return read_forest(spark, latest_run(spark, model_dir))
+        return read_forest(spark, model_run(spark, model_dir))
     return read_table(spark, data_dir, "saved_forest")
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> InterestModel:
-    """The saved artifacts and forest, loaded for scoring."""
+    """The saved artifacts and forest of one run, loaded for scoring."""
+    run = model_dir and model_run(spark, model_dir)
     encoder, forest = concurrently(
         spark,
-        lambda: FeatureEncoder(saved_artifacts(spark, data_dir, model_dir)),
-        lambda: Forest(saved_forest(spark, data_dir, model_dir)),
+        lambda: FeatureEncoder(saved_artifacts(spark, data_dir, run)),
+        lambda: Forest(saved_forest(spark, data_dir, run)),
     )
     return InterestModel(encoder, forest)
 

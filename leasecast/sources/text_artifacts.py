@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import DECIMAL_PATTERN, evaluated_once, is_finite
 from leasecast.operators.encoders import LOOKUP_ENTITIES
-from leasecast.operators.keyed import latest_per_key
 from leasecast.runtime import cached, concurrently
 from leasecast.sources.text_lines import read_lines, write_lines
 
@@ -48,17 +47,13 @@ def _with_value(lines: DataFrame) -> DataFrame:
 
 def read_lookup(lines: DataFrame) -> DataFrame:
     """``(lookup_name, lookup_key, lookup_value)`` from numbered lines; a key's last line wins."""
-    entries = (
+    key = F.regexp_extract("line_text", _LOOKUP_LINE, 1).alias("lookup_key")
+    return (
         _with_value(lines)
         .where(F.col("lookup_value").isNotNull())
-        .select(
-            "lookup_name",
-            F.regexp_extract("line_text", _LOOKUP_LINE, 1).alias("lookup_key"),
-            "lookup_value",
-            "line_id",
-        )
+        .groupBy("lookup_name", key)
+        .agg(F.max_by("lookup_value", "line_id").alias("lookup_value"))
     )
-    return latest_per_key(entries, ["lookup_name", "lookup_key"], ["line_id"]).drop("line_id")
 
 
 def read_lookup_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.runtime import small_table
+from leasecast.runtime import checkpoint, small_table
 
 
 def write_lines(frame: DataFrame, line: Column, path: str, *order: str) -> None:
@@ -16,14 +16,17 @@ def write_lines(frame: DataFrame, line: Column, path: str, *order: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line_text)`` of a file, folder or glob, numbered from 1 in file-name order.
 
-    A first pass returns one row per file split, from which follows the number that each split
-    starts at. The lines themselves are never sorted.
+    The lines are never sorted: a count per file split gives the number that each split starts at.
+    They are checkpointed first, since Spark may split the files otherwise once executors have come
+    or gone.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    lines = checkpoint(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
     )
     splits = sorted(lines.groupBy("file", "start").agg(F.count("*"), F.max("position")).collect())
     last_ids = accumulate(count for _, _, count, _ in splits)

@@ -62,7 +62,7 @@ def follow_updates(centers: list[Center], updates: DataFrame) -> list[Center]:
 
 
 def stream_neighborhood_centers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Let the saved centers follow the listing feed, forgetting old locations by half each month.
 
@@ -70,7 +70,7 @@ def stream_neighborhood_centers(
     many recent listings stand behind each.
     """
     tables = MergedTables(spark, out_dir, centers=_CENTERS)
-    saved = [Center(point) for point in saved_centers(spark, data_dir)]
+    saved = [Center(point) for point in saved_centers(spark, data_dir, model_dir)]
 
     def current() -> list[Center]:
         stored = sorted(tables.read("centers").collect())

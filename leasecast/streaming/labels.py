@@ -61,18 +61,20 @@ def stream_accuracy_monitor(
 ) -> DataFrame:
     """Compare arriving labels with the saved model's predictions, in a confusion matrix per day.
 
-    Every event counts once, corrections too. Those for unknown or incomplete listings don't.
+    Every event counts once, corrections too. Those for unknown or incomplete listings don't. A
+    batch scores only the listings that it has labels for.
     """
     listings = read_table(spark, data_dir, "test_listings", spread=True)
-    scored = saved_model(spark, data_dir, model_dir).score_complete(listings)
-    predictions = checkpoint(scored.select("row_id", "prediction"))
+    model = saved_model(spark, data_dir, model_dir)
     tables = MergedTables(spark, out_dir, outcomes=_OUTCOMES)
 
     def merge(new: DataFrame) -> None:
         # Counting first leaves a listing at most three rows a day, however many events it has.
         label_date = F.to_date("labelled_at").alias("label_date")
         counts = checkpoint(new.groupBy("row_id", label_date, "label").count())
-        outcomes = predictions.join(broadcast_if_small(counts), "row_id").groupBy(*_OUTCOME)
+        counts = broadcast_if_small(counts)
+        scored = model.score_complete(listings.join(counts, "row_id", "left_semi"))
+        outcomes = scored.select("row_id", "prediction").join(counts, "row_id").groupBy(*_OUTCOME)
         tables.merge(outcomes=outcomes.agg(F.sum("count").alias("n")))
 
     labels = encode_events(read_feed(spark, data_dir, "label_events"))

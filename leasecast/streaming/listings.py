@@ -10,13 +10,13 @@ from leasecast.functions.listing import created_parts, is_complete, price_per_ro
 from leasecast.operators.cells import LENGTH_FEATURES, align_lengths
 from leasecast.operators.keyed import latest_per_key
 from leasecast.operators.ordered import top_per_group
-from leasecast.operators.tags import count_tags, vocabulary_tags
-from leasecast.runtime import concurrently
+from leasecast.operators.tags import count_tags
+from leasecast.runtime import cached, concurrently
 from leasecast.schema import NEEDED_COLUMNS, UPDATE_ORDER, VOCABULARY_SIZE
-from leasecast.sources.column_files import malformed_files, read_column_json
+from leasecast.sources.column_files import malformed_files, read_column_json, with_validity
 from leasecast.sources.merged_tables import MergedTables, Table
-from leasecast.sources.models import saved_centers, saved_model
-from leasecast.sources.tables import read_table, spread_if_small, table_path
+from leasecast.sources.models import saved_centers, saved_model, saved_tags
+from leasecast.sources.tables import spread_if_small, table_path
 from leasecast.streaming.feeds import append_stream, first_deliveries, merge_stream, read_feed
 
 __all__ = [
@@ -26,7 +26,7 @@ __all__ = [
     "stream_neighborhood_activity",
 ]
 
-WINDOW_DAYS = 7
+WINDOW_LENGTH, WINDOW_STEP = "7 days", "1 day"
 
 _PREDICTIONS = Table.of_latest(
     "row_id string, updated_at timestamp_ntz, update_id bigint, listing_id bigint, prediction int",
@@ -42,9 +42,11 @@ _ASSEMBLED = Table.of_latest(
     order=["batch_no"],
 )
 _WEEKLY_TAGS = Table.of_sums("week_start date, tag string, n bigint", keys=["week_start", "tag"])
-_DAILY_ACTIVITY = Table.of_sums(
-    "day date, neighborhood int, updates bigint, priced bigint, price_sum double",
-    keys=["day", "neighborhood"],
+# A window only ever gains updates, so its row with the most is the current one.
+_ACTIVITY = Table.of_latest(
+    "window_start date, neighborhood int, updates bigint, mean_price_per_room double",
+    keys=["window_start", "neighborhood"],
+    order=["updates"],
 )
 
 
@@ -60,8 +62,8 @@ def stream_score_listings(
     tables = MergedTables(spark, out_dir, predictions=_PREDICTIONS)
 
     def merge(updates: DataFrame) -> None:
-        latest = latest_per_key(updates, ["row_id"], UPDATE_ORDER)
-        tables.merge(predictions=model.score_all(latest, *UPDATE_ORDER))
+        with cached(latest_per_key(updates, ["row_id"], UPDATE_ORDER)) as latest:
+            tables.merge(predictions=model.score_all(latest, *UPDATE_ORDER))
 
     feed = read_feed(spark, data_dir, "listing_updates")
     merge_stream(feed.select("row_id", *UPDATE_ORDER, *NEEDED_COLUMNS), tables, merge)
@@ -78,7 +80,7 @@ def stream_assemble_listings(
     quarantined.
     """
     tables = MergedTables(spark, out_dir, listings=_ASSEMBLED)
-    files = read_feed(spark, data_dir, "column_files")
+    files = with_validity(read_feed(spark, data_dir, "column_files"))
     cells = read_column_json(spread_if_small(files, table_path(data_dir, "column_files")))
     features = {"price_per_room": price_per_room(), **created_parts(F.col("created"))}
     changed = (
@@ -99,7 +101,7 @@ def stream_assemble_listings(
 
 
 def stream_tag_vocabulary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Follow each week's 20 most frequent tags, flagging those that the saved vocabulary holds.
 
@@ -115,7 +117,7 @@ def stream_tag_vocabulary(
         tables,
         lambda new: tables.merge(weekly_tags=count_tags(new, "week_start")),
     )
-    saved = vocabulary_tags(read_table(spark, data_dir, "saved_tags"))
+    saved = saved_tags(spark, data_dir, model_dir)
     order = [F.desc("n"), "tag"]
     return top_per_group(tables.read("weekly_tags"), ["week_start"], order, VOCABULARY_SIZE).select(
         "week_start",
@@ -127,40 +129,28 @@ def stream_tag_vocabulary(
 
 
 def stream_neighborhood_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Watch update volume and mean price per room by neighborhood over sliding seven-day windows.
 
-    Sums are kept per day and spread over their seven windows only when read.
+    A window starts every midnight. Every version of a listing counts, and each only once.
     """
-    tables = MergedTables(spark, out_dir, daily_activity=_DAILY_ACTIVITY)
+    tables = MergedTables(spark, out_dir, activity=_ACTIVITY)
     updates = (
         read_feed(spark, data_dir, "listing_updates")
         .where(has_location())
         .select(
             "update_id",
-            F.to_date("updated_at").alias("day"),
-            assign_neighborhood(saved_centers(spark, data_dir)).alias("neighborhood"),
+            "updated_at",
+            assign_neighborhood(saved_centers(spark, data_dir, model_dir)).alias("neighborhood"),
             price_per_room().alias("price_per_room"),
         )
     )
-
-    def merge(new: DataFrame) -> None:
-        sums = new.groupBy("day", "neighborhood").agg(
-            F.count("*").alias("updates"),
-            F.count("price_per_room").alias("priced"),
-            F.sum("price_per_room").alias("price_sum"),
-        )
-        tables.merge(daily_activity=sums)
-
-    merge_stream(first_deliveries(updates, "update_id"), tables, merge)
-    window_starts = F.array(*(F.date_sub("day", back) for back in range(WINDOW_DAYS)))
-    return (
-        tables.read("daily_activity")
-        .withColumn("window_start", F.explode(window_starts))
-        .groupBy("window_start", "neighborhood")
-        .agg(
-            F.sum("updates").alias("updates"),
-            F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("mean_price_per_room"),
-        )
+    activity = (
+        first_deliveries(updates, "update_id")
+        .groupBy(F.window("updated_at", WINDOW_LENGTH, WINDOW_STEP), "neighborhood")
+        .agg(F.count("*").alias("updates"), F.avg("price_per_room").alias("mean_price_per_room"))
+        .withColumn("window_start", F.to_date("window.start"))
     )
+    merge_stream(activity, tables, lambda changed: tables.merge(activity=changed))
+    return tables.read("activity")

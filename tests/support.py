@@ -117,7 +117,10 @@ def settings(spark, values: dict[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def area_under_roc(scores_and_truths: list[tuple[float, bool]]) -> float:

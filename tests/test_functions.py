@@ -13,7 +13,7 @@ from leasecast.functions.geo import assign_neighborhood
 from leasecast.functions.json_objects import is_json_object
 from leasecast.functions.labels import encode_label, label_mix_code, top_class
 from leasecast.functions.listing import created_parts, price_per_room
-from leasecast.functions.tags import multi_hot, normalize_tags
+from leasecast.functions.tags import multi_hot, tag_bits
 from leasecast.functions.text import description_length, terms
 from leasecast.runtime import small_table
 from tests.awkward_tables import INVALID_LINES, MALFORMED_BODIES
@@ -125,7 +125,7 @@ def test_terms_and_length_agree_with_splitting_in_python(evaluate, texts):
 
 
 def test_flags_match_whole_normalised_tags(evaluate):
-    flags = multi_hot(normalize_tags(F.col("tags")), ["elevator", "doorman", "prewar"])
+    flags = multi_hot(tag_bits(F.col("tags"), ["elevator", "doorman", "prewar"]))
     lists = [["Pre-War", None, "Elevator"], [" elevator", "pre war", "doormans"], [], None]
     assert evaluate(F.array(*flags.values()), "tags array<string>", lists) == [
         [1, 0, 1] + [0] * 17,
@@ -135,6 +135,12 @@ def test_flags_match_whole_normalised_tags(evaluate):
     ]
 
 
+@pytest.mark.parametrize("vocabulary, bits", [([], 0), (["gym", "lift", "gym"], 0b101)])
+def test_a_vocabulary_may_be_empty_or_repeat_a_tag(evaluate, vocabulary, bits):
+    found = evaluate(tag_bits(F.col("tags"), vocabulary), "tags array<string>", [["Gym"], None])
+    assert found == [bits, None]
+
+
 def test_edges_of_the_box_are_outside_and_ties_go_to_the_first_center(check):
     centers = [(-74.0, 40.6), (-73.8, 40.9), (-73.8, 40.9)]
     cases = {

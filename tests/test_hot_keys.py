@@ -7,10 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from leasecast.operators import text
 from leasecast.operators.joins import Lookup, fits_broadcast, join_lookups
 from leasecast.operators.keyed import latest_per_key
 from leasecast.operators.ordered import exact_medians, top_per_group, with_running
-from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, settings
+from leasecast.plans.descriptions import description_tfidf
+from leasecast.plans.descriptions_sql import DESCRIPTION_TFIDF
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, physical_plan, settings
 
 ROWS = 6000
 
@@ -80,3 +83,10 @@ def test_groups_are_reduced_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("amount"), "row_id"], 3)
     assert "row_number(), 3, Partial" in physical_plan(top)
     assert "partial_max_by" in physical_plan(latest_per_key(skewed, ["key"], ["row_id"]))
+
+
+def test_common_rare_and_long_terms_all_get_their_weight(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(text, "COMMON_TERM_SHARE", 0.01)
+    monkeypatch.setattr(text, "COMMON_TERM_BYTES", len("park"))
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(description_tfidf(spark, awkward_dir), DESCRIPTION_TFIDF, awkward_dir)

@@ -95,3 +95,17 @@ def test_refinement(spark, request, out_dir, data):
     refined = neighborhoods.refine_neighborhoods(spark, data_dir, out_dir)
     assert_same_rows(refined, [(*row, iterations) for row in report(points, centers)])
     assert rows_of(spark.read.parquet(f"{latest_run(spark, out_dir)}/previous_centers")) == saved
+
+
+def test_a_model_dir_names_the_latest_run_or_one_run(spark, small_dir, awkward_dir, out_dir):
+    fitted = neighborhoods.fit_neighborhoods(spark, small_dir, out_dir)
+    first_run = latest_run(spark, out_dir)
+    refined = neighborhoods.refine_neighborhoods(spark, awkward_dir, out_dir, model_dir=out_dir)
+    listings = table_rows(small_dir, "test_listings")
+    located = [row for row in listings if None not in (row["longitude"], row["latitude"])]
+    for model_dir, model in ((first_run, fitted), (out_dir, refined)):
+        centers = [row[1:3] for row in rows_of(model)]
+        assert_same_rows(
+            neighborhoods.assign_neighborhoods(spark, small_dir, model_dir).dropna(),
+            [(r["row_id"], nearest((r["longitude"], r["latitude"]), centers)) for r in located],
+        )

@@ -1,12 +1,13 @@
 """The one-command run, its restart, and the command line."""
 
+import json
 from pathlib import Path
 from statistics import fmean
 
 import pytest
 
 from leasecast import cli
-from leasecast.plans import scoring, stages, steps
+from leasecast.plans import exchange, scoring, stages, steps
 from leasecast.plans.features_sql import DELIVERED_TRACK_RECORDS
 from leasecast.plans.tags_sql import TAG_VOCABULARY
 from leasecast.sources.folders import latest_run
@@ -40,6 +41,20 @@ def test_a_stopped_run_restarts_at_the_unfinished_stage(spark, medium_dir, out_d
     assert rows_of(again) == rows_of(predictions)
 
 
+def test_a_new_delivery_reruns_only_the_stages_behind_it(spark, awkward_dir, tmp_path, out_dir):
+    exchange.export_column_files(spark, awkward_dir, str(tmp_path / "files"))
+    data_dir = latest_run(spark, str(tmp_path / "files"))
+    before = rows_of(stages.run_all_stages(spark, data_dir, out_dir))
+
+    Path(data_dir, "test/test_price/withdrawn.json").write_text(json.dumps({before[0][0]: None}))
+    after = stages.run_all_stages(spark, data_dir, out_dir)
+    assert attempts(out_dir) == [1, 2, 1, 2]
+    assert rows_of(after) == before[1:]
+
+    scored = scoring.score_column_files(spark, data_dir, model_dir=f"{out_dir}/forest")
+    assert rows_of(scored) == rows_of(after.select(scored.columns))
+
+
 def test_a_stage_needs_the_stages_before_it(spark, small_dir, out_dir):
     with pytest.raises(FileNotFoundError, match="training_set"):
         stages.run_stage(spark, small_dir, out_dir, "forest")

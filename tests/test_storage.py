@@ -78,4 +78,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{line}\n" for line in part))
     splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, splits):
-        assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
+        numbered = read_lines(spark, str(tmp_path))
+        assert rows_of(numbered) == list(enumerate(lines, 1))
+    # The numbers also hold once Spark would split the files in another way.
+    assert rows_of(numbered.select("*")) == list(enumerate(lines, 1))
