@@ -52,7 +52,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_HELP = {
     "data_dir": "the folder of the input tables or column files",
     "out_dir": "where the job keeps its output (default: a new folder in spark.checkpoint.dir)",
-    "model_dir": "the out-dir of a training job (default: the saved_* tables of data-dir)",
+    "model_dir": "a training job's out-dir, or one run in it (default: the saved_* tables)",
+    "trees": "the number of trees in the forest (default: %(default)s)",
+    "depth": "the greatest depth of a tree (default: %(default)s)",
 }
 
 

@@ -15,9 +15,9 @@ def encode_label(interest_level: Column) -> Column:
     return F.coalesce(translate(interest_level, {"low": LOW, "high": HIGH}), F.lit(MEDIUM))
 
 
-def count_classes() -> list[Column]:
-    """Aggregates that count ``label`` into ``n_low``, ``n_medium`` and ``n_high``."""
-    return [F.count_if(F.col("label") == label).alias(COUNT_COLUMNS[label]) for label in CLASSES]
+def count_classes(column: str = "label") -> list[Column]:
+    """Aggregates that count a column of classes into ``n_low``, ``n_medium`` and ``n_high``."""
+    return [F.count_if(F.col(column) == label).alias(COUNT_COLUMNS[label]) for label in CLASSES]
 
 
 def mean_label(counts: Sequence[str] = COUNT_COLUMNS) -> Column:
@@ -49,6 +49,11 @@ def top_class(per_class: Column) -> Column:
     return (F.array_position(per_class, F.array_max(per_class)) - 1).cast("int")
 
 
+def mean_class(per_class: Column) -> Column:
+    """The mean class, from 0 to 2, behind an array of votes or shares."""
+    return sum(per_class[c] * c for c in CLASSES) / sum(per_class[c] for c in CLASSES)
+
+
 def class_columns(per_class: Column, prefix: str) -> list[Column]:
     """An array with one entry per class, as columns ``<prefix>_low`` to ``<prefix>_high``."""
     return [per_class[label].alias(f"{prefix}_{CLASS_NAMES[label]}") for label in CLASSES]

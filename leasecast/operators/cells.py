@@ -58,10 +58,11 @@ def align_lengths(cells: DataFrame) -> DataFrame:
         name: "length" if name in LENGTH_FEATURES else _FIELDS[name]
         for name in (*NEEDED_COLUMNS, "interest_level")
     }
-    measured = cells.where(column.isin(*fields)).withColumns(
+    kept_texts = [name for name, field in fields.items() if field == "text_value"]
+    measured = cells.withColumns(
         {
             "length": length.otherwise(F.array_size("list_value")),
-            "text_value": F.when(column != "description", F.col("text_value")),
+            "text_value": F.when(column.isin(kept_texts), F.col("text_value")),
         }
     )
     return _pivot(measured, fields)

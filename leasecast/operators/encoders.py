@@ -135,6 +135,21 @@ def encode_leave_one_out(labelled: DataFrame) -> DataFrame:
     return rows.select(*labelled.columns, "manager_code", "manager_score", "building_score")
 
 
+def encode_out_of_fold(labelled: DataFrame, folds: int) -> DataFrame:
+    """Add the scores that each listing would get if those of its ``fold`` were new listings."""
+    fold, scores = F.col("fold"), [f"score_{n}" for n in range(folds)]
+    without_fold = (F.avg(F.when(fold != n, F.col("label"))).alias(scores[n]) for n in range(folds))
+    by_id = by_entity(labelled, "label", "fold").groupBy(*ENTITY_KEY).agg(*without_fold)
+    lookups, means = _split_by_entity(checkpoint(by_id), **{name: F.avg(name) for name in scores})
+
+    def score(entity: str) -> Column:
+        by_fold = (F.coalesce(f"{entity}_{name}", F.lit(means[entity][name])) for name in scores)
+        own = F.when(F.col(f"{entity}_id").isNotNull(), F.get(F.array(*by_fold), fold))
+        return own.alias(f"{entity}_score")
+
+    return join_lookups(labelled, *lookups).select(*labelled.columns, *map(score, ENTITIES))
+
+
 def encode_point_in_time(labelled: DataFrame) -> DataFrame:
     """Per ``row_id``, the number and mean label of its ids' listings strictly before ``created``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasecast.functions.common import translate
 from leasecast.operators.ordered import with_running
 from leasecast.recipe import DECLARED_ARITIES
-from leasecast.runtime import small_table
+from leasecast.runtime import most_tasks, small_table
 from leasecast.schema import SLOTS
 
 # Quantile sketches of this accuracy misplace a value by at most 0.01% of the rows.
@@ -57,11 +57,15 @@ def check_categories(examples: DataFrame, *keys: str) -> DataFrame:
 
 
 def approx_bin_boundaries(examples: DataFrame, slots: Iterable[int], bins: int) -> DataFrame:
-    """``(slot, boundary_no, n, boundary)``: values that cut each slot into equally filled bins."""
+    """``(slot, boundary_no, n, boundary)``: values that cut each slot into equally filled bins.
+
+    One task merges all sketches of a slot, so their number follows the cluster, not the input.
+    """
     shares = [boundary_no / bins for boundary_no in range(1, bins)]
     quantiles = F.percentile_approx("slot_value", shares, QUANTILE_ACCURACY)
     return (
         slot_values(examples, slots=slots)
+        .coalesce(most_tasks(examples.sparkSession))
         .groupBy("slot")
         .agg(F.count("*").alias("n"), quantiles.alias("boundaries"))
         .select("slot", "n", F.posexplode("boundaries").alias("position", "boundary"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows, translate, uniform_draw
 from leasecast.recipe import OVERSAMPLING, SAMPLING_SEEDS, SPLIT_SEED, TRAINING_SHARE
-from leasecast.runtime import checkpoint
 from leasecast.schema import CLASS_NAMES, CLASSES, LOW
 
 TRAINING, VALIDATION = "training", "validation"
@@ -19,6 +18,19 @@ def filter_class(labelled: DataFrame, class_name: str) -> DataFrame:
     return labelled.where(F.col("label") == CLASS_NAMES.index(class_name))
 
 
+def _copy_numbers(key: str, rates: Mapping[int, float]) -> Column:
+    """The numbers, from 1, of the copies that an example gets."""
+    label = F.col("label")
+    rate = translate(label, {c: float(rate) for c, rate in rates.items()})
+    most_copies = translate(label, {c: max(1, math.ceil(rate)) for c, rate in rates.items()})
+
+    def is_made(copy_no: Column) -> Column:
+        draw = uniform_draw(translate(label, SAMPLING_SEEDS), F.col(key), copy_no)
+        return (copy_no <= rate) | (draw < rate - (copy_no - 1))
+
+    return F.filter(F.sequence(F.lit(1), most_copies), is_made)
+
+
 def rebalance(
     examples: DataFrame, key: str, rates: Mapping[int, float] = OVERSAMPLING
 ) -> DataFrame:
@@ -26,17 +38,16 @@ def rebalance(
 
     The whole part of a rate gives certain copies, and its fraction the chance of one more.
     """
-    label, copy_no = F.col("label"), F.col("copy_no")
-    rate = translate(label, {c: float(rate) for c, rate in rates.items()})
-    most_copies = translate(label, {c: max(1, math.ceil(rate)) for c, rate in rates.items()})
-    draw = uniform_draw(translate(label, SAMPLING_SEEDS), F.col(key), copy_no)
-    copies = examples.withColumn("copy_no", F.explode(F.sequence(F.lit(1), most_copies)))
-    return copies.where((copy_no <= rate) | (draw < rate - (copy_no - 1)))
+    return examples.withColumn("copy_no", F.explode(_copy_numbers(key, rates)))
+
+
+def _is_training(*identity: Column) -> Column:
+    return uniform_draw(SPLIT_SEED, *identity) < TRAINING_SHARE
 
 
 def with_subset(rows: DataFrame, *keys: str) -> DataFrame:
     """Add ``subset``: "training" for seven in ten keys, "validation" for the others."""
-    is_training = uniform_draw(SPLIT_SEED, *map(F.col, keys)) < TRAINING_SHARE
+    is_training = _is_training(*map(F.col, keys))
     return rows.withColumn("subset", F.when(is_training, TRAINING).otherwise(VALIDATION))
 
 
@@ -63,16 +74,16 @@ def merge_upper_classes(examples: DataFrame) -> DataFrame:
 
 
 def count_leaked_copies(examples: DataFrame, key: str) -> DataFrame:
-    """Per label, the validation copies, and those whose example has a training copy too."""
-    labels = checkpoint(examples.select(key, "label"))
-    per_example = (
-        rebalance_then_split(labels, key)
-        .unionByName(labels, allowMissingColumns=True)
-        .groupBy(key, "label")
-        .agg(
-            F.count_if(F.col("subset") == VALIDATION).alias("copies"),
-            F.bool_or(F.col("subset") == TRAINING).alias("is_trained_on"),
-        )
+    """Per label, the validation copies, and those whose example has a training copy too.
+
+    The draws of ``rebalance_then_split`` are repeated within each example's row.
+    """
+    copy_nos = _copy_numbers(key, OVERSAMPLING)
+    sides = F.transform(copy_nos, lambda copy_no: _is_training(F.col(key), copy_no))
+    per_example = examples.select("label", sides.alias("is_training")).select(
+        "label",
+        F.size(F.array_remove("is_training", True)).alias("copies"),
+        F.array_contains("is_training", True).alias("is_trained_on"),
     )
 
     def copies_where(condition: Column) -> Column:

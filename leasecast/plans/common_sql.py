@@ -64,3 +64,9 @@ SELECT test_listings.*, {LABEL} AS label
 FROM test_listings JOIN label_events USING (row_id)
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY labelled_at DESC, event_id DESC) = 1
 """
+
+
+def uniform_draw(*parts: object) -> str:
+    """A number in [0, 1) from the hash of a seed and some SQL expressions."""
+    digest = f"md5(concat_ws(':', {', '.join(map(str, parts))}))"
+    return f"('0x' || {digest}[1:8])::BIGINT / 4294967296"

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from leasecast.operators import metrics
 from leasecast.operators.voting import Forest, predict_class
+from leasecast.operators.what_if import accuracy_without_slots
+from leasecast.runtime import checkpoint
 from leasecast.sources.examples import labelled_examples
 from leasecast.sources.models import saved_forest, saved_model
 from leasecast.sources.tables import read_labelled_listings
@@ -12,8 +14,10 @@ from leasecast.sources.tables import read_labelled_listings
 __all__ = [
     "forest_confusion_matrix",
     "monthly_class_metrics",
+    "cold_start_metrics",
     "accuracy_by_tree_count",
     "vote_calibration",
+    "permutation_importance",
 ]
 
 TREE_COUNTS = (1, 5, 10, 25, 50, 100, 250, 500)
@@ -40,6 +44,20 @@ def monthly_class_metrics(
     return metrics.class_metrics(scored, "posted_month")
 
 
+def cold_start_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Compare precision, recall and F1 between listings with and without a saved track record.
+
+    An unseen manager or building gets the fallback score. The gap shows what relearning the
+    lookups would gain.
+    """
+    seen = ("manager_seen", "building_seen")
+    listings = read_labelled_listings(spark, data_dir, spread=True)
+    scored = saved_model(spark, data_dir, model_dir).score_complete(listings, "label", *seen)
+    return metrics.class_metrics(scored, *seen)
+
+
 def accuracy_by_tree_count(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -52,3 +70,15 @@ def vote_calibration(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Check whether the forest's vote shares can be read as probabilities, in ten bins a class."""
     forest = Forest(saved_forest(spark, data_dir, model_dir))
     return metrics.calibration(forest, labelled_examples(spark, data_dir), SHARE_BINS)
+
+
+def permutation_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Measure the accuracy that the saved forest loses when one feature's values are shuffled.
+
+    Unlike the decrease in impurity, this needs no training and doesn't favour features with many
+    distinct values, such as the listing id.
+    """
+    forest = Forest(saved_forest(spark, data_dir, model_dir))
+    return accuracy_without_slots(forest, checkpoint(labelled_examples(spark, data_dir)), "line_id")

@@ -15,8 +15,8 @@ LEFT JOIN predicted USING (label, prediction)
 GROUP BY label, prediction
 """
 
-MONTHLY_CLASS_METRICS = f"""
-SELECT created[1:7] AS posted_month, c AS interest_class,
+_CLASS_METRICS = f"""
+    c AS interest_class,
     count(*) FILTER (label = c) AS actual,
     count(*) FILTER (prediction = c) AS predicted,
     count(*) FILTER (label = c AND prediction = c) AS correct,
@@ -24,7 +24,14 @@ SELECT created[1:7] AS posted_month, c AS interest_class,
     correct / nullif(actual, 0) AS class_recall,
     2 * correct / nullif(actual + predicted, 0) AS f1
 FROM (SELECT *, unnest([0, 1, 2]) AS c FROM ({scored(LABELLED_LISTINGS)}))
-GROUP BY posted_month, c
+"""
+
+MONTHLY_CLASS_METRICS = f"""
+SELECT created[1:7] AS posted_month, {_CLASS_METRICS} GROUP BY posted_month, c
+"""
+
+COLD_START_METRICS = f"""
+SELECT manager_seen, building_seen, {_CLASS_METRICS} GROUP BY manager_seen, building_seen, c
 """
 
 ACCURACY_BY_TREE_COUNT = f"""

@@ -1,6 +1,6 @@
 """The jobs on LIBSVM examples in DuckDB SQL."""
 
-from leasecast.plans.common_sql import ALL_CLASSES, DECIMAL
+from leasecast.plans.common_sql import ALL_CLASSES, DECIMAL, uniform_draw
 
 READ_EXAMPLE_LINES = rf"""
 WITH words AS (
@@ -25,25 +25,19 @@ LABELLED_EXAMPLES = f"""
 SELECT line_id, label, slots FROM ({READ_EXAMPLE_LINES}) WHERE dataset = 'train'
 """
 
-
-def _draw(*parts: object) -> str:
-    digest = f"md5(concat_ws(':', {', '.join(map(str, parts))}))"
-    return f"('0x' || {digest}[1:8])::BIGINT / 4294967296"
-
-
 REBALANCE_CLASSES = f"""
 SELECT line_id, copy_no::INT AS copy_no, label, slots
 FROM (
     SELECT *, unnest(generate_series(1, [1, 2, 6][label + 1])) AS copy_no FROM ({LABELLED_EXAMPLES})
 )
-WHERE label > 0 OR {_draw(123456, "line_id", 1)} < 0.55
+WHERE label > 0 OR {uniform_draw(123456, "line_id", 1)} < 0.55
 """
 
 UNDERSAMPLE_CLASSES = f"""
 SELECT * FROM ({LABELLED_EXAMPLES})
 WHERE label = 2
-    OR label = 1 AND {_draw(111111, "line_id", 1)} < 0.35
-    OR label = 0 AND {_draw(123456, "line_id", 1)} < 0.55
+    OR label = 1 AND {uniform_draw(111111, "line_id", 1)} < 0.35
+    OR label = 0 AND {uniform_draw(123456, "line_id", 1)} < 0.55
 """
 
 COLLAPSE_LABELS = f"""
@@ -51,13 +45,13 @@ SELECT line_id, label AS original_label, least(label, 1) AS label, slots FROM ({
 """
 
 HOLDOUT_SPLIT = f"""
-SELECT *, if({_draw(11, "line_id")} < 0.7, 'training', 'validation') AS subset
+SELECT *, if({uniform_draw(11, "line_id")} < 0.7, 'training', 'validation') AS subset
 FROM ({LABELLED_EXAMPLES})
 """
 
 SPLIT_LEAKAGE_AUDIT = f"""
 WITH copies AS (
-    SELECT line_id, label, {_draw(11, "line_id", "copy_no")} < 0.7 AS is_training
+    SELECT line_id, label, {uniform_draw(11, "line_id", "copy_no")} < 0.7 AS is_training
     FROM ({REBALANCE_CLASSES})
 )
 SELECT c AS label,

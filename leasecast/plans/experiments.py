@@ -20,7 +20,7 @@ from leasecast.operators.sampling import (
     with_subset,
 )
 from leasecast.operators.voting import Forest, predict_class
-from leasecast.recipe import NO_RESAMPLING, OVERSAMPLING, UNDERSAMPLING
+from leasecast.recipe import FOREST_DEPTH, FOREST_TREES, NO_RESAMPLING, OVERSAMPLING, UNDERSAMPLING
 from leasecast.runtime import checkpoint, concurrently, small_table
 from leasecast.schema import SLOTS
 from leasecast.sources.examples import labelled_examples
@@ -43,7 +43,11 @@ STRATEGIES = {"none": NO_RESAMPLING, "oversample": OVERSAMPLING, "undersample":
 
 
 def leak_free_evaluation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Estimate the accuracy on new listings, holding 30% out before anything is learned.
 
@@ -57,7 +61,8 @@ def leak_free_evaluation(
         encoded = FeatureEncoder(artifacts).encode(listings, "label", "subset")
         features = write_table(encoded, f"{run}/features")
         examples = assemble_vector(subset(features, TRAINING).where("is_complete"))
-        forest = Forest(write_forest(train_forest(rebalance(examples, "row_id"), "row_id"), run))
+        nodes = train_forest(rebalance(examples, "row_id"), "row_id", trees, depth)
+        forest = Forest(write_forest(nodes, run))
         scored = predict_if_complete(forest, features).select(
             "row_id", "label", "subset", "manager_score", "building_score", "prediction"
         )

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.labels import class_columns, mean_label
+from leasecast.functions.labels import class_columns, count_classes, mean_class
+from leasecast.operators.features import assemble_vector
 from leasecast.operators.ordered import top_per_group
-from leasecast.operators.voting import Forest
+from leasecast.operators.voting import Forest, predict_class
+from leasecast.operators.what_if import with_rent_changes
 from leasecast.plans import steps
 from leasecast.runtime import concurrently
-from leasecast.schema import CLASS_NAMES, TEST
+from leasecast.schema import TEST
 from leasecast.sources.column_files import delivered_files
 from leasecast.sources.examples import example_lines, read_scoring_lines
 from leasecast.sources.folders import new_run
@@ -23,9 +25,11 @@ __all__ = [
     "score_column_files",
     "score_listings",
     "top_listings_per_neighborhood",
+    "rent_sensitivity",
 ]
 
 TOP_LISTINGS = 10
+RENT_CHANGES = (-10, -5, 0, 5, 10)
 
 
 def predict_interest(
@@ -73,9 +77,22 @@ def top_listings_per_neighborhood(
     scored = (
         saved_model(spark, data_dir, model_dir)
         .score_complete(listings)
-        .select("neighborhood", "row_id", "listing_id", *class_columns(F.col("votes"), "votes"))
-        .withColumn("expected_interest", mean_label([f"votes_{name}" for name in CLASS_NAMES]))
+        .withColumn("expected_interest", mean_class(F.col("votes")))
     )
     order = [F.desc("expected_interest"), "row_id"]
     top = top_per_group(scored, ["neighborhood"], order, TOP_LISTINGS)
     return top.select("neighborhood", "place", "row_id", "listing_id", "expected_interest")
+
+
+def rent_sensitivity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show per neighborhood how predicted interest would move if new listings changed their rent.
+
+    Every complete listing is scored at five rents, from 10% less to 10% more. The counts are of
+    predicted classes, and ``expected_interest`` is the mean vote.
+    """
+    encoder, forest = saved_model(spark, data_dir, model_dir)
+    features = encoder.encode_complete(read_table(spark, data_dir, "test_listings", spread=True))
+    scored = predict_class(forest, assemble_vector(with_rent_changes(features, RENT_CHANGES)))
+    return scored.groupBy("neighborhood", "rent_change").agg(
+        *count_classes("prediction"), F.avg(mean_class(F.col("votes"))).alias("expected_interest")
+    )

@@ -70,3 +70,18 @@ FROM (
 )
 QUALIFY place <= 10
 """
+
+_REPRICED_LISTINGS = """
+SELECT * REPLACE (rent_change || '/' || row_id AS row_id, price * (1 + rent_change / 100) AS price)
+FROM (SELECT *, unnest([-10, -5, 0, 5, 10]) AS rent_change FROM test_listings)
+"""
+
+RENT_SENSITIVITY = f"""
+SELECT neighborhood, rent_change,
+    count(*) FILTER (prediction = 0) AS n_low,
+    count(*) FILTER (prediction = 1) AS n_medium,
+    count(*) FILTER (prediction = 2) AS n_high,
+    avg((votes[2] + 2 * votes[3]) / list_sum(votes)) AS expected_interest
+FROM ({scored(_REPRICED_LISTINGS)})
+GROUP BY neighborhood, rent_change
+"""

@@ -18,6 +18,7 @@ from leasecast.operators.forest import train_forest
 from leasecast.operators.metrics import confusion_matrix, examples_per_label
 from leasecast.operators.sampling import TRAINING, VALIDATION, rebalance_then_split, subset
 from leasecast.operators.voting import Forest, predict_class
+from leasecast.recipe import FOREST_DEPTH, FOREST_TREES
 from leasecast.runtime import concurrently
 from leasecast.schema import SLOTS
 from leasecast.sources.column_files import store_listings
@@ -53,7 +54,9 @@ def write_scoring_set(files: DataFrame, artifacts: Artifacts, run: str) -> DataF
     return stored
 
 
-def train_and_evaluate(lines: DataFrame, run: str) -> DataFrame:
+def train_and_evaluate(
+    lines: DataFrame, run: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Train and save the forest from numbered LIBSVM lines; write and return its validation.
 
     Classes are rebalanced before the split, so copies of one example fall on both sides and the
@@ -65,8 +68,8 @@ def train_and_evaluate(lines: DataFrame, run: str) -> DataFrame:
         partial(quarantine_lines, lines, run),
     )
     copies = rebalance_then_split(examples, "line_id")
-    forest = Forest(write_forest(train_forest(subset(copies, TRAINING), "line_id"), run))
-    matrix = confusion_matrix(predict_class(forest, subset(copies, VALIDATION)))
+    nodes = write_forest(train_forest(subset(copies, TRAINING), "line_id", trees, depth), run)
+    matrix = confusion_matrix(predict_class(Forest(nodes), subset(copies, VALIDATION)))
     report = matrix.select("label", "prediction", examples_per_label(examples), "n", "accuracy")
     return write_table(report, f"{run}/validation")
 

@@ -14,6 +14,7 @@ from leasecast.functions.listing import is_timestamp_text
 from leasecast.operators import encoders
 from leasecast.operators.encoders import BUILDING, MANAGER, class_counts, lookups_from_counts
 from leasecast.operators.label_events import arrival_batches, encode_events
+from leasecast.operators.sampling import with_fold
 from leasecast.runtime import checkpoint
 from leasecast.schema import COUNT_COLUMNS
 from leasecast.sources.folders import new_run
@@ -27,6 +28,7 @@ __all__ = [
     "manager_scores_and_codes",
     "encode_new_listings",
     "leave_one_out_scores",
+    "out_of_fold_scores",
     "point_in_time_scores",
     "read_saved_lookups",
     "lookup_coverage",
@@ -85,6 +87,18 @@ def leave_one_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def out_of_fold_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Encode each training listing with scores learned from the other random folds.
+
+    Trees can read a label back from a large manager's leave-one-out score, which is a little lower
+    for each high listing. Here all of an id's listings in one fold get the same score.
+    """
+    listings = with_fold(read_labelled_listings(spark, data_dir), "row_id", folds)
+    return encoders.encode_out_of_fold(listings, folds).select(
+        "row_id", "label", "fold", "manager_score", "building_score"
+    )
+
+
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each training listing with only what its manager and building had posted before it.
 

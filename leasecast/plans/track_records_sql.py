@@ -6,6 +6,7 @@ from leasecast.plans.common_sql import (
     HAS_TIMESTAMP_FORM,
     LABELLED_LISTINGS,
     LATE_LABELLED_LISTINGS,
+    uniform_draw,
 )
 
 # The code is the place, counted from 0, of the first description that fits the counts.
@@ -115,6 +116,21 @@ LEFT JOIN ({_without_own_label("manager_id")}) m USING (row_id)
 LEFT JOIN ({_without_own_label("building_id")}) b USING (row_id)
 """
 
+_FOLDED_LISTINGS = f"""
+SELECT *, floor({uniform_draw(11, "'fold'", "row_id")} * 5)::INT AS fold FROM ({LABELLED_LISTINGS})
+"""
+
+
+def _as_new_listings(fold: int) -> str:
+    own, others = (f"FROM ({_FOLDED_LISTINGS}) WHERE fold {test} {fold}" for test in ("=", "<>"))
+    return f"""
+    SELECT row_id, label, fold, manager_score, building_score
+    FROM ({with_track_records(own, lookups_of(others))})
+    """
+
+
+OUT_OF_FOLD_SCORES = "UNION ALL".join(map(_as_new_listings, range(5)))
+
 _EARLIER = "ORDER BY created RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
 
 POINT_IN_TIME_SCORES = f"""

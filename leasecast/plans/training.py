@@ -21,6 +21,7 @@ from leasecast.operators.sampling import (
 from leasecast.operators.text import described
 from leasecast.operators.voting import Forest, predict_class
 from leasecast.plans import steps
+from leasecast.recipe import FOREST_DEPTH, FOREST_TREES
 from leasecast.runtime import checkpoint
 from leasecast.schema import TRAIN
 from leasecast.sources.column_files import delivered_files
@@ -42,7 +43,11 @@ __all__ = [
 
 
 def train_interest_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Train and save the interest forest on the labelled examples, and report its validation.
 
@@ -50,20 +55,28 @@ def train_interest_forest(
     matrix. ``leak_free_evaluation`` gives the accuracy to expect on new listings.
     """
     with new_run(spark, out_dir) as run:
-        return steps.train_and_evaluate(example_lines(spark, data_dir, TRAIN), run)
+        return steps.train_and_evaluate(example_lines(spark, data_dir, TRAIN), run, trees, depth)
 
 
 def train_from_column_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Go from the training column files to saved artifacts, a saved forest and its validation."""
     with new_run(spark, out_dir) as run:
         steps.write_training_set(delivered_files(spark, data_dir, TRAIN), run)
-        return steps.train_and_evaluate(read_training_lines(spark, run), run)
+        return steps.train_and_evaluate(read_training_lines(spark, run), run, trees, depth)
 
 
 def retrain_with_late_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Relearn artifacts and forest with the labels that have arrived, and predict the rest.
 
@@ -83,7 +96,7 @@ def retrain_with_late_labels(
         features = apply_features(artifacts, listings, "listing_key", "label")
         examples = assemble_vector(write_table(features, f"{run}/features"))
         copies = rebalance(examples.where(has_label), "listing_key")
-        forest = Forest(write_forest(train_forest(copies, "listing_key"), run))
+        forest = Forest(write_forest(train_forest(copies, "listing_key", trees, depth), run))
         predictions = predict_class(forest, examples.where(~has_label))
         return write_predictions(
             predictions.select("row_id", "manager_score", "building_score", "prediction"), run

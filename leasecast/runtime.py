@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """The number of tasks per stage that the cluster is set up for."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def arrange_for_fitting(frame: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     """Place and order rows by their ``keys`` alone, for the ``tasks`` that they are worth.
 
@@ -64,9 +69,7 @@ def arrange_for_fitting(frame: DataFrame, keys: Sequence[str], tasks: float) ->
     independent of the input's files and of recomputation after a lost executor. Every iteration
     pays for each partition, so there are never more than the cluster is set up for.
     """
-    spark = frame.sparkSession
-    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    partitions = min(max(1, math.ceil(tasks)), most)
+    partitions = min(max(1, math.ceil(tasks)), most_tasks(frame.sparkSession))
     return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -10,8 +10,9 @@ from leasecast.runtime import scratch_folder
 from leasecast.schema import TABLES, TEST, TRAIN
 from leasecast.sources.folders import find_latest_run, latest_run, new_run, stored_bytes
 
-# Spark gives a scan task at least this much, which leaves cores idle on smaller tables.
+# A scan task gets at least the first size, and at least a row group, which is about the second.
 MIN_SCAN_BYTES = 4 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,11 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a table has too few bytes or row groups for its scan to occupy most cores."""
+    cores, size = spark.sparkContext.defaultParallelism, stored_bytes(spark, path)
+    if size <= cores / 2 * MIN_SCAN_BYTES:
+        return True
+    if size >= cores * ROW_GROUP_BYTES:
+        return False
+    busy_tasks = spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
+    return busy_tasks <= cores / 2
+
+
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Deal a table out to all cores by its first column, if its files are too small to do that."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(table.sparkSession, path) < cores * MIN_SCAN_BYTES:
-        return table.repartition(cores, table.columns[0])
+    """Deal a table out to all cores by its first column, if its files are too few to do that."""
+    spark = table.sparkSession
+    if _leaves_cores_idle(spark, path):
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
     return table
 
 

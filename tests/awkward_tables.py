@@ -136,6 +136,7 @@ def _column_files() -> list[dict]:
             (dataset, "manager_id", r'{"93": {"a": 1, "a": 2}, "94": "3", "95": 3, "96": "a\" b"}'),
             (dataset, "photos", '{"97": {"a": 1, "a": 2}, "98": ["a", null], "99": null}'),
             (dataset, "features", '{"100": ["a", 1], "101": [["a"]], "102": "Gym", "103": [null]}'),
+            (dataset, "street_address", '{"nothing but an address": "5 Elm Row"}'),
         ]
     columns = ("dataset", "column_name", "body")
     return _numbered("file_id", [dict(zip(columns, file), arrived_at=START) for file in files])

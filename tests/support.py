@@ -123,6 +123,14 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def lose_executor_data(spark) -> None:
+    """Drop every cached block and shuffle output, as losing all executors would."""
+    services = spark._jvm.org.apache.spark.SparkEnv.get()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        services.blockManager().master().removeRdd(rdd_id, True)
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+
+
 def area_under_roc(scores_and_truths: list[tuple[float, bool]]) -> float:
     """The chance that a true case scores above a false one, ties counting half."""
     trues = [score for score, truth in scores_and_truths if truth]
@@ -131,6 +139,21 @@ def area_under_roc(scores_and_truths: list[tuple[float, bool]]) -> float:
     return wins / (len(trues) * len(falses))
 
 
+def tree_votes(nodes: list[dict], slots: list[float]) -> list[float]:
+    """Each tree's vote for one example, by walking down from its root."""
+    by_place = {(node["tree_no"], node["node_no"]): node for node in nodes}
+
+    def walk(tree_no, node_no):
+        node = by_place[tree_no, node_no]
+        if node["is_leaf"]:
+            return node["prediction"]
+        value = slots[node["slot"]]
+        left = value in node["categories"] if node["categories"] else value <= node["threshold"]
+        return walk(tree_no, 2 * node_no + (not left))
+
+    return [walk(tree_no, node_no) for tree_no, node_no in sorted(by_place) if node_no == 1]
+
+
 def is_in_city(point) -> bool:
     return None not in point and -74.05 < point[0] < -73.75 and 40.55 < point[1] < 40.95
 

@@ -19,7 +19,7 @@ from leasecast.schema import TABLES
 from leasecast.sources.folders import latest_run
 from leasecast.sources.models import saved_centers, saved_forest, write_forest
 from tests.awkward_tables import random_forest
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, rows_of, settings, tree_votes
 
 EXAMPLES = "line_id bigint, label int, slots array<double>"
 
@@ -62,21 +62,11 @@ def fitted(spark, examples, tmp_path_factory):
 
 def test_votes_equal_walking_every_tree_by_hand(spark, unseen):
     nodes = random_forest(trees=30, depth=10)
-    by_place = {(node["tree_no"], node["node_no"]): node for node in nodes}
-
-    def walk(tree_no, slots, node_no=1):
-        node = by_place[tree_no, node_no]
-        if node["is_leaf"]:
-            return node["prediction"]
-        value = slots[node["slot"]]
-        left = value in node["categories"] if node["categories"] else value <= node["threshold"]
-        return walk(tree_no, slots, 2 * node_no + (not left))
-
     forest = Forest(small_table(spark, [node.values() for node in nodes], TABLES["saved_forest"]))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "65"}):
         voted = unseen.coalesce(1).select("slots", forest.votes(), forest.votes([4, 99])).collect()
     for slots, votes, by_limit in voted:
-        cast = [walk(tree_no, slots) for tree_no in range(30)]
+        cast = tree_votes(nodes, slots)
         assert (votes, by_limit) == (tally(cast), tally(cast[:4]) + tally(cast))
 
 
