@@ -1,7 +1,12 @@
 """The Spark session that the command line runs jobs in."""
 
+import os
+
 from pyspark.sql import SparkSession
 
+# Spark ML holds the growing trees in the session's own JVM, whose default of 1 GB is too little.
+SESSION_MEMORY = "8g"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -23,5 +28,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     The master, the executors and ``spark.checkpoint.dir`` are left to the cluster. The jobs give
     the same results in any other session.
     """
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", SESSION_MEMORY)
     builder = SparkSession.builder.appName("leasecast")
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
