@@ -22,20 +22,23 @@ def has_location() -> Column:
     return F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
 
 
-def _squared_distances(centers: Sequence[Point]) -> Column:
-    distances = (f"pow(longitude - {x!r}d, 2) + pow(latitude - {y!r}d, 2)" for x, y in centers)
-    return F.expr(f"array({', '.join(distances)})")
+def _nearest(centers: Sequence[Point]) -> Column:
+    candidates = ", ".join(
+        f"struct(pow(longitude - {x!r}d, 2) + pow(latitude - {y!r}d, 2) AS squared_distance, "
+        f"{center_no} AS center_no)"
+        for center_no, (x, y) in enumerate(centers)
+    )
+    return F.array_min(F.expr(f"array({candidates})"))
 
 
-def squared_distance(centers: Sequence[Point]) -> Column:
-    """The squared distance to the nearest of some (longitude, latitude) centers."""
-    return F.array_min(_squared_distances(centers))
+def nearest_center(centers: Sequence[Point]) -> Column:
+    """The position, from 0, of the nearest (longitude, latitude) center, ties to the first."""
+    return _nearest(centers)["center_no"]
 
 
-def nearest_center(centers: Sequence[Point]) -> Column:
-    """The position of the nearest center, from 0, ties to the first."""
-    position = F.array_position(_squared_distances(centers), squared_distance(centers))
-    return (position - 1).cast("int")
+def squared_distance(centers: Sequence[Point]) -> Column:
+    """The squared distance to the nearest center."""
+    return _nearest(centers)["squared_distance"]
 
 
 def assign_neighborhood(centers: Sequence[Point]) -> Column:

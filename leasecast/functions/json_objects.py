@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import is_finite
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, and all of it: by default a long string or number voids the whole text.
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def is_json_object(text: Column) -> Column:
@@ -62,9 +68,11 @@ def as_number(value: Column, kind: Column) -> Column:
 
 def as_whole_number(value: Column, kind: Column) -> Column:
     """A JSON number without fraction, 7.0 included, as an exact 64-bit integer; otherwise null."""
-    whole = value.try_cast("bigint")
-    is_exact = value.try_cast("decimal(38, 19)") == whole.cast("decimal(38, 19)")
-    return F.when(as_number(value, kind).isNotNull() & is_exact, whole)
+    number = value.try_cast("double")
+    # A variant drops a decimal's trailing zeros, and holds a number with an exponent as a double.
+    is_whole = (kind == "BIGINT") | kind.like("DECIMAL(%,0)")
+    is_whole |= (kind == "DOUBLE") & (F.rint(number) == number) & (number < 2.0**63)
+    return F.when(is_whole, value.try_cast("bigint"))
 
 
 def as_text(value: Column, kind: Column) -> Column:

@@ -1,6 +1,6 @@
 """The models that the forest is compared with. Each is a Spark ML pipeline model."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +20,7 @@ DESCRIPTION_BUCKETS = 1 << 15
 ROWS_PER_TASK = 20_000
 
 
-def _slot_stages() -> list:
+def _slot_stages() -> list[Transformer]:
     """From ``slots`` to ``features``, on a signed log scale that tames absurd prices and rooms."""
     names = [f"scaled_{name}" for name in SLOTS]
     scaled = ", ".join(f"asinh(slots[{slot}]) AS {name}" for slot, name in enumerate(names))
@@ -30,29 +30,37 @@ def _slot_stages() -> list:
     ]
 
 
-def _fit(stages: list, training: DataFrame, key: str, classes: int) -> PipelineModel:
-    """Fit a pipeline. Without any rows, the model finds all classes equally likely."""
+def _fit(
+    to_vector: list[Transformer],
+    learners: list[Estimator],
+    training: DataFrame,
+    key: str,
+    classes: int = len(CLASSES),
+) -> PipelineModel:
+    """Fit ``learners`` to vectors that are made once and cached, and return the whole pipeline.
+
+    Without any rows, the model finds all classes equally likely.
+    """
     rows = training.count()
     if not rows:
         even = f"SELECT *, array_repeat(1d / {classes}, {classes}) AS probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=even)])
-    inputs = [name for name in training.columns if name != "label"]
     arranged = arrange_for_fitting(training, [key], tasks=rows / ROWS_PER_TASK)
-    with cached(arranged.select(*inputs, declare_classes(classes))) as examples:
-        return Pipeline(stages=stages).fit(examples)
+    vectors = PipelineModel(to_vector).transform(arranged)
+    with cached(vectors.select(to_vector[-1].getOutputCol(), declare_classes(classes))) as examples:
+        return PipelineModel([*to_vector, *Pipeline(stages=learners).fit(examples).stages])
 
 
 def train_logistic(training: DataFrame, key: str) -> PipelineModel:
     """A three-class logistic regression on ``slots``, fitted with L-BFGS."""
     regression = LogisticRegression(family="multinomial", regParam=0.01)
-    examples = training.select(key, "label", "slots")
-    return _fit([*_slot_stages(), regression], examples, key, len(CLASSES))
+    return _fit(_slot_stages(), [regression], training.select(key, "label", "slots"), key)
 
 
 def train_boosting(training: DataFrame, key: str) -> PipelineModel:
     """Gradient-boosted trees on ``slots``, for a ``label`` of 0 or 1."""
     boosting = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=FIT_SEED)
-    return _fit([*_slot_stages(), boosting], training.select(key, "label", "slots"), key, 2)
+    return _fit(_slot_stages(), [boosting], training.select(key, "label", "slots"), key, classes=2)
 
 
 def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
@@ -60,7 +68,7 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
 
     The weights aren't standardised, as that would undo the IDF and let rare terms be memorised.
     """
-    stages = [
+    to_vector = [
         RegexTokenizer(
             inputCol="description",
             outputCol="terms",
@@ -69,10 +77,12 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
             toLowercase=False,
         ),
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=DESCRIPTION_BUCKETS),
+    ]
+    learners = [
         IDF(inputCol="term_counts", outputCol="features"),
         LogisticRegression(family="multinomial", regParam=1.0, standardization=False, maxIter=25),
     ]
-    return _fit(stages, training.select(key, "label", "description"), key, len(CLASSES))
+    return _fit(to_vector, learners, training.select(key, "label", "description"), key)
 
 
 def with_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

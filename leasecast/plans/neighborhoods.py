@@ -162,14 +162,14 @@ def approx_entity_counts(
     """
     ids = {"managers": "manager_id", "buildings": "building_id"}
     listings = read_table(spark, data_dir, "train_listings")
-    # The sketch ignores empty strings, which are ids here, so every id gets a character in front.
+    # The ids are hashed first because the sketch ignores empty strings, which are ids here.
+    hashes = (F.when(F.isnotnull(id_), F.xxhash64(id_)).alias(name) for name, id_ in ids.items())
     sketches = checkpoint(
-        listings.groupBy(_saved_neighborhood(spark, data_dir, model_dir)).agg(
+        listings.select(_saved_neighborhood(spark, data_dir, model_dir), *hashes)
+        .groupBy("neighborhood")
+        .agg(
             F.count("*").alias("listings"),
-            *(
-                F.hll_sketch_agg(F.concat(F.lit("#"), column), SKETCH_BITS).alias(name)
-                for name, column in ids.items()
-            ),
+            *(F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in ids),
         )
     )
     overall = sketches.agg(

@@ -3,9 +3,11 @@
 In memory a file is a row ``(file_id, dataset, column_name, body, is_valid)``.
 """
 
-import math
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ from leasecast.sources.tables import read_table, table_path, write_table
 # The work on a file of more bytes than this is shared between tasks.
 LARGE_FILE_BYTES = 8 << 20
 
-LISTINGS_PER_SHARD = 10_000
-
 
 def with_validity(files: DataFrame) -> DataFrame:
     """Add ``is_valid`` to a table or stream of files: whether the body is one JSON object."""
@@ -62,17 +62,23 @@ def read_column_folders(
 
 
 def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
-    """Write the listings of one dataset as a folder of JSON shards per column, nulls included."""
+    """Write the listings of one dataset as a folder of JSON shards per column, nulls included.
+
+    Each Arrow batch of listings becomes one shard of every column, so nothing is shuffled.
+    """
     spark = listings.sparkSession
     columns = [name for name in listings.columns if name in LABELLED_LISTING_TYPES]
-    shards = max(1, math.ceil(listings.count() / LISTINGS_PER_SHARD))
-    bodies = listings.groupBy(F.pmod(F.xxhash64("row_id"), shards).alias("shard_no")).agg(
-        *(
-            F.to_json(F.map_from_entries(F.collect_list(F.struct("row_id", name)))).alias(name)
-            for name in columns
-        )
-    )
-    stored = write_table(bodies, scratch_folder(spark))
+
+    def merge_objects(objects: pa.Array) -> list[str]:
+        entries = pc.utf8_slice_codeunits(objects, 1, -1).to_pylist()
+        return ["{" + ",".join(entries) + "}"]
+
+    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({name: merge_objects(batch[name]) for name in columns})
+
+    cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
+    stored = write_table(cells.mapInArrow(to_shards, cells.schema), scratch_folder(spark))
 
     def write(name: str) -> None:
         writer = stored.select(name).write.option("maxRecordsPerFile", 1)

@@ -22,13 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
     """Whether a table has too few bytes or row groups for its scan to occupy most cores."""
-    cores, size = spark.sparkContext.defaultParallelism, stored_bytes(spark, path)
-    if size <= cores / 2 * MIN_SCAN_BYTES:
+    enough_tasks, size = 0.75 * spark.sparkContext.defaultParallelism, stored_bytes(spark, path)
+    if size < enough_tasks * MIN_SCAN_BYTES:
         return True
-    if size >= cores * ROW_GROUP_BYTES:
+    if size >= enough_tasks * ROW_GROUP_BYTES:
         return False
     busy_tasks = spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
-    return busy_tasks <= cores / 2
+    return busy_tasks < enough_tasks
 
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:

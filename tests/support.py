@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+import re
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -107,6 +108,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_generated_method(frame: DataFrame) -> int:
+    """The bytes of the longest method that Spark generated for a result that has been computed."""
+    debug = frame.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    report = debug.codegenString(frame._jdf.queryExecution().executedPlan())
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", report)), default=0)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

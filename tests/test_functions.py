@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from leasecast.functions import libsvm
 from leasecast.functions.geo import assign_neighborhood
-from leasecast.functions.json_objects import is_json_object
+from leasecast.functions.json_objects import (
+    as_whole_number,
+    is_json_object,
+    json_type,
+    object_entries,
+)
 from leasecast.functions.labels import encode_label, label_mix_code, top_class
 from leasecast.functions.listing import created_parts, price_per_room
 from leasecast.functions.tags import multi_hot, tag_bits
@@ -162,6 +167,22 @@ def test_only_one_whole_strict_object_is_valid_json(check):
     check(is_json_object(F.col("body")), "body string", cases)
 
 
+def test_only_numbers_without_any_fraction_are_whole(check):
+    cases = {"7": 7, "7.0": 7, "700.00": 700, "-0.0": 0, "70e-1": 7, "1.0292037E7": 10292037}
+    cases |= {f"{n}{zero}": n for n in (-(2**63), 2**63 - 1) for zero in ("", ".0")}
+    cases |= dict.fromkeys(["7.5", "1e-30", "7.000000000000000000000001", '"7"', "true", "[7]"])
+    cases |= dict.fromkeys([str(2**63), "9.223372036854775808e18", "-1e19", "1e999", "9" * 1200])
+    value = object_entries(F.format_string('{"id": %s}', "number"))[0]["value"]
+    check(as_whole_number(value, json_type(value)), "number string", cases)
+
+
+def test_a_very_long_text_is_read_whole(spark):
+    body = F.format_string('{"long": "%s", "short": "y"}', F.repeat(F.lit("x"), F.col("id")))
+    texts = spark.range(21_000_000, 21_000_001).select(F.inline(object_entries(body)))
+    lengths = texts.select("key", F.length(F.col("value").cast("string")))
+    assert dict(lengths.collect()) == {"long": 21_000_000, "short": 1}
+
+
 def test_invalid_lines_are_no_examples(check):
     is_example = libsvm.is_example(libsvm.line_numbers(F.col("line")))
     check(is_example, "line string", dict.fromkeys(INVALID_LINES, False) | {"2": True})

@@ -6,7 +6,16 @@ import importlib.util
 import pytest
 
 from leasecast.cli import JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    longest_generated_method,
+    physical_plan,
+    settings,
+)
+
+# The JVM interprets a method of more bytes than this, many times slower.
+LONGEST_COMPILED_METHOD = 8000
 
 
 def sql_of(name: str) -> str | None:
@@ -26,6 +35,7 @@ def test_on_ordinary_data(spark, medium_dir, name):
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
+    assert longest_generated_method(result) <= LONGEST_COMPILED_METHOD
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

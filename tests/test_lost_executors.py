@@ -4,10 +4,20 @@ import pytest
 
 from leasecast.cli import JOBS
 from leasecast.operators import forest, neighborhoods
+from leasecast.runtime import cached
 from leasecast.sources.merged_tables import MergedTables
 from tests.support import AS_IF_LARGE, assert_same_rows, lose_executor_data, rows_of, settings
 
 
+def test_the_loss_forces_cached_and_shuffled_rows_to_be_made_anew(spark):
+    clock = spark.range(1).selectExpr("reflect('java.lang.System', 'nanoTime')")
+    with cached(clock.repartition(2)) as moment:
+        before = moment.collect()
+        assert moment.collect() == before
+        lose_executor_data(spark)
+        assert moment.collect() != before
+
+
 @pytest.mark.parametrize(
     "name",
     ["point_in_time_scores", "feature_drift", "description_tfidf", "export_training_examples"],

@@ -3,13 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from leasecast.runtime import checkpoint, scratch_folder, shared_folder, small_table
+from leasecast.sources import tables as parquet_tables
 from leasecast.sources.folders import latest_run, new_run
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.text_lines import read_lines
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 SUMS = Table.of_sums("key int, n bigint", keys=["key"])
 LATEST = Table.of_latest("key int, n bigint", keys=["key"], order=["n"])
@@ -82,3 +85,16 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert rows_of(numbered) == list(enumerate(lines, 1))
     # The numbers also hold once Spark would split the files in another way.
     assert rows_of(numbered.select("*")) == list(enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("rows_per_group, is_spread", [(100_000, True), (100, False)])
+def test_only_a_table_with_few_row_groups_is_spread(
+    spark, tmp_path, monkeypatch, rows_per_group, is_spread
+):
+    path = str(tmp_path / "table.parquet")
+    pq.write_table(pa.table({"id": range(100_000)}), path, row_group_size=rows_per_group)
+    monkeypatch.setattr(parquet_tables, "MIN_SCAN_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        table = parquet_tables.spread_if_small(spark.read.parquet(path), path)
+    assert ("Exchange" in physical_plan(table)) == is_spread
