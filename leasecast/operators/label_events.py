@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leasecast.functions.common import local_time
 from leasecast.functions.labels import encode_label
 from leasecast.operators.encoders import ENTITY_KEY, by_entity
+from leasecast.operators.joins import Lookup, join_lookups
 from leasecast.operators.keyed import latest_per_key, sum_per_key
 from leasecast.operators.ordered import with_running
 from leasecast.schema import CLASSES, COUNT_COLUMNS, LABEL_ORDER, UPDATE_ORDER
@@ -81,3 +82,26 @@ def attach_judged_versions(labels: DataFrame, versions: DataFrame) -> DataFrame:
         .where(F.col("event_id").isNotNull() & F.col("judged").isNotNull())
         .select(*labels.columns, "judged.*")
     )
+
+
+def revise_judged_versions(
+    new_labels: DataFrame, new_versions: DataFrame, labels: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """The pairs that new rows can add to, or change among, those of ``labels`` and ``versions``.
+
+    Nothing changes before a listing's earliest new row, so of its history up to then only the last
+    version is used. The inputs may hold copies.
+    """
+    moments = new_labels.select("row_id", "labelled_at").union(
+        new_versions.select("row_id", "updated_at")
+    )
+    earliest = moments.groupBy("row_id").agg(F.min("labelled_at").alias("since"))
+    since = Lookup.measured(earliest, ["row_id"])
+    labels = join_lookups(labels, since, spread_by="event_id").where("labelled_at >= since")
+    versions = join_lookups(versions, since, spread_by="update_id")
+    last_before = latest_per_key(versions.where("updated_at < since"), ["row_id"], UPDATE_ORDER)
+    versions = versions.where("updated_at >= since").union(last_before)
+    return attach_judged_versions(
+        new_labels.unionByName(labels.drop("since")).distinct(),
+        new_versions.unionByName(versions.drop("since")).distinct(),
+    )

@@ -30,6 +30,11 @@ class Table(NamedTuple):
     schema: str
     fold: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def of_rows(cls, schema: str) -> "Table":
+        """A table that keeps every row added to it."""
+        return cls(schema, lambda rows: rows)
+
     @classmethod
     def of_latest(cls, schema: str, keys: Sequence[str], order: Sequence[str]) -> "Table":
         """A table in which a row replaces those of its key that are lower in ``order``."""

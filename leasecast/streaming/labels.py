@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasecast.operators.encoders import MANAGER
 from leasecast.operators.joins import broadcast_if_small
-from leasecast.operators.label_events import attach_judged_versions, encode_events
+from leasecast.operators.label_events import encode_events, revise_judged_versions
 from leasecast.runtime import cached, checkpoint
 from leasecast.schema import COUNT_COLUMNS, UPDATE_ORDER
 from leasecast.sources.merged_tables import MergedTables, Table
@@ -27,8 +27,8 @@ _VERSION_FIELDS = (
     "updated_at timestamp_ntz, update_id bigint, listing_id bigint, manager_id string, "
     "building_id string, price double"
 )
-_ALL_LABELS = Table(f"row_id string, {_LABEL_FIELDS}", DataFrame.distinct)
-_ALL_VERSIONS = Table(f"row_id string, {_VERSION_FIELDS}", DataFrame.distinct)
+_ALL_LABELS = Table.of_rows(f"row_id string, {_LABEL_FIELDS}")
+_ALL_VERSIONS = Table.of_rows(f"row_id string, {_VERSION_FIELDS}")
 # A late update can only move a label to a later version, so the latest pairing is the right one.
 _LABELLED_VERSIONS = Table.of_latest(
     f"row_id string, {_LABEL_FIELDS}, {_VERSION_FIELDS}", keys=["event_id"], order=UPDATE_ORDER
@@ -91,7 +91,7 @@ def stream_attach_labels(
     """Pair each arriving label with the version of the listing that it judged, for retraining.
 
     Either feed may be late without limit, so both are stored, and every batch pairs anew the
-    listings that it touches.
+    labels that it can affect.
     """
     tables = MergedTables(
         spark,
@@ -109,10 +109,8 @@ def stream_attach_labels(
         with cached(batch.distinct()) as new:
             new_labels = new.dropna(subset="event_id").select(*labels.columns)
             new_versions = new.dropna(subset="update_id").select(*versions.columns)
-            touched = broadcast_if_small(new.select("row_id").distinct())
-            pairs = attach_judged_versions(
-                new_labels.unionByName(tables.read("labels", touched)).distinct(),
-                new_versions.unionByName(tables.read("versions", touched)).distinct(),
+            pairs = revise_judged_versions(
+                new_labels, new_versions, tables.read("labels"), tables.read("versions")
             )
             tables.merge(labels=new_labels, versions=new_versions, labelled_versions=pairs)
 

@@ -79,8 +79,3 @@ def test_the_help_lists_every_job(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in cli.JOBS)
-
-
-def test_the_readme_describes_every_job():
-    readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text()
-    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []

@@ -11,7 +11,14 @@ from leasecast.cli import JOBS
 from leasecast.sources.merged_tables import MergedTables
 from leasecast.streaming import centers, labels, labels_sql, listings, listings_sql
 from tests.awkward_tables import MALFORMED_BODIES, SAVED_MODEL, START, TABLES, listing
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 LONG_AGO = 10**9
 FEEDS = ("listing_updates", "label_events", "column_files")
@@ -60,6 +67,31 @@ def test_resuming_neither_loses_nor_doubles(
     assert_matches_sql(run(), STREAMS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
+def test_a_late_edit_pairs_only_the_later_labels_anew(spark, tmp_path, out_dir, session_settings):
+    def deliver_days(edits, judgements):
+        def rows(id_column, time_column, days):
+            common = {"row_id": "busy", "arrived_at": START}
+            return [{id_column: d, time_column: START + timedelta(d), **common} for d in days]
+
+        data_dir = write_tables(
+            tmp_path / "data",
+            listing_updates=rows("update_id", "updated_at", edits),
+            label_events=rows("event_id", "labelled_at", judgements),
+        )
+        with settings(spark, session_settings):
+            return labels.stream_attach_labels(spark, data_dir, out_dir)
+
+    deliver_days(edits=[10, 20, 98], judgements=range(0, 100, 2))
+    pairs = deliver_days(edits=[94], judgements=[91])
+    assert rows_of(pairs.select("event_id", "update_id")) == [
+        (day, max(edit for edit in (10, 20, 94, 98) if edit <= day))
+        for day in sorted([*range(10, 100, 2), 91])
+    ]
+    rewritten = spark.read.parquet(f"{out_dir}/batches-1-1-*/labelled_versions")
+    assert rows_of(rewritten.select("event_id")) == [(91,), (92,), (94,), (96,), (98,)]
+
+
 def test_malformed_files_are_quarantined_once(spark, awkward_dir, out_dir):
     for _ in range(2):
         listings.stream_assemble_listings(spark, awkward_dir, out_dir)
