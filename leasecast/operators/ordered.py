@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasecast.operators.joins import Lookup, join_lookups
-from leasecast.runtime import checkpoint
+from leasecast.runtime import checkpoint, shuffle_partitions
 
 
 def top_per_group(
@@ -54,8 +54,10 @@ def with_running(
         .orderBy(F.desc_nulls_last("_is_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Each range gets a task of its own; hashing would put several of a hot group into one.
     return (
         ranges.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(frame.sparkSession), "_range")
         .withColumns({output: aggregate(name).over(so_far) for output, name in outputs.items()})
         .where(F.col("_is_carried").isNull())
         .drop("_range", "_is_carried")

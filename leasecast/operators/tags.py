@@ -42,23 +42,22 @@ def approx_top_tags(listings: DataFrame, size: int = VOCABULARY_SIZE) -> DataFra
     A sketch reports only the tags that stand out from its error. If those are too few, the tags
     are counted exactly instead.
     """
-    spark = listings.sparkSession
-    # Spark can't merge zero sketches, so a null tag sees to it that there is one.
     sketches = (
         tag_occurrences(listings)
-        .union(small_table(spark, [(None,)], "tag string"))
         .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(tag, {SKETCH_ITEMS})").alias("sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
+    # Spark fails to merge zero sketches. Grouping by a constant keeps empty partitions from trying.
+    combined = F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})")
+    merged = sketches.groupBy(F.lit(True)).agg(combined.alias("sketch"))
     estimates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {SKETCH_ITEMS})")).alias("tag", "n")
     )
     top = top_tags(estimates.dropna(), size).collect()
     if len(top) < size:
         return top_tags(count_tags(listings), size)
-    return small_table(spark, top, "tag_no int, tag string, n bigint")
+    return small_table(listings.sparkSession, top, "tag_no int, tag string, n bigint")
 
 
 def vocabulary_tags(vocabulary: DataFrame) -> list[str]:

@@ -69,7 +69,7 @@ def test_running_results(spark, skewed, aggregate, step):
         rows = skewed.dropna(subset="amount")
         running = with_running(rows, ["key"], ["row_id"], aggregate, so_far="amount")
         assert_same_rows(running.select("row_id", "so_far"), expected)
-        assert largest_task_share(running) < 0.25
+        assert largest_task_share(running) < 0.17
 
 
 def test_exact_medians(spark, skewed):

@@ -13,7 +13,13 @@ from leasecast.plans.examples_sql import LABELLED_EXAMPLES
 from leasecast.plans.neighborhoods_sql import with_neighborhood
 from leasecast.plans.tags_sql import TAG_FREQUENCIES
 from tests.awkward_tables import SAVED_MODEL, listing
-from tests.support import rows_of, run_sql, table_rows, write_tables
+from tests.support import AS_IF_LARGE, rows_of, run_sql, settings, table_rows, write_tables
+
+
+@pytest.fixture(autouse=True, params=[{}, AS_IF_LARGE], ids=["coalesced", "with_empty_partitions"])
+def partitioning(spark, request):
+    with settings(spark, request.param):
+        yield
 
 
 @pytest.fixture(scope="module")
