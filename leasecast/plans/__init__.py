@@ -3,7 +3,7 @@
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also take
 ``out_dir``, under which each run gets a folder of its own; it defaults to a new folder in the
 cluster's checkpoint folder. Jobs that apply a model take ``model_dir``, the ``out_dir`` of a
-training job; it defaults to the ``saved_*`` tables of ``data_dir``.
+training job or one run in it; it defaults to the ``saved_*`` tables of ``data_dir``.
 
 A module ``<name>_sql`` restates the jobs of ``<name>`` in DuckDB SQL, which the tests compare
 them with.

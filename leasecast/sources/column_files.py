@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from leasecast.functions import json_objects
 from leasecast.operators.cells import align_columns
-from leasecast.runtime import concurrently, scratch_folder
+from leasecast.runtime import concurrently
 from leasecast.schema import DATASETS, LABELLED_LISTING_TYPES
 from leasecast.sources.folders import exists, fingerprint
 from leasecast.sources.large_json import read_json_shards
-from leasecast.sources.tables import read_table, table_path, write_table
+from leasecast.sources.tables import read_table, table_path, write_bulky_rows, write_table
 
 # The work on a file of more bytes than this is shared between tasks.
 LARGE_FILE_BYTES = 8 << 20
@@ -39,7 +39,7 @@ def read_column_folders(
     """The files at ``<root>/<dataset>/<dataset>_<column>``, each a file or a folder of shards.
 
     A file's path serves as its ``file_id``, so of two shards the later name supersedes. A file of
-    more than ``large`` bytes, be it terabytes, is cut into shards ``<path>#<number>`` first.
+    more than ``large`` bytes is cut into shards ``<path>#<number>`` first.
     """
     glob, path = _folder_glob(root, dataset), F.col("_metadata.file_path")
     files = with_validity(
@@ -78,7 +78,7 @@ def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
             yield pa.record_batch({name: merge_objects(batch[name]) for name in columns})
 
     cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
-    stored = write_table(cells.mapInArrow(to_shards, cells.schema), scratch_folder(spark))
+    stored = write_bulky_rows(cells.mapInArrow(to_shards, cells.schema), rows_per_file=10)
 
     def write(name: str) -> None:
         writer = stored.select(name).write.option("maxRecordsPerFile", 1)

@@ -21,12 +21,15 @@ from leasecast.functions.common import as_rows
 from leasecast.functions.json_objects import is_json_object
 from leasecast.operators.joins import broadcast_if_small
 from leasecast.operators.ordered import with_running
-from leasecast.runtime import checkpoint, scratch_folder
-from leasecast.sources.tables import write_table
+from leasecast.runtime import checkpoint
+from leasecast.sources.tables import write_bulky_rows
 
 # A longer stretch without the end of an entry is no listing's value, but a stray quote or bracket.
 MAX_SHARD_BYTES = 256 << 20
 
+# A chunk, and so a shard, is an Arrow batch of fragments: typically 0.2 to 1 MB.
+CHUNKS_PER_FILE = 100
+
 _CHUNK_ORDER = ["start", "batch_no"]
 
 # ``readings`` has one entry for a chunk that starts outside a string and one for a start inside:
@@ -55,11 +58,11 @@ def read_json_shards(spark: SparkSession, path: str, larger_than: int) -> DataFr
     )
     if fragments.isEmpty():
         return None
-    chunks = write_table(_scan_chunks(fragments), scratch_folder(spark))
+    chunks = write_bulky_rows(_scan_chunks(fragments), CHUNKS_PER_FILE)
     cuts = checkpoint(_choose_cuts(chunks.drop("text")))
     uncuttable = _uncuttable_files(cuts)
     shards = _join_parts(chunks, cuts.join(uncuttable, "path", "left_anti"))
-    shards = write_table(shards, scratch_folder(spark))
+    shards = write_bulky_rows(shards, CHUNKS_PER_FILE)
     malformed = checkpoint(_files_with_faulty_shards(shards).union(uncuttable))
     valid = shards.join(broadcast_if_small(malformed), "path", "left_anti")
     stand_ins = malformed.select("path", F.lit(0), F.lit(""), F.lit(False))

@@ -73,6 +73,13 @@ def write_table(frame: DataFrame, path: str, folder_per: str | None = None) -> D
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def write_bulky_rows(frame: DataFrame, rows_per_file: int) -> DataFrame:
+    """Keep rows of megabytes in scratch space. Spark reads thousands of a file's rows at once."""
+    path = scratch_folder(frame.sparkSession)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def revise_table(
     initial: DataFrame, change: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str
 ) -> DataFrame:
