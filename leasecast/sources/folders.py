@@ -1,6 +1,6 @@
 """Output folders that appear whole or not at all.
 
-A job never overwrites or deletes anything. Each run writes a new numbered folder and marks it
+A job never overwrites or deletes any output. Each run writes a new numbered folder and marks it
 complete last; readers take the newest complete one. A rerun thus replaces the output without
 doubling it, and a run that stops halfway leaves the previous output in force.
 """
@@ -50,6 +50,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder, which is removed at the end of the block."""
+    folder = scratch_folder(spark)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 @contextmanager
 def new_folder(spark: SparkSession, prefix: str, note: str = "") -> Iterator[str]:
     """A fresh folder ``<prefix>-<random>``, marked complete with ``note`` if the block succeeds."""
@@ -88,10 +100,15 @@ def new_run(spark: SparkSession, out_dir: str | None, note: str = "") -> Iterato
         yield folder
 
 
+def complete_runs(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """The folders of the complete runs under ``out_dir``, newest first."""
+    newest_first = (f"{out_dir}/{run[0]}" for run in reversed(_runs(spark, out_dir)))
+    return (run for run in newest_first if completion_note(spark, run) is not None)
+
+
 def find_latest_run(spark: SparkSession, out_dir: str) -> str | None:
     """The folder of the newest complete run under ``out_dir``, if there is one."""
-    newest_first = (f"{out_dir}/{run[0]}" for run in reversed(_runs(spark, out_dir)))
-    return next((run for run in newest_first if completion_note(spark, run) is not None), None)
+    return next(complete_runs(spark, out_dir), None)
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str:
