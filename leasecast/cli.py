@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +45,9 @@ _JOB_MODULES = (
     centers,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
 
@@ -58,11 +60,11 @@ _OPTION_HELP = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(program: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="leasecast", description="Run a job on rental listings.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -79,10 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, program: str = "leasecast", jobs: Mapping[str, Job] = JOBS
+) -> None:
     """Run the job named in ``argv``, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(argv))
-    job, save_as = JOBS[options.pop("job")], options.pop("save_as")
+    options = vars(_parser(program, jobs).parse_args(argv))
+    job, save_as = jobs[options.pop("job")], options.pop("save_as")
     result = job(build_session(), **options)
     if save_as:
         result.write.parquet(save_as)

@@ -26,16 +26,28 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Hundreds of listings."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Thousands of listings: enough for a model to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Ten times as much again."""
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

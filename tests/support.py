@@ -3,6 +3,7 @@
 import math
 import re
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -108,6 +109,37 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        known = store.executionsList()
+        return known.last().executionId() if known.nonEmpty() else -1
+
+    before = last_id()
+    yield plans
+    found = (store.execution(number) for number in range(before + 1, last_id() + 1))
+    plans.extend(run.get().physicalPlanDescription() for run in found if run.isDefined())
+
+
+@contextmanager
+def moved_records(spark):
+    """A counter that, after the block, holds the rows "read", "shuffled" and "written" in it."""
+    context, totals = spark._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            totals["read"] += stage.inputRecords()
+            totals["shuffled"] += stage.shuffleWriteRecords()
+            totals["written"] += stage.outputRecords()
+
+
 def longest_generated_method(frame: DataFrame) -> int:
     """The bytes of the longest method that Spark generated for a result that has been computed."""
     debug = frame.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
