@@ -27,8 +27,8 @@ from leasecast.runtime import small_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# Leaders are tried again while a token has more sets than this outside its largest component.
-MAX_STRAY_SETS = 64
+# New leaders are tried while the full join would compare each posting with more strays than this.
+MAX_STRAYS_PER_POSTING = 32
 
 
 def group_near_duplicates(
@@ -118,10 +118,10 @@ def _connect(sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
     postings = _postings(sets, min_percent)
     while True:
         followers = store(_followers(postings, store))
-        has_merged = link(_passing_pairs(followers))
+        has_merged = link(_passing_pairs(followers.where("component != other.component")))
         postings = store(_with_components(followers.drop("other", "component"), roots))
         groups = store(_groups(postings))
-        if not has_merged or _most_strays(groups) <= MAX_STRAY_SETS:
+        if not has_merged or _strays_per_posting(groups) <= MAX_STRAYS_PER_POSTING:
             break
     link(_pairs_across_components(postings, groups))
     return roots
@@ -144,7 +144,7 @@ def _postings(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _posting() -> Column:
-    return F.struct("node", "size", "reach")
+    return F.struct("node", "size", "reach", "component")
 
 
 def _within_reach(other: Column) -> Column:
@@ -169,32 +169,41 @@ def _followers(postings: DataFrame, store: Store) -> DataFrame:
     tokens = postings.groupBy("token").agg(
         F.min(rank).alias("best"), (F.min("component") != F.max("component")).alias("is_split")
     )
-    # The smaller set of a pair must reach at least its own size.
+    # Under a token without an indexed posting no pair can pass.
     leaders = tokens.where("is_split AND best.ratio <= 1")
     leaders = store(leaders.select("token", F.col("best.posting").alias("other")))
     return postings.join(leaders, "token").where("node != other.node")
 
 
+def _is_indexed() -> Column:
+    """Whether a posting can be that of the smaller set of a pair: it reaches its own size."""
+    return F.col("size") <= F.col("reach")
+
+
 def _groups(postings: DataFrame) -> DataFrame:
-    """The postings per token and component, summed up by their least size and greatest reach."""
+    """The postings per token and component, with the least size and greatest reach indexed."""
     return postings.groupBy("token", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
+        F.count("*").alias("members"),
+        F.count_if(_is_indexed()).alias("indexed"),
+        F.min(F.when(_is_indexed(), F.col("size"))).alias("size"),
+        F.max(F.when(_is_indexed(), F.col("reach"))).alias("reach"),
     )
 
 
-def _most_strays(groups: DataFrame) -> int:
-    strays = groups.groupBy("token").agg((F.sum("members") - F.max("members")).alias("strays"))
-    return strays.agg(F.max("strays")).first()[0] or 0
+def _strays_per_posting(groups: DataFrame) -> float:
+    """How many sets, on average, a posting's token indexes outside its largest component."""
+    strays = (F.sum("indexed") - F.max("indexed")).cast("double").alias("strays")
+    tokens = groups.groupBy("token").agg(strays, F.sum("members").alias("members"))
+    return tokens.selectExpr("sum(strays * members) / sum(members)").first()[0] or 0
 
 
 def _pairs_across_components(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """All remaining candidates. A set meets a component's members only if it passes its summary."""
-    has_smaller_role = F.col("size") <= F.col("reach")
     target = F.col("component").alias("target")
-    summaries = groups.where(has_smaller_role).select(
+    summaries = groups.where("indexed > 0").select(
         "token", target, F.struct("size", "reach").alias("summary")
     )
-    members = postings.where(has_smaller_role).select("token", target, _posting().alias("other"))
+    members = postings.where(_is_indexed()).select("token", target, _posting().alias("other"))
     summary = F.col("summary")
     visits = postings.join(summaries, "token").where(
         (F.col("component") != F.col("target"))
