@@ -29,7 +29,7 @@ from leasecast.llm.tables import workspace
 BUCKET_BITS = 22
 
 # A word's beginnings are terms as well, so that its inflected forms share evidence.
-STEM_CHARS = (4, 5)
+STEM_CHARS = range(4, 9)
 
 # The G statistic that a term which is independent of the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
@@ -37,8 +37,11 @@ MIN_EVIDENCE = 10.83
 STEPS = 600
 BATCH_EXAMPLES = 512
 LEARNING_RATE = 0.1
-WEIGHT_PENALTY = 1e-4
-FACTOR_PENALTY = 1e-3
+
+# A weight of 1 costs as much as this loss on one example if its term has just enough evidence, and
+# less the more it has (the adaptive lasso). Clear terms so explain what chance ones could memorise.
+WEIGHT_PENALTY = 3.0
+FACTOR_PENALTY = 3.0
 
 
 class ToxicityModel(NamedTuple):
@@ -76,13 +79,13 @@ def fit_toxicity(
     hashed = texts.select(draw.alias("draw"), "toxic", _hashed_terms(F.col("text")).alias("terms"))
     with workspace(docs.sparkSession) as store:
         examples = store(hashed.distinct())
-        buckets = _telling_buckets(examples, max_terms)
+        buckets, evidence = _telling_buckets(examples, max_terms)
         in_model = F.filter("terms", lambda term: term.isin(buckets.tolist()))
         reduced = examples.withColumn("terms", in_model).orderBy("draw", "terms")
         sample = reduced.limit(max_examples).toArrow()
     terms, offsets = flat_lists(sample["terms"].combine_chunks())
     rows = as_lists(np.searchsorted(buckets, terms), offsets)
-    return _descend(buckets, rows, sample["toxic"].to_numpy(), rank, seed)
+    return _descend(buckets, evidence, rows, sample["toxic"].to_numpy(), rank, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,10 +122,10 @@ def _term_buckets(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.n
     chunks = split_words(texts)
     cleaned = pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pM\pN]+", " ")
     words = split_words(cleaned)
-    hashes = [hash_strings(words.vocabulary)]
+    hashes = [~hash_strings(words.vocabulary)]
     for chars in STEM_CHARS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, chars).dictionary_encode()
-        hashes.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()] + np.uint64(chars))
+        hashes.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()])
     buckets = (np.column_stack(hashes) % np.uint64(1 << BUCKET_BITS)).astype(np.int32)
     wanted = np.ones(buckets.shape, bool) if only is None else np.isin(buckets, only)
     per_word = as_lists(buckets[wanted], offsets_of(wanted.sum(axis=1)))
@@ -133,8 +136,8 @@ def _term_buckets(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.n
     return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _telling_buckets(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted buckets whose presence depends most clearly on the label, by the G-test."""
+def _telling_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets that depend most clearly on the label, and their G statistics."""
     counts = F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("n_toxic")
     total, total_toxic = map(F.lit, examples.agg(*counts).first())
 
@@ -146,8 +149,10 @@ def _telling_buckets(examples: DataFrame, max_terms: int) -> np.ndarray:
     apart = log_likelihood(n, n_toxic) + log_likelihood(total - n, total_toxic - n_toxic)
     evidence = 2 * (apart - log_likelihood(total, total_toxic))
     per_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    best = per_term.agg(*counts).where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term")
-    return np.array(sorted(row.term for row in best.take(max_terms)), np.int32)
+    tested = per_term.agg(*counts).select("term", evidence.alias("evidence"))
+    passed = tested.where(F.col("evidence") >= MIN_EVIDENCE)
+    best = passed.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow().sort_by("term")
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _forward(
@@ -160,21 +165,28 @@ def _forward(
     return np.exp(-np.logaddexp(0, -logits)), sums
 
 
-def _gradients(model: ToxicityModel, rows: pa.ListArray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(
+    model: ToxicityModel, doubts: np.ndarray, rows: pa.ListArray, labels: np.ndarray
+) -> list[np.ndarray]:
     """The gradients of the penalised mean log loss in bias, weights and vectors."""
     terms, offsets = flat_lists(rows)
     scores, sums = _forward(model, terms, offsets)
     errors = (scores - labels) / len(labels)
     owners = owners_of(offsets)
     per_term = np.bincount(terms, errors[owners], len(model.weights))
-    factors = (FACTOR_PENALTY - per_term[:, None]) * model.factors
+    factors = (FACTOR_PENALTY * doubts - per_term)[:, None] * model.factors
     for column, pull in zip(factors.T, (errors[:, None] * sums).T):
         column += np.bincount(terms, pull[owners], len(model.weights))
-    return [errors.sum(), per_term + WEIGHT_PENALTY * np.sign(model.weights), factors]
+    return [errors.sum(), per_term + WEIGHT_PENALTY * doubts * np.sign(model.weights), factors]
 
 
 def _descend(
-    buckets: np.ndarray, rows: pa.ListArray, labels: np.ndarray, rank: int, seed: int
+    buckets: np.ndarray,
+    evidence: np.ndarray,
+    rows: pa.ListArray,
+    labels: np.ndarray,
+    rank: int,
+    seed: int,
 ) -> ToxicityModel:
     """Fit by Adam on random batches, with a learning rate that falls to 0."""
     random = np.random.default_rng(seed)
@@ -183,11 +195,12 @@ def _descend(
         return ToxicityModel(buckets, np.array(-np.inf), np.zeros(len(buckets)), factors)
     odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
     model = ToxicityModel(buckets, np.array(np.log(odds)), np.zeros(len(buckets)), factors)
+    doubts = MIN_EVIDENCE / evidence / len(labels)
     parameters = model.bias, model.weights, model.factors
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, STEPS + 1):
         batch = random.choice(len(labels), min(BATCH_EXAMPLES, len(labels)), replace=False)
-        gradients = _gradients(model, rows.take(batch), labels[batch])
+        gradients = _gradients(model, doubts, rows.take(batch), labels[batch])
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
