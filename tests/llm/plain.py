@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -16,6 +17,10 @@ def sha256(value: str | bytes) -> str:
     return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
 
+def fold(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
