@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasecast.llm.expressions import ascii_lower, or_empty, text_or_empty, without_positions
+from leasecast.llm.expressions import ascii_lower, text_or_empty, without_positions
 from leasecast.llm.joins import DOCUMENT, MAX_BROADCAST_HASHES, attach, document_key, keyed
 from leasecast.llm.tables import stored, workspace
 

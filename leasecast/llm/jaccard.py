@@ -60,7 +60,8 @@ def group_near_duplicates(
         firsts = store(_first_documents(sets, _connect(sets, min_percent, store)))
         members = documents.where("set_id IS NOT NULL").join(firsts, "set_id")
         loners = documents.where("set_id IS NULL").withColumn("first", F.struct(*DOCUMENT))
-        columns = [*DOCUMENT, "size", "first", (F.col("first") == F.struct(*DOCUMENT)).alias("leads")]
+        leads = F.col("first") == F.struct(*DOCUMENT)
+        columns = [*DOCUMENT, "size", "first", leads.alias("leads")]
         groups = stored(members.select(columns).unionByName(loners.select(columns)))
 
     def results(found: Column) -> dict[str, Column]:

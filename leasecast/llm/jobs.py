@@ -149,7 +149,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules_table: str | None = N
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that are long and varied enough and not mostly their host's boilerplate."""
+    """Keep the documents that are long and varied enough, and not mostly boilerplate."""
     judged = remove_frequent_lines(measure_texts(read_documents(spark, data_dir)))
     kept = ~F.col("base_failed") & ~F.col("depleted")
     return judged.select(

@@ -52,7 +52,7 @@ def remove_frequent_lines(
     max_host_share: float = 0.05,
     max_removed_share: float = 0.5,
 ) -> DataFrame:
-    """Add ``kept_text``, ``n_frequent_lines`` and ``depleted``, by removing each host's boilerplate.
+    """Add ``kept_text``, ``n_frequent_lines`` and ``depleted``, removing each host's boilerplate.
 
     A line goes from all documents of a host if it stands in more than ``max_documents`` of them, or
     in more than two and more than ``max_host_share``. Lines are compared by their letters in lower

@@ -28,7 +28,8 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
 
 
 def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark):
-    texts = [prose(n, 30) + (f" snarfle{'aeiou'[n % 5]}!" if n % 4 == 0 else "") for n in range(400)]
+    insults = [f"snarfle{'aeiou'[n % 5]}!" if n % 4 == 0 else "" for n in range(400)]
+    texts = [f"{prose(n, 30)} {insult}" for n, insult in enumerate(insults)]
     labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS)
     model = fit_toxicity(documents(spark, texts), labels, max_examples=200)
     new = documents(spark, [f"{prose(999, 3000)} «SNARFLES»", prose(999, 3000), "", None])

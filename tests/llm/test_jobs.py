@@ -48,7 +48,8 @@ def test_exact_results(spark, request, name, data):
     expected = EXPECTED[name]([doc["text"] for doc in table_rows(data_dir, "documents")], data_dir)
     with executed_plans(spark) as plans:
         rows = rows_of(getattr(jobs, name)(spark, data_dir))
-    assert [row[: 1 + len(expected[0])] for row in rows] == [(n, *e) for n, e in enumerate(expected)]
+    width = 1 + len(expected[0])
+    assert [row[:width] for row in rows] == [(n, *values) for n, values in enumerate(expected)]
 
     if sql := getattr(jobs_sql, name.upper(), None):
         assert_same_rows(rows, [row.values() for row in run_sql(sql, data_dir).to_pylist()])

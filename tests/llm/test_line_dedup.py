@@ -29,7 +29,8 @@ def test_banded_distance_equals_the_full_table(spark, max_edits):
     texts = ["".join(draw.choices("ab😀.", k=draw.randrange(n))) for n in (3, 12, 90) * 120]
     pairs = [(text, mistyped(text, draw.randrange(2 * max_edits + 3), draw)) for text in texts]
     distance = banded_edit_distance(F.col("a"), F.col("b"), max_edits)
-    for a, b, found in small_table(spark, pairs, "a string, b string").select("*", distance).collect():
+    table = small_table(spark, pairs, "a string, b string")
+    for a, b, found in table.select("*", distance).collect():
         exact = plain.edit_distance(a, b)
         assert found == (exact if exact <= max_edits else None), (a, b)
 
