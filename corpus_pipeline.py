@@ -94,7 +94,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, keeping each one's output in a new run folder."""
+    """Apply the stages to the table ``documents``, keeping their outputs in a new run folder."""
     docs = read_documents(spark, sf_dir)
     with new_run(spark, out_dir) as folder:
         for name, stage in STAGES:
