@@ -19,6 +19,9 @@ DESCRIPTION_BUCKETS = 1 << 15
 
 ROWS_PER_TASK = 20_000
 
+# A regression stops when its loss no longer falls, never at a number of iterations.
+UNTIL_CONVERGED = {"family": "multinomial", "maxIter": 2**31 - 1}
+
 
 def _slot_stages() -> list[Transformer]:
     """From ``slots`` to ``features``, on a signed log scale that tames absurd prices and rooms."""
@@ -53,7 +56,7 @@ def _fit(
 
 def train_logistic(training: DataFrame, key: str) -> PipelineModel:
     """A three-class logistic regression on ``slots``, fitted with L-BFGS."""
-    regression = LogisticRegression(family="multinomial", regParam=0.01)
+    regression = LogisticRegression(regParam=0.01, **UNTIL_CONVERGED)
     return _fit(_slot_stages(), [regression], training.select(key, "label", "slots"), key)
 
 
@@ -80,7 +83,7 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
     ]
     learners = [
         IDF(inputCol="term_counts", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1.0, standardization=False, maxIter=25),
+        LogisticRegression(regParam=1.0, standardization=False, **UNTIL_CONVERGED),
     ]
     return _fit(to_vector, learners, training.select(key, "label", "description"), key)
 

@@ -37,7 +37,7 @@ ROWS_PER_TASK = 50_000
 # categories keeps a flag out of that loop, and its one possible split stays the same.
 MIN_DECLARED_CATEGORIES = 6
 
-Categories = dict[int, list[float]]
+Categories = dict[int, list[float | None]]
 
 
 class _Model(RandomForestClassificationModel):
@@ -56,8 +56,9 @@ class _Classifier(RandomForestClassifier):
 def learn_categories(examples: DataFrame) -> Categories:
     """The values of each category slot, most frequent first, as many as the trees have bins.
 
-    The last value of a slot stands for all that aren't listed, so month 12 or 25 bathrooms neither
-    stop the training nor cost an example, and 1.5 bathrooms are a category of their own.
+    If a slot has more values, the last category is None and stands for all the rarer ones. So month
+    12 or 25 bathrooms neither stop the training nor cost an example, and 1.5 bathrooms are a
+    category of their own.
     """
     counts = (
         examples.select(F.posexplode("slots").alias("slot", "value"))
@@ -65,11 +66,12 @@ def learn_categories(examples: DataFrame) -> Categories:
         .groupBy("slot", "value")
         .count()
     )
-    frequent = top_per_group(counts, ["slot"], [F.desc("count"), "value"], recipe.FOREST_BINS)
+    bins = recipe.FOREST_BINS
+    frequent = top_per_group(counts, ["slot"], [F.desc("count"), "value"], bins + 1)
     categories: Categories = {}
     for row in sorted(frequent.collect(), key=lambda row: (row.slot, row.place)):
         categories.setdefault(row.slot, []).append(row.value)
-    return categories
+    return {s: [*v[: bins - 1], None] if len(v) > bins else v for s, v in categories.items()}
 
 
 def _values_by_slot(categories: Categories) -> Column:
@@ -127,7 +129,8 @@ def node_table(exported: DataFrame, categories: Categories) -> DataFrame:
     is_leaf, is_category = F.col("leftChild") < 0, F.col("split.numCategories") > 0
     is_mirrored = is_category & F.array_contains(tested, F.size(values) - 1)
     going_left = F.array_compact(F.transform(tested, lambda code: F.get(values, code.cast("int"))))
-    listed = F.when(is_mirrored, F.array_except(values, going_left)).otherwise(going_left)
+    going_right = F.array_except(F.array_compact(values), going_left)
+    listed = F.when(is_mirrored, going_right).otherwise(going_left)
     children = F.array("leftChild", "rightChild")
     copies = sum(F.col("impurityStats")[label] for label in CLASSES)
     nodes = exported.select(

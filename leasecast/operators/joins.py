@@ -17,11 +17,16 @@ def row_bytes(frame: DataFrame) -> Column:
     return sum(texts, F.lit(8 + 16 * len(frame.columns)).cast("bigint"))
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes are within the session's own limit for broadcasts."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's own limit for broadcasts, in bytes; negative if it allows none."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
-    return size <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within the session's own limit for broadcasts."""
+    return size <= broadcast_limit(spark)
 
 
 def measures_small(frame: DataFrame) -> bool:

@@ -13,9 +13,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.functions.geo import Point, in_city, squared_distance
+from leasecast.functions.geo import Point, in_city, nearest_center, squared_distance
 from leasecast.recipe import CLUSTER_MAX_ITERATIONS, CLUSTER_TOLERANCE, FIT_SEED, NEIGHBORHOODS
-from leasecast.runtime import arrange_for_fitting, cached, concurrently, small_table
+from leasecast.runtime import (
+    arrange_for_fitting,
+    cached,
+    collect_at_most,
+    concurrently,
+    small_table,
+)
 
 COORDINATES = ("longitude", "latitude")
 ROWS_PER_TASK = 20_000
@@ -49,8 +55,19 @@ def _distinct_points(listings: DataFrame) -> Iterator[DataFrame]:
         yield points
 
 
+def measure_clusters(listings: DataFrame, centers: Sequence[Point]) -> list[Cluster]:
+    """How the city's listings fall to fixed centers, in one aggregation."""
+    clusters = [Cluster(center, 0.0, 0.0, center) for center in centers]
+    if centers:
+        sums = F.count("*"), F.sum(squared_distance(centers)), *map(F.avg, COORDINATES)
+        per_center = filter_bbox(listings).groupBy(nearest_center(centers)).agg(*sums)
+        for center_no, n, cost, *mean in per_center.collect():
+            clusters[center_no] = Cluster(centers[center_no], n, cost, tuple(mean))
+    return clusters
+
+
 def cluster_cost(points: DataFrame, centers: Sequence[Point]) -> list[Cluster]:
-    """Assign weighted points to their nearest center, in one pass that returns a row per center.
+    """``measure_clusters`` for weighted points and for centers that move from pass to pass.
 
     Each Arrow batch is summed with numpy. A column expression would have to be planned and
     compiled anew whenever the centers move.
@@ -155,4 +172,5 @@ def cluster_table(spark: SparkSession, clusters: Sequence[Cluster]) -> DataFrame
 
 def center_points(centers: DataFrame) -> list[Point]:
     """The centers of a neighborhood model, one per neighborhood, in the order of their numbers."""
-    return [(c.longitude, c.latitude) for c in centers.orderBy("center_no").take(NEIGHBORHOODS)]
+    rows = collect_at_most(centers.orderBy("center_no"), NEIGHBORHOODS, "centers in a model")
+    return [(center.longitude, center.latitude) for center in rows]

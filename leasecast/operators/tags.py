@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.labels import count_classes, mean_label
 from leasecast.functions.tags import multi_hot, normalize_tag, normalize_tags, tag_bits
-from leasecast.runtime import small_table
+from leasecast.runtime import collect_at_most, small_table
 from leasecast.schema import VOCABULARY_SIZE
 
 # A sketch of this size miscounts a tag by at most about 0.02% of all occurrences.
@@ -37,10 +37,10 @@ def top_tags(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
 
 def approx_top_tags(listings: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """``top_tags`` from fixed-size frequent-items sketches, without shuffling any tag.
+    """``top_tags`` from fixed-size frequent-items sketches. What is shuffled has a fixed size too.
 
-    A sketch reports only the tags that stand out from its error. If those are too few, the tags
-    are counted exactly instead.
+    A sketch reports only the tags that stand out from its error. If those are too few, the count of
+    every other tag is within that error of 1, so any of them may fill the remaining places.
     """
     sketches = (
         tag_occurrences(listings)
@@ -54,15 +54,22 @@ def approx_top_tags(listings: DataFrame, size: int = VOCABULARY_SIZE) -> DataFra
     estimates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {SKETCH_ITEMS})")).alias("tag", "n")
     )
-    top = top_tags(estimates.dropna(), size).collect()
+    top = {row.tag: row.n for row in top_tags(estimates.dropna(), size).collect()}
     if len(top) < size:
-        return top_tags(count_tags(listings), size)
-    return small_table(listings.sparkSession, top, "tag_no int, tag string, n bigint")
+        top = dict.fromkeys(_some_tags(listings), 1) | top
+    return top_tags(small_table(listings.sparkSession, top.items(), "tag string, n bigint"), size)
+
+
+def _some_tags(listings: DataFrame) -> list[str]:
+    """One tag for each of ``SKETCH_GROUPS`` hash values that any tag has."""
+    groups = tag_occurrences(listings).groupBy(F.pmod(F.hash("tag"), F.lit(SKETCH_GROUPS)))
+    return [row.tag for row in groups.agg(F.min("tag").alias("tag")).collect()]
 
 
 def vocabulary_tags(vocabulary: DataFrame) -> list[str]:
     """The tags of a vocabulary table, one per tag slot, in slot order."""
-    return [row.tag for row in vocabulary.orderBy("tag_no").take(VOCABULARY_SIZE)]
+    rows = collect_at_most(vocabulary.orderBy("tag_no"), VOCABULARY_SIZE, "tags in a vocabulary")
+    return [row.tag for row in rows]
 
 
 def with_tag_flags(listings: DataFrame, tags: Sequence[str]) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.text import terms
-from leasecast.operators.joins import Lookup, join_lookups
+from leasecast.operators.joins import Lookup, broadcast_limit, join_lookups
 from leasecast.runtime import checkpoint
 
 TERM_BUCKETS = 1 << 20
 
-# A term is common if it is short and makes up this share of all document frequencies. There can't
-# be more than 500,000 of those, some 40 MB, however large the dictionary grows.
-COMMON_TERM_SHARE = 1 / 500_000
-COMMON_TERM_BYTES = 40
+# Of a large dictionary, the most frequent terms of at most so many bytes are broadcast: as many as
+# fit the session's limit at the size of the largest such row.
+COMMON_TERM_BYTES = 24
+COMMON_ROW_BYTES = COMMON_TERM_BYTES + 40
 
 
 def described(listings: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def _join_large_dictionary(listings: DataFrame, dictionary: Lookup, *keys: str)
 
     Splitting the descriptions a second time for the rare terms costs less than shuffling all terms.
     """
-    least_df = dictionary.table.agg(F.sum("df") * COMMON_TERM_SHARE).scalar()
-    is_common = (F.col("df") >= least_df) & (F.octet_length("term") <= COMMON_TERM_BYTES)
-    common = F.broadcast(dictionary.table.where(is_common))
+    room = max(0, broadcast_limit(listings.sparkSession)) // COMMON_ROW_BYTES
+    short = dictionary.table.where(F.octet_length("term") <= COMMON_TERM_BYTES)
+    common = F.broadcast(short.orderBy(F.desc("df"), "term").limit(room))
     rare_counts = checkpoint(
         listings.select(*keys, F.explode(_terms()).alias("term"))
         .join(common, "term", "left_anti")

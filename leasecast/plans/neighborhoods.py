@@ -16,11 +16,10 @@ from leasecast.functions.listing import price_per_room
 from leasecast.operators.neighborhoods import (
     Cluster,
     center_points,
-    city_points,
-    cluster_cost,
     cluster_table,
     filter_bbox,
     fit_clusters,
+    measure_clusters,
     refine_clusters,
     sweep_clusters,
     total_cost,
@@ -96,8 +95,8 @@ def neighborhood_cost(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Measure how well the saved neighborhoods fit the training listings, in squared distances."""
-    points = city_points(read_table(spark, data_dir, "train_listings"))
-    clusters = cluster_cost(points, saved_centers(spark, data_dir, model_dir))
+    listings = read_table(spark, data_dir, "train_listings")
+    clusters = measure_clusters(listings, saved_centers(spark, data_dir, model_dir))
     return _with_total_cost(spark, clusters).drop("longitude", "latitude")
 
 

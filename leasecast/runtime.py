@@ -11,12 +11,15 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Every iteration of a fit pays for each partition, so beyond this they grow instead of multiplying.
+MAX_FITTING_TASKS = 8192
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every machine of the cluster can reach.
@@ -82,10 +85,9 @@ def arrange_for_fitting(frame: DataFrame, keys: Sequence[str], tasks: float) ->
     """Place and order rows by their ``keys`` alone, for the ``tasks`` that they are worth.
 
     Spark ML draws random numbers by partition and position, so this is what makes a seeded fit
-    independent of the input's files and of recomputation after a lost executor. Every iteration
-    pays for each partition, so there are never more than the cluster is set up for.
+    independent of the input's files, the size of the session, and recomputation after a loss.
     """
-    partitions = min(max(1, math.ceil(tasks)), most_tasks(frame.sparkSession))
+    partitions = min(max(1, math.ceil(tasks)), MAX_FITTING_TASKS)
     return frame.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -96,6 +98,14 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
         return [task.result() for task in running]
 
 
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that must be small, such as a model's. Over ``limit`` is an error."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"there may be at most {limit} {what}")
+    return rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows, such as a model's, that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)

@@ -122,6 +122,15 @@ def test_no_listing_is_complete_while_a_score_lookup_is_empty(spark, awkward_dir
     assert apply_features(artifacts, read_table(spark, awkward_dir, "test_listings")).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["vocabulary", "centers"])
+def test_an_oversized_model_is_refused(spark, awkward_dir, name):
+    saved = saved_artifacts(spark, awkward_dir)
+    table = getattr(saved, name)
+    oversized = saved._replace(**{name: table.union(table.limit(1))})
+    with pytest.raises(ValueError, match="at most 20"):
+        apply_features(oversized, read_table(spark, awkward_dir, "test_listings"))
+
+
 def test_small_lookups_add_features_without_shuffle_or_addresses(spark, small_dir):
     listings = read_table(spark, small_dir, "test_listings")
     plan = physical_plan(apply_features(saved_artifacts(spark, small_dir), listings))

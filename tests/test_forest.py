@@ -85,6 +85,11 @@ def test_category_slots_split_by_sets_and_the_others_by_thresholds(fitted):
         assert bool(node.categories) == (node.slot == 0 or 2 <= node.slot <= 25)
 
 
+def test_rare_values_share_a_category_with_no_frequent_one(fitted):
+    neighborhoods, bathrooms = fitted[1][0], fitted[1][5]
+    assert len(bathrooms) == 32 and bathrooms.index(None) == 31 and None not in neighborhoods
+
+
 def test_importances_equal_those_of_the_fitted_model(fitted):
     model, _, nodes = fitted
     assert training.slot_importances(nodes) == pytest.approx(model.featureImportances.toArray())

@@ -86,7 +86,8 @@ def test_groups_are_reduced_before_the_shuffle(skewed):
 
 
 def test_common_rare_and_long_terms_all_get_their_weight(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(text, "COMMON_TERM_SHARE", 0.01)
     monkeypatch.setattr(text, "COMMON_TERM_BYTES", len("park"))
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(description_tfidf(spark, awkward_dir), DESCRIPTION_TFIDF, awkward_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(3 * text.COMMON_ROW_BYTES)}):
+        weights = description_tfidf(spark, awkward_dir)
+        assert_matches_sql(weights, DESCRIPTION_TFIDF, awkward_dir)
+    assert "TakeOrderedAndProject(limit=3," in physical_plan(weights)

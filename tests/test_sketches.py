@@ -13,7 +13,15 @@ from leasecast.plans.examples_sql import LABELLED_EXAMPLES
 from leasecast.plans.neighborhoods_sql import with_neighborhood
 from leasecast.plans.tags_sql import TAG_FREQUENCIES
 from tests.awkward_tables import SAVED_MODEL, listing
-from tests.support import AS_IF_LARGE, rows_of, run_sql, settings, table_rows, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    moved_records,
+    rows_of,
+    run_sql,
+    settings,
+    table_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True, params=[{}, AS_IF_LARGE], ids=["coalesced", "with_empty_partitions"])
@@ -68,6 +76,12 @@ def test_approximate_vocabulary(spark, request, data):
     assert not counts or max(counts.values()) <= min(listed.values()) + 0.002 * total
 
 
+def test_tags_are_not_shuffled_even_if_none_stands_out(spark, all_unique_dir):
+    with moved_records(spark) as records:
+        assert tags.approx_tag_vocabulary(spark, all_unique_dir).count() == 20
+    assert records["shuffled"] < 1000
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_approximate_bins(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -16,6 +16,7 @@ from leasecast.schema import SLOTS, TAG_SLOTS
 from leasecast.sources.examples import labelled_examples
 from leasecast.sources.folders import latest_run
 from leasecast.sources.models import saved_forest, write_model
+from leasecast.sources.tables import read_labelled_listings
 from tests.support import (
     area_under_roc,
     assert_matches_sql,
@@ -144,6 +145,12 @@ def test_description_model(spark, medium_dir):
     assert separation_of_low(rows) > 0.58
 
 
+def test_the_description_model_is_fitted_until_it_converges(spark, medium_dir):
+    rows = read_labelled_listings(spark, medium_dir).dropna(subset="description")
+    losses = classifiers.train_on_descriptions(rows, "row_id").stages[-1].summary.objectiveHistory
+    assert losses[-2] - losses[-1] < 1e-6
+
+
 def test_leak_free_evaluation(spark, medium_dir, out_dir):
     rows = experiments.leak_free_evaluation(spark, medium_dir, out_dir).collect()
     held_out = [row for row in rows if row.subset == "validation" and row.prediction is not None]
