@@ -14,21 +14,26 @@ from leasecast.sources.text_lines import read_lines, write_lines
 
 KEYED_LINES = "row_id string, listing_id bigint, line_text string"
 
+# The lines of each further dataset's text folder are numbered from this much higher.
+LINE_IDS_PER_DATASET = 10**15
+
 
 def example_lines(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """The LIBSVM lines of ``data_dir``, optionally of one dataset.
 
     They come from its ``example_lines`` table, or else from the text folders ``<dataset>_data``,
-    whose lines are numbered within each dataset.
+    whose lines are numbered in order, apart from those of the other dataset.
     """
     if exists(spark, table_path(data_dir, "example_lines")):
         lines = read_table(spark, data_dir, "example_lines", spread=True)
         return lines.where(F.col("dataset") == dataset) if dataset else lines
-    folders = (
-        read_lines(spark, f"{data_dir}/{name}_data").withColumn("dataset", F.lit(name))
-        for name in ([dataset] if dataset else DATASETS)
-    )
-    return reduce(DataFrame.unionByName, folders)
+
+    def folder(name: str) -> DataFrame:
+        line_id = F.col("line_id") + LINE_IDS_PER_DATASET * DATASETS.index(name)
+        lines = read_lines(spark, f"{data_dir}/{name}_data")
+        return lines.withColumns({"line_id": line_id, "dataset": F.lit(name)})
+
+    return reduce(DataFrame.unionByName, map(folder, [dataset] if dataset else DATASETS))
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Folders of text files in which the order of the lines matters."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.runtime import checkpoint, small_table
+from leasecast.operators.ordered import with_running
+from leasecast.runtime import checkpoint
+
+# The starting numbers of so many file splits, 250 TB of text, take about 100 MB as a broadcast.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def write_lines(frame: DataFrame, line: Column, path: str, *order: str) -> None:
@@ -28,10 +30,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    splits = sorted(lines.groupBy("file", "start").agg(F.count("*"), F.max("position")).collect())
-    last_ids = accumulate(count for _, _, count, _ in splits)
-    rows = [(*split, last_id - last) for (*split, _, last), last_id in zip(splits, last_ids)]
-    shifts = small_table(spark, rows, "file string, start bigint, shift bigint")
-    return lines.join(shifts, ["file", "start"]).select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "line_text"
+    split = F.unhex(F.md5(F.concat_ws("@", "file", "start"))).alias("split")
+    counts = lines.groupBy("file", "start").agg(
+        F.count("*").alias("n"), F.max("position").alias("last_position")
     )
+    numbered = with_running(counts, [], ["file", "start"], F.sum, last_id="n")
+    shifts = numbered.select(split, (F.col("last_id") - F.col("last_position")).alias("shift"))
+    if numbered.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    shifted = lines.select(split, "position", "line_text").join(shifts, "split")
+    return shifted.select((F.col("position") + F.col("shift")).alias("line_id"), "line_text")
