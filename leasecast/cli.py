@@ -16,6 +16,7 @@ from leasecast.plans import (
     ingest,
     neighborhoods,
     profiling,
+    release,
     scoring,
     stages,
     tags,
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     neighborhoods,
     examples,
     training,
+    release,
     experiments,
     scoring,
     evaluation,

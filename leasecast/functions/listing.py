@@ -1,6 +1,7 @@
 """The features that need only a listing's own columns."""
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.text import description_length
 from leasecast.recipe import BATHROOM_WEIGHT, MAX_BATHROOMS, MAX_BEDROOMS, MIN_BEDROOMS
-from leasecast.schema import NEEDED_COLUMNS
+from leasecast.schema import LENGTH_FEATURES, NEEDED_COLUMNS
 
 # The form yyyy-MM-dd HH:mm:ss, and where each two-digit part starts in it.
 CREATED_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -51,13 +52,17 @@ def array_counts() -> dict[str, Column]:
     return {"num_tags": F.array_size("features"), "num_photos": F.array_size("photos")}
 
 
-def row_features() -> dict[str, Column]:
-    """All features that need no learned artifact. A null input nulls only what depends on it."""
+def row_features(measured: Collection[str] = ()) -> dict[str, Column]:
+    """All features that need no learned artifact. A null input nulls only what depends on it.
+
+    The ``measured`` columns already hold their length.
+    """
     return {
         **array_counts(),
         "price_per_room": price_per_room(),
         "description_length": description_length(F.col("description")),
         **created_parts(F.col("created")),
+        **{LENGTH_FEATURES[name]: F.col(name) for name in measured},
     }
 
 

@@ -1,13 +1,14 @@
 """From the typed cells of column files to listings, and the checks on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows
 from leasecast.functions.listing import usable_columns
-from leasecast.functions.text import description_length
 from leasecast.runtime import checkpoint
-from leasecast.schema import LABELLED_LISTING_TYPES, NEEDED_COLUMNS, TRAIN
+from leasecast.schema import LABELLED_LISTING_TYPES, TRAIN
 
 CELL_KEY = ("dataset", "column_name", "row_id")
 
@@ -20,55 +21,32 @@ _FIELD_BY_TYPE = {
     "string": "text_value",
     "array<string>": "list_value",
 }
-_FIELDS = {name: _FIELD_BY_TYPE[kind] for name, kind in LABELLED_LISTING_TYPES.items()}
 
-# The bulky columns, of which the row features need only a length.
-LENGTH_FEATURES = {
-    "features": "num_tags",
-    "photos": "num_photos",
-    "description": "description_length",
-}
 
+def align_columns(
+    cells: DataFrame, columns: Sequence[str], measured: Sequence[str] = ()
+) -> DataFrame:
+    """One row per listing, with each column's winning value and a flag ``has_<column>``.
 
-def _pivot(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
+    A ``measured`` column holds its length. One grouping aligns all columns, where joining them
+    would take a shuffle each.
+    """
     aggregates = []
-    for name, field in fields.items():
+    for name in columns:
+        field = "length" if name in measured else _FIELD_BY_TYPE[LABELLED_LISTING_TYPES[name]]
         is_column = F.col("column_name") == name
         aggregates.append(F.max_by(field, F.when(is_column, F.struct(*CELL_ORDER))).alias(name))
         aggregates.append(F.bool_or(is_column).alias(f"has_{name}"))
     return cells.groupBy("row_id", "dataset").agg(*aggregates)
 
 
-def align_columns(cells: DataFrame) -> DataFrame:
-    """One row per listing, with each column's winning value and a flag ``has_<column>``.
-
-    One grouping aligns all columns, where joining them would take a shuffle each.
-    """
-    return _pivot(cells, _FIELDS)
-
-
-def align_lengths(cells: DataFrame) -> DataFrame:
-    """Like ``align_columns``, without addresses and with lengths in place of the bulky columns.
-
-    The rows are a few hundred bytes however long the listing, so they suit a stream's state.
-    """
-    column = F.col("column_name")
-    length = F.when(column == "description", description_length(F.col("text_value")))
-    fields = {
-        name: "length" if name in LENGTH_FEATURES else _FIELDS[name]
-        for name in (*NEEDED_COLUMNS, "interest_level")
-    }
-    kept_texts = [name for name, field in fields.items() if field == "text_value"]
-    measured = cells.withColumns(
-        {
-            "length": length.otherwise(F.array_size("list_value")),
-            "text_value": F.when(column.isin(kept_texts), F.col("text_value")),
-        }
-    )
-    return _pivot(measured, fields)
+def as_listings_table(aligned: DataFrame) -> DataFrame:
+    """All aligned columns, and of their flags only ``has_label``."""
+    has_label = F.col("has_interest_level").alias("has_label")
+    return aligned.select("dataset", "row_id", *LABELLED_LISTING_TYPES, has_label)
 
 
-def listing_faults(cells: DataFrame) -> DataFrame:
+def listing_faults(aligned: DataFrame) -> DataFrame:
     """``(dataset, row_id, column_name, reason)`` for all that keeps a listing from being used."""
 
     def reason(name: str, is_usable: Column) -> Column:
@@ -78,7 +56,7 @@ def listing_faults(cells: DataFrame) -> DataFrame:
     needs_label = F.col("dataset") == TRAIN
     reasons["interest_level"] = F.when(needs_label & ~F.col("has_interest_level"), "absent")
     faults = as_rows({"column_name": name, "reason": why} for name, why in reasons.items())
-    return align_lengths(cells).select("dataset", "row_id", faults).dropna(subset="reason")
+    return aligned.select("dataset", "row_id", faults).dropna(subset="reason")
 
 
 def count_file_entries(cells: DataFrame) -> DataFrame:

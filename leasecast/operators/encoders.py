@@ -177,18 +177,14 @@ def encode_point_in_time(labelled: DataFrame) -> DataFrame:
     return rows.groupBy("row_id").agg(*columns)
 
 
-def merge_lookups(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``new`` values over ``old`` ones, each with its ``old_value`` and ``status``."""
+def describe_refresh(stored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``stored`` lookups, each entry with its ``old_value`` and whether ``new`` replaced it."""
     keys = ["lookup_name", "lookup_key"]
-    old_value, new_value = F.col("old_value"), F.col("lookup_value")
-    both = old.select(*keys, F.col("lookup_value").alias("old_value")).join(new, keys, "full")
-    status = F.when(old_value.isNull(), "added").when(new_value.isNull(), "kept")
-    return both.select(
-        *keys,
-        old_value,
-        F.coalesce(new_value, old_value).alias("lookup_value"),
-        status.otherwise("replaced").alias("status"),
-    )
+    for name, lookups in (("old_value", old), ("new_value", new)):
+        stored = stored.join(lookups.select(*keys, F.col("lookup_value").alias(name)), keys, "left")
+    status = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "kept")
+    status = status.otherwise("replaced").alias("status")
+    return stored.select(*keys, "old_value", "lookup_value", status)
 
 
 def measure_coverage(lookups: DataFrame, listings: DataFrame) -> DataFrame:

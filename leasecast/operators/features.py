@@ -12,7 +12,7 @@ from leasecast.operators.encoders import ENTITIES, TrackRecords, class_counts, l
 from leasecast.operators.neighborhoods import center_points, cluster_table, fit_clusters
 from leasecast.operators.tags import count_tags, top_tags, vocabulary_tags
 from leasecast.runtime import concurrently
-from leasecast.schema import SLOTS
+from leasecast.schema import LENGTH_FEATURES, NEEDED_COLUMNS, ONLY_MEASURED, SLOTS
 
 
 class Artifacts(NamedTuple):
@@ -35,6 +35,12 @@ def fit_features(listings: DataFrame, centers: DataFrame | None = None) -> Artif
     return Artifacts(top_tags(count_tags(listings)), centers, lookups_from_counts(counts))
 
 
+def slim_listings(listings: DataFrame) -> DataFrame:
+    """Only what the features need of each listing, with lengths for photos and description."""
+    lengths = {name: row_features()[LENGTH_FEATURES[name]] for name in ONLY_MEASURED}
+    return listings.select("row_id", *NEEDED_COLUMNS).withColumns(lengths)
+
+
 class FeatureEncoder:
     """Loaded artifacts. Training and scoring, batch and stream all get their features here."""
 
@@ -49,12 +55,14 @@ class FeatureEncoder:
     def encode(self, listings: DataFrame, *keep: str) -> DataFrame:
         """``(row_id, *keep, <the 35 features>, is_complete)`` for every listing.
 
-        A listing is complete when none of its features is null.
+        A listing is complete when none of its features is null. Photos and description may be
+        given as their lengths.
         """
+        measured = [name for name in ONLY_MEASURED if dict(listings.dtypes)[name] == "int"]
         has_scores = all(self._track_records.fallback_score(e) is not None for e in ENTITIES)
         own_features = listings.withColumns(
             {
-                **row_features(),
+                **row_features(measured),
                 "neighborhood": assign_neighborhood(self._centers),
                 "tag_bits": tag_bits(F.col("features"), self._tags),
                 "is_complete": is_complete() & F.lit(has_scores),

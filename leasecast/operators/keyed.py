@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasecast.operators.joins import broadcast_if_small
-
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``, in which nulls come first.
@@ -24,15 +22,14 @@ def sum_per_key(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(*sums).select(*frame.columns)
 
 
-def upsert(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+def newer_rows(
+    arrived: DataFrame, known: DataFrame, keys: Sequence[str], order: Sequence[str], *old: str
 ) -> DataFrame:
-    """``stored`` after whole-row updates; an update older than the stored row changes nothing.
+    """The rows of ``arrived`` whose key is not ``known``, or known only lower in ``order``.
 
-    Only the stored rows that have an update are compared; the others pass through, unshuffled
-    if the updated keys are few.
+    Both have one row per key. The known values of the columns ``old`` are added as ``old_<name>``.
     """
-    touched = broadcast_if_small(updates.select(*keys).distinct())
-    contested = stored.join(touched, list(keys), "left_semi")
-    winners = latest_per_key(contested.unionByName(updates.select(*stored.columns)), keys, order)
-    return stored.join(touched, list(keys), "left_anti").unionByName(winners)
+    position, old_values = F.struct(*order), (F.col(name).alias(f"old_{name}") for name in old)
+    before = known.select(*keys, position.alias("known"), *old_values)
+    is_newer = F.col("known").isNull() | (position > F.col("known"))
+    return arrived.join(before, list(keys), "left").where(is_newer).drop("known")

@@ -9,7 +9,7 @@ from leasecast.functions.common import local_time
 from leasecast.functions.labels import encode_label
 from leasecast.operators.encoders import ENTITY_KEY, by_entity
 from leasecast.operators.joins import Lookup, join_lookups
-from leasecast.operators.keyed import latest_per_key, sum_per_key
+from leasecast.operators.keyed import latest_per_key, newer_rows, sum_per_key
 from leasecast.operators.ordered import with_running
 from leasecast.schema import CLASSES, COUNT_COLUMNS, LABEL_ORDER, UPDATE_ORDER
 
@@ -43,11 +43,7 @@ def attach_labels(listings: DataFrame, events: DataFrame) -> DataFrame:
 
 def label_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The current labels among ``arrived`` that are newer than ``known``, with ``old_label``."""
-    before = known.select(
-        "row_id", F.struct(*LABEL_ORDER).alias("old_order"), F.col("label").alias("old_label")
-    )
-    is_newer = F.col("old_order").isNull() | (F.struct(*LABEL_ORDER) > F.col("old_order"))
-    return arrived.join(before, "row_id", "left").where(is_newer).drop("old_order")
+    return newer_rows(arrived, known, ["row_id"], LABEL_ORDER, "label")
 
 
 def count_changes(changes: DataFrame, entities: Sequence[str]) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows, translate, uniform_draw
 from leasecast.recipe import OVERSAMPLING, SAMPLING_SEEDS, SPLIT_SEED, TRAINING_SHARE
-from leasecast.schema import CLASS_NAMES, CLASSES, LOW
+from leasecast.schema import CLASSES, LOW
 
 TRAINING, VALIDATION = "training", "validation"
 
 
-def filter_class(labelled: DataFrame, class_name: str) -> DataFrame:
-    """The rows whose label is "low", "medium" or "high"."""
-    return labelled.where(F.col("label") == CLASS_NAMES.index(class_name))
+def filter_class(labelled: DataFrame, label: int) -> DataFrame:
+    """The rows with a ``label``: 0 for low, 1 for medium or 2 for high interest."""
+    if label not in CLASSES:
+        raise ValueError(f"unknown class {label!r}; the classes are {CLASSES}")
+    return labelled.where(F.col("label") == label)
 
 
 def _copy_numbers(key: str, rates: Mapping[int, float]) -> Column:

@@ -44,6 +44,11 @@ class TreeWalk:
         address = (nodes["tree_no"].to_numpy().astype(np.int64) << 32) + node_no
         self._left_child = np.searchsorted(address, address + node_no)
         self.roots = np.flatnonzero(node_no == 1)
+        # A root is its own parent.
+        self.parents = np.searchsorted(address, address - node_no + node_no // 2)
+        self.depths = np.log2(node_no).astype(np.int8)
+        tree_starts = np.repeat(self.roots, np.diff(self.roots, append=len(node_no)))
+        self._places = (np.arange(len(node_no)) - tree_starts).astype(np.int32)
 
         # A split is one condition "at most threshold", or one condition "equals" per category.
         listed = nodes["categories"].combine_chunks()
@@ -78,6 +83,10 @@ class TreeWalk:
         order = np.argsort(leaves)
         return _Group(levels, order, leaves[order], np.searchsorted(leaves[order], roots))
 
+    def find_leaves(self, examples: np.ndarray) -> np.ndarray:
+        """For each tree and example, the row of the node table that is the leaf reached."""
+        return self.roots[:, None] + self.read_leaves(examples, self._places)
+
     def read_leaves(self, examples: np.ndarray, marks: np.ndarray) -> np.ndarray:
         """For each tree and example, the entry of ``marks`` (one per node) at the leaf reached."""
         columns = np.pad(examples, ((0, -len(examples) % 64), (0, 0))).T.copy()

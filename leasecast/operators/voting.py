@@ -1,6 +1,6 @@
 """Scoring examples with a forest. This is a map over the examples; nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,18 +62,70 @@ class Forest:
         walk, width, classes = self._walk, len(SLOTS), len(CLASSES)
         shares = _fetch(self._table, "shares")["shares"].combine_chunks().flatten()
         by_class = shares.fill_null(1 / classes).to_numpy().reshape(-1, classes).T.copy()
-        tree_sizes = np.diff(walk.roots, append=len(self._nodes))
-        places = (np.arange(len(self._nodes)) - np.repeat(walk.roots, tree_sizes)).astype(np.int32)
 
         @F.arrow_udf("array<double>")
         def leaf_shares(slots: pa.Array) -> pa.Array:
             examples = slots.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            leaves = walk.roots[:, None] + walk.read_leaves(examples, places)
+            leaves = walk.find_leaves(examples)
             flat = np.stack([sum(s[leaves]) for s in by_class], axis=1).ravel() / len(leaves)
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, classes), flat)
 
         return leaf_shares("slots")
 
+    def node_values(self, examples: DataFrame) -> np.ndarray:
+        """For each node, its tree's mean vote over the examples that pass through it.
+
+        A leaf has its own vote, and an inner node that no example passes has its parent's value.
+        Without any example all values are NaN.
+        """
+        walk, size, width = self._walk, len(self._nodes), len(SLOTS)
+
+        def count_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrivals = np.zeros(size, np.int64)
+            for batch in batches:
+                leaves = walk.find_leaves(batch["slots"].flatten().to_numpy().reshape(-1, width))
+                arrivals += np.bincount(leaves.ravel(), minlength=size)
+            yield pa.record_batch({"leaf": np.flatnonzero(arrivals), "n": arrivals[arrivals > 0]})
+
+        per_task = examples.select("slots").mapInArrow(count_arrivals, "leaf bigint, n bigint")
+        leaves, counts = per_task.groupBy("leaf").sum("n").toArrow().columns
+        if not len(leaves):
+            return np.full(size, np.nan)
+        votes, is_leaf = (self._nodes[name].to_numpy() for name in ("prediction", "is_leaf"))
+        passing = np.bincount(leaves.to_numpy(), counts.to_numpy(), size)
+        totals = passing * votes
+        levels = [np.flatnonzero(walk.depths == depth) for depth in range(1, walk.depths.max() + 1)]
+        for level in reversed(levels):
+            for sums in (passing, totals):
+                np.add.at(sums, walk.parents[level], sums[level])
+        values = np.where(is_leaf, votes, totals / np.maximum(passing, 1))
+        for level in levels:
+            idle = level[~is_leaf[level] & (passing[level] == 0)]
+            values[idle] = values[walk.parents[idle]]
+        return values
+
+    def base_value(self, node_values: np.ndarray) -> float:
+        """The mean value of the roots."""
+        return float(node_values[self._walk.roots].mean())
+
+    def contributions(self, node_values: np.ndarray) -> Column:
+        """Per slot, the changes in value at the steps that test it, averaged over the trees."""
+        walk, width = self._walk, len(SLOTS)
+        credits = (node_values - node_values[walk.parents]) / self.trees
+        credited_slots = np.maximum(self._nodes["slot"].to_numpy()[walk.parents], 0)
+
+        @F.arrow_udf("array<double>")
+        def path_credits(slots: pa.Array) -> pa.Array:
+            examples = slots.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            offsets, sums = np.arange(0, examples.size + 1, width), np.zeros(examples.size)
+            for nodes in walk.find_leaves(examples):
+                for _ in range(walk.depths[nodes].max()):
+                    sums[offsets[:-1] + credited_slots[nodes]] += credits[nodes]
+                    nodes = walk.parents[nodes]
+            return pa.ListArray.from_arrays(offsets, sums)
+
+        return path_credits("slots")
+
 
 def predict_class(forest: Forest, examples: DataFrame) -> DataFrame:
     """Add the trees' ``votes`` and, as ``prediction``, the class with most, ties to the lowest."""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasecast.operators.sampling import (
     count_leaked_copies,
+    filter_class,
     merge_upper_classes,
     rebalance,
     with_subset,
 )
 from leasecast.recipe import UNDERSAMPLING
+from leasecast.schema import HIGH
 from leasecast.sources.examples import (
     example_lines,
     labelled_examples,
@@ -20,6 +22,7 @@ from leasecast.sources.folders import new_run
 
 __all__ = [
     "read_example_lines",
+    "select_interest_class",
     "rebalance_classes",
     "undersample_classes",
     "collapse_labels",
@@ -40,6 +43,11 @@ def read_example_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_libsvm(lines)
 
 
+def select_interest_class(spark: SparkSession, data_dir: str, label: int = HIGH) -> DataFrame:
+    """Select the labelled examples of one class, by default high interest, to inspect them."""
+    return filter_class(labelled_examples(spark, data_dir), label)
+
+
 def rebalance_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Even out the classes with six copies of high, two of medium and 55% of low, and save them."""
     copies = rebalance(labelled_examples(spark, data_dir), "line_id")

@@ -25,6 +25,8 @@ LABELLED_EXAMPLES = f"""
 SELECT line_id, label, slots FROM ({READ_EXAMPLE_LINES}) WHERE dataset = 'train'
 """
 
+SELECT_INTEREST_CLASS = f"FROM ({LABELLED_EXAMPLES}) WHERE label = 2"
+
 REBALANCE_CLASSES = f"""
 SELECT line_id, copy_no::INT AS copy_no, label, slots
 FROM (

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasecast.operators.cells import as_listings_table
 from leasecast.operators.features import Artifacts, apply_features, assemble_vector
 from leasecast.operators.sampling import filter_class
-from leasecast.schema import DATASETS
-from leasecast.sources.column_files import read_column_folders, read_listings, write_column_folders
+from leasecast.schema import CLASS_NAMES, DATASETS
+from leasecast.sources.column_files import read_listings, write_column_folders
 from leasecast.sources.examples import read_libsvm, read_training_lines, write_training_examples
 from leasecast.sources.folders import new_run
 from leasecast.sources.mllib_models import read_mllib_centers, read_mllib_forest
@@ -38,7 +39,7 @@ def export_column_files(
     with new_run(spark, out_dir) as run:
         for dataset in DATASETS:
             write_column_folders(read_table(spark, data_dir, f"{dataset}_listings"), run, dataset)
-    return read_listings(read_column_folders(spark, run))
+    return as_listings_table(read_listings(spark, run))
 
 
 def export_training_examples(
@@ -55,7 +56,7 @@ def export_training_examples(
     """
     listings = read_labelled_listings(spark, data_dir, spread=True)
     if only_class:
-        listings = filter_class(listings, only_class)
+        listings = filter_class(listings, CLASS_NAMES.index(only_class))
     features = apply_features(saved_artifacts(spark, data_dir, model_dir), listings, "label")
     with new_run(spark, out_dir) as run:
         write_training_examples(assemble_vector(write_table(features, f"{run}/features")), run)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from leasecast.functions.listing import clamp_rooms, price_per_room, row_features
 from leasecast.operators.features import apply_features, assemble_vector, fit_features
 from leasecast.plans import steps
-from leasecast.schema import SLOTS, TEST, TRAIN
-from leasecast.sources.column_files import delivered_files
+from leasecast.schema import SLOTS
 from leasecast.sources.examples import write_scoring_examples
 from leasecast.sources.folders import new_run
 from leasecast.sources.models import saved_artifact, saved_artifacts, write_artifacts
@@ -81,7 +80,7 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     scores include their own label.
     """
     with new_run(spark, out_dir) as run:
-        return steps.write_training_set(delivered_files(spark, data_dir, TRAIN), run)
+        return steps.write_training_set(spark, data_dir, run)
 
 
 def build_scoring_set(
@@ -90,7 +89,7 @@ def build_scoring_set(
     """Write the examples of the unlabelled column files, using the saved artifacts."""
     artifacts = saved_artifacts(spark, data_dir, model_dir)
     with new_run(spark, out_dir) as run:
-        return steps.write_scoring_set(delivered_files(spark, data_dir, TEST), artifacts, run)
+        return steps.write_scoring_set(spark, data_dir, artifacts, run)
 
 
 def export_scoring_examples(

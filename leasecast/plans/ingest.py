@@ -1,27 +1,29 @@
 """Jobs that load delivered listings and check them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.operators.cells import CELL_KEY, CELL_ORDER, count_file_entries, listing_faults
-from leasecast.operators.keyed import latest_per_key, upsert
-from leasecast.operators.validation import count_broken_rules
-from leasecast.runtime import concurrently
-from leasecast.schema import DATASETS, UPDATE_ORDER
-from leasecast.sources.column_files import (
-    delivered_files,
-    quarantine_files,
-    read_column_json,
-    store_listings,
+from leasecast.operators.cells import (
+    CELL_KEY,
+    CELL_ORDER,
+    as_listings_table,
+    count_file_entries,
+    listing_faults,
 )
+from leasecast.operators.keyed import latest_per_key, newer_rows
+from leasecast.operators.validation import count_broken_rules
+from leasecast.runtime import checkpoint
+from leasecast.schema import DATASETS, LENGTH_FEATURES, ONLY_MEASURED, TABLES, UPDATE_ORDER
+from leasecast.sources.column_files import quarantine_files, read_delivery, read_listings
 from leasecast.sources.folders import new_run
-from leasecast.sources.tables import read_labelled_listings, read_table, revise_table
+from leasecast.sources.key_layout import KeyLookup
+from leasecast.sources.merged_tables import MergedTables, Table
+from leasecast.sources.tables import read_labelled_listings, read_table, write_table
 
 __all__ = [
     "read_column_files",
     "load_listings_table",
+    "load_selected_columns",
     "audit_column_files",
     "incomplete_listings",
     "validate_listings",
@@ -29,6 +31,12 @@ __all__ = [
     "upsert_listing_updates",
 ]
 
+_STORED_LISTINGS = Table.of_replacements(
+    f"{TABLES['test_listings']}, updated_at timestamp_ntz, update_id bigint",
+    keys=["row_id"],
+    order=UPDATE_ORDER,
+)
+
 
 def read_column_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the column files into typed cells, one per dataset, column and row key.
@@ -36,12 +44,11 @@ def read_column_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Of several entries for a cell the one in the highest file wins, and within a file the last, even
     if it is null or of the wrong type. Malformed files are quarantined and give no cells.
     """
-    files = delivered_files(spark, data_dir)
+    delivery = read_delivery(spark, data_dir)
     with new_run(spark, out_dir) as run:
-        quarantine_files(files, run)
-    cells = read_column_json(files).select(
-        *CELL_KEY, *CELL_ORDER, "number_value", "text_value", "list_value"
-    )
+        quarantine_files(delivery, run)
+    values = "number_value", "text_value", "list_value"
+    cells = delivery.cells.select(*CELL_KEY, *CELL_ORDER, *values)
     return latest_per_key(cells, CELL_KEY, CELL_ORDER).drop("entry_no")
 
 
@@ -54,7 +61,27 @@ def load_listings_table(
     A rerun replaces the table as a whole.
     """
     with new_run(spark, out_dir) as run:
-        return store_listings(delivered_files(spark, data_dir), run)
+        listings = as_listings_table(read_listings(spark, data_dir, run=run))
+        return write_table(listings, f"{run}/listings", folder_per="dataset")
+
+
+def load_selected_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: str = "bedrooms,bathrooms,price,description,photos",
+) -> DataFrame:
+    """Load only some columns from the column files, with descriptions and photos as counts.
+
+    ``columns`` are separated by commas. A listing needs an entry in each of them, be it a null.
+    Files of other columns are neither parsed nor quarantined.
+    """
+    names = list(dict.fromkeys(name.strip() for name in columns.split(",")))
+    with new_run(spark, out_dir) as run:
+        listings = read_listings(spark, data_dir, columns=names, measured=ONLY_MEASURED, run=run)
+    in_all = listings.where(" AND ".join(f"has_{name}" for name in names))
+    counts = {name: LENGTH_FEATURES[name] for name in ONLY_MEASURED}
+    return in_all.select("dataset", "row_id", *names).withColumnsRenamed(counts)
 
 
 def audit_column_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,16 +89,12 @@ def audit_column_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Malformed files have null counts and are quarantined.
     """
-    files = delivered_files(spark, data_dir)
+    delivery = read_delivery(spark, data_dir)
     with new_run(spark, out_dir) as run:
-        counts, _ = concurrently(
-            spark,
-            partial(count_file_entries, read_column_json(files)),
-            partial(quarantine_files, files, run),
-        )
-    checked = files.select("file_id", "dataset", "column_name", "is_valid")
+        quarantine_files(delivery, run)
+    counts = count_file_entries(delivery.cells)
     zero_if_valid = F.when(F.col("is_valid"), 0)
-    return checked.join(counts, "file_id", "left").withColumns(
+    return delivery.files.join(counts, "file_id", "left").withColumns(
         {name: F.coalesce(name, zero_if_valid) for name in counts.columns if name != "file_id"}
     )
 
@@ -82,7 +105,7 @@ def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     A column is "absent" if no valid file has the key, and "unusable" if its value is null, of the
     wrong type or form, or (bathrooms) leaves no rooms to divide the price by.
     """
-    return listing_faults(read_column_json(delivered_files(spark, data_dir)))
+    return listing_faults(read_listings(spark, data_dir, measured=list(LENGTH_FEATURES)))
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +134,19 @@ def upsert_listing_updates(
     """Merge the feed of new and edited listings into the stored table of listings to be scored.
 
     The first run stores ``test_listings`` as that table. Each row remembers which update made it,
-    so updates may be merged in any order, in any number of runs, and more than once.
+    so updates may be merged in any order, in any number of runs, and more than once. A run looks up
+    only the updated listings, and adds only the rows that change.
     """
     never_updated = {
         "updated_at": F.lit(None).cast("timestamp_ntz"),
         "update_id": F.lit(None).cast("bigint"),
     }
     listings = read_table(spark, data_dir, "test_listings")
+    tables = MergedTables(spark, out_dir, listings=_STORED_LISTINGS)
+    if tables.next_batch == 0:
+        tables.merge(listings=listings.withColumns(never_updated))
     updates = read_table(spark, data_dir, "listing_updates")
-    merge = partial(upsert, updates=updates, keys=["row_id"], order=UPDATE_ORDER)
-    stored = revise_table(listings.withColumns(never_updated), merge, out_dir, "listings")
-    return stored.select("row_id", "update_id", *listings.columns[1:])
+    latest = checkpoint(latest_per_key(updates, ["row_id"], UPDATE_ORDER))
+    known = tables.read("listings", KeyLookup(latest.select("row_id")))
+    tables.merge(listings=newer_rows(latest, known, ["row_id"], UPDATE_ORDER))
+    return tables.read("listings").select("row_id", "update_id", *listings.columns[1:])

@@ -7,6 +7,7 @@ from leasecast.plans.common_sql import (
     LABEL,
     LATEST_UPDATES,
     ROOMS,
+    ROW_FEATURES,
 )
 from leasecast.schema import LISTING_TYPES, NEEDED_COLUMNS
 
@@ -63,6 +64,15 @@ FROM ({_CELLS})
 GROUP BY dataset, row_id
 """
 
+LOAD_SELECTED_COLUMNS = f"""
+SELECT dataset, row_id, bedrooms, bathrooms, price, description_length, num_photos
+FROM (SELECT *, {ROW_FEATURES} FROM ({LOAD_LISTINGS_TABLE})) SEMI JOIN (
+    SELECT dataset, row_id FROM ({_CELLS})
+    WHERE column_name IN ('bedrooms', 'bathrooms', 'price', 'description', 'photos')
+    GROUP BY ALL HAVING count(*) = 5
+) USING (dataset, row_id)
+"""
+
 AUDIT_COLUMN_FILES = f"""
 WITH keys AS (
     SELECT file_id, is_null,

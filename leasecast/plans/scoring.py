@@ -13,8 +13,7 @@ from leasecast.operators.what_if import with_rent_changes
 from leasecast.plans import steps
 from leasecast.runtime import concurrently
 from leasecast.schema import TEST
-from leasecast.sources.column_files import delivered_files
-from leasecast.sources.examples import example_lines, read_scoring_lines
+from leasecast.sources.examples import example_lines, labelled_examples, read_scoring_lines
 from leasecast.sources.folders import new_run
 from leasecast.sources.models import model_run, saved_artifacts, saved_forest, saved_model
 from leasecast.sources.predictions import write_predictions
@@ -24,6 +23,7 @@ __all__ = [
     "predict_interest",
     "score_column_files",
     "score_listings",
+    "explain_predictions",
     "top_listings_per_neighborhood",
     "rent_sensitivity",
 ]
@@ -46,14 +46,13 @@ def score_column_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Go from the unlabelled column files, through written examples, to keyed predictions."""
-    files = delivered_files(spark, data_dir, TEST)
     model_dir = model_dir and model_run(spark, model_dir)
     artifacts = saved_artifacts(spark, data_dir, model_dir)
     with new_run(spark, out_dir) as run:
         forest, _ = concurrently(
             spark,
             partial(Forest, saved_forest(spark, data_dir, model_dir)),
-            partial(steps.write_scoring_set, files, artifacts, run),
+            partial(steps.write_scoring_set, spark, data_dir, artifacts, run),
         )
         return steps.score_batch(forest, read_scoring_lines(spark, run), run)
 
@@ -69,6 +68,28 @@ def score_listings(
         return write_predictions(scored.select("row_id", "listing_id", *votes, "prediction"), run)
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Share each new listing's mean vote out among the 35 features that the trees tested for it.
+
+    A node's value is the mean vote of the labelled examples that pass through it. Each step down a
+    tree credits its change in value to the feature tested, so ``expected_interest`` is
+    ``base_interest`` plus the ``contributions``. Without labelled examples there are no rows.
+    """
+    model = saved_model(spark, data_dir, model_dir)
+    values = model.forest.node_values(labelled_examples(spark, data_dir))
+    base_interest = model.forest.base_value(values)
+    scored = model.score_complete(read_table(spark, data_dir, "test_listings", spread=True))
+    return scored.where(~F.isnan(F.lit(base_interest))).select(
+        "row_id",
+        "prediction",
+        mean_class(F.col("votes")).alias("expected_interest"),
+        F.lit(base_interest).alias("base_interest"),
+        model.forest.contributions(values).alias("contributions"),
+    )
+
+
 def top_listings_per_neighborhood(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

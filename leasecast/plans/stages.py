@@ -11,7 +11,7 @@ from leasecast.operators.voting import Forest
 from leasecast.plans import steps
 from leasecast.runtime import concurrently, scratch_folder
 from leasecast.schema import TEST, TRAIN
-from leasecast.sources.column_files import delivered_files, delivery_fingerprint
+from leasecast.sources.column_files import delivery_fingerprint
 from leasecast.sources.examples import read_scoring_lines, read_training_lines
 from leasecast.sources.folders import completion_note, find_latest_run, latest_run, new_run
 from leasecast.sources.models import read_artifacts, read_forest, write_artifacts
@@ -21,13 +21,8 @@ __all__ = ["run_all_stages", "run_stage"]
 _TRACK_RECORD = {"manager_code": "int", "manager_score": "double", "building_score": "double"}
 
 
-def _training_set(spark: SparkSession, data_dir: str, run: str) -> None:
-    steps.write_training_set(delivered_files(spark, data_dir, TRAIN), run)
-
-
 def _scoring_set(spark: SparkSession, data_dir: str, run: str, training_set: str) -> None:
-    artifacts = read_artifacts(spark, training_set)
-    steps.write_scoring_set(delivered_files(spark, data_dir, TEST), artifacts, run)
+    steps.write_scoring_set(spark, data_dir, read_artifacts(spark, training_set), run)
 
 
 def _forest(spark: SparkSession, _data_dir: str, run: str, training_set: str) -> None:
@@ -56,7 +51,7 @@ class _Stage(NamedTuple):
 
 
 STAGES = {
-    "training_set": _Stage(_training_set, "features", dataset=TRAIN),
+    "training_set": _Stage(steps.write_training_set, "features", dataset=TRAIN),
     "scoring_set": _Stage(_scoring_set, "features", ("training_set",), dataset=TEST),
     "forest": _Stage(_forest, "validation", ("training_set",)),
     "predictions": _Stage(_predictions, "predictions", ("scoring_set", "forest")),

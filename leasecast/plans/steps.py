@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import encode_label
@@ -20,8 +20,8 @@ from leasecast.operators.sampling import TRAINING, VALIDATION, rebalance_then_sp
 from leasecast.operators.voting import Forest, predict_class
 from leasecast.recipe import FOREST_DEPTH, FOREST_TREES
 from leasecast.runtime import concurrently
-from leasecast.schema import SLOTS
-from leasecast.sources.column_files import store_listings
+from leasecast.schema import LABELLED_COLUMNS, NEEDED_COLUMNS, ONLY_MEASURED, SLOTS, TEST, TRAIN
+from leasecast.sources.column_files import read_listings
 from leasecast.sources.examples import (
     quarantine_lines,
     read_libsvm,
@@ -33,21 +33,27 @@ from leasecast.sources.predictions import write_predictions
 from leasecast.sources.tables import write_table
 
 
-def write_training_set(files: DataFrame, run: str) -> DataFrame:
+def write_training_set(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Learn and save the artifacts from column files; write and return the labelled features."""
-    label = F.when(F.col("has_label"), encode_label(F.col("interest_level")))
-    listings = store_listings(files, run).withColumn("label", label)
+    label = F.when(F.col("has_interest_level"), encode_label(F.col("interest_level")))
+    delivered = read_listings(spark, data_dir, TRAIN, LABELLED_COLUMNS, ONLY_MEASURED, run)
+    labelled = delivered.select("row_id", *NEEDED_COLUMNS, label.alias("label"))
+    listings = write_table(labelled, f"{run}/listings")
     artifacts = write_artifacts(fit_features(listings), run)
-    features = apply_features(artifacts, listings.where("has_label"), "label")
+    features = apply_features(artifacts, listings.dropna(subset="label"), "label")
     stored = write_table(features, f"{run}/features")
     write_training_examples(assemble_vector(stored), run)
     return stored
 
 
-def write_scoring_set(files: DataFrame, artifacts: Artifacts, run: str) -> DataFrame:
+def write_scoring_set(
+    spark: SparkSession, data_dir: str, artifacts: Artifacts, run: str
+) -> DataFrame:
     """Write and return the features of unlabelled column files. Nothing is learned from them."""
     listings, encoder = concurrently(
-        files.sparkSession, partial(store_listings, files, run), partial(FeatureEncoder, artifacts)
+        spark,
+        partial(read_listings, spark, data_dir, TEST, NEEDED_COLUMNS, ONLY_MEASURED, run),
+        partial(FeatureEncoder, artifacts),
     )
     stored = write_table(encoder.encode_complete(listings), f"{run}/features")
     write_scoring_examples(assemble_vector(stored), run)

@@ -4,8 +4,6 @@ A score is the mean label of an id's listings, from 0 to 2. A manager's code say
 occur among them and which leads. Ids are compared exactly, and "0" and "" are ids like any other.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,11 @@ from leasecast.operators.sampling import with_fold
 from leasecast.runtime import checkpoint
 from leasecast.schema import COUNT_COLUMNS
 from leasecast.sources.folders import new_run
+from leasecast.sources.key_layout import KeyLookup
+from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.models import saved_lookups, write_lookups
 from leasecast.sources.score_ledger import ScoreLedger
-from leasecast.sources.tables import read_labelled_listings, read_table, revise_table
+from leasecast.sources.tables import read_labelled_listings, read_table
 from leasecast.sources.text_artifacts import quarantine_lookup_lines
 
 __all__ = [
@@ -36,6 +36,12 @@ __all__ = [
     "update_scores_with_labels",
 ]
 
+_STORED_LOOKUPS = Table.of_replacements(
+    "lookup_name string, lookup_key string, lookup_value double, batch_no bigint",
+    keys=["lookup_name", "lookup_key"],
+    order=["batch_no"],
+)
+
 
 def _learned_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups_from_counts(class_counts(read_labelled_listings(spark, data_dir)))
@@ -126,11 +132,17 @@ def refresh_saved_lookups(
 ) -> DataFrame:
     """Upsert freshly learned scores and codes into the stored lookups, keeping the other keys.
 
-    The first run stores the saved lookups as the target. ``old_value`` and ``status`` ("added",
-    "replaced" or "kept") say what this run did to each key.
+    The first run stores the saved lookups as the target, and each run adds only the values that
+    differ. ``old_value`` and ``status`` ("added", "replaced" or "kept") refer to the saved ones.
     """
-    merge = partial(encoders.merge_lookups, new=_learned_lookups(spark, data_dir))
-    return revise_table(saved_lookups(spark, data_dir), merge, out_dir, "lookups")
+    tables = MergedTables(spark, out_dir, lookups=_STORED_LOOKUPS)
+    old, new = map(checkpoint, (saved_lookups(spark, data_dir), _learned_lookups(spark, data_dir)))
+    if tables.next_batch == 0:
+        tables.merge(lookups=old.withColumn("batch_no", F.lit(0)))
+    known = tables.read("lookups", KeyLookup(new.select(*_STORED_LOOKUPS.lookup_keys)))
+    changed = new.join(known, new.columns, "left_anti")
+    tables.merge(lookups=changed.withColumn("batch_no", F.lit(tables.next_batch)))
+    return encoders.describe_refresh(tables.read("lookups"), old, new)
 
 
 def update_scores_with_labels(
@@ -144,7 +156,7 @@ def update_scores_with_labels(
     """
     ledger = ScoreLedger(spark, out_dir)
     ledger.start_from(class_counts(read_labelled_listings(spark, data_dir)))
-    listings = read_table(spark, data_dir, "test_listings")
+    listing_ids = ledger.listing_ids(data_dir)
     for events in arrival_batches(read_table(spark, data_dir, "label_events"), batches):
-        ledger.merge_labels(encode_events(events), listings)
+        ledger.merge_labels(encode_events(events), listing_ids)
     return ledger.read("scores").select("entity", "entity_id", *COUNT_COLUMNS, "score")

@@ -24,7 +24,6 @@ from leasecast.plans import steps
 from leasecast.recipe import FOREST_DEPTH, FOREST_TREES
 from leasecast.runtime import checkpoint
 from leasecast.schema import TRAIN
-from leasecast.sources.column_files import delivered_files
 from leasecast.sources.examples import example_lines, labelled_examples, read_training_lines
 from leasecast.sources.folders import new_run
 from leasecast.sources.models import write_artifacts, write_forest, write_model
@@ -67,7 +66,7 @@ def train_from_column_files(
 ) -> DataFrame:
     """Go from the training column files to saved artifacts, a saved forest and its validation."""
     with new_run(spark, out_dir) as run:
-        steps.write_training_set(delivered_files(spark, data_dir, TRAIN), run)
+        steps.write_training_set(spark, data_dir, run)
         return steps.train_and_evaluate(read_training_lines(spark, run), run, trees, depth)
 
 

@@ -26,6 +26,15 @@ LABELLED_LISTING_TYPES = {**LISTING_TYPES, "interest_level": "string"}
 
 # No feature uses the addresses.
 NEEDED_COLUMNS = tuple(name for name in LISTING_TYPES if not name.endswith("_address"))
+LABELLED_COLUMNS = (*NEEDED_COLUMNS, "interest_level")
+
+# The bulky columns, and the row features that are their lengths. Only of the tags is more needed.
+LENGTH_FEATURES = {
+    "features": "num_tags",
+    "photos": "num_photos",
+    "description": "description_length",
+}
+ONLY_MEASURED = ("photos", "description")
 
 VOCABULARY_SIZE = 20
 TAG_SLOTS = tuple(f"tag_{tag_no:02d}" for tag_no in range(VOCABULARY_SIZE))

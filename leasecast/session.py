@@ -12,11 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams remember every id and listing, which is too much for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the Python call site of every column expression slows wide plans down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

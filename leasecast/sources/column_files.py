@@ -1,174 +1,265 @@
 """Listings as they are delivered: JSON files that each map row keys to one column's values.
 
-In memory a file is a row ``(file_id, dataset, column_name, body, is_valid)``.
+The files of the wanted columns are read once, into a table of their parsed entries. Cells, verdicts
+on the files and the quarantine all come from that table, whatever the size of a file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions import json_objects
+from leasecast.functions.text import description_length
 from leasecast.operators.cells import align_columns
-from leasecast.runtime import concurrently
+from leasecast.runtime import concurrently, scratch_folder
 from leasecast.schema import DATASETS, LABELLED_LISTING_TYPES
-from leasecast.sources.folders import exists, fingerprint
-from leasecast.sources.large_json import read_json_shards
-from leasecast.sources.tables import read_table, table_path, write_bulky_rows, write_table
-
-# The work on a file of more bytes than this is shared between tasks.
-LARGE_FILE_BYTES = 8 << 20
+from leasecast.sources.folders import exists, fingerprint, listed_files
+from leasecast.sources.large_json import FILE, cut_into_shards
+from leasecast.sources.tables import read_table, table_path, write_table
 
+ALL_COLUMNS = tuple(LABELLED_LISTING_TYPES)
 
-def with_validity(files: DataFrame) -> DataFrame:
-    """Add ``is_valid`` to a table or stream of files: whether the body is one JSON object."""
-    return files.withColumn("is_valid", json_objects.is_json_object(F.col("body")))
+# A file of more bytes than this is cut into shards before it is parsed.
+LARGE_FILE_BYTES = 8 << 20
 
+# A large row of a table is split at the first comma after each so many characters.
+FRAGMENT_CHARS = 32_768
 
-def _folder_glob(root: str, dataset: str | None) -> str:
-    datasets, columns = dataset or ",".join(DATASETS), ",".join(LABELLED_LISTING_TYPES)
-    return f"{root}/{{{datasets}}}/{{{datasets}}}_{{{columns}}}"
+# The columns that a stream needs to read the cells of a table of files.
+CELLS = (
+    "dataset string, column_name string, row_id string, file_id bigint, entry_no bigint, "
+    "number_value double, whole_value bigint, text_value string, length int"
+)
 
+_LAYOUT = rf"/({'|'.join(DATASETS)})/\1_(\w+)(?:/[^/]+)?\z"
 
-def read_column_folders(
-    spark: SparkSession, root: str, dataset: str | None = None, large: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The files at ``<root>/<dataset>/<dataset>_<column>``, each a file or a folder of shards.
-
-    A file's path serves as its ``file_id``, so of two shards the later name supersedes. A file of
-    more than ``large`` bytes is cut into shards ``<path>#<number>`` first.
-    """
-    glob, path = _folder_glob(root, dataset), F.col("_metadata.file_path")
-    files = with_validity(
-        spark.read.text(glob, wholetext=True)
-        .where(F.col("_metadata.file_size") <= large)
-        .select(path.alias("path"), path.alias("file_id"), F.col("value").alias("body"))
-    )
-    shards = read_json_shards(spark, glob, larger_than=large)
-    if shards is not None:
-        shard_id = F.format_string("%s#%012d", "path", "shard_no")
-        files = files.unionByName(shards.withColumn("file_id", shard_id).drop("shard_no"))
-    layout = rf"/({'|'.join(DATASETS)})/\1_(\w+)(?:/[^/]+)?\z"
-    return files.select(
-        "file_id",
-        F.regexp_extract("path", layout, 1).alias("dataset"),
-        F.regexp_extract("path", layout, 2).alias("column_name"),
-        "body",
-        "is_valid",
-    ).where(F.col("dataset").isin(*DATASETS))
 
+class Delivery(NamedTuple):
+    """Parsed files: a row for each entry, and one for each file or part of a file without any."""
 
-def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
-    """Write the listings of one dataset as a folder of JSON shards per column, nulls included.
+    rows: DataFrame
 
-    Each Arrow batch of listings becomes one shard of every column, so nothing is shuffled.
-    """
-    spark = listings.sparkSession
-    columns = [name for name in listings.columns if name in LABELLED_LISTING_TYPES]
+    @property
+    def cells(self) -> DataFrame:
+        """One typed cell per entry of each valid file, numbered in order by ``entry_no``."""
+        return self.rows.where(F.col("row_id").isNotNull())
 
-    def merge_objects(objects: pa.Array) -> list[str]:
-        entries = pc.utf8_slice_codeunits(objects, 1, -1).to_pylist()
-        return ["{" + ",".join(entries) + "}"]
+    @property
+    def files(self) -> DataFrame:
+        """``(*FILE, is_valid)``: whether each file is one valid JSON object."""
+        return self.rows.where(F.col("entry_no") == 0).select(*FILE, "is_valid")
 
-    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({name: merge_objects(batch[name]) for name in columns})
+    @property
+    def malformed(self) -> DataFrame:
+        """``(*FILE, part_no, body)`` of the other files. Only a large one has several parts."""
+        return self.rows.where(~F.col("is_valid")).select(*FILE, "part_no", "body")
 
-    cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
-    stored = write_bulky_rows(cells.mapInArrow(to_shards, cells.schema), rows_per_file=10)
 
-    def write(name: str) -> None:
-        writer = stored.select(name).write.option("maxRecordsPerFile", 1)
-        writer.text(f"{root}/{dataset}/{dataset}_{name}")
+def read_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str | None = None,
+    columns: Sequence[str] = ALL_COLUMNS,
+    measured: Sequence[str] = (),
+) -> Delivery:
+    """Parse the ``column_files`` table of ``data_dir``, or else its plain files.
 
-    concurrently(spark, *(partial(write, name) for name in columns))
-
-
-def delivered_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """The column files of ``data_dir``: its ``column_files`` table, or else its plain files."""
+    Files of other datasets and columns are left out at the scan. Of the ``measured`` columns only
+    the ``length`` is kept.
+    """
+    if unknown := set(columns) - set(ALL_COLUMNS):
+        raise ValueError(f"unknown columns {sorted(unknown)}; the columns are {ALL_COLUMNS}")
     if not exists(spark, table_path(data_dir, "column_files")):
-        return read_column_folders(spark, data_dir, dataset)
-    files = with_validity(read_table(spark, data_dir, "column_files", spread=True))
-    return files.where(F.col("dataset") == dataset) if dataset else files
-
-
-def delivery_fingerprint(spark: SparkSession, data_dir: str, dataset: str) -> str:
-    """A short text that changes whenever the storage behind ``delivered_files`` does."""
-    table = table_path(data_dir, "column_files")
-    return fingerprint(spark, table if exists(spark, table) else _folder_glob(data_dir, dataset))
+        return _parse_folders(spark, _folder_glob(data_dir, dataset, columns), measured)
+    files = read_table(spark, data_dir, "column_files", spread=True)
+    wanted = F.col("dataset").isin(*_datasets(dataset)) & F.col("column_name").isin(*columns)
+    return parse_files(files.where(wanted), scratch_folder(spark), measured)
+
+
+def read_listings(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str | None = None,
+    columns: Sequence[str] = ALL_COLUMNS,
+    measured: Sequence[str] = (),
+    run: str | None = None,
+) -> DataFrame:
+    """One row per listing that any of the ``columns`` delivers, with flags ``has_<column>``.
 
+    Malformed files of those columns are quarantined in the folder ``run``, if one is given.
+    """
+    delivery = read_delivery(spark, data_dir, dataset, columns, measured)
+    if run:
+        quarantine_files(delivery, run)
+    return align_columns(delivery.cells, columns, measured)
 
-def malformed_files(files: DataFrame) -> DataFrame:
-    """The files whose body isn't one valid JSON object."""
-    return files.where(~F.col("is_valid")).drop("is_valid")
 
+def quarantine_files(delivery: Delivery, run: str) -> None:
+    """Set the malformed files aside, with their whole text, in the folder of a run."""
+    delivery.malformed.write.parquet(f"{run}/quarantine/column_files")
 
-def quarantine_files(files: DataFrame, run: str) -> None:
-    """Set the malformed files aside, whole, in the folder of a run."""
-    malformed_files(files).write.parquet(f"{run}/quarantine/column_files")
 
+def delivery_fingerprint(spark: SparkSession, data_dir: str, dataset: str) -> str:
+    """A short text that changes whenever a file of the dataset is delivered or withdrawn."""
+    if not exists(spark, table_path(data_dir, "column_files")):
+        return fingerprint(spark, _folder_glob(data_dir, dataset, ALL_COLUMNS))
+    files = read_table(spark, data_dir, "column_files").where(F.col("dataset") == dataset)
+    return str(files.agg(F.bit_xor(F.xxhash64(*FILE, "arrived_at"))).first()[0])
 
-def _declared_as(*types: str) -> Column:
-    names = [name for name, declared in LABELLED_LISTING_TYPES.items() if declared in types]
-    return F.col("column_name").isin(names)
 
+def parse_files(files: DataFrame, folder: str, measured: Sequence[str] = ()) -> Delivery:
+    """Parse rows ``(*FILE, body)`` into tables under a new ``folder``, in one scan.
 
-def _entries(files: DataFrame) -> DataFrame:
-    """One row per entry of each valid file. A large file's entries are dealt out to all tasks."""
-    body = F.col("body")
-    valid_entries = F.when(F.col("is_valid"), json_objects.object_entries(body))
-    numbered = F.posexplode(valid_entries).alias("entry_no", "entry")
-    is_large = F.octet_length(body) > LARGE_FILE_BYTES
-    of_small, of_large = (
-        files.where(size).select("file_id", "dataset", "column_name", numbered)
-        for size in (~is_large, is_large)
+    That scan only splits a large body into fragments, which many tasks then cut and parse.
+    """
+    body, is_large = F.col("body"), F.col("file_size") > LARGE_FILE_BYTES
+    fragments = F.regexp_extract_all(body, F.lit(f"(?s)(.{{1,{FRAGMENT_CHARS}}}+[^,]*+),?"), 1)
+    parts = F.posexplode(F.when(is_large, fragments).otherwise(F.array(body)))
+    large = Observation()
+    checked = (
+        files.select(*FILE, F.octet_length(body).cast("bigint").alias("file_size"), body)
+        .observe(large, F.count_if(is_large).alias("files"))
+        .select(*FILE, "file_size", parts.alias("part_no", "body"))
+        .withColumn("is_valid", F.when(~is_large, json_objects.is_json_object(body)))
+    )
+    rows = write_table(read_column_json(checked, measured), f"{folder}/whole")
+    parsed = rows.where(~is_large).drop("file_size")
+    if not large.get.get("files"):
+        return Delivery(parsed)
+    unparsed = rows.where(is_large).select(
+        *FILE, "file_size", F.col("part_no").alias("start"), body.cast("binary").alias("value")
     )
-    return of_small.union(of_large.repartition("file_id", "entry_no"))
+    return _with_large_files(parsed, unparsed.repartition("file_id", "start"), folder, measured)
 
 
-def read_column_json(files: DataFrame) -> DataFrame:
-    """One typed cell per entry of each valid file, in a table or a stream of files.
+def read_column_json(files: DataFrame, measured: Sequence[str] = ()) -> DataFrame:
+    """The rows of a ``Delivery`` from parts of files with ``part_no``, ``body`` and ``is_valid``.
 
     A value fills the ``*_value`` column for its column's declared type; ``listing_id`` fills both
     ``number_value`` and, exactly, ``whole_value``. A JSON null or a value of another type fills
-    none, and ``is_null`` tells those two apart.
+    none, and ``is_null`` tells those two apart. Only a body that was not parsed is kept.
     """
-    value, kind = F.col("value"), F.col("kind")
-    entries = _entries(files).withColumns(
-        {"value": F.col("entry.value"), "kind": json_objects.json_type(F.col("entry.value"))}
+    body, value, kind = F.col("body"), F.col("entry.value"), F.col("kind")
+    about = [name for name in files.columns if name != "body"]
+    valid_entries = F.when(F.col("is_valid"), json_objects.object_entries(body))
+    entries = (
+        files.withColumn("unparsed", F.when(~F.col("is_valid").eqNullSafe(True), body))
+        .select(*about, "unparsed", F.posexplode_outer(valid_entries).alias("position", "entry"))
+        .withColumn("kind", json_objects.json_type(value))
+    )
+
+    def of_type(read, *types: str, is_measured: bool = False) -> Column:
+        names = [
+            name
+            for name, declared in LABELLED_LISTING_TYPES.items()
+            if declared in types and (name in measured) == is_measured
+        ]
+        return F.when(F.col("column_name").isin(names), read(value, kind))
+
+    length = F.coalesce(
+        description_length(of_type(json_objects.as_text, "string", is_measured=True)),
+        F.array_size(of_type(json_objects.as_text_list, "array<string>", is_measured=True)),
     )
-    typed = {
-        "number_value": (_declared_as("double", "bigint"), json_objects.as_number),
-        "whole_value": (_declared_as("bigint"), json_objects.as_whole_number),
-        "text_value": (_declared_as("string"), json_objects.as_text),
-        "list_value": (_declared_as("array<string>"), json_objects.as_text_list),
-    }
+    entry_no = F.shiftleft(F.col("part_no").cast("bigint"), 32) + F.zeroifnull("position")
     return entries.select(
-        "dataset",
-        "column_name",
+        *about,
+        F.col("unparsed").alias("body"),
         F.col("entry.key").alias("row_id"),
-        "file_id",
-        "entry_no",
+        entry_no.alias("entry_no"),
         (kind == "VOID").alias("is_null"),
-        *(F.when(wanted, read(value, kind)).alias(name) for name, (wanted, read) in typed.items()),
+        of_type(json_objects.as_number, "double", "bigint").alias("number_value"),
+        of_type(json_objects.as_whole_number, "bigint").alias("whole_value"),
+        of_type(json_objects.as_text, "string").alias("text_value"),
+        of_type(json_objects.as_text_list, "array<string>").alias("list_value"),
+        length.alias("length"),
     )
 
 
-def read_listings(files: DataFrame) -> DataFrame:
-    """One typed row per delivered listing, with nulls for the columns that it lacks."""
-    return align_columns(read_column_json(files)).select(
-        "dataset", "row_id", *LABELLED_LISTING_TYPES, F.col("has_interest_level").alias("has_label")
-    )
+def _datasets(dataset: str | None) -> Sequence[str]:
+    return [dataset] if dataset else DATASETS
+
+
+def _folder_glob(root: str, dataset: str | None, columns: Sequence[str]) -> str:
+    datasets = ",".join(_datasets(dataset))
+    return f"{root}/{{{datasets}}}/{{{datasets}}}_{{{','.join(columns)}}}"
+
 
+def _parse_folders(spark: SparkSession, glob: str, measured: Sequence[str]) -> Delivery:
+    """Parse the files at ``<root>/<dataset>/<dataset>_<column>``, each a file or a folder of them.
 
-def store_listings(files: DataFrame, run: str) -> DataFrame:
-    """Convert column files into the listings table of a run, quarantining the malformed ones."""
-    listings, _ = concurrently(
-        files.sparkSession,
-        lambda: write_table(read_listings(files), f"{run}/listings", folder_per="dataset"),
-        lambda: quarantine_files(files, run),
+    A file's path serves as its ``file_id``, so of two files the later name supersedes.
+    """
+    size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start").alias("start")
+    body, folder = F.col("value"), scratch_folder(spark)
+
+    def named(rows: DataFrame, *columns: Column, path: str = "_metadata.file_path") -> DataFrame:
+        names = F.col(path), F.regexp_extract(path, _LAYOUT, 1), F.regexp_extract(path, _LAYOUT, 2)
+        file = (value.alias(name) for name, value in zip(FILE, names))
+        return rows.where(F.col(path).rlike(_LAYOUT)).select(*file, *columns)
+
+    texts = spark.read.text(glob, wholetext=True)
+    small = named(
+        texts.where(size <= LARGE_FILE_BYTES),
+        F.lit(0).alias("part_no"),
+        body.alias("body"),
+        json_objects.is_json_object(body).alias("is_valid"),
     )
-    return listings
+    found = Delivery(write_table(read_column_json(small, measured), f"{folder}/whole"))
+    large = spark.read.text(glob, lineSep=",").where(size > LARGE_FILE_BYTES)
+    if not large.isEmpty():
+        fragments = named(large, size, start, body.cast("binary"))
+        found = _with_large_files(found.rows, fragments, folder, measured)
+
+    empty = named(listed_files(texts), path="path").join(found.files, "file_id", "left_anti")
+    as_malformed = {"part_no": 0, "entry_no": 0, "body": "", "is_valid": False}
+    empty = empty.withColumns({name: F.lit(value) for name, value in as_malformed.items()})
+    return Delivery(found.rows.unionByName(empty, allowMissingColumns=True))
+
+
+def _with_large_files(
+    parsed: DataFrame, fragments: DataFrame, folder: str, measured: Sequence[str]
+) -> Delivery:
+    rows = write_table(read_column_json(cut_into_shards(fragments), measured), f"{folder}/cut")
+    return Delivery(parsed.unionByName(rows))
+
+
+def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
+    """Write the listings of one dataset as a folder of JSON files per column, nulls included.
+
+    Each task fills a file of a column up to ``LARGE_FILE_BYTES`` before it starts the next.
+    """
+    spark, most_bytes = listings.sparkSession, LARGE_FILE_BYTES - len("{}\n")
+    columns = [name for name in listings.columns if name in LABELLED_LISTING_TYPES]
+
+    def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {name: bytearray() for name in columns}
+
+        def release(name: str) -> pa.RecordBatch:
+            body, waiting[name] = "{" + waiting[name][:-1].decode() + "}", bytearray()
+            return pa.record_batch({"column_name": [name], "body": [body]})
+
+        for batch in batches:
+            for name in columns:
+                entries = pc.binary_slice(batch[name].cast(pa.binary()), 1, -1)
+                for entry in entries.to_numpy(zero_copy_only=False):
+                    if waiting[name] and len(waiting[name]) + len(entry) > most_bytes:
+                        yield release(name)
+                    waiting[name] += entry + b","
+        yield from (release(name) for name in columns if waiting[name])
+
+    cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
+    staged = scratch_folder(spark)
+    files = cells.mapInArrow(to_files, "column_name string, body string")
+    files.write.partitionBy("column_name").text(staged)
+    bodies = spark.read.schema("body string, column_name string").text(staged)
+
+    def write(name: str) -> None:
+        writer = bodies.where(F.col("column_name") == name).select("body").write
+        writer.option("maxRecordsPerFile", 1).text(f"{root}/{dataset}/{dataset}_{name}")
+
+    concurrently(spark, *(partial(write, name) for name in columns))

@@ -10,10 +10,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasecast.runtime import scratch_folder
+from leasecast.runtime import scratch_folder, small_table
 
 COMPLETE_MARK = "_COMPLETE"
 _RUN_NAME = re.compile(r"run-(\d{6})-\w+")
@@ -43,6 +43,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Each ``path`` that Spark has listed for a scan, also of the empty files that it skips."""
+    paths = small_table(scan.sparkSession, zip(scan.inputFiles()), "path string")
+    return paths.withColumn("path", F.regexp_replace("path", r"^(\w+):///", "$1:/"))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist yet."""
     files, location = _locate(spark, folder)

@@ -1,9 +1,9 @@
-"""Reading a JSON object that is too large for one task as many small objects.
+"""Cutting a JSON object that is too large for one task into many small objects.
 
-Read with a comma for its line separator, a file falls into chunks that tasks scan side by side.
-Whether a comma stands between two entries depends on the text before it, but only through two
-figures: the number of quotes and the depth of brackets. Both are running sums over the chunks. The
-object is cut at one such comma per chunk, and it is valid exactly if all its shards are.
+Split at commas, a text falls into chunks that tasks scan side by side. Whether a comma stands
+between two entries depends on the text before it, but only through two figures: the number of
+quotes and the depth of brackets. Both are running sums over the chunks. The object is cut at one
+such comma per chunk, and it is valid exactly if all its shards are.
 """
 
 import re
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,54 +24,53 @@ from leasecast.operators.ordered import with_running
 from leasecast.runtime import checkpoint
 from leasecast.sources.tables import write_bulky_rows
 
-# A longer stretch without the end of an entry is no listing's value, but a stray quote or bracket.
+FILE = ("file_id", "dataset", "column_name")
+
+# No task is asked to hold a longer stretch without the end of an entry; the job fails instead.
 MAX_SHARD_BYTES = 256 << 20
 
-# A chunk, and so a shard, is an Arrow batch of fragments: typically 0.2 to 1 MB.
+# A chunk, and so a shard, is at most an Arrow batch of fragments: typically up to 1 MB.
 CHUNKS_PER_FILE = 100
 
 _CHUNK_ORDER = ["start", "batch_no"]
+_CHUNK_KEY = ["file_id", *_CHUNK_ORDER]
 
 # ``readings`` has one entry for a chunk that starts outside a string and one for a start inside:
 # by how much the chunk changes the depth, and the offset and depth of its shallowest comma.
-_CHUNKS = (
-    "path string, file_size bigint, start bigint, batch_no bigint, text binary, size bigint, "
-    "quotes bigint, readings array<struct<deepens: bigint, comma: bigint, comma_depth: bigint>>"
+_SCANNED = (
+    "batch_no bigint, text binary, size bigint, quotes bigint, "
+    "readings array<struct<deepens: bigint, comma: bigint, comma_depth: bigint>>"
 )
 
 
-def read_json_shards(spark: SparkSession, path: str, larger_than: int) -> DataFrame | None:
-    """``(path, shard_no, body, is_valid)`` for the files of over ``larger_than`` bytes, if any.
+def cut_into_shards(fragments: DataFrame) -> DataFrame:
+    """``(*FILE, part_no, body, is_valid)`` from the fragments of files between some commas.
 
-    A valid file's shards hold its entries in order. A malformed file, which is too large to be
-    passed on whole, gives one row with an empty body.
+    A fragment has the ``file_size``, a ``start`` that orders it, and the bytes ``value``; those
+    with one start must follow each other in one task. The parts of a valid file are objects that
+    hold its entries in order. Those of a malformed file, end to end, are its text.
     """
-    fragments = (
-        spark.read.text(path, lineSep=",")
-        .where(F.col("_metadata.file_size") > larger_than)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.col("value").cast("binary"),
-        )
-    )
-    if fragments.isEmpty():
-        return None
     chunks = write_bulky_rows(_scan_chunks(fragments), CHUNKS_PER_FILE)
     cuts = checkpoint(_choose_cuts(chunks.drop("text")))
-    uncuttable = _uncuttable_files(cuts)
-    shards = _join_parts(chunks, cuts.join(uncuttable, "path", "left_anti"))
-    shards = write_bulky_rows(shards, CHUNKS_PER_FILE)
-    malformed = checkpoint(_files_with_faulty_shards(shards).union(uncuttable))
-    valid = shards.join(broadcast_if_small(malformed), "path", "left_anti")
-    stand_ins = malformed.select("path", F.lit(0), F.lit(""), F.lit(False))
-    return valid.withColumn("is_valid", F.lit(True)).union(stand_ins)
+    places = cuts.select(*_CHUNK_KEY, "cut", "shard_no", "chunks_so_far", "bytes_so_far")
+    chunks = chunks.join(broadcast_if_small(places), _CHUNK_KEY)
+
+    unbalanced = checkpoint(_unbalanced_files(cuts))
+    _check_shard_sizes(cuts.join(unbalanced, "file_id", "left_anti"))
+    balanced = chunks.join(broadcast_if_small(unbalanced), "file_id", "left_anti")
+    shards = write_bulky_rows(_join_parts(balanced), CHUNKS_PER_FILE)
+
+    malformed = broadcast_if_small(checkpoint(_files_with_faulty_shards(shards).union(unbalanced)))
+    valid = shards.join(malformed, "file_id", "left_anti").withColumn("is_valid", F.lit(True))
+    texts = _as_written(chunks.join(malformed, "file_id", "left_semi"))
+    return valid.unionByName(texts.withColumn("is_valid", F.lit(False)))
 
 
 def _scan_chunks(fragments: DataFrame) -> DataFrame:
-    """Join the fragments of each Arrow batch to a chunk, and read it in both ways."""
-    schema = to_arrow_schema(StructType.fromDDL(_CHUNKS))
+    """Join the fragments of each Arrow batch and start to a chunk, and read it in both ways."""
+    place = fragments.drop("value").schema
+    schema = StructType([*place, *StructType.fromDDL(_SCANNED)])
+    arrow_schema = to_arrow_schema(schema)
 
     def scan(text: bytes) -> dict:
         chars = np.frombuffer(re.sub(rb"(?s)\\.", b"  ", text), "S1")
@@ -89,31 +88,34 @@ def _scan_chunks(fragments: DataFrame) -> DataFrame:
                 shallowest = commas[depths[commas].argmin()]
                 reading.update(comma=marks[shallowest], comma_depth=depths[shallowest])
             readings.append(reading)
-        return {"text": text, "size": len(text), "quotes": is_quote.sum(), "readings": readings}
+        # The size includes the comma that followed the chunk.
+        return {"text": text, "size": len(text) + 1, "quotes": is_quote.sum(), "readings": readings}
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch_no, batch in enumerate(batches):
-            by_split = pa.table(batch).group_by(["path", "file_size", "start"], use_threads=False)
+            by_split = pa.table(batch).group_by(place.names, use_threads=False)
             splits = by_split.aggregate([("value", "list")])
             texts = pc.binary_join(splits["value_list"], b",").to_pylist()
             for split, text in zip(splits.drop_columns("value_list").to_pylist(), texts):
                 chunk = {**split, "batch_no": batch_no, **scan(text)}
-                yield pa.RecordBatch.from_pylist([chunk], schema)
+                yield pa.RecordBatch.from_pylist([chunk], arrow_schema)
 
-    return fragments.mapInArrow(to_chunks, _CHUNKS)
+    return fragments.mapInArrow(to_chunks, schema)
 
 
 def _choose_cuts(chunks: DataFrame) -> DataFrame:
     """Add ``cut``, the offset of a comma between entries, and the ``shard_no`` after that comma."""
 
     def running(rows: DataFrame, **outputs: str) -> DataFrame:
-        return with_running(rows, ["path"], _CHUNK_ORDER, F.sum, **outputs)
+        return with_running(rows, ["file_id"], _CHUNK_ORDER, F.sum, **outputs)
 
     starts_in_string = (F.col("quotes_so_far") - F.col("quotes")) % 2
+    counted = chunks.withColumn("one", F.lit(1))
     read = (
-        running(chunks, quotes_so_far="quotes")
+        running(counted, quotes_so_far="quotes", bytes_so_far="size", chunks_so_far="one")
         .withColumn("reading", F.get("readings", starts_in_string.cast("int")))
-        .select("path", "file_size", *_CHUNK_ORDER, "size", "reading.*")
+        .select("*", "reading.*")
+        .drop("readings", "reading")
     )
     comma_depth = F.col("depth") - F.col("deepens") + F.col("comma_depth")
     is_cut = (F.col("comma") >= 0) & (comma_depth == 1)
@@ -123,31 +125,36 @@ def _choose_cuts(chunks: DataFrame) -> DataFrame:
     return running(marked, shard_no="cuts")
 
 
-def _uncuttable_files(cuts: DataFrame) -> DataFrame:
-    """The files with an oversized shard, or with a last comma that Spark read as a line end."""
-    shards = cuts.groupBy("path", "file_size", "shard_no").agg(F.sum(F.col("size") + 1).alias("n"))
-    is_uncuttable = (F.max("n") > MAX_SHARD_BYTES) | (F.sum("n") <= F.max("file_size"))
-    files = shards.groupBy("path").agg(is_uncuttable.alias("is_uncuttable"))
-    return files.where("is_uncuttable").select("path")
+def _unbalanced_files(cuts: DataFrame) -> DataFrame:
+    """The files that end inside a string or a bracket, or with a comma."""
+    is_open = (F.sum("quotes") % 2 == 1) | (F.sum("deepens") != 0)
+    ends_with_comma = F.sum("size") == F.max("file_size")
+    files = cuts.groupBy("file_id").agg((is_open | ends_with_comma).alias("is_unbalanced"))
+    return files.where("is_unbalanced").select("file_id")
 
 
-def _join_parts(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
+def _check_shard_sizes(cuts: DataFrame) -> None:
+    shards = cuts.groupBy("file_id", "shard_no").agg(F.sum("size").alias("size"))
+    if shard := shards.where(F.col("size") > MAX_SHARD_BYTES).first():
+        raise ValueError(f"file {shard.file_id} has an entry of over {MAX_SHARD_BYTES:,} bytes")
+
+
+def _join_parts(chunks: DataFrame) -> DataFrame:
     """Put the text from one cut to the next together. A cut closes one object and opens another."""
-    key, cut, shard_no = ["path", *_CHUNK_ORDER], F.col("cut"), F.col("shard_no")
+    cut, shard_no = F.col("cut"), F.col("shard_no")
     before = F.concat(F.substring("text", 1, cut).cast("string"), F.lit("}"))
     after = F.concat(F.lit("{"), F.substr("text", cut + 2).cast("string"))
     parts = as_rows(
         [
-            {"shard_no": shard_no - 1, "part": before},
-            {"shard_no": shard_no, "part": F.coalesce(after, F.col("text").cast("string"))},
+            {"part_no": shard_no - 1, "part": before},
+            {"part_no": shard_no, "part": F.coalesce(after, F.col("text").cast("string"))},
         ]
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_CHUNK_ORDER, "part")))
     return (
-        chunks.join(broadcast_if_small(cuts.select(*key, cut, shard_no)), key)
-        .select(*key, parts)
+        chunks.select(*FILE, *_CHUNK_ORDER, parts)
         .dropna(subset="part")
-        .groupBy("path", "shard_no")
+        .groupBy(*FILE, "part_no")
         .agg(F.array_join(in_order["part"], ",").alias("body"))
     )
 
@@ -156,5 +163,13 @@ def _files_with_faulty_shards(shards: DataFrame) -> DataFrame:
     """The files with an invalid shard, or with an empty one, which a comma too many leaves."""
     body = F.col("body")
     has_gap = (F.count("*") > 1) & F.bool_or(body.rlike(r"\A\s*\{\s*\}"))
-    files = shards.groupBy("path").agg((has_gap | F.bool_or(~is_json_object(body))).alias("faulty"))
-    return files.where("faulty").select("path")
+    is_faulty = has_gap | F.bool_or(~is_json_object(body))
+    return shards.groupBy("file_id").agg(is_faulty.alias("faulty")).where("faulty").drop("faulty")
+
+
+def _as_written(chunks: DataFrame) -> DataFrame:
+    """Each chunk as a part of its file's text, with the commas that splitting took."""
+    comma_before = F.when(F.col("chunks_so_far") > 1, ",")
+    last_comma = F.when(F.col("bytes_so_far") == F.col("file_size"), ",")
+    body = F.concat_ws("", comma_before, F.col("text").cast("string"), last_comma)
+    return chunks.select(*FILE, (F.col("chunks_so_far") - 1).alias("part_no"), body.alias("body"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from leasecast.operators.keyed import latest_per_key, sum_per_key
 from leasecast.runtime import concurrently, scratch_folder, small_table
 from leasecast.sources.folders import child_names, completion_note, new_folder
+from leasecast.sources.key_layout import KEY_HASH, KeyLookup, write_by_key
 
 # Every eighth batch absorbs the seven before it, every 64th the 63 before it, and so on. Both the
 # folders to read and the rewrites of a row then grow only with the logarithm of the batch count.
@@ -25,21 +26,31 @@ _PART_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
 
 class Table(NamedTuple):
-    """A table's columns, and how its rows combine. Folding in stages must equal folding at once."""
+    """A table's columns, and how its rows combine. Folding in stages must equal folding at once.
+
+    A table that batches look rows up in is stored in the order of its ``lookup_keys``.
+    """
 
     schema: str
     fold: Callable[[DataFrame], DataFrame]
+    lookup_keys: Sequence[str] = ()
+    later_batch_wins: bool = False
 
     @classmethod
-    def of_rows(cls, schema: str) -> "Table":
+    def of_rows(cls, schema: str, lookup_keys: Sequence[str] = ()) -> "Table":
         """A table that keeps every row added to it."""
-        return cls(schema, lambda rows: rows)
+        return cls(schema, lambda rows: rows, lookup_keys)
 
     @classmethod
     def of_latest(cls, schema: str, keys: Sequence[str], order: Sequence[str]) -> "Table":
         """A table in which a row replaces those of its key that are lower in ``order``."""
         return cls(schema, partial(latest_per_key, keys=keys, order=order))
 
+    @classmethod
+    def of_replacements(cls, schema: str, keys: Sequence[str], order: Sequence[str]) -> "Table":
+        """Like ``of_latest``, for batches that look their keys up and add only higher rows."""
+        return cls.of_latest(schema, keys, order)._replace(lookup_keys=keys, later_batch_wins=True)
+
     @classmethod
     def of_sums(cls, schema: str, keys: Sequence[str]) -> "Table":
         """A table in which the rows of a key add up."""
@@ -66,12 +77,17 @@ class MergedTables:
         """The number of the first batch that hasn't been merged."""
         return self._parts[-1].last_batch + 1 if self._parts else 0
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's current rows; with ``matching``, only those whose key is among its rows."""
-        rows = self._scan(name, self._parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._tables[name].fold(rows) if len(self._parts) > 1 else rows
+    def read(self, name: str, matching: KeyLookup | None = None) -> DataFrame:
+        """A table's current rows; with ``matching``, only those that have one of its keys."""
+        table, rows = self._tables[name], self._scan(name, self._parts, matching)
+        if len(self._parts) <= 1:
+            return rows
+        if matching or not table.later_batch_wins:
+            return table.fold(rows)
+        # The oldest folder is by far the largest, and passes unshuffled if the changes are few.
+        keys, changes = list(table.lookup_keys), self._scan(name, self._parts[1:])
+        untouched = self._scan(name, self._parts[:1]).join(changes.select(keys), keys, "left_anti")
+        return table.fold(changes).unionByName(untouched)
 
     def merge(self, **changes: DataFrame) -> None:
         """Add the next batch: for every table its changes, at most one row per key."""
@@ -87,17 +103,22 @@ class MergedTables:
             rows = changes[name].to(StructType.fromDDL(table.schema))
             if absorbed:
                 rows = table.fold(rows.unionByName(self._scan(name, absorbed)))
-            rows.write.parquet(f"{folder}/{name}")
+            if table.lookup_keys:
+                write_by_key(rows, table.lookup_keys, f"{folder}/{name}")
+            else:
+                rows.write.parquet(f"{folder}/{name}")
 
         with new_folder(self._spark, f"{self.path}/batches-{first}-{last}") as folder:
             concurrently(self._spark, *(partial(write, name, folder) for name in self._tables))
         self._parts = [*kept, _Part(last, first, folder)]
 
-    def _scan(self, name: str, parts: list[_Part]) -> DataFrame:
+    def _scan(self, name: str, parts: list[_Part], matching: KeyLookup | None = None) -> DataFrame:
         schema = self._tables[name].schema
         if not parts:
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(f"{p.folder}/{name}" for p in parts))
+        reader = self._spark.read.schema(f"{schema}, {KEY_HASH} int")
+        rows = reader.parquet(*(f"{part.folder}/{name}" for part in parts))
+        return matching.rows_of(rows) if matching else rows.drop(KEY_HASH)
 
     def _current_parts(self) -> list[_Part]:
         """The complete folders that no later one has absorbed, oldest first."""

@@ -33,10 +33,11 @@ def write_lookups(lookups: DataFrame, run: str) -> None:
 def write_artifacts(artifacts: Artifacts, run: str) -> Artifacts:
     """Save the vocabulary, the centers and the three lookups, and return them as reloaded."""
     spark = artifacts.lookups.sparkSession
+    vocabulary = artifacts.vocabulary.withColumn("tag_no", F.col("tag_no").cast("int"))
     centers = artifacts.centers.withColumn("center_no", F.col("center_no").cast("int"))
     concurrently(
         spark,
-        partial(artifacts.vocabulary.write.parquet, f"{run}/vocabulary"),
+        partial(vocabulary.write.parquet, f"{run}/vocabulary"),
         partial(centers.write.parquet, f"{run}/centers"),
         partial(write_lookups, artifacts.lookups, run),
     )

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from leasecast.functions.labels import label_mix_code, mean_label
 from leasecast.operators.encoders import ENTITIES, ENTITY_KEY
-from leasecast.operators.joins import broadcast_if_small
 from leasecast.operators.keyed import sum_per_key
 from leasecast.operators.label_events import count_changes, current_labels, label_changes
 from leasecast.runtime import checkpoint
+from leasecast.schema import LABEL_ORDER
+from leasecast.sources.key_layout import KeyLookup, keyed_copy
 from leasecast.sources.merged_tables import MergedTables, Table
 
-_LABELS = Table(
-    "row_id string, labelled_at timestamp_ntz, event_id bigint, label int", current_labels
+_LABELS = Table.of_replacements(
+    "row_id string, labelled_at timestamp_ntz, event_id bigint, label int",
+    keys=["row_id"],
+    order=LABEL_ORDER,
 )
-_SCORES = Table.of_latest(
+_SCORES = Table.of_replacements(
     "entity string, entity_id string, n_low bigint, n_medium bigint, n_high bigint, "
     "score double, code int, batch_no bigint",
     keys=ENTITY_KEY,
@@ -40,15 +43,23 @@ class ScoreLedger(MergedTables):
         if self.next_batch == 0:
             self.merge(labels=self.read("labels"), scores=self._scored(counts))
 
-    def merge_labels(self, labels: DataFrame, listings: DataFrame) -> None:
-        """Merge one batch of encoded label events; those for unknown listings are ignored."""
-        ids = listings.select("row_id", *(f"{entity}_id" for entity in self._entities))
+    def listing_ids(self, data_dir: str) -> DataFrame:
+        """The ids of each new listing, kept beside the ledger in the order of their keys."""
+        ids = ["row_id", *(f"{entity}_id" for entity in self._entities)]
+        folder = f"{self.path}/listings"
+        return keyed_copy(self._spark, data_dir, "test_listings", folder, lambda t: t.select(ids))
+
+    def merge_labels(self, labels: DataFrame, listing_ids: DataFrame) -> None:
+        """Merge one batch of encoded label events; those for unknown listings are ignored.
+
+        Only the labels, listings and scores that the batch touches are looked up and written.
+        """
         arrived = checkpoint(current_labels(labels))
-        touched = broadcast_if_small(arrived.select("row_id"))
+        touched = KeyLookup(arrived.select("row_id"))
         changes = label_changes(arrived, known=self.read("labels", touched))
-        changes = checkpoint(changes.join(ids.join(touched, "row_id", "left_semi"), "row_id"))
+        changes = checkpoint(changes.join(touched.rows_of(listing_ids), "row_id"))
         steps = count_changes(changes, self._entities)
-        before = self.read("scores", broadcast_if_small(steps.select(*ENTITY_KEY)))
+        before = self.read("scores", KeyLookup(steps.select(*ENTITY_KEY)))
         counts = sum_per_key(steps.unionByName(before.select(*steps.columns)), ENTITY_KEY)
         self.merge(labels=changes, scores=self._scored(counts))
 

@@ -1,14 +1,12 @@
 """Parquet tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import encode_label
 from leasecast.runtime import scratch_folder
 from leasecast.schema import TABLES, TEST, TRAIN
-from leasecast.sources.folders import find_latest_run, latest_run, new_run, stored_bytes
+from leasecast.sources.folders import stored_bytes
 
 # A scan task gets at least the first size, and at least a row group, which is about the second.
 MIN_SCAN_BYTES = 4 << 20
@@ -78,17 +76,3 @@ def write_bulky_rows(frame: DataFrame, rows_per_file: int) -> DataFrame:
     path = scratch_folder(frame.sparkSession)
     frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def revise_table(
-    initial: DataFrame, change: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str
-) -> DataFrame:
-    """Store ``change(table)`` as the next version of a table that starts out as ``initial``."""
-    spark = initial.sparkSession
-    out_dir = out_dir or scratch_folder(spark)
-    if find_latest_run(spark, out_dir) is None:
-        with new_run(spark, out_dir) as run:
-            initial.write.parquet(f"{run}/{name}")
-    current = spark.read.schema(initial.schema).parquet(f"{latest_run(spark, out_dir)}/{name}")
-    with new_run(spark, out_dir) as run:
-        return write_table(change(current), f"{run}/{name}")

@@ -1,11 +1,11 @@
 """Reading feeds as streams, and merging them into stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leasecast.runtime import session_settings
 from leasecast.schema import TABLES
 from leasecast.sources.merged_tables import MergedTables
 from leasecast.sources.tables import table_path
@@ -16,29 +16,42 @@ BYTES_PER_CORE_AND_BATCH = 1 << 30
 # By default Spark passes over a file that was last modified a week before the newest one.
 ANY_FILE_AGE = "36500d"
 
+# The streams remember every id and listing, which is too much for the executors' heaps. These
+# apply unless the session has a value of its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream with its declared schema; files added to it later are new rows."""
-    reader = spark.readStream.schema(TABLES[name]).options(
+
+def read_parquet_stream(spark: SparkSession, glob: str, schema: str) -> DataFrame:
+    """The Parquet files at a glob as a stream; files added later are new rows."""
+    reader = spark.readStream.schema(schema).options(
         maxBytesPerTrigger=spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH,
         maxFileAge=ANY_FILE_AGE,
     )
+    return reader.parquet(glob)
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream with its declared schema."""
     # The braces make the path a glob, which unlike a plain path may also name a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return read_parquet_stream(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
 
 
 def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
     """A stream without the rows whose id has been seen before, however long ago.
 
-    The copies within each Arrow batch go first, so that a row resent millions of times doesn't
-    flood the one task that keeps its id.
+    An id is new while the first and the last batch that brought it are the same. Unlike
+    ``dropDuplicates``, an aggregate merges copies within each task first, so a row resent millions
+    of times doesn't flood the one task that keeps its id.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates([id_column])
+    values = [F.first(name).alias(name) for name in feed.columns if name != id_column]
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    by_id = feed.withColumn("batch_time", F.current_timestamp()).groupBy(id_column)
+    return by_id.agg(*values, is_new).where("is_new").select(*feed.columns)
 
 
 def merge_stream(
@@ -60,10 +73,8 @@ def merge_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     writer.option("checkpointLocation", f"{tables.path}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def append_stream(stream: DataFrame, path: str) -> None:
-    """Append all that a stream has waiting to a Parquet table, exactly once."""
-    writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
-    writer.trigger(availableNow=True).start(path, "parquet").awaitTermination()
+    spark = stream.sparkSession
+    unset = {k: value for k, value in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    with session_settings(spark, unset):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasecast.operators.encoders import MANAGER
-from leasecast.operators.joins import broadcast_if_small
+from leasecast.operators.features import slim_listings
 from leasecast.operators.label_events import encode_events, revise_judged_versions
 from leasecast.runtime import cached, checkpoint
 from leasecast.schema import COUNT_COLUMNS, UPDATE_ORDER
+from leasecast.sources.key_layout import KeyLookup, keyed_copy
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.models import saved_model
 from leasecast.sources.score_ledger import ScoreLedger
-from leasecast.sources.tables import read_table
 from leasecast.streaming.feeds import first_deliveries, merge_stream, read_feed
 
 __all__ = ["stream_manager_scores", "stream_accuracy_monitor", "stream_attach_labels"]
@@ -27,8 +27,8 @@ _VERSION_FIELDS = (
     "updated_at timestamp_ntz, update_id bigint, listing_id bigint, manager_id string, "
     "building_id string, price double"
 )
-_ALL_LABELS = Table.of_rows(f"row_id string, {_LABEL_FIELDS}")
-_ALL_VERSIONS = Table.of_rows(f"row_id string, {_VERSION_FIELDS}")
+_ALL_LABELS = Table.of_rows(f"row_id string, {_LABEL_FIELDS}", lookup_keys=["row_id"])
+_ALL_VERSIONS = Table.of_rows(f"row_id string, {_VERSION_FIELDS}", lookup_keys=["row_id"])
 # A late update can only move a label to a later version, so the latest pairing is the right one.
 _LABELLED_VERSIONS = Table.of_latest(
     f"row_id string, {_LABEL_FIELDS}, {_VERSION_FIELDS}", keys=["event_id"], order=UPDATE_ORDER
@@ -46,7 +46,7 @@ def stream_manager_scores(
     merge_stream(
         encode_events(read_feed(spark, data_dir, "label_events")),
         ledger,
-        partial(ledger.merge_labels, listings=read_table(spark, data_dir, "test_listings")),
+        partial(ledger.merge_labels, listing_ids=ledger.listing_ids(data_dir)),
     )
     return ledger.read("scores").select(
         F.col("entity_id").alias("manager_id"),
@@ -62,18 +62,18 @@ def stream_accuracy_monitor(
     """Compare arriving labels with the saved model's predictions, in a confusion matrix per day.
 
     Every event counts once, corrections too. Those for unknown or incomplete listings don't. A
-    batch scores only the listings that it has labels for.
+    batch looks up and scores only the listings that it has labels for.
     """
-    listings = read_table(spark, data_dir, "test_listings", spread=True)
     model = saved_model(spark, data_dir, model_dir)
     tables = MergedTables(spark, out_dir, outcomes=_OUTCOMES)
+    folder = f"{tables.path}/listings"
+    listings = keyed_copy(spark, data_dir, "test_listings", folder, slim_listings)
 
     def merge(new: DataFrame) -> None:
         # Counting first leaves a listing at most three rows a day, however many events it has.
         label_date = F.to_date("labelled_at").alias("label_date")
         counts = checkpoint(new.groupBy("row_id", label_date, "label").count())
-        counts = broadcast_if_small(counts)
-        scored = model.score_complete(listings.join(counts, "row_id", "left_semi"))
+        scored = model.score_complete(KeyLookup(counts.select("row_id")).rows_of(listings))
         outcomes = scored.select("row_id", "prediction").join(counts, "row_id").groupBy(*_OUTCOME)
         tables.merge(outcomes=outcomes.agg(F.sum("count").alias("n")))
 
@@ -109,9 +109,9 @@ def stream_attach_labels(
         with cached(batch.distinct()) as new:
             new_labels = new.dropna(subset="event_id").select(*labels.columns)
             new_versions = new.dropna(subset="update_id").select(*versions.columns)
-            pairs = revise_judged_versions(
-                new_labels, new_versions, tables.read("labels"), tables.read("versions")
-            )
+            touched = KeyLookup(checkpoint(new.select("row_id").distinct()))
+            history = tables.read("labels", touched), tables.read("versions", touched)
+            pairs = revise_judged_versions(new_labels, new_versions, *history)
             tables.merge(labels=new_labels, versions=new_versions, labelled_versions=pairs)
 
     merge_stream(labels.unionByName(versions, allowMissingColumns=True), tables, merge)

@@ -1,23 +1,29 @@
 """Streaming jobs over arriving listings."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions.geo import assign_neighborhood, has_location
 from leasecast.functions.listing import created_parts, is_complete, price_per_room
-from leasecast.operators.cells import LENGTH_FEATURES, align_lengths
+from leasecast.operators.cells import align_columns
 from leasecast.operators.keyed import latest_per_key
 from leasecast.operators.ordered import top_per_group
 from leasecast.operators.tags import count_tags
-from leasecast.runtime import cached, concurrently
-from leasecast.schema import NEEDED_COLUMNS, UPDATE_ORDER, VOCABULARY_SIZE
-from leasecast.sources.column_files import malformed_files, read_column_json, with_validity
+from leasecast.runtime import cached
+from leasecast.schema import (
+    LABELLED_COLUMNS,
+    LENGTH_FEATURES,
+    NEEDED_COLUMNS,
+    UPDATE_ORDER,
+    VOCABULARY_SIZE,
+)
+from leasecast.sources.column_files import CELLS, parse_files
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.models import saved_centers, saved_model, saved_tags
 from leasecast.sources.tables import spread_if_small, table_path
-from leasecast.streaming.feeds import append_stream, first_deliveries, merge_stream, read_feed
+from leasecast.streaming.feeds import first_deliveries, merge_stream, read_feed, read_parquet_stream
 
 __all__ = [
     "stream_score_listings",
@@ -42,11 +48,12 @@ _ASSEMBLED = Table.of_latest(
     order=["batch_no"],
 )
 _WEEKLY_TAGS = Table.of_sums("week_start date, tag string, n bigint", keys=["week_start", "tag"])
-# A window only ever gains updates, so its row with the most is the current one.
-_ACTIVITY = Table.of_latest(
-    "window_start date, neighborhood int, updates bigint, mean_price_per_room double",
+_ACTIVITY = Table.of_sums(
+    "window_start date, neighborhood int, updates bigint, priced bigint, price_total double",
     keys=["window_start", "neighborhood"],
-    order=["updates"],
+)
+_MALFORMED = Table.of_rows(
+    "file_id bigint, dataset string, column_name string, part_no bigint, body string"
 )
 
 
@@ -75,16 +82,27 @@ def stream_assemble_listings(
 ) -> DataFrame:
     """Assemble listings from arriving column files, releasing each once it is complete.
 
-    The stream's state holds every listing's winning cells, with lengths in place of texts and
-    lists. A correcting file changes a released listing, or withdraws it. Malformed files are
-    quarantined.
+    One stream parses each file once and quarantines the malformed ones. A second keeps every
+    listing's winning cells as its state, with lengths in place of texts and lists. A correcting
+    file changes a released listing, or withdraws it.
     """
     tables = MergedTables(spark, out_dir, listings=_ASSEMBLED)
-    files = with_validity(read_feed(spark, data_dir, "column_files"))
-    cells = read_column_json(spread_if_small(files, table_path(data_dir, "column_files")))
+    quarantine = MergedTables(spark, f"{tables.path}/quarantine", column_files=_MALFORMED)
+    parsed, measured = f"{tables.path}/parsed", list(LENGTH_FEATURES)
+
+    def parse(files: DataFrame) -> None:
+        # A repeated batch leaves its cells twice, which changes no winner.
+        files = spread_if_small(files, table_path(data_dir, "column_files"))
+        delivery = parse_files(files, f"{parsed}/{uuid.uuid4().hex}", measured)
+        quarantine.merge(column_files=delivery.malformed)
+
+    merge_stream(read_feed(spark, data_dir, "column_files"), quarantine, parse)
+
+    is_needed = F.col("row_id").isNotNull() & F.col("column_name").isin(*LABELLED_COLUMNS)
+    cells = read_parquet_stream(spark, f"{parsed}/*/*", CELLS).where(is_needed)
     features = {"price_per_room": price_per_room(), **created_parts(F.col("created"))}
     changed = (
-        align_lengths(cells)
+        align_columns(cells, LABELLED_COLUMNS, measured)
         .withColumns({**features, "is_complete": is_complete()})
         .withColumnsRenamed({**LENGTH_FEATURES, "has_interest_level": "has_label"})
     )
@@ -92,11 +110,7 @@ def stream_assemble_listings(
     def merge(listings: DataFrame) -> None:
         tables.merge(listings=listings.withColumn("batch_no", F.lit(tables.next_batch)))
 
-    concurrently(
-        spark,
-        partial(merge_stream, changed, tables, merge),
-        partial(append_stream, malformed_files(files), f"{tables.path}/quarantine/column_files"),
-    )
+    merge_stream(changed, tables, merge)
     return tables.read("listings").where("is_complete").drop("is_complete", "batch_no")
 
 
@@ -146,11 +160,15 @@ def stream_neighborhood_activity(
             price_per_room().alias("price_per_room"),
         )
     )
-    activity = (
-        first_deliveries(updates, "update_id")
-        .groupBy(F.window("updated_at", WINDOW_LENGTH, WINDOW_STEP), "neighborhood")
-        .agg(F.count("*").alias("updates"), F.avg("price_per_room").alias("mean_price_per_room"))
-        .withColumn("window_start", F.to_date("window.start"))
-    )
-    merge_stream(activity, tables, lambda changed: tables.merge(activity=changed))
-    return tables.read("activity")
+
+    def merge(new: DataFrame) -> None:
+        sums = new.groupBy(F.window("updated_at", WINDOW_LENGTH, WINDOW_STEP), "neighborhood").agg(
+            F.count("*").alias("updates"),
+            F.count("price_per_room").alias("priced"),
+            F.sum("price_per_room").alias("price_total"),
+        )
+        tables.merge(activity=sums.withColumn("window_start", F.to_date("window.start")))
+
+    merge_stream(first_deliveries(updates, "update_id"), tables, merge)
+    mean_price = F.try_divide("price_total", "priced").alias("mean_price_per_room")
+    return tables.read("activity").select("window_start", "neighborhood", "updates", mean_price)

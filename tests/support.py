@@ -43,6 +43,15 @@ def write_tables(data_dir, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def write_plain_files(data_dir, files: list[dict]) -> str:
+    """Write rows of ``column_files`` as plain files that are named after their ids."""
+    for file in files:
+        folder = Path(data_dir, file["dataset"], f"{file['dataset']}_{file['column_name']}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{file['file_id']:05d}.json").write_bytes(file["body"].encode())
+    return str(data_dir)
+
+
 def table_rows(data_dir, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

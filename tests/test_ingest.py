@@ -1,13 +1,17 @@
 """What the loading jobs store, and loading from plain files."""
 
+import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from leasecast.cli import JOBS
 from leasecast.plans import examples, ingest, ingest_sql, track_records
+from leasecast.sources import column_files
 from leasecast.sources.folders import latest_run
 from tests.awkward_tables import INVALID_LINES, INVALID_LOOKUP_LINES, MALFORMED_BODIES, TABLES
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, executed_plans, rows_of, write_tables
 
 
 def quarantined(spark, out_dir, kind):
@@ -47,13 +51,67 @@ def test_a_rerun_replaces_the_listings_table(spark, awkward_dir, small_dir, out_
     assert_matches_sql(stored, ingest_sql.LOAD_LISTINGS_TABLE, small_dir)
 
 
-def test_folders_of_json_shards_load_like_the_table_of_files(spark, awkward_dir, tmp_path):
-    for file in TABLES["column_files"]:
-        folder = tmp_path / file["dataset"] / f"{file['dataset']}_{file['column_name']}"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{file['file_id']:05d}.json").write_bytes(file["body"].encode())
-    listings = ingest.load_listings_table(spark, str(tmp_path))
-    assert_matches_sql(listings, ingest_sql.LOAD_LISTINGS_TABLE, awkward_dir)
+def scans_of_bodies(plans: list[str]) -> list[str]:
+    """The pushed filters of each scan that reads the bodies of the delivered files."""
+    scan = r"Output.*\bbody#.*\n(?:.+\n)*?Location.*column_files.*\nPushedFilters: (.*)"
+    return [filters for plan in plans for filters in re.findall(scan, plan)]
+
+
+@pytest.mark.parametrize("name", ["read_column_files", "audit_column_files", "load_listings_table"])
+def test_the_bodies_are_scanned_once(spark, small_dir, name):
+    with executed_plans(spark) as plans:
+        JOBS[name](spark, small_dir).collect()
+    assert len(scans_of_bodies(plans)) == 1
+
+
+@pytest.mark.parametrize("name", ["build_scoring_set", "load_selected_columns"])
+def test_addresses_are_not_read_and_bulky_values_not_kept(spark, small_dir, monkeypatch, name):
+    parse, deliveries = column_files.parse_files, []
+
+    def parse_and_keep(*args):
+        deliveries.append(parse(*args))
+        return deliveries[-1]
+
+    monkeypatch.setattr(column_files, "parse_files", parse_and_keep)
+    with executed_plans(spark) as plans:
+        JOBS[name](spark, small_dir).collect()
+    (filters,) = scans_of_bodies(plans)
+    assert "In(column_name" in filters and "address" not in filters
+    bulky = deliveries[0].cells.where("column_name IN ('description', 'photos')")
+    counts = bulky.select(F.count("text_value"), F.count("list_value"), F.count("length") > 0)
+    assert counts.first() == (0, 0, True)
+
+
+def test_only_the_chosen_columns_are_loaded_and_quarantined(spark, awkward_dir, out_dir):
+    loaded = ingest.load_selected_columns(spark, awkward_dir, out_dir, "photos,latitude")
+    assert loaded.columns == ["dataset", "row_id", "num_photos", "latitude"]
+    assert quarantined(spark, out_dir, "column_files").isEmpty()
+    with pytest.raises(ValueError, match="rent"):
+        ingest.load_selected_columns(spark, awkward_dir, columns="rent")
+
+
+def test_a_new_file_changes_only_the_fingerprint_of_its_dataset(spark, tmp_path):
+    def fingerprints(files):
+        data_dir = write_tables(tmp_path, column_files=files)
+        return [column_files.delivery_fingerprint(spark, data_dir, d) for d in ("train", "test")]
+
+    *earlier, last = TABLES["column_files"]
+    before, after = fingerprints(earlier), fingerprints([last])
+    assert last["dataset"] == "test" and before[0] == after[0] and before[1] != after[1]
+
+
+def test_exported_files_are_filled_to_a_size_in_bytes(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(column_files, "LARGE_FILE_BYTES", 500_000)
+    listings = spark.range(30_000, numPartitions=1).selectExpr(
+        "string(id) AS row_id", "1d AS price", "repeat('é', 20) AS description"
+    )
+    column_files.write_column_folders(listings, out_dir, "train")
+    prices, descriptions = (
+        sorted(file.stat().st_size for file in Path(out_dir, "train", folder).glob("part-*"))
+        for folder in ("train_price", "train_description")
+    )
+    assert len(prices) == 1 and len(descriptions) == 4
+    assert all(499_900 < size <= 500_000 for size in descriptions[1:])
 
 
 def test_a_column_may_be_a_single_file(spark, tmp_path):
@@ -73,7 +131,7 @@ def test_examples_may_be_folders_of_text(spark, tmp_path):
         (tmp_path / name / "part-00000").write_text(text)
     read = examples.read_example_lines(spark, str(tmp_path))
     assert rows_of(read.select("dataset", "line_id", "label", F.col("slots")[0])) == [
-        ("test", 1, 0, 6.0),
+        ("test", 10**15 + 1, 0, 6.0),
         ("train", 1, 1, 4.0),
         ("train", 3, 2, 5.0),
     ]

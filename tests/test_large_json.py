@@ -4,14 +4,16 @@ import gzip
 import json
 import random
 from collections import defaultdict
-from posixpath import basename
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from leasecast.plans.ingest_sql import LOAD_LISTINGS_TABLE
+from leasecast.plans import ingest, ingest_sql
 from leasecast.sources import column_files, large_json
-from tests.awkward_tables import MALFORMED_BODIES, TABLES
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from leasecast.sources.folders import latest_run
+from tests.awkward_tables import MALFORMED_BODIES, START, TABLES
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_plain_files, write_tables
 
 # Splits of 200 bytes and chunks of up to five fragments, so that cuts are tried everywhere.
 TINY_CHUNKS = {
@@ -53,56 +55,109 @@ def entries_of(text: str) -> list | None:
     return list(parsed) if isinstance(parsed, tuple) else None
 
 
-def shards_by_file(spark, folder) -> dict[str, list[str]]:
-    shards = defaultdict(list)
-    with settings(spark, TINY_CHUNKS | AS_IF_LARGE):
-        for shard in sorted(large_json.read_json_shards(spark, str(folder), 0).collect()):
-            shards[basename(shard.path)].append(shard.body)
-    return shards
+def as_table(data_dir, files: list[dict]) -> str:
+    return write_tables(data_dir, column_files=files)
 
 
-def test_shards_hold_the_entries_of_valid_files_and_nothing_of_the_others(spark, tmp_path):
+def price_files(texts: list[str]) -> list[dict]:
+    about = {"dataset": "train", "column_name": "price", "arrived_at": START}
+    return [{"file_id": n, "body": text, **about} for n, text in enumerate(texts)]
+
+
+def by_number(frame):
+    """The rows with the number in a plain file's name as ``file_id``."""
+    number = F.regexp_extract(F.col("file_id").cast("string"), r"(\d+)[.a-z]*$", 1)
+    return frame.withColumn("file_id", number.cast("bigint"))
+
+
+def parts_by_file(parts) -> dict[int, list]:
+    found = defaultdict(list)
+    for part in by_number(parts).orderBy("part_no").collect():
+        found[part.file_id].append(part)
+    return found
+
+
+@pytest.fixture
+def cut_files(spark, monkeypatch):
+    """A function that treats all files of a folder as large, and returns their parts."""
+    results = []
+
+    def cut_and_keep(fragments):
+        results.append(large_json.cut_into_shards(fragments))
+        return results[-1]
+
+    def cut(data_dir) -> dict[int, list]:
+        with settings(spark, TINY_CHUNKS | AS_IF_LARGE):
+            column_files.read_delivery(spark, str(data_dir))
+        return parts_by_file(results[-1])
+
+    monkeypatch.setattr(column_files, "cut_into_shards", cut_and_keep)
+    monkeypatch.setattr(column_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(column_files, "FRAGMENT_CHARS", 20)
+    return cut
+
+
+@pytest.mark.parametrize("store", [write_plain_files, as_table])
+def test_parts_hold_the_entries_of_valid_files_and_the_text_of_others(cut_files, tmp_path, store):
     draw = random.Random(3)
     valid = [tricky_object(draw) for _ in range(60)]
     stray_commas = ['{,"a": 1}', '{"a": 1,}', '{"a": 1,,"b": 2}', '{"a": 1},', ',{"a": 1}', "{,}"]
     texts = [*valid, "{}", *stray_commas, *filter(None, MALFORMED_BODIES)]
     texts += [damaged(text, draw) for text in valid * 3]
-    for n, text in enumerate(texts):
-        (tmp_path / str(n)).write_bytes(text.encode())
 
-    shards = shards_by_file(spark, tmp_path)
+    parts = cut_files(store(tmp_path, price_files(texts)))
     for n, text in enumerate(texts):
+        assert {part.is_valid for part in parts[n]} == {entries_of(text) is not None}, text
         if entries_of(text) is None:
-            assert shards[str(n)] == [""], text
+            assert "".join(part.body for part in parts[n]) == text
         else:
-            assert sum(map(entries_of, shards[str(n)]), []) == entries_of(text)
-    assert sum(len(shards[str(n)]) for n in range(len(valid))) > 4 * len(valid)
+            assert sum((entries_of(part.body) for part in parts[n]), []) == entries_of(text)
+    assert sum(len(parts[n]) for n in range(len(valid))) > 4 * len(valid)
 
 
-def test_no_shard_grows_without_bound(spark, tmp_path, monkeypatch):
+def test_no_shard_grows_without_bound(cut_files, tmp_path, monkeypatch):
     monkeypatch.setattr(large_json, "MAX_SHARD_BYTES", 500)
     text = json.dumps({str(n): n for n in range(300)})
-    (tmp_path / "packed.gz").write_bytes(gzip.compress(text.encode()))
-    (tmp_path / "unclosed").write_text(text.replace(": 7,", ": [7,"))
-    shards = shards_by_file(spark, tmp_path)
-    assert shards["unclosed"] == [""]
-    assert sum(map(entries_of, shards["packed.gz"]), []) == entries_of(text)
-    assert max(map(len, shards["packed.gz"])) < 100
-
-
-def test_large_plain_files_load_like_small_ones(spark, awkward_dir, tmp_path):
-    for file in TABLES["column_files"]:
-        folder = tmp_path / file["dataset"] / f"{file['dataset']}_{file['column_name']}"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{file['file_id']:05d}.json").write_bytes(file["body"].encode())
-    with settings(spark, TINY_CHUNKS):
-        files = column_files.read_column_folders(spark, str(tmp_path), large=60)
-    assert files.count() > 2 * len(TABLES["column_files"])
-    assert_matches_sql(column_files.read_listings(files), LOAD_LISTINGS_TABLE, awkward_dir)
+    unclosed = text.replace(": 7,", ": [7,")
+    write_plain_files(tmp_path, price_files([unclosed]))
+    Path(tmp_path, "train/train_price/1.gz").write_bytes(gzip.compress(text.encode()))
+    parts = cut_files(tmp_path)
+    assert "".join(part.body for part in parts[0] if not part.is_valid) == unclosed
+    assert sum((entries_of(part.body) for part in parts[1]), []) == entries_of(text)
+    assert max(len(part.body) for part in parts[0] + parts[1]) < 100
 
 
-@pytest.mark.parametrize("large", [0, 60])
-def test_large_rows_of_the_table_load_like_small_ones(spark, awkward_dir, monkeypatch, large):
+def test_a_value_too_large_to_hold_stops_the_job(cut_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_json, "MAX_SHARD_BYTES", 500)
+    write_plain_files(tmp_path, price_files([json.dumps({"a": 1, "b": "x," * 400, "c": 3})]))
+    with pytest.raises(ValueError, match="00000.json has an entry of over 500 bytes"):
+        cut_files(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "store, large", [(write_plain_files, 60), (as_table, 60), (write_plain_files, 10**6)]
+)
+def test_files_give_the_same_results_at_every_size(
+    spark, awkward_dir, tmp_path, out_dir, monkeypatch, store, large
+):
     monkeypatch.setattr(column_files, "LARGE_FILE_BYTES", large)
-    listings = column_files.read_listings(column_files.delivered_files(spark, awkward_dir))
-    assert_matches_sql(listings, LOAD_LISTINGS_TABLE, awkward_dir)
+    monkeypatch.setattr(column_files, "FRAGMENT_CHARS", 20)
+    data_dir = store(tmp_path / "data", TABLES["column_files"])
+    with settings(spark, TINY_CHUNKS):
+        delivery = column_files.read_delivery(spark, data_dir)
+    for module in (ingest, column_files):
+        monkeypatch.setattr(module, "read_delivery", lambda *_: delivery)
+
+    listings = ingest.load_listings_table(spark, data_dir)
+    assert_matches_sql(listings, ingest_sql.LOAD_LISTINGS_TABLE, awkward_dir)
+    cells = by_number(ingest.read_column_files(spark, data_dir))
+    assert_matches_sql(cells, ingest_sql.READ_COLUMN_FILES, awkward_dir)
+    audit = by_number(ingest.audit_column_files(spark, data_dir, out_dir))
+    assert_matches_sql(audit, ingest_sql.AUDIT_COLUMN_FILES, awkward_dir)
+    quarantine = spark.read.parquet(f"{latest_run(spark, out_dir)}/quarantine/column_files")
+    texts = {n: "".join(p.body for p in parts) for n, parts in parts_by_file(quarantine).items()}
+    assert texts == {
+        file["file_id"]: file["body"]
+        for file in TABLES["column_files"]
+        if file["body"] in MALFORMED_BODIES
+    }

@@ -9,7 +9,8 @@ import pytest
 
 from leasecast.runtime import checkpoint, scratch_folder, shared_folder, small_table
 from leasecast.sources import tables as parquet_tables
-from leasecast.sources.folders import latest_run, new_run
+from leasecast.sources.folders import latest_run, new_run, temporary_folder
+from leasecast.sources.key_layout import KeyLookup
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.text_lines import read_lines
 from tests.support import physical_plan, rows_of, settings
@@ -41,6 +42,13 @@ def test_scratch_space_is_in_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    lasting = parquet_tables.write_table(spark.range(1), scratch_folder(spark))
+    with temporary_folder(spark) as folder:
+        lasting.write.parquet(f"{folder}/copy")
+    assert not Path(folder).exists() and lasting.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -59,7 +67,8 @@ def test_merged_tables_fold_their_batches_and_can_be_reopened(spark, out_dir):
     assert reopened.next_batch == 10
     assert rows_of(reopened.read("sums")) == [(0, 20), (1, 25)]
     assert rows_of(reopened.read("latest")) == [(0, 8), (1, 9)]
-    assert rows_of(reopened.read("sums", small_table(spark, [(1,)], "key int"))) == [(1, 25)]
+    wanted = KeyLookup(small_table(spark, [(1,)], "key int"))
+    assert rows_of(reopened.read("sums", wanted)) == [(1, 25)]
     assert len({Path(file).parent for file in reopened.read("sums").inputFiles()}) == 3
 
 

@@ -15,6 +15,7 @@ from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
+    executed_plans,
     rows_of,
     settings,
     write_tables,
@@ -95,10 +96,18 @@ def test_a_late_edit_pairs_only_the_later_labels_anew(spark, tmp_path, out_dir,
 def test_malformed_files_are_quarantined_once(spark, awkward_dir, out_dir):
     for _ in range(2):
         listings.stream_assemble_listings(spark, awkward_dir, out_dir)
-    files = spark.read.parquet(f"{out_dir}/quarantine/column_files").collect()
+    files = spark.read.parquet(f"{out_dir}/quarantine/batches-*/column_files").collect()
     assert sorted(file.body for file in files) == sorted(MALFORMED_BODIES * 2)
 
 
+def test_copies_merge_before_the_shuffle_and_state_is_kept_on_disk(spark, awkward_dir, out_dir):
+    with executed_plans(spark) as plans:
+        listings.stream_tag_vocabulary(spark, awkward_dir, out_dir)
+    assert "partial_first" in "".join(plans) and "InArrow" not in "".join(plans)
+    assert list(Path(out_dir, "checkpoint/state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_centers_follow_recent_updates_and_forget_old_ones(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", **SAVED_MODEL)
 

@@ -23,8 +23,9 @@ def test_every_key_and_value_survives_a_reload(spark, awkward_dir, out_dir):
 def test_a_second_refresh_changes_no_value(spark, awkward_dir, out_dir):
     first = track_records.refresh_saved_lookups(spark, awkward_dir, out_dir)
     second = track_records.refresh_saved_lookups(spark, awkward_dir, out_dir)
-    assert rows_of(second.select(LOOKUP_COLUMNS)) == rows_of(first.select(LOOKUP_COLUMNS))
-    assert second.where("status = 'added' OR old_value <> lookup_value").isEmpty()
+    assert rows_of(second) == rows_of(first)
+    assert {row.status for row in second.collect()} == {"added", "replaced", "kept"}
+    assert spark.read.parquet(f"{out_dir}/batches-2-2-*/lookups").isEmpty()
 
 
 def test_own_label_leaves_no_trace_in_leave_one_out_scores(spark, tmp_path):
