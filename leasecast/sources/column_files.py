@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from leasecast.functions import json_objects
 from leasecast.functions.text import description_length
 from leasecast.operators.cells import align_columns
-from leasecast.runtime import concurrently, scratch_folder
+from leasecast.runtime import concurrently, scratch_folder, small_table
 from leasecast.schema import DATASETS, LABELLED_LISTING_TYPES
-from leasecast.sources.folders import exists, fingerprint, listed_files
+from leasecast.sources.folders import exists, fingerprint, listed_files, temporary_folder
 from leasecast.sources.large_json import FILE, cut_into_shards
 from leasecast.sources.tables import read_table, table_path, write_table
 
@@ -252,14 +252,13 @@ def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
                     waiting[name] += entry + b","
         yield from (release(name) for name in columns if waiting[name])
 
+    def write(staged: str, name: str) -> None:
+        path, no_bodies = f"{staged}/column_name={name}", small_table(spark, [], "body string")
+        bodies = spark.read.text(path) if exists(spark, path) else no_bodies
+        bodies.write.option("maxRecordsPerFile", 1).text(f"{root}/{dataset}/{dataset}_{name}")
+
     cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
-    staged = scratch_folder(spark)
     files = cells.mapInArrow(to_files, "column_name string, body string")
-    files.write.partitionBy("column_name").text(staged)
-    bodies = spark.read.schema("body string, column_name string").text(staged)
-
-    def write(name: str) -> None:
-        writer = bodies.where(F.col("column_name") == name).select("body").write
-        writer.option("maxRecordsPerFile", 1).text(f"{root}/{dataset}/{dataset}_{name}")
-
-    concurrently(spark, *(partial(write, name) for name in columns))
+    with temporary_folder(spark) as folder:
+        files.write.partitionBy("column_name").text(f"{folder}/files")
+        concurrently(spark, *(partial(write, f"{folder}/files", name) for name in columns))
