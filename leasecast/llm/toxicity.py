@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 scores, _ = _forward(fitted, np.searchsorted(fitted.buckets, terms), offsets)
                 yield pa.array(scores)
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn("toxicity", score(F.make_valid_utf8("text")))
 
 
 def _hashed_terms(text: Column) -> Column:
@@ -114,7 +114,7 @@ def _hashed_terms(text: Column) -> Column:
             for part in slices(texts):
                 yield as_lists(*_term_buckets(texts[part]))
 
-    return hashed_terms(text)
+    return hashed_terms(F.make_valid_utf8(text))
 
 
 def _term_buckets(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
