@@ -11,7 +11,6 @@ import os
 import unicodedata
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -47,6 +46,9 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ids = range(max(self.tokenizer.get_vocab().values()) + 1)
+        self._tokens = pa.array([self.tokenizer.id_to_token(i) for i in ids], pa.string())
+        self._by_words = self._drops_white_space()
         self._forget_words()
 
     def encode_one(self, text: str) -> np.ndarray:
@@ -56,7 +58,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. If white space only separates words, each word is encoded once."""
-        if not self._drops_white_space:
+        if not self._by_words:
             return self._encode_each(texts)
         if self._words.nbytes + self._word_ids.nbytes > MAX_CACHED_BYTES:
             self._forget_words()
@@ -87,7 +89,6 @@ class Codec:
     def _forget_words(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    @cached_property
     def _drops_white_space(self) -> bool:
         added = self.tokenizer.get_added_tokens_decoder().values()
         apart = [*self.encode_one("a"), *self.encode_one("b")]
@@ -95,11 +96,6 @@ class Codec:
             list(self.encode_one(f"{gap}a{gap}b{gap * 2}")) == apart for gap in " \t\n\v\f\r"
         )
 
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        return pa.array([self.tokenizer.id_to_token(i) for i in range(size)], pa.string())
-
 
 def encode_texts(
     docs: DataFrame, tokenizer_path: str, with_decoded: bool = False, leaf_chars: int = LEAF_CHARS

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leasecast.llm import tables
+from leasecast.llm import jaccard, tables
 from leasecast.llm.batches import hash_strings
 from leasecast.llm.components import connected_components
 from leasecast.llm.corpus_counts import map_with_counts
@@ -42,6 +42,14 @@ def test_groups_equal_comparing_all_pairs(spark, shingle_words, min_percent):
     assert by_id(grouped, *RESULTS) == plain.group_rows(texts, shingle_words, min_percent)
 
 
+def test_further_rounds_of_leaders_lose_no_link(spark, monkeypatch):
+    strays = iter([99, 99, 0])
+    monkeypatch.setattr(jaccard, "_strays_per_posting", lambda _: next(strays))
+    texts = drifting_copies(1, 200)
+    grouped = group_near_duplicates(documents(spark, texts))
+    assert by_id(grouped, *RESULTS) == plain.group_rows(texts)
+
+
 def test_the_limit_itself_links_even_if_executors_are_lost(spark, monkeypatch):
     store = tables.stored
 
