@@ -15,7 +15,7 @@ from leasecast.operators.validation import count_broken_rules
 from leasecast.runtime import checkpoint
 from leasecast.schema import DATASETS, LENGTH_FEATURES, ONLY_MEASURED, TABLES, UPDATE_ORDER
 from leasecast.sources.column_files import quarantine_files, read_delivery, read_listings
-from leasecast.sources.folders import new_run
+from leasecast.sources.folders import new_run, temporary_folder
 from leasecast.sources.key_layout import KeyLookup
 from leasecast.sources.merged_tables import MergedTables, Table
 from leasecast.sources.tables import read_labelled_listings, read_table, write_table
@@ -60,8 +60,8 @@ def load_listings_table(
     Listings that lack columns stay, with nulls. ``has_label`` tells a null label from none at all.
     A rerun replaces the table as a whole.
     """
-    with new_run(spark, out_dir) as run:
-        listings = as_listings_table(read_listings(spark, data_dir, run=run))
+    with new_run(spark, out_dir) as run, temporary_folder(spark) as folder:
+        listings = as_listings_table(read_listings(spark, data_dir, run=run, folder=folder))
         return write_table(listings, f"{run}/listings", folder_per="dataset")
 
 

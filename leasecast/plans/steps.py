@@ -28,6 +28,7 @@ from leasecast.sources.examples import (
     write_scoring_examples,
     write_training_examples,
 )
+from leasecast.sources.folders import temporary_folder
 from leasecast.sources.models import write_artifacts, write_forest
 from leasecast.sources.predictions import write_predictions
 from leasecast.sources.tables import write_table
@@ -36,9 +37,10 @@ from leasecast.sources.tables import write_table
 def write_training_set(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Learn and save the artifacts from column files; write and return the labelled features."""
     label = F.when(F.col("has_interest_level"), encode_label(F.col("interest_level")))
-    delivered = read_listings(spark, data_dir, TRAIN, LABELLED_COLUMNS, ONLY_MEASURED, run)
-    labelled = delivered.select("row_id", *NEEDED_COLUMNS, label.alias("label"))
-    listings = write_table(labelled, f"{run}/listings")
+    with temporary_folder(spark) as parsed:
+        read = read_listings(spark, data_dir, TRAIN, LABELLED_COLUMNS, ONLY_MEASURED, run, parsed)
+        labelled = read.select("row_id", *NEEDED_COLUMNS, label.alias("label"))
+        listings = write_table(labelled, f"{run}/listings")
     artifacts = write_artifacts(fit_features(listings), run)
     features = apply_features(artifacts, listings.dropna(subset="label"), "label")
     stored = write_table(features, f"{run}/features")
@@ -50,12 +52,11 @@ def write_scoring_set(
     spark: SparkSession, data_dir: str, artifacts: Artifacts, run: str
 ) -> DataFrame:
     """Write and return the features of unlabelled column files. Nothing is learned from them."""
-    listings, encoder = concurrently(
-        spark,
-        partial(read_listings, spark, data_dir, TEST, NEEDED_COLUMNS, ONLY_MEASURED, run),
-        partial(FeatureEncoder, artifacts),
-    )
-    stored = write_table(encoder.encode_complete(listings), f"{run}/features")
+    with temporary_folder(spark) as parsed:
+        wanted = TEST, NEEDED_COLUMNS, ONLY_MEASURED
+        read = partial(read_listings, spark, data_dir, *wanted, run, parsed)
+        listings, encoder = concurrently(spark, read, partial(FeatureEncoder, artifacts))
+        stored = write_table(encoder.encode_complete(listings), f"{run}/features")
     write_scoring_examples(assemble_vector(stored), run)
     return stored
 

@@ -66,19 +66,21 @@ def read_delivery(
     dataset: str | None = None,
     columns: Sequence[str] = ALL_COLUMNS,
     measured: Sequence[str] = (),
+    folder: str | None = None,
 ) -> Delivery:
     """Parse the ``column_files`` table of ``data_dir``, or else its plain files.
 
     Files of other datasets and columns are left out at the scan. Of the ``measured`` columns only
-    the ``length`` is kept.
+    the ``length`` is kept. The entries are stored in ``folder``, by default a new scratch folder.
     """
     if unknown := set(columns) - set(ALL_COLUMNS):
         raise ValueError(f"unknown columns {sorted(unknown)}; the columns are {ALL_COLUMNS}")
+    folder = folder or scratch_folder(spark)
     if not exists(spark, table_path(data_dir, "column_files")):
-        return _parse_folders(spark, _folder_glob(data_dir, dataset, columns), measured)
+        return _parse_folders(spark, _folder_glob(data_dir, dataset, columns), folder, measured)
     files = read_table(spark, data_dir, "column_files", spread=True)
     wanted = F.col("dataset").isin(*_datasets(dataset)) & F.col("column_name").isin(*columns)
-    return parse_files(files.where(wanted), scratch_folder(spark), measured)
+    return parse_files(files.where(wanted), folder, measured)
 
 
 def read_listings(
@@ -88,12 +90,13 @@ def read_listings(
     columns: Sequence[str] = ALL_COLUMNS,
     measured: Sequence[str] = (),
     run: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """One row per listing that any of the ``columns`` delivers, with flags ``has_<column>``.
 
     Malformed files of those columns are quarantined in the folder ``run``, if one is given.
     """
-    delivery = read_delivery(spark, data_dir, dataset, columns, measured)
+    delivery = read_delivery(spark, data_dir, dataset, columns, measured, folder)
     if run:
         quarantine_files(delivery, run)
     return align_columns(delivery.cells, columns, measured)
@@ -189,13 +192,15 @@ def _folder_glob(root: str, dataset: str | None, columns: Sequence[str]) -> str:
     return f"{root}/{{{datasets}}}/{{{datasets}}}_{{{','.join(columns)}}}"
 
 
-def _parse_folders(spark: SparkSession, glob: str, measured: Sequence[str]) -> Delivery:
+def _parse_folders(
+    spark: SparkSession, glob: str, folder: str, measured: Sequence[str]
+) -> Delivery:
     """Parse the files at ``<root>/<dataset>/<dataset>_<column>``, each a file or a folder of them.
 
     A file's path serves as its ``file_id``, so of two files the later name supersedes.
     """
     size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start").alias("start")
-    body, folder = F.col("value"), scratch_folder(spark)
+    body = F.col("value")
 
     def named(rows: DataFrame, *columns: Column, path: str = "_metadata.file_path") -> DataFrame:
         names = F.col(path), F.regexp_extract(path, _LAYOUT, 1), F.regexp_extract(path, _LAYOUT, 2)

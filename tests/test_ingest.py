@@ -66,20 +66,21 @@ def test_the_bodies_are_scanned_once(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["build_scoring_set", "load_selected_columns"])
 def test_addresses_are_not_read_and_bulky_values_not_kept(spark, small_dir, monkeypatch, name):
-    parse, deliveries = column_files.parse_files, []
+    parse, counts = column_files.parse_files, []
 
-    def parse_and_keep(*args):
-        deliveries.append(parse(*args))
-        return deliveries[-1]
+    def parse_and_count(*args):
+        delivery = parse(*args)
+        bulky = delivery.cells.where("column_name IN ('description', 'photos')")
+        counts.extend(bulky.select([F.count(c) for c in ("text_value", "list_value")]).first())
+        assert not bulky.dropna(subset="length").isEmpty()
+        return delivery
 
-    monkeypatch.setattr(column_files, "parse_files", parse_and_keep)
+    monkeypatch.setattr(column_files, "parse_files", parse_and_count)
     with executed_plans(spark) as plans:
         JOBS[name](spark, small_dir).collect()
     (filters,) = scans_of_bodies(plans)
     assert "In(column_name" in filters and "address" not in filters
-    bulky = deliveries[0].cells.where("column_name IN ('description', 'photos')")
-    counts = bulky.select(F.count("text_value"), F.count("list_value"), F.count("length") > 0)
-    assert counts.first() == (0, 0, True)
+    assert counts == [0, 0]
 
 
 def test_only_the_chosen_columns_are_loaded_and_quarantined(spark, awkward_dir, out_dir):
