@@ -38,10 +38,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
         hashed_rules = store(_hashed_rules(rules))
         expressions = _expressions(located, _shapes(hashed_rules))
         winners = stored(_winning_rules(expressions, hashed_rules))
+    # URLs compress so well that Spark would take the winners for small and broadcast them.
     return attach(
         located,
         {"host": F.col("host"), "path": F.col("path")},
-        winners,
+        winners.hint("merge"),
         lambda found: {"rule": found.rule, "verdict": F.coalesce(found.verdict, F.lit(default))},
     )
 
