@@ -14,23 +14,33 @@ from leasecast.llm.expressions import let
 # The band and the carry of an addition must fit a signed 64-bit number.
 MAX_EDITS = 30
 
+_POINT_BYTES = 4
+
 
 def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two strings in code points, or null if over ``max_edits``."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-
-    def characters(text: Column) -> Column:
-        # An equal last character leaves the distance as it is and makes no string empty.
-        return F.split(F.concat(text, F.lit(".")), "")
-
+    # An equal last character leaves the distance as it is and makes no string empty.
+    first_points, second_points = (code_points(F.concat(s, F.lit("."))) for s in (first, second))
+    above_table = F.lit(b"\xff" * (_POINT_BYTES * max_edits))
     distance = let(
-        characters(first),
-        lambda rows: let(characters(second), lambda columns: _sweep(rows, columns, max_edits)),
+        F.concat(above_table, first_points),
+        lambda rows: let(second_points, lambda columns: _sweep(rows, columns, max_edits)),
     )
     return F.when(F.abs(F.length(first) - F.length(second)) <= max_edits, distance)
 
 
+def code_points(text: Column) -> Column:
+    """A text in a compact form in which ``points_at`` finds any character in constant time."""
+    return F.encode(text, "UTF-32")
+
+
+def points_at(points: Column, position: Column, count: int = 1) -> Column:
+    """``count`` characters from a position, counted from 0; fewer at the end of the text."""
+    return F.substring(points, position * _POINT_BYTES + 1, F.lit(count * _POINT_BYTES))
+
+
 def _either(*vectors: Column) -> Column:
     return reduce(lambda one, other: one.bitwiseOR(other), vectors)
 
@@ -45,10 +55,11 @@ def _state(rises: Column, falls: Column, distance: Column) -> Column:
 
 
 def _sweep(rows: Column, columns: Column, max_edits: int) -> Column:
-    """Move the band across the table of two character arrays, one column per step."""
+    """Move the band across the table. ``rows`` begins with ``max_edits`` that match nothing."""
     width = 2 * max_edits + 1
     band, above_table = (1 << width) - 1, (1 << max_edits) - 1
-    surplus = F.size(rows) - F.size(columns)
+    n_rows, n_columns = ((F.length(side) / _POINT_BYTES).cast("int") for side in (rows, columns))
+    surplus = n_rows - max_edits - n_columns
 
     def neither(one: Column, other: Column) -> Column:
         return _either(one, other).bitwiseXOR(_bits(band))
@@ -68,18 +79,18 @@ def _sweep(rows: Column, columns: Column, max_edits: int) -> Column:
         )
 
     def step(state: Column, j: Column) -> Column:
-        matches = (
-            F.when(F.get(rows, j + k - max_edits) == columns[j], _bits(1 << k)).otherwise(_bits(0))
-            for k in range(width)
-        )
-        same = let(_either(*matches), lambda bits: as_on_diagonal(state, bits))
+        def matches(point: Column) -> Column:
+            hits = (F.when(points_at(rows, j + k) == point, _bits(1 << k)) for k in range(width))
+            return _either(*(hit.otherwise(_bits(0)) for hit in hits))
+
+        same = let(let(points_at(columns, j), matches), lambda bits: as_on_diagonal(state, bits))
         # The distance never falls along a diagonal, so a pair beyond the limit stays there.
         return F.when(state.distance > max_edits, state).otherwise(
             let(same, lambda bits: next_state(state, bits))
         )
 
     return F.aggregate(
-        F.sequence(F.lit(0), F.size(columns) - 1),
+        F.sequence(F.lit(0), n_columns - 1),
         _state(_bits(band ^ above_table), _bits(above_table), F.abs(surplus)),
         step,
         lambda state: F.when(state.distance <= max_edits, state.distance),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows
-from leasecast.llm.edit_distance import banded_edit_distance
+from leasecast.llm.edit_distance import banded_edit_distance, code_points, points_at
 from leasecast.llm.expressions import let
 from leasecast.llm.tables import Store
 
@@ -152,16 +152,14 @@ def _members(entries: DataFrame, matches: DataFrame, max_edits: int) -> DataFram
 def _signature(gram_chars: int) -> Column:
     """The parities of the counts of a rest's n-grams, hashed into 64 bits."""
 
-    def parities(characters: Column) -> Column:
-        hashes = F.transform(
-            characters, lambda _, i: F.hash(*(F.get(characters, i + k) for k in range(gram_chars)))
-        )
-        zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-        return F.aggregate(
-            hashes, zero, lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h))
-        )
+    def parities(points: Column) -> Column:
+        def flip(bits: Column, position: Column) -> Column:
+            gram = F.hash(points_at(points, position, gram_chars))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), gram))
+
+        return F.aggregate(F.sequence(F.lit(0), F.length("rest")), F.lit(0).cast("bigint"), flip)
 
-    return F.when(~F.col("crowded"), let(F.split("rest", ""), parities))
+    return F.when(~F.col("crowded"), let(code_points(F.col("rest")), parities))
 
 
 def _without_common_ends(crowds: DataFrame, store: Store) -> DataFrame:
