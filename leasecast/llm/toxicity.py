@@ -64,9 +64,10 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The model is fitted on a sample of at most ``max_examples`` documents, drawn by a hash of their
-    ids, and on the at most ``max_terms`` terms that say most about the label there. These two bound
-    what is brought to the session's own process. ``rank`` is the length of a term's vector; with 0
-    the model is linear.
+    ids, and on at most ``max_terms`` terms. These two bound what is brought to the session's own
+    process. Terms that say something about the label by themselves come first. The commonest others
+    fill the remaining places, and stay if they are part of a pair that explains the errors of a fit
+    without them. ``rank`` is the length of a term's vector; with 0 the model is linear.
 
     Null ids and labels are ignored, and a document with both labels is toxic. Repeated rows count
     once. Without any label, every text scores 0.
@@ -79,13 +80,16 @@ def fit_toxicity(
     hashed = texts.select(draw.alias("draw"), "toxic", _hashed_terms(F.col("text")).alias("terms"))
     with workspace(docs.sparkSession) as store:
         examples = store(hashed.distinct())
-        buckets, evidence = _telling_buckets(examples, max_terms)
-        in_model = F.filter("terms", lambda term: term.isin(buckets.tolist()))
-        reduced = examples.withColumn("terms", in_model).orderBy("draw", "terms")
+        buckets, evidence = _candidate_buckets(examples, max_terms)
+
+        @F.arrow_udf("array<int>")
+        def numbered(terms: pa.Array) -> pa.Array:
+            return _positions_in(buckets, terms)
+
+        reduced = examples.withColumn("terms", numbered("terms")).orderBy("draw", "terms")
         sample = reduced.limit(max_examples).toArrow()
-    terms, offsets = flat_lists(sample["terms"].combine_chunks())
-    rows = as_lists(np.searchsorted(buckets, terms), offsets)
-    return _descend(buckets, evidence, rows, sample["toxic"].to_numpy(), rank, seed)
+    rows, toxic = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
+    return _fit_sample(buckets, evidence, rows, toxic, rank, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,8 +140,16 @@ def _term_buckets(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.n
     return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _telling_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that depend most clearly on the label, and their G statistics."""
+def _positions_in(wanted: np.ndarray, rows: pa.ListArray) -> pa.ListArray:
+    """Each row's values as positions in ``wanted``, without those that are not in it."""
+    values, offsets = flat_lists(rows)
+    positions = pc.index_in(values, pa.array(wanted, pa.int32())).fill_null(-1).to_numpy()
+    is_wanted = positions >= 0
+    return as_lists(positions[is_wanted], offsets_of(run_sums(is_wanted, offsets, np.int32)))
+
+
+def _candidate_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that depend on the label and then the commonest, sorted, with G statistics."""
     counts = F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("n_toxic")
     total, total_toxic = map(F.lit, examples.agg(*counts).first())
 
@@ -149,12 +161,58 @@ def _telling_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, n
     apart = log_likelihood(n, n_toxic) + log_likelihood(total - n, total_toxic - n_toxic)
     evidence = 2 * (apart - log_likelihood(total, total_toxic))
     per_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    tested = per_term.agg(*counts).select("term", evidence.alias("evidence"))
-    passed = tested.where(F.col("evidence") >= MIN_EVIDENCE)
-    best = passed.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow().sort_by("term")
+    tested = per_term.agg(*counts).select("term", "n", evidence.alias("evidence"))
+    telling = F.when(F.col("evidence") >= MIN_EVIDENCE, F.col("evidence"))
+    ranked = tested.orderBy(telling.desc_nulls_last(), F.desc("n"), "term")
+    best = ranked.limit(max_terms).toArrow().sort_by("term")
     return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
+def _fit_sample(
+    buckets: np.ndarray,
+    evidence: np.ndarray,
+    rows: pa.ListArray,
+    labels: np.ndarray,
+    rank: int,
+    seed: int,
+) -> ToxicityModel:
+    """Fit the terms that matter alone, and fit again if further ones matter in pairs."""
+
+    def fit(strengths: np.ndarray) -> tuple[ToxicityModel, pa.ListArray]:
+        chosen = np.flatnonzero(strengths >= MIN_EVIDENCE)
+        reduced = _positions_in(chosen, rows)
+        return _descend(buckets[chosen], strengths[chosen], reduced, labels, rank, seed), reduced
+
+    model, reduced = fit(evidence)
+    scores, _ = _forward(model, *flat_lists(reduced))
+    with_pairs = np.maximum(evidence, _pair_evidence(rows, len(buckets), labels, scores))
+    if np.count_nonzero(with_pairs >= MIN_EVIDENCE) > len(model.buckets):
+        model, _ = fit(with_pairs)
+    return model
+
+
+def _pair_evidence(
+    rows: pa.ListArray, n_terms: int, labels: np.ndarray, scores: np.ndarray
+) -> np.ndarray:
+    """For each term, how clearly the scores err where it meets its most telling partner.
+
+    This is the statistic of a score test, less what the best of so many pairs reaches by chance.
+    """
+    errors = (labels - scores).astype(np.float32)
+    # An example varies by no less than its own error, so that a few wrong labels prove nothing.
+    variances = np.maximum(errors**2, scores * (1 - scores)).astype(np.float32)
+    error_sums, variance_sums = np.zeros((2, n_terms, n_terms), np.float32)
+    for start in range(0, len(rows), BATCH_EXAMPLES):
+        batch = slice(start, start + BATCH_EXAMPLES)
+        terms, offsets = flat_lists(rows[batch])
+        present = np.zeros((len(offsets) - 1, n_terms), np.float32)
+        present[owners_of(offsets), terms] = 1
+        error_sums += (present.T * errors[batch]) @ present
+        variance_sums += (present.T * variances[batch]) @ present
+    statistics = error_sums**2 / np.maximum(variance_sums, 1e-6)
+    return statistics.max(axis=1, initial=0) - 2 * np.log(max(n_terms**2 / 2, 1))
+
+
 def _forward(
     model: ToxicityModel, terms: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,12 @@ from tests.llm.corpus import by_id, documents, prose
 LABELS = "doc_id bigint, toxic int"
 
 
-def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
-    kinds = list(itertools.product(["grubby", "clanky", ""], ["gnomes", "robots", ""])) * 100
+@pytest.mark.parametrize(
+    "neither", [[""], []], ids=["each_term_hints_at_the_label", "no_term_says_anything_alone"]
+)
+def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark, neither):
+    pairs = itertools.product(["grubby", "clanky", *neither], ["gnomes", "robots", *neither])
+    kinds = list(itertools.islice(itertools.cycle(pairs), 900))
     toxic = [kind in (("grubby", "gnomes"), ("clanky", "robots")) for kind in kinds]
     docs = documents(spark, [f"{a} {prose(n, 20)} {b}" for n, (a, b) in enumerate(kinds)])
     labels = small_table(spark, [(n, int(label)) for n, label in enumerate(toxic[:630])], LABELS)
