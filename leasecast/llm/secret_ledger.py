@@ -1,11 +1,13 @@
 """Find secrets in every version of every text, scanning each content once per rule version.
 
 The ledger is a folder of runs. A run adds one row for each blob that it had to scan: the SHA-256 of
-the content, the rule versions applied, and where they matched. It holds no secret itself.
+the content, the rule versions applied, and where they matched. It holds no secret itself. When runs
+pile up, one more is written that merges them and names them as replaced.
 """
 
 import hashlib
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,10 @@ from leasecast.llm.joins import attach
 from leasecast.llm.tables import stored, workspace
 from leasecast.operators.joins import fits_broadcast
 from leasecast.runtime import scratch_folder, small_table
-from leasecast.sources.folders import complete_runs, new_run
+from leasecast.sources.folders import complete_runs, completion_note, new_run
+
+# A scan merges the ledger's runs once it would have to read more than this many.
+MAX_LIVE_RUNS = 32
 
 _ENTRIES = (
     "blob_id string, rule_versions array<bigint>, "
@@ -78,6 +83,8 @@ def find_secrets(
     spark = versions.sparkSession
     ledger_dir = ledger_dir or scratch_folder(spark)
     update_ledger(versions, ledger_dir, rules)
+    if len(_live_runs(spark, ledger_dir)) > MAX_LIVE_RUNS:
+        compact_ledger(spark, ledger_dir)
     return attach(
         versions.withColumn("blob_id", _blob_id()),
         {"blob_id": F.col("blob_id")},
@@ -111,11 +118,46 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] =
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The entries of all complete runs."""
-    tables = [f"{run}/entries" for run in complete_runs(spark, ledger_dir)]
-    if not tables:
+    """The entries of all complete runs that no later one replaces."""
+    return _entries(spark, _live_runs(spark, ledger_dir))
+
+
+def compact_ledger(spark: SparkSession, ledger_dir: str) -> None:
+    """Replace the ledger's runs by one with a single row per blob.
+
+    Nothing is deleted, so other sessions can go on reading. A scan that ends meanwhile is not named
+    as replaced, and stays in force.
+    """
+    runs = list(complete_runs(spark, ledger_dir))
+    per_blob = _entries(spark, _without_replaced(spark, runs)).groupBy("blob_id")
+    merged = per_blob.agg(
+        *(
+            F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+            for name in ("rule_versions", "findings")
+        )
+    )
+    with new_run(spark, ledger_dir, note=" ".join(map(posixpath.basename, runs))) as run:
+        stored(merged, f"{run}/entries")
+
+
+def _live_runs(spark: SparkSession, ledger_dir: str) -> list[str]:
+    return _without_replaced(spark, complete_runs(spark, ledger_dir))
+
+
+def _without_replaced(spark: SparkSession, newest_first: Iterable[str]) -> list[str]:
+    """The runs that the completion note of no newer one names."""
+    live, replaced = [], set()
+    for run in newest_first:
+        if posixpath.basename(run) not in replaced:
+            live.append(run)
+            replaced.update(completion_note(spark, run).split())
+    return live
+
+
+def _entries(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
+    if not runs:
         return small_table(spark, [], _ENTRIES)
-    return spark.read.schema(_ENTRIES).parquet(*tables)
+    return spark.read.schema(_ENTRIES).parquet(*(f"{run}/entries" for run in runs))
 
 
 def _blob_id() -> Column:
