@@ -2,8 +2,11 @@
 
 There are about as many n-grams as words, too many for a row each. Texts are therefore grouped into
 blocks, and hashes into buckets. A block sends each bucket one packed row of its distinct hashes
-with their counts, and the bucket answers with the totals of those that occur more than once. A hot
-n-gram thus costs one entry per block.
+with their counts, and the bucket answers with the totals of those that occur more than once.
+
+With millions of buckets a packet would hold a single hash, and a hot n-gram's bucket would hear
+from every block. Beyond ``FAN_OUT`` buckets, packets therefore pass through relays, each of which
+merges what some blocks ask of some buckets. The counts are the same either way.
 
 Within its bucket a hash is known by 32 bits. About one in a thousand shares them with another, so
 a count can be too high. It is never too low, and it is the same for every text that asks.
@@ -25,9 +28,12 @@ from leasecast.llm.batches import as_binaries, flat_bytes, offsets_of, slices, s
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 2
 
+# The most packets that a block or relay sends. One layer of relays serves from 64 GB to 512 TB.
+FAN_OUT = 8192
+
 Counter = Callable[[np.ndarray], np.ndarray]
 
-_PACKETS = "block int, bucket int, fingerprints binary, counts binary"
+_PACKETS = "sender int, receiver int, keys binary, counts binary"
 _SLICE_BYTES = 1 << 19
 _HALF = np.uint64(32)
 _MAX_UINT32 = np.uint64(2**32 - 1)
@@ -52,14 +58,22 @@ def map_with_counts(
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(2 * cores, math.ceil((total_bytes or 0) / BLOCK_BYTES))
     n_buckets = math.ceil(n_blocks / BLOCKS_PER_BUCKET)
+    span = 1
+    while span * FAN_OUT < n_buckets:
+        span *= FAN_OUT
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def ask(block: pa.Table) -> pa.Table:
         hashes = np.concatenate([hashes_of(rows["text"]) for rows in _batches(block)])
-        return _questions(block["block"][0].as_py(), _keys(hashes, n_buckets))
+        keys, counts = np.unique(_keys(hashes, n_buckets), return_counts=True)
+        return _questions(block["block"][0].as_py(), keys, counts, span)
 
     def read_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
-        count = _counter(answers, n_buckets)
+        total_of = _lookup(answers, span)
+
+        def count(hashes: np.ndarray) -> np.ndarray:
+            return total_of(_keys(hashes, n_buckets))
+
         finished = [finish(rows, count).cast(arrow_schema) for rows in _batches(block)]
         return pa.Table.from_batches(finished, arrow_schema)
 
@@ -67,9 +81,30 @@ def map_with_counts(
         block = F.pmod(F.xxhash64(*key), F.lit(n_blocks)).cast("int")
         return texts.withColumn("block", block).groupBy("block")
 
-    questions = blocks().applyInArrow(ask, _PACKETS)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, _PACKETS)
-    return blocks().cogroup(answers.groupBy("block")).applyInArrow(read_answers, schema)
+    answers = _answered(blocks().applyInArrow(ask, _PACKETS), span)
+    return blocks().cogroup(answers.groupBy("sender")).applyInArrow(read_answers, schema)
+
+
+def _answered(questions: DataFrame, span: int) -> DataFrame:
+    """The answers to packets whose receivers each stand for ``span`` buckets."""
+    if span == 1:
+        return questions.groupBy("receiver").applyInArrow(_add_up, _PACKETS)
+    next_span = span // FAN_OUT
+
+    def pass_on(packets: pa.Table) -> pa.Table:
+        keys, places = np.unique(_unpack_keys(packets, span), return_inverse=True)
+        counts = np.minimum(np.bincount(places, _unpack(packets["counts"])[0]), _MAX_UINT32)
+        return _questions(packets["receiver"][0].as_py(), keys, counts, next_span)
+
+    def pass_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = _unpack_keys(packets, span)
+        return _answers(packets, keys, _lookup(answers, next_span)(keys))
+
+    def relays():
+        return questions.withColumn("relay", F.col("receiver")).groupBy("relay")
+
+    answers = _answered(relays().applyInArrow(pass_on, _PACKETS), next_span)
+    return relays().cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _PACKETS)
 
 
 def _batches(block: pa.Table) -> Iterable[pa.RecordBatch]:
@@ -89,25 +124,36 @@ def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), offsets // 4
 
 
-def _questions(block_no: int, keys: np.ndarray) -> pa.Table:
-    """One block's packet for each bucket that it has keys of."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    buckets = (distinct >> _HALF).astype(np.int32)
-    firsts = np.flatnonzero(starts_run(buckets))
-    offsets = np.append(firsts, len(distinct))
+def _unpack_keys(packets: pa.Table, span: int) -> np.ndarray:
+    """The keys of some packets, end to end. Those for a single bucket leave its number out."""
+    if span > 1:
+        return flat_bytes(packets["keys"].combine_chunks())[0].view(np.uint64)
+    fingerprints, offsets = _unpack(packets["keys"])
+    buckets = np.repeat(packets["receiver"].to_numpy().astype(np.uint64), np.diff(offsets))
+    return buckets << _HALF | fingerprints
+
+
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """One sender's sorted keys, as a packet for each run of ``span`` buckets.
+
+    A run has as many receivers as buckets, and they share the senders out among them.
+    """
+    runs = (keys >> _HALF).astype(np.int32) // span
+    firsts = np.flatnonzero(starts_run(runs))
+    offsets = np.append(firsts, len(keys))
     return pa.table(
         {
-            "block": np.full(len(firsts), block_no, np.int32),
-            "bucket": buckets[firsts],
-            "fingerprints": as_binaries(distinct.astype(np.uint32), offsets),
+            "sender": np.full(len(firsts), sender, np.int32),
+            "receiver": runs[firsts] * span + sender % span,
+            "keys": as_binaries(keys if span > 1 else keys.astype(np.uint32), offsets),
             "counts": as_binaries(counts.astype(np.uint32), offsets),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """One bucket's packets, cut down to the repeated fingerprints and holding their totals."""
-    fingerprints, offsets = _unpack(questions["fingerprints"])
+def _add_up(questions: pa.Table) -> pa.Table:
+    """One bucket's answers."""
+    fingerprints, _ = _unpack(questions["keys"])
     counts, _ = _unpack(questions["counts"])
     # Sorting plain numbers that carry their position is several times faster than an argsort.
     positions = np.arange(len(counts), dtype=np.uint64)
@@ -116,21 +162,24 @@ def _answers(questions: pa.Table) -> pa.Table:
     sums = np.minimum(np.add.reduceat(counts[order], firsts, dtype=np.uint64), _MAX_UINT32)
     totals = np.empty_like(counts)
     totals[order] = np.repeat(sums.astype(np.uint32), np.diff(firsts, append=len(order)))
-    repeated = totals > 1
-    offsets = offsets_of(repeated)[offsets]
-    answers = questions.select(["block", "bucket"])
-    answers = answers.append_column("fingerprints", as_binaries(fingerprints[repeated], offsets))
-    answers = answers.append_column("counts", as_binaries(totals[repeated], offsets))
-    return answers.filter(np.diff(offsets) > 0)
+    return _answers(questions, fingerprints, totals)
 
 
-def _counter(answers: pa.Table, n_buckets: int) -> Counter:
-    fingerprints, offsets = _unpack(answers["fingerprints"])
-    buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-    repeated = pa.array(buckets << _HALF | fingerprints)
+def _answers(questions: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Some packets, cut down to the repeated ones of their keys and holding their totals."""
+    repeated = totals > 1
+    offsets = offsets_of(repeated)[_unpack(questions["counts"])[1]]
+    answers = {
+        "sender": questions["sender"],
+        "receiver": questions["receiver"],
+        "keys": as_binaries(keys[repeated], offsets),
+        "counts": as_binaries(totals[repeated].astype(np.uint32), offsets),
+    }
+    return pa.table(answers).filter(np.diff(offsets) > 0)
+
+
+def _lookup(answers: pa.Table, span: int) -> Counter:
+    """The totals of keys, from the answers to them. A key that has no answer occurs once."""
+    repeated = pa.array(_unpack_keys(answers, span))
     totals = np.append(_unpack(answers["counts"])[0], 1)
-
-    def count(hashes: np.ndarray) -> np.ndarray:
-        return totals[pc.index_in(_keys(hashes, n_buckets), repeated).fill_null(-1).to_numpy()]
-
-    return count
+    return lambda keys: totals[pc.index_in(keys, repeated).fill_null(-1).to_numpy()]

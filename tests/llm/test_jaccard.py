@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leasecast.llm import jaccard, tables
+from leasecast.llm import corpus_counts, jaccard, tables
 from leasecast.llm.batches import hash_strings
 from leasecast.llm.components import connected_components
 from leasecast.llm.corpus_counts import map_with_counts
@@ -42,6 +42,14 @@ def test_groups_equal_comparing_all_pairs(spark, shingle_words, min_percent):
     assert by_id(grouped, *RESULTS) == plain.group_rows(texts, shingle_words, min_percent)
 
 
+def test_counting_through_relays_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 4)
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 1000)
+    texts = [*drifting_copies(2, 20), None, "", "alone"]
+    grouped = group_near_duplicates(documents(spark, texts))
+    assert by_id(grouped, *RESULTS) == plain.group_rows(texts)
+
+
 def test_further_rounds_of_leaders_lose_no_link(spark, monkeypatch):
     strays = iter([99, 99, 0])
     monkeypatch.setattr(jaccard, "_strays_per_posting", lambda _: next(strays))
@@ -84,7 +92,10 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert roots == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)]
 
 
-def test_every_text_learns_the_corpus_count_of_its_hash(spark):
+@pytest.mark.parametrize("fan_out", [corpus_counts.FAN_OUT, 7, 3])
+def test_every_text_learns_the_corpus_count_of_its_hash(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", fan_out)
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 200)
     texts = [str(int(n**0.5) if n % 3 else -n) for n in range(2000)] + ["hot"] * 1000
 
     def finish(rows, count):
