@@ -5,7 +5,8 @@ at least as long probe the index with those substrings that could be that segmen
 lengths (Pass-Join; Li, Deng, Wang and Feng, 2011). The lines that meet under one key form a cell.
 
 Templates put any number of lines into one cell. Such a crowd is never compared pairwise: what its
-lines have in common is cut out, and the rests are partitioned again, until all cells are small.
+lines have in common is cut out, and the rests are partitioned again, until a cell is small or its
+lines differ in so few places that all are near the first of them.
 """
 
 from functools import reduce
@@ -31,8 +32,9 @@ def near_repeats(
     """
     rounds = _partition(lines, max_edits, max_cell_lines, store)
     texts = store(rounds[0].select("place", "line").distinct())
-    settled = (members.where("NOT crowded").drop("line", "rest") for members in rounds)
-    candidates = _candidates(reduce(DataFrame.unionByName, settled), max_edits)
+    settled = (members.where("NOT crowded").drop("line") for members in rounds)
+    probes, index = _sides(reduce(DataFrame.unionByName, settled), max_edits, store)
+    candidates = _candidates(probes, index, max_edits)
 
     # One earlier partner is enough, so the others are verified only if the likeliest one fails.
     likeliest = F.min(F.struct("unlikeness", "earlier")).earlier.alias("earlier")
@@ -145,7 +147,7 @@ def _members(entries: DataFrame, matches: DataFrame, max_edits: int) -> DataFram
         .withColumns({"chars": F.length("rest"), **of_step})
         .withColumns({"rest": rest, "crowded": F.col("too_large") & divisible})
         .withColumns({"letters": _signature(1), "pairs": _signature(2)})
-        .drop("entry", "step", "too_large", *of_step)
+        .drop("entry", "step", *of_step)
     )
 
 
@@ -186,15 +188,40 @@ def _without_common_ends(crowds: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, max_edits: int) -> DataFrame:
+def _sides(members: DataFrame, max_edits: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The members that probe and those that are probed, with the cells still too large split up.
+
+    The indexed lines of such a cell differ in at most ``max_edits`` places, as with short names in
+    a large alphabet, so each needs to meet only the first. A line whose rest is longer than that
+    needs to meet only those whose rest has one of its characters.
+    """
+    large, is_indexed = members.where("too_large"), F.col("indexed")
+    if large.isEmpty():
+        return members, members.where(is_indexed)
+    firsts = store(large.where(is_indexed).groupBy("cell").agg(F.min("place").alias("first")))
+
+    def split_into(parts: Column) -> DataFrame:
+        split = large.join(firsts, "cell").withColumn("part", F.explode(parts))
+        split = split.withColumn("cell", F.xxhash64("cell", "part")).drop("first", "part")
+        return members.where("NOT too_large").unionByName(split)
+
+    first, everyone = F.lit(["first"]), F.lit(["everyone"])
+    characters = F.array_distinct(F.regexp_extract_all("rest", F.lit("(?s)."), 0))
+    sought = F.when(is_indexed, first).when(F.length("rest") > max_edits, characters)
+    roles = F.when(F.col("place") == F.col("first"), F.concat(first, everyone)).otherwise(everyone)
+    index = split_into(F.concat(roles, characters)).where(is_indexed)
+    return split_into(sought.otherwise(everyone)), index
+
+
+def _candidates(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
     """The later and the earlier place of cell mates whose signatures are close enough.
 
     A substitution changes the counts of two letters and four pairs, any other edit one fewer each.
     """
     probe, other = F.col("probe"), F.col("other")
     member = F.struct("place", "chars", "letters", "pairs")
-    probes = members.select("cell", member.alias("probe"))
-    index = members.where("indexed").select("cell", member.alias("other"))
+    probes = probes.select("cell", member.alias("probe"))
+    index = index.select("cell", member.alias("other"))
     surplus = probe.chars - other.chars
     letters = F.bit_count(probe.letters.bitwiseXOR(other.letters)) + surplus
     pairs = F.bit_count(probe.pairs.bitwiseXOR(other.pairs)) + surplus

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from leasecast.llm import edit_join
 from leasecast.llm.edit_distance import banded_edit_distance
 from leasecast.llm.line_dedup import remove_repeated_lines
 from leasecast.runtime import small_table
@@ -64,6 +65,24 @@ def test_a_template_is_partitioned_instead_of_paired(spark):
     assert records["shuffled"] < len(fields) ** 2 / 4
 
 
+def test_short_names_in_a_large_alphabet_are_not_paired(spark, monkeypatch):
+    find_candidates, counts = edit_join._candidates, []
+
+    def count_candidates(*args):
+        candidates = find_candidates(*args)
+        counts.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(edit_join, "_candidates", count_candidates)
+    # The names are made up for the test.
+    draw, alphabet = random.Random(1), [chr(0x4E00 + n) for n in range(400)]
+    names = ["".join(draw.choices(alphabet, k=draw.choice([2, 2, 2, 3, 4]))) for _ in range(1000)]
+    texts = [f"This page was last changed by {name} some days ago." for name in [*names, "x", ""]]
+    cleaned = remove_repeated_lines(documents(spark, texts), max_cell_lines=50)
+    assert by_id(cleaned, *RESULTS) == plain.line_rows(texts)
+    assert counts[0] < 30 * len(texts)
+
+
 def test_a_worked_example(spark):
     first = "The quick brown fox jumps over the dog"
     second, third = first.replace("dog", "cat"), first.replace("dog", "cog")
