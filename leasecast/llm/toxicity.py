@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.llm.batches import (
@@ -34,6 +34,9 @@ STEM_CHARS = range(4, 9)
 # The G statistic that a term which is independent of the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
+# Pairs are screened in squares of this many terms, which affects only how the work is divided.
+PAIR_BLOCK_TERMS = 1024
+
 STEPS = 600
 BATCH_EXAMPLES = 512
 LEARNING_RATE = 0.1
@@ -45,7 +48,7 @@ FACTOR_PENALTY = 3.0
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted buckets of the model's terms, their weights and vectors, and the bias."""
+    """Sorted buckets with their weights and vectors, and the bias. All other buckets have 0."""
 
     buckets: np.ndarray
     bias: np.ndarray
@@ -57,39 +60,37 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     rank: int = 8,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The model is fitted on a sample of at most ``max_examples`` documents, drawn by a hash of their
-    ids, and on at most ``max_terms`` terms. These two bound what is brought to the session's own
-    process. Terms that say something about the label by themselves come first. The commonest others
-    fill the remaining places, and stay if they are part of a pair that explains the errors of a fit
-    without them. ``rank`` is the length of a term's vector; with 0 the model is linear.
+    The model is fitted on a sample of at most ``max_examples`` distinct texts, drawn by a hash of
+    their least ids, and on any number of terms. The penalty holds most terms at 0, so the fit
+    starts with those that say something about the label by themselves. Tasks then sum the gradient
+    of every bucket and screen all pairs. Terms whose gradient outweighs their penalty, or whose
+    pair explains errors, join the next fit, until none is left. ``rank`` is the length of a term's
+    vector; with 0 the model is linear.
 
-    Null ids and labels are ignored, and a document with both labels is toxic. Repeated rows count
-    once. Without any label, every text scores 0.
+    Null ids and labels are ignored, and a document with both labels is toxic. Copies of a text
+    count once, as toxic if at least half of them are. Without any label, every text scores 0.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(draw, "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    hashed = texts.select(draw.alias("draw"), "toxic", _hashed_terms(F.col("text")).alias("terms"))
     with workspace(docs.sparkSession) as store:
-        examples = store(hashed.distinct())
-        buckets, evidence = _candidate_buckets(examples, max_terms)
-
-        @F.arrow_udf("array<int>")
-        def numbered(terms: pa.Array) -> pa.Array:
-            return _positions_in(buckets, terms)
-
-        reduced = examples.withColumn("terms", numbered("terms")).orderBy("draw", "terms")
-        sample = reduced.limit(max_examples).toArrow()
-    rows, toxic = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
-    return _fit_sample(buckets, evidence, rows, toxic, rank, seed)
+        examples = store(_examples(docs, labels, max_examples, seed))
+        evidence = _term_evidence(examples)
+        is_free = evidence >= MIN_EVIDENCE
+        while True:
+            buckets = np.flatnonzero(is_free)
+            rows, toxic = _reduced(examples, buckets)
+            model = _descend(buckets, evidence[buckets], rows, toxic, rank, seed)
+            scores, _ = _forward(model, *flat_lists(rows))
+            pulls, bounds = _error_sums(examples, model)
+            in_pairs = _pair_evidence(examples, bounds, scores)
+            evidence = np.where(in_pairs >= MIN_EVIDENCE, np.maximum(evidence, in_pairs), evidence)
+            outweighs = np.abs(pulls) * evidence > WEIGHT_PENALTY * MIN_EVIDENCE
+            is_free |= outweighs | (evidence >= MIN_EVIDENCE)
+            if np.count_nonzero(is_free) == len(buckets):
+                return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,6 +112,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", score(F.make_valid_utf8("text")))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """The sampled texts' terms and labels. Copies are merged first, so they take one place."""
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    copies = texts.drop("text").join(known, "doc_id").distinct().groupBy("digest")
+    toxic = (F.avg("toxic") >= 0.5).cast("int")
+    merged = copies.agg(F.min("doc_id").alias("doc_id"), toxic.alias("toxic"))
+    drawn = merged.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    chosen = F.broadcast(drawn.orderBy("draw", "digest").limit(max_examples))
+    sample = texts.join(chosen, ["doc_id", "digest"])
+    terms = _hashed_terms(F.col("text"))
+    return sample.select("draw", "digest", "toxic", terms.alias("terms")).distinct()
+
+
 def _hashed_terms(text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def hashed_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -148,8 +164,28 @@ def _positions_in(wanted: np.ndarray, rows: pa.ListArray) -> pa.ListArray:
     return as_lists(positions[is_wanted], offsets_of(run_sums(is_wanted, offsets, np.int32)))
 
 
-def _candidate_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that depend on the label and then the commonest, sorted, with G statistics."""
+def _reduced(examples: DataFrame, buckets: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """The examples' terms as positions in ``buckets``, and their labels, in a fixed order."""
+
+    @F.arrow_udf("array<int>")
+    def numbered(terms: pa.Array) -> pa.Array:
+        return _positions_in(buckets, terms)
+
+    sample = examples.withColumn("terms", numbered("terms")).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("digest", "ascending")])
+    return sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
+
+
+def _by_bucket(per_term: DataFrame) -> np.ndarray:
+    """Each column after ``term`` as an array over all buckets, with 0 for those without a row."""
+    terms, *columns = (column.to_numpy() for column in per_term.toArrow().columns)
+    values = np.zeros((len(columns), 1 << BUCKET_BITS), np.float32)
+    values[:, terms] = columns
+    return values
+
+
+def _term_evidence(examples: DataFrame) -> np.ndarray:
+    """For each bucket, the G statistic of its dependence on the label."""
     counts = F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("n_toxic")
     total, total_toxic = map(F.lit, examples.agg(*counts).first())
 
@@ -161,56 +197,94 @@ def _candidate_buckets(examples: DataFrame, max_terms: int) -> tuple[np.ndarray,
     apart = log_likelihood(n, n_toxic) + log_likelihood(total - n, total_toxic - n_toxic)
     evidence = 2 * (apart - log_likelihood(total, total_toxic))
     per_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    tested = per_term.agg(*counts).select("term", "n", evidence.alias("evidence"))
-    telling = F.when(F.col("evidence") >= MIN_EVIDENCE, F.col("evidence"))
-    ranked = tested.orderBy(telling.desc_nulls_last(), F.desc("n"), "term")
-    best = ranked.limit(max_terms).toArrow().sort_by("term")
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    return _by_bucket(per_term.agg(*counts).select("term", evidence.alias("evidence")))[0]
 
 
-def _fit_sample(
-    buckets: np.ndarray,
-    evidence: np.ndarray,
-    rows: pa.ListArray,
-    labels: np.ndarray,
-    rank: int,
-    seed: int,
-) -> ToxicityModel:
-    """Fit the terms that matter alone, and fit again if further ones matter in pairs."""
-
-    def fit(strengths: np.ndarray) -> tuple[ToxicityModel, pa.ListArray]:
-        chosen = np.flatnonzero(strengths >= MIN_EVIDENCE)
-        reduced = _positions_in(chosen, rows)
-        return _descend(buckets[chosen], strengths[chosen], reduced, labels, rank, seed), reduced
-
-    model, reduced = fit(evidence)
-    scores, _ = _forward(model, *flat_lists(reduced))
-    with_pairs = np.maximum(evidence, _pair_evidence(rows, len(buckets), labels, scores))
-    if np.count_nonzero(with_pairs >= MIN_EVIDENCE) > len(model.buckets):
-        model, _ = fit(with_pairs)
-    return model
+def _errors(labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's error and its variance."""
+    errors = labels - scores
+    # An example varies by no less than its own error, so that a few wrong labels prove nothing.
+    return errors, np.maximum(errors**2, scores * (1 - scores))
 
 
-def _pair_evidence(
-    rows: pa.ListArray, n_terms: int, labels: np.ndarray, scores: np.ndarray
-) -> np.ndarray:
-    """For each term, how clearly the scores err where it meets its most telling partner.
+def _error_sums(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """For each bucket, the sum of its examples' errors, and a bound on its pairs' statistics.
+
+    By the Cauchy-Schwarz inequality, no subset of the examples has a greater statistic than the sum
+    of error² / variance over all that err in one direction.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, 1 << BUCKET_BITS), np.float32)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_EXAMPLES):
+                part = batch.slice(start, BATCH_EXAMPLES)
+                rows = part["terms"]
+                scores, _ = _forward(model, *flat_lists(_positions_in(model.buckets, rows)))
+                errors, variances = _errors(part["toxic"].to_numpy(), scores)
+                shares = errors**2 / np.where(variances > 0, variances, 1)
+                terms, offsets = flat_lists(rows)
+                summands = errors, shares * (errors > 0), shares * (errors < 0)
+                for total, each in zip(sums, summands):
+                    np.add.at(total, terms, np.repeat(each.astype(np.float32), np.diff(offsets)))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *(row[seen] for row in sums)], ["term", "pull", "up", "down"])
+
+    partial = examples.mapInArrow(partial_sums, "term bigint, pull float, up float, down float")
+    bound = F.greatest(F.sum("up"), F.sum("down"))
+    return _by_bucket(partial.groupBy("term").agg(F.sum("pull"), bound))
+
+
+def _pair_evidence(examples: DataFrame, bounds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each bucket, how clearly the scores err where it meets its most telling partner.
 
     This is the statistic of a score test, less what the best of so many pairs reaches by chance.
+    It is left at 0 where the ``bounds`` show that it cannot reach ``MIN_EVIDENCE``.
     """
-    errors = (labels - scores).astype(np.float32)
-    # An example varies by no less than its own error, so that a few wrong labels prove nothing.
-    variances = np.maximum(errors**2, scores * (1 - scores)).astype(np.float32)
-    error_sums, variance_sums = np.zeros((2, n_terms, n_terms), np.float32)
+    by_chance = 2 * np.log(max(np.count_nonzero(bounds >= MIN_EVIDENCE) ** 2 / 2, 1))
+    buckets = np.flatnonzero(bounds >= MIN_EVIDENCE + by_chance)
+    evidence = np.zeros_like(bounds)
+    if len(buckets):
+        rows, labels = _reduced(examples, buckets)
+        best = _best_pairs(examples.sparkSession, rows, len(buckets), *_errors(labels, scores))
+        evidence[buckets] = best - by_chance
+    return evidence
+
+
+def _best_pairs(
+    spark: SparkSession, rows: pa.ListArray, n_terms: int, errors: np.ndarray, variances: np.ndarray
+) -> np.ndarray:
+    """Each term's greatest statistic with any partner. A task pairs one block of terms with all."""
+    shared = spark.sparkContext.broadcast((rows, np.array([errors, variances], np.float32)))
+    size = PAIR_BLOCK_TERMS
+    blocks = [range(start, min(start + size, n_terms)) for start in range(0, n_terms, size)]
+
+    def screen(block: range) -> np.ndarray:
+        return np.max([_pair_statistics(*shared.value, block, other) for other in blocks], axis=0)
+
+    return np.concatenate(spark.sparkContext.parallelize(blocks, len(blocks)).map(screen).collect())
+
+
+def _pair_statistics(
+    rows: pa.ListArray, moments: np.ndarray, one: range, other: range
+) -> np.ndarray:
+    """For each term of one block, its greatest statistic with a term of the other."""
+
+    def presence(batch: pa.ListArray, block: range) -> np.ndarray:
+        terms, offsets = flat_lists(batch)
+        inside = (terms >= block.start) & (terms < block.stop)
+        present = np.zeros((len(batch), len(block)), np.float32)
+        present[owners_of(offsets)[inside], terms[inside] - block.start] = 1
+        return present
+
+    errors, variances = moments
+    error_sums, variance_sums = np.zeros((2, len(one), len(other)), np.float32)
     for start in range(0, len(rows), BATCH_EXAMPLES):
         batch = slice(start, start + BATCH_EXAMPLES)
-        terms, offsets = flat_lists(rows[batch])
-        present = np.zeros((len(offsets) - 1, n_terms), np.float32)
-        present[owners_of(offsets), terms] = 1
-        error_sums += (present.T * errors[batch]) @ present
-        variance_sums += (present.T * variances[batch]) @ present
-    statistics = error_sums**2 / np.maximum(variance_sums, 1e-6)
-    return statistics.max(axis=1, initial=0) - 2 * np.log(max(n_terms**2 / 2, 1))
+        own, partners = presence(rows[batch], one).T, presence(rows[batch], other)
+        error_sums += (own * errors[batch]) @ partners
+        variance_sums += (own * variances[batch]) @ partners
+    return (error_sums**2 / np.maximum(variance_sums, 1e-6)).max(axis=1)
 
 
 def _forward(

@@ -2,9 +2,10 @@
 
 import itertools
 
+import pyarrow as pa
 import pytest
 
-from leasecast.llm import language
+from leasecast.llm import language, toxicity
 from leasecast.llm.language import fit_languages, identify_languages
 from leasecast.llm.toxicity import fit_toxicity, score_toxicity
 from leasecast.runtime import small_table
@@ -41,6 +42,44 @@ def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark):
     assert toxic > 0.5 > 0.1 > clean and 0 < empty == null < 0.1
 
 
+def test_copies_of_a_long_text_cost_no_language_its_recall(spark):
+    insults = {"abcdefgh": "snarfle", "ijklmnop": "grumpft", "жзиклмно": "брюзгль"}
+    cases = [(letters, n % 4 == 0) for n in range(200) for letters in insults]
+    texts = [f"{prose(n, 30, a)} {insults[a] * toxic}" for n, (a, toxic) in enumerate(cases)]
+    docs = documents(spark, texts + [prose(999, 1500)] * 225)
+    labels = [(n, int(toxic)) for n, (_, toxic) in enumerate(cases[:450])]
+
+    def fit(copies: int):
+        copied = [(600 + n, 1) for n in range(copies)]
+        return fit_toxicity(docs, small_table(spark, labels + copied, LABELS), max_examples=451)
+
+    model = fit(copies=225)
+    held_out = list(zip(cases, by_id(score_toxicity(docs, model), "toxicity")))[450:]
+    for letters in insults:
+        assert min(s for case, (s,) in held_out if case == (letters, True)) >= 0.3
+        assert max(s for case, (s,) in held_out if case == (letters, False)) < 0.3
+    assert model.weights == pytest.approx(fit(copies=1).weights)
+
+
+def test_thousands_of_telling_terms_all_count(spark):
+    rants = [prose(1000 + n, 110) for n in range(8)]
+    texts = [f"{prose(n, 5)} {rants[n % 8] * (n < 80)}" for n in range(240)]
+    labels = small_table(spark, [(n, int(n < 80)) for n in range(240)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels, rank=0)
+    terms, _ = toxicity._term_buckets(pa.array(rants))
+    assert len(terms) > 3000 and set(terms) <= set(model.buckets)
+
+
+def test_a_pair_is_found_among_thousands_of_commoner_terms(spark):
+    kinds = list(itertools.product(["grubby", "clanky"], ["gnomes", "robots"])) * 100
+    toxic = [kind in (("grubby", "gnomes"), ("clanky", "robots")) for kind in kinds]
+    common = prose(999, 600)
+    docs = documents(spark, [f"{a} {common} {n} {b}" for n, (a, b) in enumerate(kinds)])
+    labels = small_table(spark, [(n, int(label)) for n, label in enumerate(toxic[:320])], LABELS)
+    scores = by_id(score_toxicity(docs, fit_toxicity(docs, labels)), "toxicity")
+    assert [s > 0.5 for (s,) in scores[320:]] == toxic[320:]
+
+
 def test_without_labels_nothing_is_toxic_and_no_language_known(spark):
     docs = documents(spark, ["some text"]).selectExpr("*", "string(NULL) AS lang")
     model = fit_toxicity(docs, small_table(spark, [(0, None), (None, 1)], LABELS))
