@@ -24,11 +24,16 @@ MAX_CELL_LINES = 1024
 
 
 def near_repeats(
-    lines: DataFrame, max_edits: int, store: Store, max_cell_lines: int = MAX_CELL_LINES
+    lines: DataFrame,
+    max_edits: int,
+    store: Store,
+    max_cell_lines: int = MAX_CELL_LINES,
+    from_chars: int = 0,
 ) -> DataFrame:
     """The ``place`` of every line that is within ``max_edits`` of a line with a smaller place.
 
     ``lines`` is a stored table of distinct strings ``line``, each with a ``place`` of its own.
+    A pair counts if its longer line has at least ``from_chars`` characters.
     """
     rounds = _partition(lines, max_edits, max_cell_lines, store)
     texts = store(rounds[0].select("place", "line").distinct())
@@ -38,10 +43,11 @@ def near_repeats(
 
     # One earlier partner is enough, so the others are verified only if the likeliest one fails.
     likeliest = F.min(F.struct("unlikeness", "earlier")).earlier.alias("earlier")
-    first_try = store(_verified(candidates.groupBy("place").agg(likeliest), texts, max_edits))
+    best = candidates.groupBy("place").agg(likeliest)
+    first_try = store(_verified(best, texts, max_edits, from_chars))
     failed = first_try.where("NOT is_near").select("place", F.col("earlier").alias("tried"))
     others = candidates.join(failed, "place").where("earlier != tried").select("place", "earlier")
-    verdicts = first_try.unionByName(_verified(others.distinct(), texts, max_edits))
+    verdicts = first_try.unionByName(_verified(others.distinct(), texts, max_edits, from_chars))
     return verdicts.where("is_near").select("place").distinct()
 
 
@@ -237,8 +243,9 @@ def _candidates(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFram
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int, from_chars: int) -> DataFrame:
     """Each pair of places with ``is_near``, judged on the whole lines."""
     both = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
     distance = banded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits)
-    return both.select("place", "earlier", distance.isNotNull().alias("is_near"))
+    is_long = F.greatest(F.length("line"), F.length("earlier_line")) >= from_chars
+    return both.select("place", "earlier", (is_long & distance.isNotNull()).alias("is_near"))

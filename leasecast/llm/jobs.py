@@ -104,7 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the lines that are within two edits of an earlier line."""
+    """Give every document's text without the lines that repeat an earlier one, or nearly do."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_exact_lines", "n_near_lines", "kept_text")
 

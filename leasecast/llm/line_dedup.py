@@ -1,5 +1,7 @@
 """Remove the lines of a corpus that repeat an earlier line, exactly or but for a few edits."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,48 +14,49 @@ from leasecast.llm.tables import stored, workspace
 def remove_repeated_lines(
     docs: DataFrame,
     max_edits: int = 2,
-    min_chars: int = 10,
-    min_near_chars: int = 30,
+    all_edits_chars: int = 30,
     max_cell_lines: int = MAX_CELL_LINES,
 ) -> DataFrame:
     """Add ``kept_text``, ``n_lines``, ``n_exact_lines`` and ``n_near_lines`` to documents.
 
     Lines end at ``\\n`` and are compared without the white space around them, in the order of
     ``document_key`` and then of the text. A line goes as exact if it equals an earlier one, and
-    else as near if it is within ``max_edits`` insertions, deletions and substitutions of an earlier
-    one, whether or not that one stays. Short lines are alike by chance: those under ``min_chars``
-    always stay, and those under ``min_near_chars`` are only compared exactly.
+    else as near if it is within a few insertions, deletions and substitutions of an earlier one,
+    whether or not that one stays. Two lines may differ by ``max_edits`` if the longer one has
+    ``all_edits_chars`` characters. Shorter lines are alike by chance, so they may differ by
+    proportionally fewer, rounded down. Blank lines are layout and stay.
 
     Repeated rows are one document and get one result. A null text has no lines and stays null; an
     empty text is one empty line. ``max_cell_lines`` affects only how the work is divided.
     """
     with workspace(docs.sparkSession) as store:
-        firsts = store(_first_occurrences(docs, min_chars))
-        long_lines = firsts.where(F.col("chars") >= min_near_chars)
-        near = near_repeats(long_lines, max_edits, store, max_cell_lines)
-        marks = firsts.select("place.*", F.lit(False).alias("is_near")).unionByName(
-            near.select("place.*", F.lit(True).alias("is_near"))
-        )
+        firsts = store(_first_occurrences(docs))
+        marks = firsts.select("place.*", F.lit(False).alias("is_near"))
+        lines = firsts
+        for edits in range(max_edits, 0, -1):
+            from_chars = math.ceil(all_edits_chars * edits / max_edits)
+            in_reach = lines.where(F.col("chars") >= from_chars - edits)
+            if not in_reach.isEmpty():
+                near = near_repeats(in_reach, edits, store, max_cell_lines, from_chars)
+                marks = marks.unionByName(near.select("place.*", F.lit(True).alias("is_near")))
+            lines = firsts.where(F.col("chars") < from_chars)
         line_nos = stored(
             marks.groupBy(*DOCUMENT).agg(
                 F.collect_list(F.when(~F.col("is_near"), F.col("line_no"))).alias("firsts"),
-                F.collect_list(F.when(F.col("is_near"), F.col("line_no"))).alias("near"),
+                F.collect_set(F.when(F.col("is_near"), F.col("line_no"))).alias("near"),
             )
         )
 
     def results(found: Column) -> dict[str, Column]:
         first_nos, near_nos = or_empty(found.firsts), or_empty(found.near)
         lines = or_empty(F.split("text", "\n"))
-        short_nos = let(
-            lines,
-            lambda each: F.filter(positions(each), lambda i: _is_short(each[i], min_chars)),
-        )
-        kept_nos = F.sort_array(F.concat(short_nos, F.array_except(first_nos, near_nos)))
+        blank_nos = let(lines, lambda each: F.filter(positions(each), lambda i: _is_blank(each[i])))
+        kept_nos = F.sort_array(F.concat(blank_nos, F.array_except(first_nos, near_nos)))
         kept = let(lines, lambda each: F.transform(kept_nos, lambda i: each[i]))
         return {
             "kept_text": F.when(F.col("text").isNotNull(), F.array_join(kept, "\n")),
             "n_lines": F.size(lines).cast("bigint"),
-            "n_exact_lines": (F.size(lines) - F.size(short_nos) - F.size(first_nos)).cast("bigint"),
+            "n_exact_lines": (F.size(lines) - F.size(blank_nos) - F.size(first_nos)).cast("bigint"),
             "n_near_lines": F.size(near_nos).cast("bigint"),
         }
 
@@ -64,19 +67,17 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r"))
 
 
-def _is_short(line: Column, min_chars: int) -> Column:
-    """Whether a line, trimmed, has fewer than ``min_chars`` characters; only its start is read."""
-    has_two_far_ends = rf"(?s)^\s*+(?=\S).{{{max(min_chars, 1) - 1}}}\s*+\S"
-    return ~line.rlike(has_two_far_ends)
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
 
 
-def _first_occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
+def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Each distinct line with the place where it first stands. Copies collapse within each task."""
     lines = keyed(docs, text=F.col("text")).select(
         *DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     return (
-        lines.where(~_is_short(F.col("line"), min_chars))
+        lines.where(~_is_blank(F.col("line")))
         .groupBy(_trimmed(F.col("line")).alias("line"))
         .agg(F.min(F.struct(*DOCUMENT, "line_no")).alias("place"))
         .withColumn("chars", F.length("line"))

@@ -61,21 +61,25 @@ def within_edits(first: str, second: str, edits: int) -> bool:
     )
 
 
-def line_rows(texts: list[str | None], edits=2, min_chars=10, min_near_chars=30) -> list[tuple]:
+def line_rows(texts: list[str | None], edits=2, all_edits_chars=30) -> list[tuple]:
+    def is_near(one: str, other: str) -> bool:
+        scaled = edits * max(len(one), len(other)) // all_edits_chars
+        return within_edits(one, other, min(edits, scaled))
+
     seen, by_length, rows = set(), {}, []
     for text in texts:
         lines, kept, exact, near = [] if text is None else text.split("\n"), [], 0, 0
         for written in lines:
             line = written.strip(" \t\v\f\r")
-            lengths = range(max(min_near_chars, len(line) - edits), len(line) + edits + 1)
+            lengths = range(len(line) - edits, len(line) + edits + 1)
             earlier = (other for length in lengths for other in by_length.get(length, []))
-            if len(line) < min_chars:
+            if not line:
                 kept.append(written)
                 continue
             if line in seen:
                 exact += 1
                 continue
-            if len(line) >= min_near_chars and any(within_edits(line, o, edits) for o in earlier):
+            if any(is_near(line, other) for other in earlier):
                 near += 1
             else:
                 kept.append(written)

@@ -83,11 +83,36 @@ def test_short_names_in_a_large_alphabet_are_not_paired(spark, monkeypatch):
     assert counts[0] < 30 * len(texts)
 
 
+def test_short_lines_are_compared_with_edits_to_scale(spark):
+    pairs = [
+        ("ok", " ok", (1, 0)),
+        (" ", " ", (0, 0)),
+        ("The little boat.", "The, little boat.", (0, 1)),
+        ("a" * 13, "a" * 14, (0, 0)),
+        ("b" * 14, "b" * 15, (0, 1)),
+        ("c" * 27, "c" * 29, (0, 0)),
+        ("d" * 29, "d" * 30, (0, 1)),
+        ("e" * 30, "e" * 28, (0, 1)),
+        ("f" * 29, "f" * 27 + "gg", (0, 0)),
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [f"{a}\n{b}" for a, b, _ in pairs]))
+    assert by_id(cleaned, "n_exact_lines", "n_near_lines") == [counts for _, _, counts in pairs]
+
+
+def test_lines_of_all_lengths_equal_comparing_all_pairs(spark):
+    draw = random.Random(4)
+    originals = [prose(n, 9)[:n] for n in (1, 8, 14, 15, 21, 28, 29, 30)]
+    lines = [mistyped(draw.choice(originals), draw.randrange(5), draw) for _ in range(600)]
+    texts = ["\n".join(lines[n : n + 10]) for n in range(0, len(lines), 10)]
+    cleaned = remove_repeated_lines(documents(spark, texts), max_cell_lines=12)
+    assert by_id(cleaned, *RESULTS) == plain.line_rows(texts)
+
+
 def test_a_worked_example(spark):
     first = "The quick brown fox jumps over the dog"
     second, third = first.replace("dog", "cat"), first.replace("dog", "cog")
     texts = [f"{first}\nshort\n\nshort\n  {first}\r", f"{third}\n{second}\nten chars!\nten chars?"]
     assert by_id(remove_repeated_lines(documents(spark, texts)), *RESULTS) == [
-        (5, 1, 0, f"{first}\nshort\n\nshort"),
+        (5, 2, 0, f"{first}\nshort\n"),
         (4, 0, 2, "ten chars!\nten chars?"),
     ]
