@@ -63,7 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that agree in id and text, one stays. Texts without words are groups of their own.
     """
-    grouped = group_near_duplicates(_packed(docs))
+    grouped = group_near_duplicates(_packed(docs), with_links=False)
     representatives = _unpacked(grouped.where("is_representative"))
     repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
     if repeated_ids.count() == 0:

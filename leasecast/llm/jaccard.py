@@ -3,7 +3,8 @@
 Sets are ordered rare first and joined on the tokens of their prefixes, with the length, positional
 and suffix filters of PPJoin+ (Xiao, Wang, Lin and Yu, 2008). A group of n near copies has n² links,
 but n - 1 of them connect it. So the sets under each token are first compared with one leader, and
-only pairs that this leaves in different components are joined in full. No pair is verified twice.
+only pairs that this leaves in different components are joined in full. The links within each
+component are counted afterwards, by ``link_counts``.
 """
 
 import numpy as np
@@ -20,6 +21,7 @@ from leasecast.llm.joins import (
     keyed,
     with_group_minima,
 )
+from leasecast.llm.link_counts import linked_documents
 from leasecast.llm.shingles import PROFILES, overlap_enough, profiles, shingle_sets
 from leasecast.llm.tables import Store, stored, workspace
 from leasecast.runtime import small_table
@@ -32,15 +34,20 @@ MAX_STRAYS_PER_POSTING = 32
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    with_links: bool = True,
 ) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``is_representative`` to documents.
+    """Add ``n_shingles``, ``component_id``, ``is_representative`` and ``n_links`` to documents.
 
     Words are runs without ASCII white space, with A-Z in lower case. A document's set holds its
     distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Two documents
     link if their sets' intersection is at least ``min_percent`` of their union; shingles are
     compared by 56-bit hashes. ``component_id`` is the least ``doc_id`` that links lead to, and the
     representative is the component's first document in the order of ``document_key``.
+    ``n_links`` counts the other documents that a document links to directly, its copies included.
+    A caller that needs only the groups can leave that column out by ``with_links=False``.
 
     A null or wordless text has an empty set and links to nothing. Repeated rows are one document
     and get one result. A component in which no document has an id has a null ``component_id``.
@@ -57,11 +64,16 @@ def group_near_duplicates(
             )
         )
         sets = store(_distinct_sets(documents))
-        firsts = store(_first_documents(sets, _connect(sets, min_percent, store)))
-        members = documents.where("set_id IS NOT NULL").join(firsts, "set_id")
-        loners = documents.where("set_id IS NULL").withColumn("first", F.struct(*DOCUMENT))
+        labelled = _with_components(sets, _connect(sets, min_percent, store))
+        per_set = _first_documents(labelled)
+        if with_links:
+            per_set = per_set.join(_link_counts(documents, labelled, min_percent, store), "set_id")
+        members = documents.where("set_id IS NOT NULL").join(store(per_set), "set_id")
+        alone = {"first": F.struct(*DOCUMENT), "n_links": F.lit(0)}
+        loners = documents.where("set_id IS NULL").withColumns(alone)
         leads = F.col("first") == F.struct(*DOCUMENT)
-        columns = [*DOCUMENT, "size", "first", leads.alias("leads")]
+        counts = ["n_links"] if with_links else []
+        columns = [*DOCUMENT, "size", "first", leads.alias("leads"), *counts]
         groups = stored(members.select(columns).unionByName(loners.select(columns)))
 
     def results(found: Column) -> dict[str, Column]:
@@ -70,6 +82,7 @@ def group_near_duplicates(
             "n_shingles": found["size"],
             "component_id": F.least(first_id, F.col("doc_id").cast("bigint")),
             "is_representative": found.leads,
+            **{name: found[name] for name in counts},
         }
 
     return attach(docs, document_key(), groups, results)
@@ -88,13 +101,24 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _first_documents(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _first_documents(labelled: DataFrame) -> DataFrame:
     """For each set, the first document of its component."""
-    labelled = _with_components(sets.select("node", "set_id", "document"), roots)
-    firsts = with_group_minima(labelled, "component", "node", first=F.col("document"))
+    sets = labelled.select("node", "set_id", "document", "component")
+    firsts = with_group_minima(sets, "component", "node", first=F.col("document"))
     return firsts.select("set_id", "first")
 
 
+def _link_counts(
+    documents: DataFrame, labelled: DataFrame, min_percent: int, store: Store
+) -> DataFrame:
+    """For each set, the links of one of its documents: to its copies and to those of other sets."""
+    distinct = documents.where("set_id IS NOT NULL").select("set_id", *DOCUMENT).distinct()
+    copies = distinct.groupBy("set_id").agg(F.count("*").alias("copies"))
+    sets = store(labelled.drop("prefix", "document").join(copies, "set_id"))
+    counted = sets.join(linked_documents(sets, min_percent, store), "set_id", "left")
+    return counted.select("set_id", (F.col("copies") - 1 + F.zeroifnull("linked")).alias("n_links"))
+
+
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = rows.join(roots, "node", "left")
     return labelled.withColumn("component", F.coalesce("root", "node")).drop("root")

@@ -175,4 +175,4 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 75% of their five-word shingles."""
     grouped = group_near_duplicates(read_documents(spark, data_dir))
-    return grouped.select("doc_id", "n_shingles", "component_id", "is_representative")
+    return grouped.select("doc_id", "n_shingles", "component_id", "is_representative", "n_links")

@@ -66,7 +66,8 @@ reached(doc_id, target) AS (
     SELECT doc_id, other FROM reached JOIN links ON one = target
 )
 SELECT doc_id, n AS n_shingles, min(target) AS component_id,
-    component_id = doc_id AS is_representative
+    component_id = doc_id AS is_representative,
+    (SELECT count(*) FROM links WHERE one = doc_id AND other != doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n
 """

@@ -172,6 +172,15 @@ def shingles(text: str | None, size: int = 5) -> set[tuple]:
     return {words[i : i + size] for i in range(max(len(words) - size + 1, bool(words)))}
 
 
+def link_rows(texts: list[str | None], size: int = 5, percent: int = 75) -> list[tuple]:
+    """The number of other texts that each is linked to."""
+    links = Counter()
+    for (i, one), (j, other) in combinations(enumerate(shingles(t, size) for t in texts), 2):
+        if one and 100 * len(one & other) >= percent * len(one | other):
+            links.update((i, j))
+    return [(links[i],) for i in range(len(texts))]
+
+
 def group_rows(texts: list[str | None], size: int = 5, percent: int = 75) -> list[tuple]:
     """The set size, component and representative flag of texts whose ids are their positions."""
     sets = [shingles(text, size) for text in texts]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leasecast.llm import corpus_counts, jaccard, tables
+from leasecast.llm import corpus_counts, jaccard, link_counts, tables
 from leasecast.llm.batches import hash_strings
 from leasecast.llm.components import connected_components
 from leasecast.llm.corpus_counts import map_with_counts
@@ -42,6 +42,17 @@ def test_groups_equal_comparing_all_pairs(spark, shingle_words, min_percent):
     assert by_id(grouped, *RESULTS) == plain.group_rows(texts, shingle_words, min_percent)
 
 
+@pytest.mark.parametrize("block_sets, product_tokens", [(1024, 2048), (3, 7)])
+def test_link_counts_equal_comparing_all_pairs(spark, monkeypatch, block_sets, product_tokens):
+    monkeypatch.setattr(link_counts, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(link_counts, "PRODUCT_TOKENS", product_tokens)
+    signed = [f"{prose(7, 40)} copy{n}" for n in range(5)]
+    texts = [prose(8, 20), *drifting_copies(3, 120), *signed, None, "", "", "alone"]
+    docs = documents(spark, texts)
+    grouped = group_near_duplicates(docs.union(docs.where("doc_id < 9")))
+    assert by_id(grouped.distinct(), "n_links") == plain.link_rows(texts)
+
+
 def test_counting_through_relays_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(corpus_counts, "FAN_OUT", 4)
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 1000)
