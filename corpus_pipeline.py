@@ -78,10 +78,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into ``doc_id``, ``n_tokens`` and ``token_ids``; a null text has no tokens."""
-    encoded = encode_texts(docs.select("doc_id", "text"), default_tokenizer())
+    """Turn each row into ``doc_id``, ``n_tokens``, ``token_ids`` and ``decoded_sha256``.
+
+    The digest is that of the text which the ids decode to. A null text has no tokens.
+    """
+    encoded = encode_texts(docs.select("doc_id", "text"), default_tokenizer(), with_decoded=True)
     n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
+    digest = F.sha2("decoded_text", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", digest)
 
 
 STAGES = [
