@@ -10,15 +10,20 @@ from pyspark.sql.types import ArrayType
 
 from leasecast.functions.labels import declare_classes
 from leasecast.functions.text import TERM_PATTERN
+from leasecast.operators.regression import SparseLogisticRegression
 from leasecast.recipe import FIT_SEED
 from leasecast.runtime import arrange_for_fitting, cached
 from leasecast.schema import CLASSES, SLOTS
 
 # Few enough buckets that an optimiser step stays cheap, and enough to keep common terms apart.
 DESCRIPTION_BUCKETS = 1 << 15
+DESCRIPTION_PENALTY = 1.0
 
 ROWS_PER_TASK = 20_000
 
+# Spark ML's optimiser takes hundreds of passes over descriptions. Up to here they shuffle nothing.
+FEW_DESCRIPTIONS = 2 * ROWS_PER_TASK
+
 # A regression stops when its loss no longer falls, never at a number of iterations.
 UNTIL_CONVERGED = {"family": "multinomial", "maxIter": 2**31 - 1}
 
@@ -81,10 +86,13 @@ def train_on_descriptions(training: DataFrame, key: str) -> PipelineModel:
         ),
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=DESCRIPTION_BUCKETS),
     ]
-    learners = [
-        IDF(inputCol="term_counts", outputCol="features"),
-        LogisticRegression(regParam=1.0, standardization=False, **UNTIL_CONVERGED),
-    ]
+    if training.count() > FEW_DESCRIPTIONS:
+        regression = SparseLogisticRegression(DESCRIPTION_PENALTY)
+    else:
+        regression = LogisticRegression(
+            regParam=DESCRIPTION_PENALTY, standardization=False, **UNTIL_CONVERGED
+        )
+    learners = [IDF(inputCol="term_counts", outputCol="features"), regression]
     return _fit(to_vector, learners, training.select(key, "label", "description"), key)
 
 
