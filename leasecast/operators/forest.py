@@ -8,6 +8,7 @@ needs nothing else.
 
 import json
 from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from leasecast import recipe
 from leasecast.functions.labels import declare_classes
+from leasecast.operators import binned_trees
 from leasecast.operators.ordered import top_per_group
 from leasecast.runtime import arrange_for_fitting, cached, concurrently, scratch_folder, small_table
 from leasecast.schema import CLASSES, LOW, SLOTS, TABLES
@@ -33,6 +35,9 @@ MIN_TREES_PER_FIT = 25
 # A task sends statistics for every open node, however few rows it has.
 ROWS_PER_TASK = 50_000
 
+# Spark ML takes each copy through each tree by itself. More copies than this are counted in bulk.
+FEW_COPIES = 2 * ROWS_PER_TASK
+
 # Spark tries every subset of fewer categories than this, in a slower loop. Declaring unused
 # categories keeps a flag out of that loop, and its one possible split stays the same.
 MIN_DECLARED_CATEGORIES = 6
@@ -60,14 +65,9 @@ def learn_categories(examples: DataFrame) -> Categories:
     12 or 25 bathrooms neither stop the training nor cost an example, and 1.5 bathrooms are a
     category of their own.
     """
-    counts = (
-        examples.select(F.posexplode("slots").alias("slot", "value"))
-        .where(F.col("slot").isin(*recipe.DECLARED_ARITIES))
-        .groupBy("slot", "value")
-        .count()
-    )
+    counts = binned_trees.count_values(examples, list(recipe.DECLARED_ARITIES))
     bins = recipe.FOREST_BINS
-    frequent = top_per_group(counts, ["slot"], [F.desc("count"), "value"], bins + 1)
+    frequent = top_per_group(counts, ["slot"], [F.desc("n"), "value"], bins + 1)
     categories: Categories = {}
     for row in sorted(frequent.collect(), key=lambda row: (row.slot, row.place)):
         categories.setdefault(row.slot, []).append(row.value)
@@ -169,8 +169,8 @@ def train_forest(
 ) -> DataFrame:
     """The nodes of a random forest fitted to ``label`` and ``slots``; ``key`` names the example.
 
-    The input is read three times, so it should be stored or cheap. Without any rows the forest is
-    one leaf that has no preference.
+    The input is read up to four times, so it should be stored or cheap. Without any rows the forest
+    is one leaf that has no preference.
     """
     spark = copies.sparkSession
     rows, categories = concurrently(spark, copies.count, partial(learn_categories, copies))
@@ -178,8 +178,20 @@ def train_forest(
         even = [1 / len(CLASSES)] * len(CLASSES)
         return small_table(spark, [(0, 1, True, -1, 0.0, [], float(LOW), even, 0.0)], NODES)
 
+    fit = _fit_in_bulk if rows > FEW_COPIES else _fit_by_row
+    exported = fit(copies, key, rows, categories, trees, depth)
+    return node_table(reduce(DataFrame.unionByName, exported), categories)
+
+
+def _concurrent_fits(trees: int) -> int:
+    return max(1, min(CONCURRENT_FITS, trees // MIN_TREES_PER_FIT))
+
+
+def _fit_by_row(
+    copies: DataFrame, key: str, rows: int, categories: Categories, trees: int, depth: int
+) -> list[DataFrame]:
+    spark, fits = copies.sparkSession, _concurrent_fits(trees)
     arranged = arrange_for_fitting(copies, [key], tasks=rows / ROWS_PER_TASK)
-    fits = max(1, min(CONCURRENT_FITS, trees // MIN_TREES_PER_FIT))
     with cached(arranged.select(declare_classes(), declare_categorical(categories))) as vectors:
 
         def grow(fit_no: int) -> DataFrame:
@@ -188,8 +200,22 @@ def train_forest(
             tree_no = F.col("tree_no") * fits + fit_no
             return export_trees(spark, model).withColumn("tree_no", tree_no)
 
-        exported = concurrently(spark, *(partial(grow, fit_no) for fit_no in range(fits)))
-    return node_table(reduce(DataFrame.unionByName, exported), categories)
+        return concurrently(spark, *(partial(grow, fit_no) for fit_no in range(fits)))
+
+
+def _fit_in_bulk(
+    copies: DataFrame, key: str, rows: int, categories: Categories, trees: int, depth: int
+) -> list[DataFrame]:
+    spark, fits = copies.sparkSession, _concurrent_fits(trees)
+    continuous = [slot for slot in range(len(SLOTS)) if slot not in categories]
+    thresholds = binned_trees.learn_thresholds(copies, rows, continuous)
+    binned = binned_trees.bin_examples(copies, key, rows, categories, thresholds)
+
+    def grow(fit_no: int) -> binned_trees.Trees:
+        return binned_trees.grow_trees(binned, range(fit_no, trees, fits), depth, categories)
+
+    grown = concurrently(spark, *(partial(grow, fit_no) for fit_no in range(fits)))
+    return [binned_trees.saved_nodes(spark, reduce(or_, grown), categories, thresholds)]
 
 
 def cut_to_depth(nodes: DataFrame, depth: int) -> DataFrame:
