@@ -26,6 +26,10 @@ from leasecast.runtime import (
 COORDINATES = ("longitude", "latitude")
 ROWS_PER_TASK = 20_000
 
+# Every task reports back in every round of k-means, however few points it has. Beyond this many,
+# tasks therefore grow in size as fast as in number.
+SMALL_TASKS = 16
+
 
 class Cluster(NamedTuple):
     """A center, with the weight, squared distances and mean of the points nearest to it."""
@@ -51,7 +55,9 @@ def _distinct_points(listings: DataFrame) -> Iterator[DataFrame]:
     """The city's points, cached for many passes. Listings at one spot become one heavier point."""
     every = city_points(listings)
     merged = every.groupBy(*COORDINATES).agg(F.sum("weight").alias("weight"))
-    with cached(arrange_for_fitting(merged, COORDINATES, every.count() / ROWS_PER_TASK)) as points:
+    shares = every.count() / ROWS_PER_TASK
+    tasks = min(shares, math.sqrt(SMALL_TASKS * shares))
+    with cached(arrange_for_fitting(merged, COORDINATES, tasks)) as points:
         yield points
 
 

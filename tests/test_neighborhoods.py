@@ -5,6 +5,7 @@ from statistics import fmean
 
 import pytest
 
+from leasecast.operators.neighborhoods import _distinct_points
 from leasecast.plans import neighborhoods
 from leasecast.sources.folders import latest_run
 from tests.awkward_tables import listing
@@ -109,3 +110,11 @@ def test_a_model_dir_names_the_latest_run_or_one_run(spark, small_dir, awkward_d
             neighborhoods.assign_neighborhoods(spark, small_dir, model_dir).dropna(),
             [(r["row_id"], nearest((r["longitude"], r["latitude"]), centers)) for r in located],
         )
+
+
+@pytest.mark.parametrize("rows, tasks", [(50, 5), (160, 16), (2560, 64)])
+def test_clustering_tasks_multiply_more_slowly_than_listings(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr("leasecast.operators.neighborhoods.ROWS_PER_TASK", 10)
+    listings = spark.range(rows).selectExpr("-74d + id / 1e5 AS longitude", "40.7d AS latitude")
+    with _distinct_points(listings) as points:
+        assert (points.rdd.getNumPartitions(), points.count()) == (tasks, rows)
