@@ -1,5 +1,6 @@
 """From the typed cells of column files to listings, and the checks on the way."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,10 @@ CELL_KEY = ("dataset", "column_name", "row_id")
 # Of several entries for one cell the highest file wins, and within it the last entry.
 CELL_ORDER = ("file_id", "entry_no")
 
+# So many cells are sorted in a task's memory. Counts by a hash of the row key show if they spread.
+CELLS_PER_TASK = 500_000
+KEY_BUCKETS = 4096
+
 _FIELD_BY_TYPE = {
     "double": "number_value",
     "bigint": "whole_value",
@@ -23,6 +28,20 @@ _FIELD_BY_TYPE = {
 }
 
 
+def gather_listings(cells: DataFrame) -> DataFrame:
+    """Stored cells, with those of each listing brought together for ``align_columns``.
+
+    Left to itself, that grouping widens every cell to a whole listing ahead of its shuffle. This
+    pays only if a listing has too many cells for one task, so only then do the cells stay put.
+    """
+    loads = cells.groupBy(F.pmod(F.hash("row_id"), F.lit(KEY_BUCKETS))).count()
+    total, greatest = loads.agg(F.sum("count"), F.max("count")).first()
+    if not total or greatest > CELLS_PER_TASK + 2 * total / KEY_BUCKETS:
+        return cells
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(max(cores, math.ceil(total / CELLS_PER_TASK)), "row_id")
+
+
 def align_columns(
     cells: DataFrame, columns: Sequence[str], measured: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,13 +50,15 @@ def align_columns(
     A ``measured`` column holds its length. One grouping aligns all columns, where joining them
     would take a shuffle each.
     """
-    aggregates = []
+    column_no = F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int")
+    delivered, aggregates = F.bit_or(F.expr("shiftleft(1L, column_no)")), []
     for name in columns:
         field = "length" if name in measured else _FIELD_BY_TYPE[LABELLED_LISTING_TYPES[name]]
-        is_column = F.col("column_name") == name
-        aggregates.append(F.max_by(field, F.when(is_column, F.struct(*CELL_ORDER))).alias(name))
-        aggregates.append(F.bool_or(is_column).alias(f"has_{name}"))
-    return cells.groupBy("row_id", "dataset").agg(*aggregates)
+        own_no = F.lit(columns.index(name) + 1)
+        order = F.when(F.col("column_no") == own_no, F.struct(*CELL_ORDER))
+        aggregates.append(F.max_by(field, order).alias(name))
+        aggregates.append((F.getbit(delivered, own_no) == 1).alias(f"has_{name}"))
+    return cells.withColumn("column_no", column_no).groupBy("row_id", "dataset").agg(*aggregates)
 
 
 def as_listings_table(aligned: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from leasecast.functions import json_objects
 from leasecast.functions.text import description_length
-from leasecast.operators.cells import align_columns
-from leasecast.runtime import concurrently, scratch_folder, small_table
+from leasecast.operators.cells import align_columns, gather_listings
+from leasecast.runtime import checkpoint, concurrently, scratch_folder
 from leasecast.schema import DATASETS, LABELLED_LISTING_TYPES
-from leasecast.sources.folders import exists, fingerprint, listed_files, temporary_folder
+from leasecast.sources.folders import exists, fingerprint, listed_files
 from leasecast.sources.large_json import FILE, cut_into_shards
 from leasecast.sources.tables import read_table, table_path, write_table
 
@@ -99,7 +99,20 @@ def read_listings(
     delivery = read_delivery(spark, data_dir, dataset, columns, measured, folder)
     if run:
         quarantine_files(delivery, run)
-    return align_columns(delivery.cells, columns, measured)
+    return align_columns(gather_listings(_with_file_numbers(delivery)), columns, measured)
+
+
+def _with_file_numbers(delivery: Delivery) -> DataFrame:
+    """The cells, with numbers in the same order for paths, which are longer than most values.
+
+    The paths are broadcast, as Spark has held them all in one place to plan their scan.
+    """
+    if dict(delivery.rows.dtypes)["file_id"] != "string":
+        return delivery.cells
+    paths = delivery.files.select("file_id").distinct().orderBy("file_id")
+    numbers = checkpoint(paths.withColumn("file_no", F.monotonically_increasing_id()))
+    numbered = delivery.cells.join(F.broadcast(numbers), "file_id")
+    return numbered.drop("file_id").withColumnRenamed("file_no", "file_id")
 
 
 def quarantine_files(delivery: Delivery, run: str) -> None:
@@ -236,34 +249,36 @@ def _with_large_files(
 def write_column_folders(listings: DataFrame, root: str, dataset: str) -> None:
     """Write the listings of one dataset as a folder of JSON files per column, nulls included.
 
-    Each task fills a file of a column up to ``LARGE_FILE_BYTES`` before it starts the next.
+    Each task fills a file of a column up to ``LARGE_FILE_BYTES`` before it starts the next. Every
+    column is read by itself, so the listings should be stored.
     """
     spark, most_bytes = listings.sparkSession, LARGE_FILE_BYTES - len("{}\n")
     columns = [name for name in listings.columns if name in LABELLED_LISTING_TYPES]
 
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = {name: bytearray() for name in columns}
+        waiting = bytearray()
 
-        def release(name: str) -> pa.RecordBatch:
-            body, waiting[name] = "{" + waiting[name][:-1].decode() + "}", bytearray()
-            return pa.record_batch({"column_name": [name], "body": [body]})
+        def release() -> pa.RecordBatch:
+            body = "{" + waiting[:-1].decode() + "}"
+            waiting.clear()
+            return pa.record_batch({"body": [body]})
 
         for batch in batches:
-            for name in columns:
-                entries = pc.binary_slice(batch[name].cast(pa.binary()), 1, -1)
-                for entry in entries.to_numpy(zero_copy_only=False):
-                    if waiting[name] and len(waiting[name]) + len(entry) > most_bytes:
-                        yield release(name)
-                    waiting[name] += entry + b","
-        yield from (release(name) for name in columns if waiting[name])
-
-    def write(staged: str, name: str) -> None:
-        path, no_bodies = f"{staged}/column_name={name}", small_table(spark, [], "body string")
-        bodies = spark.read.text(path) if exists(spark, path) else no_bodies
+            entries = pc.binary_slice(batch["cell"].cast(pa.binary()), 1, -1)
+            entries = entries.to_numpy(zero_copy_only=False)
+            if len(waiting) + len(joined := b",".join([*entries, b""])) <= most_bytes:
+                waiting += joined
+                continue
+            for entry in entries:
+                if waiting and len(waiting) + len(entry) > most_bytes:
+                    yield release()
+                waiting += entry + b","
+        if waiting:
+            yield release()
+
+    def write(name: str) -> None:
+        cells = listings.select(F.to_json(F.create_map("row_id", name)).alias("cell"))
+        bodies = cells.mapInArrow(to_files, "body string")
         bodies.write.option("maxRecordsPerFile", 1).text(f"{root}/{dataset}/{dataset}_{name}")
 
-    cells = listings.select([F.to_json(F.create_map("row_id", c)).alias(c) for c in columns])
-    files = cells.mapInArrow(to_files, "column_name string, body string")
-    with temporary_folder(spark) as folder:
-        files.write.partitionBy("column_name").text(f"{folder}/files")
-        concurrently(spark, *(partial(write, f"{folder}/files", name) for name in columns))
+    concurrently(spark, *(partial(write, name) for name in columns))
