@@ -18,21 +18,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NODES_PER_GROUP = 4096
 
 
-class _Level(NamedTuple):
-    """The nodes at one depth of a group: which are leaves, and the conditions of the others."""
-
-    is_leaf: np.ndarray
-    conditions: np.ndarray
-    first_conditions: np.ndarray
-
-
 class _Group(NamedTuple):
-    """Some trees: their levels, and their leaves as rows of the node table, tree by tree."""
+    """Some trees. The bit sets of their nodes lie level by level, left children before right."""
 
-    levels: list[_Level]
-    leaf_order: np.ndarray
-    leaves: np.ndarray
-    first_leaves: np.ndarray
+    # The first condition of every split, then the second of those that have one, and so on.
+    conditions: list[np.ndarray]
+    # For the splits of each level, where their bit sets lie and their places in ``conditions``.
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    # For the leaves of each tree, where their bit sets lie and their rows in the node table.
+    leaves: list[tuple[np.ndarray, np.ndarray]]
+    size: int
 
 
 class TreeWalk:
@@ -48,7 +43,8 @@ class TreeWalk:
         self.parents = np.searchsorted(address, address - node_no + node_no // 2)
         self.depths = np.log2(node_no).astype(np.int8)
         tree_starts = np.repeat(self.roots, np.diff(self.roots, append=len(node_no)))
-        self._places = (np.arange(len(node_no)) - tree_starts).astype(np.int32)
+        places = np.arange(len(node_no)) - tree_starts
+        self._places = places.astype(np.min_scalar_type(places.max()))
 
         # A split is one condition "at most threshold", or one condition "equals" per category.
         listed = nodes["categories"].combine_chunks()
@@ -71,24 +67,51 @@ class TreeWalk:
         self._groups = [self._group(r, conditions) for r in np.split(self.roots, group_starts)]
 
     def _group(self, roots: np.ndarray, conditions: pa.ListArray) -> _Group:
-        levels, leaves, level = [], [], roots
-        while len(level):
-            is_leaf = self._is_leaf[level]
-            splits = conditions.take(level[~is_leaf])
-            levels.append(_Level(is_leaf, splits.values.to_numpy(), splits.offsets.to_numpy()[:-1]))
-            leaves.append(level[is_leaf])
-            left = self._left_child[level[~is_leaf]]
-            level = np.concatenate([left, left + 1])
-        leaves = np.concatenate(leaves)
-        order = np.argsort(leaves)
-        return _Group(levels, order, leaves[order], np.searchsorted(leaves[order], roots))
+        levels = [roots]
+        while len(left := self._left_child[levels[-1][~self._is_leaf[levels[-1]]]]):
+            levels.append(np.concatenate([left, left + 1]))
+        rows = np.concatenate(levels, dtype=np.int32)
+        lying = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+        splits, leaves = lying[~self._is_leaf[rows]], lying[self._is_leaf[rows]]
+
+        listed = conditions.take(rows[splits])
+        numbers, offsets = listed.values.to_numpy(), listed.offsets.to_numpy()
+        longest_first = np.argsort(-np.diff(offsets), kind="stable")
+        firsts, counts = offsets[longest_first], np.diff(offsets)[longest_first]
+        nth = [numbers[firsts[counts > n] + n] for n in range(counts.max(initial=1))]
+        places = np.argsort(longest_first).astype(lying.dtype)
+
+        level_starts = np.searchsorted(splits, np.cumsum(list(map(len, levels[:-2]))))
+        by_level = zip(np.split(splits, level_starts), np.split(places, level_starts))
+        leaves = leaves[np.argsort(rows[leaves])]
+        by_tree = np.split(leaves, np.searchsorted(rows[leaves], roots[1:]))
+        return _Group(nth, list(by_level), [(own, rows[own]) for own in by_tree], len(rows))
 
     def find_leaves(self, examples: np.ndarray) -> np.ndarray:
         """For each tree and example, the row of the node table that is the leaf reached."""
-        return self.roots[:, None] + self.read_leaves(examples, self._places)
+        return np.stack(list(self.leaves_by_tree(examples)))
+
+    def leaves_by_tree(self, examples: np.ndarray) -> Iterator[np.ndarray]:
+        """``find_leaves`` for one tree after another, so that only one tree's are held."""
+        return map(np.add, self.roots[:, None], self.marks_by_tree(examples, self._places))
 
     def read_leaves(self, examples: np.ndarray, marks: np.ndarray) -> np.ndarray:
         """For each tree and example, the entry of ``marks`` (one per node) at the leaf reached."""
+        return np.stack(list(self.marks_by_tree(examples, marks)))
+
+    def marks_by_tree(self, examples: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
+        """Each binary digit of the marks reached is the union of the leaves that have it set."""
+        for group, present in self._walk_groups(examples):
+            for lying, rows in group.leaves:
+                own, found = marks[rows], np.zeros(len(examples), marks.dtype)
+                for digit in reversed(range(int(own.max()).bit_length())):
+                    union = np.bitwise_or.reduce(present.take(lying[own >> digit & 1 > 0], axis=0))
+                    found += found
+                    found += np.unpackbits(union.view(np.uint8), count=len(examples))
+                yield found
+
+    def _walk_groups(self, examples: np.ndarray) -> Iterator[tuple[_Group, np.ndarray]]:
+        """Each group with the examples at its nodes. The next group writes over them."""
         columns = np.pad(examples, ((0, -len(examples) % 64), (0, 0))).T.copy()
         passing = np.concatenate(
             [
@@ -96,21 +119,22 @@ class TreeWalk:
                 for slot, compare, values in self._comparisons
             ]
         )
-        found = [sum(self._bit_planes(group, passing, marks)) for group in self._groups]
-        return np.concatenate(found)[:, : len(examples)]
-
-    @staticmethod
-    def _bit_planes(group: _Group, passing: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
-        """Each binary digit of the marks reached: the union of a tree's leaves that have it set."""
-        present = ~np.zeros((len(group.first_leaves), passing.shape[1]), np.uint64)
-        at_leaves = []
-        for is_leaf, conditions, first_conditions in group.levels:
-            at_leaves.append(present[is_leaf])
-            at_splits = present[~is_leaf]
-            left = at_splits & np.bitwise_or.reduceat(passing[conditions], first_conditions)
-            present = np.concatenate([left, at_splits ^ left])
-        at_leaves, marks = np.concatenate(at_leaves)[group.leaf_order], marks[group.leaves]
-        for digit in range(max(1, int(marks.max()).bit_length())):
-            marked = at_leaves * (marks >> digit & 1).astype(np.uint64)[:, None]
-            union = np.bitwise_or.reduceat(marked, group.first_leaves)
-            yield np.unpackbits(union.view(np.uint8), axis=1).astype(marks.dtype) << digit
+        shape = max(group.size for group in self._groups), passing.shape[1]
+        present, going_left, spare = np.empty((3, *shape), np.uint64)
+
+        def pick(bit_sets: np.ndarray, places: np.ndarray, into: np.ndarray) -> np.ndarray:
+            return bit_sets.take(places, axis=0, out=into[: len(places)], mode="wrap")
+
+        for group in self._groups:
+            pick(passing, group.conditions[0], going_left)
+            for further in group.conditions[1:]:
+                going_left[: len(further)] |= pick(passing, further, spare)
+            filled = len(group.leaves)
+            present[:filled] = ~np.uint64(0)
+            for lying, places in group.levels:
+                left = pick(going_left, places, present[filled:])
+                right = pick(present[:filled], lying, present[filled + len(left) :])
+                left &= right
+                right ^= left
+                filled += 2 * len(left)
+            yield group, present
