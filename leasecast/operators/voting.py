@@ -61,13 +61,15 @@ class Forest:
             raise ValueError("this forest was saved without the class shares of its leaves")
         walk, width, classes = self._walk, len(SLOTS), len(CLASSES)
         shares = _fetch(self._table, "shares")["shares"].combine_chunks().flatten()
-        by_class = shares.fill_null(1 / classes).to_numpy().reshape(-1, classes).T.copy()
+        by_node = shares.fill_null(1 / classes).to_numpy().reshape(-1, classes)
 
         @F.arrow_udf("array<double>")
         def leaf_shares(slots: pa.Array) -> pa.Array:
             examples = slots.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            leaves = walk.find_leaves(examples)
-            flat = np.stack([sum(s[leaves]) for s in by_class], axis=1).ravel() / len(leaves)
+            totals = np.zeros((len(examples), classes))
+            for leaves in walk.leaves_by_tree(examples):
+                totals += by_node.take(leaves, axis=0)
+            flat = totals.ravel() / len(walk.roots)
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, classes), flat)
 
         return leaf_shares("slots")

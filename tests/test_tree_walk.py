@@ -1,10 +1,12 @@
 """Walking examples down a forest one tree at a time, against walking by hand."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from leasecast.operators import tree_walk
+from leasecast.operators import tree_walk, voting
 from tests.awkward_tables import random_forest
 from tests.support import tree_votes
 from tests.test_forest import example_rows
@@ -25,3 +27,20 @@ def test_each_tree_gives_its_own_votes_however_trees_are_grouped(monkeypatch, no
     expected = np.array([tree_votes(nodes, slots) for slots in examples.tolist()]).T
     assert np.array_equal(list(walk.marks_by_tree(examples, classes)), expected)
     assert np.array_equal(classes[walk.find_leaves(examples)], expected)
+
+
+def test_shares_do_not_hold_the_leaves_of_all_trees_at_once(spark, monkeypatch):
+    trees, rows, shares = 400, 5000, [0.5, 0.25, 0.25]
+    nodes = as_table([node | {"shares": shares} for node in random_forest(trees=trees, depth=2)])
+    monkeypatch.setattr(tree_walk, "NODES_PER_GROUP", 100)
+    forest, batch = voting.Forest(spark.createDataFrame(nodes)), pa.array([[1.0] * 35] * rows)
+    monkeypatch.setattr(voting.F, "arrow_udf", lambda _: lambda function: lambda _: function)
+    leaf_shares = forest.shares()
+    tracemalloc.start()
+    try:
+        found = leaf_shares(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [shares] * rows
+    assert peak < 4 * trees * rows
