@@ -8,6 +8,8 @@ ordered by impurity, the greatest Gini gain, and no split whose leaves all vote
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,17 @@ from leasecast.schema import CLASSES, SLOTS
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds under 40 bytes per row, and works through them in blocks that fit the CPU's cache.
+# A task holds under 200 bytes per row, and works through them in blocks that fit the CPU's cache.
 ROWS_PER_TASK = 500_000
 ROWS_PER_BLOCK = 32_768
 
+# Examples pass so many levels (8 at most) as bit sets, 64 to a machine word. Further down a node
+# has so few of them that taking each by itself is quicker.
+UPPER_LEVELS = 6
+
+# Up to so many open nodes, two candidates share a table of both their bins, which halves the sums.
+MAX_PAIRED_NODES = 32
+
 # So many equal rows at most share one bootstrap draw; further ones begin another.
 MAX_MERGED_COPIES = 8
 
@@ -46,6 +55,7 @@ _SAVED_NODES = (
 # The levels of each tree. A level lists the left and right child of each split of the one above.
 Trees = dict[int, list[np.ndarray]]
 SlotValues = Mapping[int, Sequence[float | None]]
+BitSets = list[list[np.ndarray]]
 
 
 def count_values(examples: DataFrame, slots: Sequence[int]) -> DataFrame:
@@ -143,10 +153,13 @@ def _next_level(binned: DataFrame, trees: Trees, is_category: np.ndarray) -> Dat
         for part in (part for batch in batches for part in batch.to_pylist()):
             examples = np.frombuffer(part["examples"], np.uint8).reshape(-1, len(SLOTS) + 2)
             means = (examples[:, -1].astype(np.intp) - 1) << 16
+            points, up_to = np.empty_like(means), _bit_sets(examples)
             for tree_no, levels in trees.items():
                 bootstrap = np.random.default_rng([FIT_SEED, 0, tree_no, part["part_no"]])
-                weights = poisson.take(means + bootstrap.integers(0, 1 << 16, len(means), "u2"))
-                counts = _count_classes(examples, weights, levels, _candidates(tree_no, levels))
+                draws = bootstrap.bit_generator.random_raw(len(means) // 4 + 1).view(np.uint16)
+                weights = poisson.take(np.add(means, draws[: len(means)], out=points), mode="wrap")
+                candidates = _candidates(tree_no, levels)
+                counts = _count_classes(examples, weights, levels, candidates, up_to)
                 packed = pa.compress(counts.tobytes(), "zstd", asbytes=True)
                 yield pa.record_batch({"tree_no": [tree_no], "counts": [packed]})
 
@@ -184,35 +197,85 @@ def _candidates(tree_no: int, levels: list[np.ndarray]) -> np.ndarray:
     return draw.random((_open_nodes(levels), len(SLOTS))).argsort().T[:FOREST_SLOTS_PER_SPLIT]
 
 
+def _bit_sets(examples: np.ndarray) -> BitSets:
+    """For each slot and bin, the examples that have this bin or a lower one."""
+    blocks = np.split(examples, range(ROWS_PER_BLOCK, len(examples), ROWS_PER_BLOCK))
+    up_to = []
+    for column in np.hstack([block.T[: len(SLOTS)].copy() for block in blocks]):
+        used = [np.packbits(column <= end) for end in range(column.max() + 1)]
+        up_to.append(used + used[-1:] * (FOREST_BINS - len(used)))
+    return up_to
+
+
+def _follow_paths(up_to: BitSets, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's path, with a binary digit per level (1: right), and the node of each path."""
+    paths = np.zeros(8 * len(up_to[0][-1]), np.uint8)
+    reached = [(0, up_to[0][-1])]
+    for splits in levels:
+        # An example goes left if an odd number of changes of side lie above its bin.
+        changes = np.diff(splits["left"], append=False).tolist()
+        turned, below = np.zeros_like(up_to[0][-1]), []
+        for (path, present), slot, ends in zip(reached, splits["slot"].tolist(), changes):
+            if slot >= 0:
+                left = present & reduce(np.bitwise_xor, compress(up_to[slot], ends))
+                right = present ^ left
+                turned |= right
+                below += [(2 * path, left), (2 * path + 1, right)]
+        paths += paths
+        paths += np.unpackbits(turned)
+        reached = below
+    nodes = np.zeros(1 << len(levels), np.intp)
+    nodes[[path for path, _ in reached]] = np.arange(1, len(reached) + 1)
+    return paths, nodes
+
+
 def _count_classes(
-    examples: np.ndarray, weights: np.ndarray, levels: list[np.ndarray], candidates: np.ndarray
+    examples: np.ndarray,
+    weights: np.ndarray,
+    levels: list[np.ndarray],
+    candidates: np.ndarray,
+    up_to: BitSets | None = None,
 ) -> np.ndarray:
-    """The examples' weight by candidate, open node, class and bin.
+    """The examples' weight by candidate, open node, class and bin. Trees may share ``up_to``.
 
     Nodes count from 1 here, and a node 0 on each level holds the examples that have met a leaf.
     """
+    paths, path_ends = _follow_paths(up_to or _bit_sets(examples), levels[:UPPER_LEVELS])
     steps = []
-    for splits in levels:
+    for splits in levels[UPPER_LEVELS:]:
         is_split = splits["slot"] >= 0
         children = (2 * is_split.cumsum()[:, None] - splits["left"]) * is_split[:, None]
         slots = np.append(0, splits["slot"] * is_split).astype(np.intp)
         steps.append((slots, np.append(np.zeros(FOREST_BINS, np.intp), children)))
-    candidates = np.ascontiguousarray(np.pad(candidates, ((0, 0), (1, 0))))
-    counts = np.zeros((*candidates.shape, len(CLASSES), FOREST_BINS), np.int32)
+    per_node, open_nodes = candidates.shape
+    together = 2 if open_nodes <= MAX_PAIRED_NODES and per_node % 2 == 0 else 1
+    tables = np.pad(candidates, ((0, 0), (1, 0))).reshape(-1, together, open_nodes + 1).copy()
+    counts = np.zeros((len(tables), open_nodes + 1, len(CLASSES), FOREST_BINS**together), np.int32)
     bins, width = examples.ravel(), examples.shape[1]
+
+    def bins_in(slots: np.ndarray) -> np.ndarray:
+        places = slots.take(nodes, mode="wrap")
+        places += starts
+        return bins.take(places, mode="wrap")
+
     for first in range(0, len(examples), ROWS_PER_BLOCK):
-        drawn = first + np.flatnonzero(weights[first : first + ROWS_PER_BLOCK] > 0)
-        starts, nodes = drawn * width, np.ones(len(drawn), np.intp)
+        drawn = (weights[first : first + ROWS_PER_BLOCK] > 0).nonzero()[0]
+        drawn += first
+        starts, nodes = drawn * width, path_ends.take(paths.take(drawn, mode="wrap"), mode="wrap")
         for slots, children in steps:
-            found = bins.take(starts + slots.take(nodes, mode="wrap"), mode="wrap")
-            nodes *= FOREST_BINS
-            nodes += found
-            nodes = children.take(nodes, mode="wrap")
-        cells = (nodes * len(CLASSES) + bins.take(starts + len(SLOTS))) * FOREST_BINS
-        amounts = weights.take(drawn).astype(np.int32)
-        for slots, sums in zip(candidates, counts):
-            found = bins.take(starts + slots.take(nodes, mode="wrap"), mode="wrap")
+            nodes = children.take(nodes * FOREST_BINS + bins_in(slots), mode="wrap")
+        cells = nodes * counts[0, 0].size
+        classes = bins[len(SLOTS) :].take(starts, mode="wrap").astype(f"u{together}")
+        amounts = weights.take(drawn, mode="wrap").astype(np.int32)
+        for table, sums in zip(tables, counts):
+            found = classes
+            for slots in table:
+                found = found * FOREST_BINS + bins_in(slots)
             np.add.at(sums.ravel(), cells + found, amounts)
+    if together == 2:
+        both = counts.reshape(*counts.shape[:-1], FOREST_BINS, FOREST_BINS)
+        counts = np.stack([both.sum(axis, np.int32) for axis in (-1, -2)], axis=1)
+        counts = counts.reshape(per_node, *counts.shape[2:])
     return counts[:, 1:]
 
 

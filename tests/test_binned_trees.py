@@ -100,3 +100,26 @@ def test_a_bulk_tree_may_be_a_single_leaf(spark, depth, label):
     leaves = train_in_bulk(rows, trees=2, depth=depth)
     assert leaves.count() == 2
     assert {row.prediction for row in predict_class(Forest(leaves), rows).collect()} == {2}
+
+
+def test_shared_bit_sets_give_the_counts_made_by_hand_on_every_level(monkeypatch):
+    monkeypatch.setattr(binned_trees, "ROWS_PER_BLOCK", 700)
+    draw = np.random.default_rng(2)
+    examples = draw.integers(0, [*[32, 2, 7, 1, 32] * 7, 3, 1], (3001, 37)).astype("u1")
+    examples[examples[:, 1] == 0, 35] = 0
+    weights, up_to = draw.integers(0, 3, 3001, "u1"), binned_trees._bit_sets(examples)
+    levels, at_nodes = [], [np.repeat(examples, weights, axis=0)]
+    for _ in range(10):
+        candidates, below = binned_trees._candidates(0, levels), []
+        counts = binned_trees._count_classes(examples, weights, levels, candidates, up_to)
+        levels.append(binned_trees._best_splits(counts, candidates, np.arange(35) < 26))
+        expected = np.zeros_like(counts)
+        for node, (rows, split) in enumerate(zip(at_nodes, levels[-1], strict=True)):
+            for table, slot in zip(expected[:, node], candidates[:, node]):
+                np.add.at(table, (rows[:, 35], rows[:, slot]), 1)
+            if split["slot"] >= 0:
+                goes_left = split["left"][rows[:, split["slot"]]]
+                below += [rows[goes_left], rows[~goes_left]]
+        assert np.array_equal(counts, expected)
+        at_nodes = below
+    assert max(map(len, levels)) > binned_trees.MAX_PAIRED_NODES
