@@ -74,12 +74,17 @@ def count_values(examples: DataFrame, slots: Sequence[int]) -> DataFrame:
     return per_batch.groupBy("slot", "value").agg(F.sum("n").alias("n"))
 
 
-def learn_thresholds(copies: DataFrame, rows: int, slots: Sequence[int]) -> SlotValues:
+def learn_thresholds(
+    copies: DataFrame, rows: int, slots: Sequence[int], counts: DataFrame | None = None
+) -> SlotValues:
     """For each of ``slots``, the upper ends of its bins but the last, from all ``rows`` copies.
 
-    These are exact quantiles, or every value where the slot has no more values than bins.
+    These are exact quantiles, or every value where the slot has no more values than bins. Given
+    their ``count_values`` as ``counts``, the copies aren't read again.
     """
-    counts = count_values(copies, slots).withColumn("one", F.lit(1))
+    if counts is None:
+        counts = count_values(copies, slots)
+    counts = counts.where(F.col("slot").isin(*slots)).withColumn("one", F.lit(1))
     ends_bin = F.expr(f"rank * {FOREST_BINS} div {rows} > (rank - n) * {FOREST_BINS} div {rows}")
     marks = (
         with_running(counts, ["slot"], ["value"], F.sum, rank="n", place="one")

@@ -21,7 +21,14 @@ from leasecast import recipe
 from leasecast.functions.labels import declare_classes
 from leasecast.operators import binned_trees
 from leasecast.operators.ordered import top_per_group
-from leasecast.runtime import arrange_for_fitting, cached, concurrently, scratch_folder, small_table
+from leasecast.runtime import (
+    arrange_for_fitting,
+    cached,
+    checkpoint,
+    concurrently,
+    scratch_folder,
+    small_table,
+)
 from leasecast.schema import CLASSES, LOW, SLOTS, TABLES
 
 # A trained forest also records each node's class shares and its decrease in Gini impurity.
@@ -58,15 +65,17 @@ class _Classifier(RandomForestClassifier):
         return _Model(java_model)
 
 
-def learn_categories(examples: DataFrame) -> Categories:
+def learn_categories(examples: DataFrame, counts: DataFrame | None = None) -> Categories:
     """The values of each category slot, most frequent first, as many as the trees have bins.
 
     If a slot has more values, the last category is None and stands for all the rarer ones. So month
     12 or 25 bathrooms neither stop the training nor cost an example, and 1.5 bathrooms are a
-    category of their own.
+    category of their own. Given their ``count_values`` as ``counts``, the examples aren't read.
     """
-    counts = binned_trees.count_values(examples, list(recipe.DECLARED_ARITIES))
-    bins = recipe.FOREST_BINS
+    slots, bins = list(recipe.DECLARED_ARITIES), recipe.FOREST_BINS
+    if counts is None:
+        counts = binned_trees.count_values(examples, slots)
+    counts = counts.where(F.col("slot").isin(slots))
     frequent = top_per_group(counts, ["slot"], [F.desc("n"), "value"], bins + 1)
     categories: Categories = {}
     for row in sorted(frequent.collect(), key=lambda row: (row.slot, row.place)):
@@ -169,16 +178,19 @@ def train_forest(
 ) -> DataFrame:
     """The nodes of a random forest fitted to ``label`` and ``slots``; ``key`` names the example.
 
-    The input is read up to four times, so it should be stored or cheap. Without any rows the forest
-    is one leaf that has no preference.
+    The input is read twice, so it should be stored or cheap. Without any rows the forest is one
+    leaf that has no preference.
     """
     spark = copies.sparkSession
-    rows, categories = concurrently(spark, copies.count, partial(learn_categories, copies))
+    counts = checkpoint(binned_trees.count_values(copies, range(len(SLOTS))))
+    total = counts.where(F.col("slot") == 0).agg(F.sum("n"))
+    learn = partial(learn_categories, copies, counts)
+    (rows,), categories = concurrently(spark, total.first, learn)
     if not rows:
         even = [1 / len(CLASSES)] * len(CLASSES)
         return small_table(spark, [(0, 1, True, -1, 0.0, [], float(LOW), even, 0.0)], NODES)
 
-    fit = _fit_in_bulk if rows > FEW_COPIES else _fit_by_row
+    fit = partial(_fit_in_bulk, counts) if rows > FEW_COPIES else _fit_by_row
     exported = fit(copies, key, rows, categories, trees, depth)
     return node_table(reduce(DataFrame.unionByName, exported), categories)
 
@@ -204,11 +216,17 @@ def _fit_by_row(
 
 
 def _fit_in_bulk(
-    copies: DataFrame, key: str, rows: int, categories: Categories, trees: int, depth: int
+    counts: DataFrame,
+    copies: DataFrame,
+    key: str,
+    rows: int,
+    categories: Categories,
+    trees: int,
+    depth: int,
 ) -> list[DataFrame]:
     spark, fits = copies.sparkSession, _concurrent_fits(trees)
     continuous = [slot for slot in range(len(SLOTS)) if slot not in categories]
-    thresholds = binned_trees.learn_thresholds(copies, rows, continuous)
+    thresholds = binned_trees.learn_thresholds(copies, rows, continuous, counts)
     binned = binned_trees.bin_examples(copies, key, rows, categories, thresholds)
 
     def grow(fit_no: int) -> binned_trees.Trees:

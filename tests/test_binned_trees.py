@@ -123,3 +123,16 @@ def test_shared_bit_sets_give_the_counts_made_by_hand_on_every_level(monkeypatch
         assert np.array_equal(counts, expected)
         at_nodes = below
     assert max(map(len, levels)) > binned_trees.MAX_PAIRED_NODES
+
+
+def test_training_reads_the_copies_only_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    examples = small_table(spark, example_rows(200, seed=1), EXAMPLES)
+    train_in_bulk(examples.mapInArrow(note, EXAMPLES), trees=2, depth=1).collect()
+    assert read.value == 2 * 200
