@@ -6,10 +6,12 @@ The rules are those of Spark ML's forest: a Poisson bootstrap, candidates drawn
 ordered by impurity, the greatest Gini gain, and no split whose leaves all vote alike.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_TASK = 500_000
 ROWS_PER_BLOCK = 32_768
 
-# Examples pass so many levels (8 at most) as bit sets, 64 to a machine word. Further down a node
+# Examples pass so many levels (7 at most) as bit sets, 64 to a machine word. Further down a node
 # has so few of them that taking each by itself is quicker.
 UPPER_LEVELS = 6
 
-# Up to so many open nodes, two candidates share a table of both their bins, which halves the sums.
+# Up to so many open nodes, the bins of their candidates are read from bit sets too.
+MAX_BIT_SET_NODES = 32
+
+# Candidates share a table of their combined bins, which takes one sum per example for all of them.
+# To stay in the CPU's cache, it is no larger than that of two full candidates at so many nodes.
 MAX_PAIRED_NODES = 32
 
 # So many equal rows at most share one bootstrap draw; further ones begin another.
@@ -55,7 +61,18 @@ _SAVED_NODES = (
 # The levels of each tree. A level lists the left and right child of each split of the one above.
 Trees = dict[int, list[np.ndarray]]
 SlotValues = Mapping[int, Sequence[float | None]]
-BitSets = list[list[np.ndarray]]
+
+# For some examples: their nodes, classes and weights, and their bins for each candidate.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]
+
+
+class BitSets(NamedTuple):
+    """Sets of a task's examples, in a list for each slot."""
+
+    # For each bin, the examples that have this bin or a lower one.
+    up_to: list[list[np.ndarray]]
+    # For each binary digit in use, lowest first, the examples whose bin has it set.
+    digits: list[list[np.ndarray]]
 
 
 def count_values(examples: DataFrame, slots: Sequence[int]) -> DataFrame:
@@ -126,7 +143,8 @@ def bin_examples(
         is_new = np.append(True, (binned[1:] != binned[:-1]).any(axis=1))
         firsts = places[(places - np.maximum.accumulate(places * is_new)) % MAX_MERGED_COPIES == 0]
         merged = np.diff(firsts, append=len(binned)).astype(np.uint8)
-        yield pa.record_batch({"examples": [np.column_stack([binned[firsts], merged]).tobytes()]})
+        by_column = np.column_stack([binned[firsts], merged]).tobytes(order="F")
+        yield pa.record_batch({"examples": [by_column]})
 
     examples = copies.select(key, "label", "slots")
     arranged = arrange_for_fitting(examples, [key], tasks=rows / ROWS_PER_TASK)
@@ -155,16 +173,16 @@ def _next_level(binned: DataFrame, trees: Trees, is_category: np.ndarray) -> Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         poisson = _poisson_quantiles()
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            examples = np.frombuffer(part["examples"], np.uint8).reshape(-1, len(SLOTS) + 2)
+        for stored, part_no in (part for batch in batches for part in zip(*batch.columns)):
+            examples = np.frombuffer(stored.as_buffer(), np.uint8).reshape(len(SLOTS) + 2, -1).T
             means = (examples[:, -1].astype(np.intp) - 1) << 16
-            points, up_to = np.empty_like(means), _bit_sets(examples)
+            points, bit_sets = np.empty_like(means), _bit_sets(examples)
             for tree_no, levels in trees.items():
-                bootstrap = np.random.default_rng([FIT_SEED, 0, tree_no, part["part_no"]])
+                bootstrap = np.random.default_rng([FIT_SEED, 0, tree_no, part_no.as_py()])
                 draws = bootstrap.bit_generator.random_raw(len(means) // 4 + 1).view(np.uint16)
                 weights = poisson.take(np.add(means, draws[: len(means)], out=points), mode="wrap")
                 candidates = _candidates(tree_no, levels)
-                counts = _count_classes(examples, weights, levels, candidates, up_to)
+                counts = _count_classes(examples, weights, levels, candidates, bit_sets)
                 packed = pa.compress(counts.tobytes(), "zstd", asbytes=True)
                 yield pa.record_batch({"tree_no": [tree_no], "counts": [packed]})
 
@@ -203,85 +221,160 @@ def _candidates(tree_no: int, levels: list[np.ndarray]) -> np.ndarray:
 
 
 def _bit_sets(examples: np.ndarray) -> BitSets:
-    """For each slot and bin, the examples that have this bin or a lower one."""
-    blocks = np.split(examples, range(ROWS_PER_BLOCK, len(examples), ROWS_PER_BLOCK))
-    up_to = []
-    for column in np.hstack([block.T[: len(SLOTS)].copy() for block in blocks]):
-        used = [np.packbits(column <= end) for end in range(column.max() + 1)]
-        up_to.append(used + used[-1:] * (FOREST_BINS - len(used)))
-    return up_to
-
-
-def _follow_paths(up_to: BitSets, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's path, with a binary digit per level (1: right), and the node of each path."""
-    paths = np.zeros(8 * len(up_to[0][-1]), np.uint8)
-    reached = [(0, up_to[0][-1])]
+    """The bit sets of examples, which are best given column by column in memory."""
+    sets = BitSets([], [])
+    for column in examples.T[: len(SLOTS)]:
+        top = int(column.max())
+        used = [np.packbits(column <= end) for end in range(top + 1)]
+        sets.up_to.append(used + used[-1:] * (FOREST_BINS - len(used)))
+        sets.digits.append([np.packbits(column & 1 << digit) for digit in range(top.bit_length())])
+    return sets
+
+
+def _follow_splits(bit_sets: BitSets, levels: list[np.ndarray]) -> list[np.ndarray]:
+    """The examples at each node below ``levels``."""
+    reached = [bit_sets.up_to[0][-1]]
     for splits in levels:
         # An example goes left if an odd number of changes of side lie above its bin.
-        changes = np.diff(splits["left"], append=False).tolist()
-        turned, below = np.zeros_like(up_to[0][-1]), []
-        for (path, present), slot, ends in zip(reached, splits["slot"].tolist(), changes):
+        changes, below = np.diff(splits["left"], append=False).tolist(), []
+        for present, slot, ends in zip(reached, splits["slot"].tolist(), changes):
             if slot >= 0:
-                left = present & reduce(np.bitwise_xor, compress(up_to[slot], ends))
-                right = present ^ left
-                turned |= right
-                below += [(2 * path, left), (2 * path + 1, right)]
-        paths += paths
-        paths += np.unpackbits(turned)
+                left = present & reduce(np.bitwise_xor, compress(bit_sets.up_to[slot], ends))
+                below += [left, present ^ left]
         reached = below
-    nodes = np.zeros(1 << len(levels), np.intp)
-    nodes[[path for path, _ in reached]] = np.arange(1, len(reached) + 1)
-    return paths, nodes
+    return reached
 
 
-def _count_classes(
+def _node_digits(reached: list[np.ndarray]) -> list[np.ndarray]:
+    """For each binary digit, the examples whose node has it set. Nodes count from 1."""
+    return [
+        reduce(np.bitwise_or, (at for node, at in enumerate(reached, 1) if node >> digit & 1))
+        for digit in range(len(reached).bit_length())
+    ]
+
+
+def _read_by_node(
     examples: np.ndarray,
     weights: np.ndarray,
     levels: list[np.ndarray],
     candidates: np.ndarray,
-    up_to: BitSets | None = None,
-) -> np.ndarray:
-    """The examples' weight by candidate, open node, class and bin. Trees may share ``up_to``.
-
-    Nodes count from 1 here, and a node 0 on each level holds the examples that have met a leaf.
-    """
-    paths, path_ends = _follow_paths(up_to or _bit_sets(examples), levels[:UPPER_LEVELS])
+    bit_sets: BitSets,
+) -> Iterator[_Block]:
+    """All examples, with each digit of their bins put together from the bit sets of the nodes."""
+    reached = _follow_splits(bit_sets, levels)
+    wanted = [_node_digits(reached)]
+    for slots in candidates.tolist():
+        own = [bit_sets.digits[slot] for slot in slots]
+        wanted.append([np.zeros_like(reached[0]) for _ in max(own, key=len)])
+        for present, digits in zip(reached, own):
+            for union, digit in zip(wanted[-1], digits):
+                union |= present & digit
+    step = 8 * math.ceil(ROWS_PER_BLOCK / 4)
+    for first in range(0, len(examples), step):
+        end = min(first + step, len(examples))
+        nodes, *found = (_from_digits(digits, first, end) for digits in wanted)
+        yield nodes, examples[first:end, len(SLOTS)], weights[first:end], found
+
+
+def _from_digits(digits: list[np.ndarray], first: int, end: int) -> np.ndarray:
+    """The numbers that the examples from ``first``, a multiple of 8, up to ``end`` have."""
+    numbers = np.zeros(end - first, np.uint8)
+    for digit in reversed(digits):
+        numbers += numbers
+        numbers += np.unpackbits(digit[first // 8 : (end + 7) // 8], count=end - first)
+    return numbers
+
+
+def _read_by_example(
+    examples: np.ndarray,
+    weights: np.ndarray,
+    levels: list[np.ndarray],
+    candidates: np.ndarray,
+    bit_sets: BitSets,
+) -> Iterator[_Block]:
+    """The drawn examples, each taken down the lower levels and looked up by itself."""
+    rows, bins = len(examples), examples.T.ravel()
+    upper = _from_digits(_node_digits(_follow_splits(bit_sets, levels[:UPPER_LEVELS])), 0, rows)
     steps = []
     for splits in levels[UPPER_LEVELS:]:
         is_split = splits["slot"] >= 0
         children = (2 * is_split.cumsum()[:, None] - splits["left"]) * is_split[:, None]
-        slots = np.append(0, splits["slot"] * is_split).astype(np.intp)
-        steps.append((slots, np.append(np.zeros(FOREST_BINS, np.intp), children)))
-    per_node, open_nodes = candidates.shape
-    together = 2 if open_nodes <= MAX_PAIRED_NODES and per_node % 2 == 0 else 1
-    tables = np.pad(candidates, ((0, 0), (1, 0))).reshape(-1, together, open_nodes + 1).copy()
-    counts = np.zeros((len(tables), open_nodes + 1, len(CLASSES), FOREST_BINS**together), np.int32)
-    bins, width = examples.ravel(), examples.shape[1]
-
-    def bins_in(slots: np.ndarray) -> np.ndarray:
-        places = slots.take(nodes, mode="wrap")
-        places += starts
+        columns = np.append(0, splits["slot"] * is_split).astype(np.intp) * rows
+        steps.append((columns, np.append(np.zeros(FOREST_BINS, np.intp), children)))
+    wanted = [np.append(slots[0], slots) * rows for slots in candidates]
+
+    def bins_in(columns: np.ndarray) -> np.ndarray:
+        places = columns.take(nodes, mode="wrap")
+        places += drawn
         return bins.take(places, mode="wrap")
 
-    for first in range(0, len(examples), ROWS_PER_BLOCK):
+    for first in range(0, rows, ROWS_PER_BLOCK):
         drawn = (weights[first : first + ROWS_PER_BLOCK] > 0).nonzero()[0]
         drawn += first
-        starts, nodes = drawn * width, path_ends.take(paths.take(drawn, mode="wrap"), mode="wrap")
-        for slots, children in steps:
-            nodes = children.take(nodes * FOREST_BINS + bins_in(slots), mode="wrap")
-        cells = nodes * counts[0, 0].size
-        classes = bins[len(SLOTS) :].take(starts, mode="wrap").astype(f"u{together}")
-        amounts = weights.take(drawn, mode="wrap").astype(np.int32)
-        for table, sums in zip(tables, counts):
-            found = classes
-            for slots in table:
-                found = found * FOREST_BINS + bins_in(slots)
-            np.add.at(sums.ravel(), cells + found, amounts)
-    if together == 2:
-        both = counts.reshape(*counts.shape[:-1], FOREST_BINS, FOREST_BINS)
-        counts = np.stack([both.sum(axis, np.int32) for axis in (-1, -2)], axis=1)
-        counts = counts.reshape(per_node, *counts.shape[2:])
-    return counts[:, 1:]
+        nodes = upper.take(drawn, mode="wrap").astype(np.intp)
+        for columns, children in steps:
+            found = bins_in(columns)
+            nodes *= FOREST_BINS
+            nodes += found
+            nodes = children.take(nodes, mode="wrap")
+        classes = examples[:, len(SLOTS)].take(drawn, mode="wrap")
+        yield nodes, classes, weights.take(drawn, mode="wrap"), list(map(bins_in, wanted))
+
+
+def _count_classes(
+    examples: np.ndarray,
+    weights: np.ndarray,
+    levels: list[np.ndarray],
+    candidates: np.ndarray,
+    bit_sets: BitSets | None = None,
+) -> np.ndarray:
+    """The examples' weight by candidate, open node, class and bin. Trees may share ``bit_sets``."""
+    bit_sets, nodes = bit_sets or _bit_sets(examples), np.arange(candidates.shape[1])
+    sizes = np.array([1 << len(digits) for digits in bit_sets.digits])[candidates]
+    widest_first = np.argsort(-sizes, axis=0), nodes
+    read = _read_by_node if len(nodes) <= MAX_BIT_SET_NODES else _read_by_example
+    blocks = read(examples, weights, levels, candidates[widest_first], bit_sets)
+    counts = np.empty((*candidates.shape, len(CLASSES), FOREST_BINS), np.int32)
+    counts[widest_first] = _sum_by_bin(blocks, len(nodes), sizes[widest_first].max(axis=1).tolist())
+    return counts
+
+
+def _share_tables(open_nodes: int, sizes: list[int]) -> list[list[int]]:
+    """Deal candidates out to as few tables as hold them, given their falling numbers of bins."""
+    room, places = MAX_PAIRED_NODES * FOREST_BINS // open_nodes, list(range(len(sizes)))
+    for count in range(1, len(sizes)):
+        tables = [[first, *places[count + first :: count]] for first in range(count)]
+        if math.prod(sizes[other] for other in tables[0][1:]) <= room:
+            return tables
+    return [[place] for place in places]
+
+
+def _sum_by_bin(blocks: Iterator[_Block], open_nodes: int, sizes: list[int]) -> np.ndarray:
+    """Sum the weights by candidate, open node, class and bin; ``sizes`` bound the bins.
+
+    Nodes count from 1 in the blocks, where a node 0 holds the examples that have met a leaf.
+    """
+    shape = open_nodes + 1, len(CLASSES), FOREST_BINS
+    sharing = _share_tables(open_nodes, sizes)
+    tables = [np.zeros([*(sizes[no] for no in nos[1:]), *shape], np.int32) for nos in sharing]
+    kind = np.min_scalar_type(tables[0].size)
+    for nodes, classes, weights, found in blocks:
+        starts, amounts = nodes.astype(kind), weights.astype(np.int32)
+        starts *= len(CLASSES) * FOREST_BINS
+        starts += classes * FOREST_BINS
+        for (first, *others), table in zip(sharing, tables):
+            cells = starts + found[first]
+            for other, stride in zip(others, table.strides):
+                cells += np.multiply(found[other], stride // table.itemsize, dtype=kind)
+            np.add.at(table.ravel(), cells.astype(np.intp), amounts)
+    sums = np.zeros((len(sizes), *shape), np.int32)
+    for (first, *others), table in zip(sharing, tables):
+        for other in others:
+            by_own_bin = table.reshape(len(table), -1, *shape)
+            sums[other, ..., : len(table)] = np.einsum("boncf->ncb", by_own_bin)
+            table = table.sum(axis=0, dtype=np.int32)
+        sums[first] = table
+    return sums[:, 1:]
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The modelling constants. Saved models and examples are only comparable while these stay."""
 
+import string
+
 from leasecast.schema import HIGH, LOW, MEDIUM
 
 # The city box, in degrees. Points on an edge are outside.
@@ -19,7 +21,8 @@ MAX_BATHROOMS = 2.0
 BATHROOM_WEIGHT = 0.5
 
 # The characters that separate description terms: ASCII punctuation and ASCII white space.
-TERM_SEPARATORS = r"\p{Punct}\s"
+# Java looks characters that are listed singly up in a table, but tries classes and ranges in turn.
+TERM_SEPARATORS = "".join(rf"\x{ord(c):02x}" for c in string.punctuation + string.whitespace)
 
 # A manager's track-record code, by the classes that occur and the class that leads.
 TRACK_RECORD_CODES = {

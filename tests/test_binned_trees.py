@@ -136,3 +136,24 @@ def test_training_reads_the_copies_only_twice(spark):
     examples = small_table(spark, example_rows(200, seed=1), EXAMPLES)
     train_in_bulk(examples.mapInArrow(note, EXAMPLES), trees=2, depth=1).collect()
     assert read.value == 2 * 200
+
+
+@pytest.mark.parametrize("bins", [[2] * 35, [32] * 35, [1, 2, 2, 21, 32] * 7])
+def test_both_ways_of_reading_bins_give_equal_counts(monkeypatch, bins):
+    monkeypatch.setattr(binned_trees, "ROWS_PER_BLOCK", 150)
+    draw = np.random.default_rng(3)
+    examples = draw.integers(0, [*bins, 3, 1], (1003, 37)).astype("u1", order="F")
+    examples[examples[:, 1] == 0, 35] = 0
+    weights, levels = draw.integers(0, 9, 1003, "u1"), []
+    for _ in range(6):
+        candidates = binned_trees._candidates(1, levels)
+        with monkeypatch.context() as patch:
+            patch.delattr(binned_trees, "_read_by_example")
+            by_node = binned_trees._count_classes(examples, weights, levels, candidates)
+        with monkeypatch.context() as patch:
+            patch.setattr(binned_trees, "MAX_BIT_SET_NODES", 0)
+            patch.setattr(binned_trees, "MAX_PAIRED_NODES", 0)
+            patch.setattr(binned_trees, "UPPER_LEVELS", 0)
+            by_example = binned_trees._count_classes(examples, weights, levels, candidates)
+        assert np.array_equal(by_node, by_example)
+        levels.append(binned_trees._best_splits(by_node, candidates, np.arange(35) < 26))
