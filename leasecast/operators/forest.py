@@ -7,6 +7,7 @@ needs nothing else.
 """
 
 import json
+import math
 from functools import partial, reduce
 from operator import or_
 
@@ -39,6 +40,10 @@ NODES = f"{TABLES['saved_forest']}, shares array<double>, impurity_decrease doub
 CONCURRENT_FITS = 8
 MIN_TREES_PER_FIT = 25
 
+# A bulk fit reads and prepares all examples on every level, so there are only as many as it takes
+# to give each core so many tasks.
+BULK_TASKS_PER_CORE = 2
+
 # A task sends statistics for every open node, however few rows it has.
 ROWS_PER_TASK = 50_000
 
@@ -199,6 +204,12 @@ def _concurrent_fits(trees: int) -> int:
     return max(1, min(CONCURRENT_FITS, trees // MIN_TREES_PER_FIT))
 
 
+def _bulk_fits(trees: int, rows: int, cores: int) -> int:
+    """A tree is the same in whichever bulk fit it grows, so their number may follow the cluster."""
+    tasks_per_fit = math.ceil(rows / binned_trees.ROWS_PER_TASK)
+    return min(_concurrent_fits(trees), BULK_TASKS_PER_CORE * math.ceil(cores / tasks_per_fit))
+
+
 def _fit_by_row(
     copies: DataFrame, key: str, rows: int, categories: Categories, trees: int, depth: int
 ) -> list[DataFrame]:
@@ -224,7 +235,8 @@ def _fit_in_bulk(
     trees: int,
     depth: int,
 ) -> list[DataFrame]:
-    spark, fits = copies.sparkSession, _concurrent_fits(trees)
+    spark = copies.sparkSession
+    fits = _bulk_fits(trees, rows, spark.sparkContext.defaultParallelism)
     continuous = [slot for slot in range(len(SLOTS)) if slot not in categories]
     thresholds = binned_trees.learn_thresholds(copies, rows, continuous, counts)
     binned = binned_trees.bin_examples(copies, key, rows, categories, thresholds)

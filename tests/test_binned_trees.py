@@ -157,3 +157,9 @@ def test_both_ways_of_reading_bins_give_equal_counts(monkeypatch, bins):
             by_example = binned_trees._count_classes(examples, weights, levels, candidates)
         assert np.array_equal(by_node, by_example)
         levels.append(binned_trees._best_splits(by_node, candidates, np.arange(35) < 26))
+
+
+def test_more_examples_are_read_by_fewer_fits_that_grow_the_same_trees(monkeypatch, copies, nodes):
+    assert [training._bulk_fits(500, rows, 12) for rows in (2e5, 3e6, 2e7)] == [8, 4, 2]
+    monkeypatch.setattr(training, "_bulk_fits", lambda *_: 1)
+    assert sorted(train_in_bulk(copies, trees=60, depth=5).collect()) == sorted(nodes.collect())
