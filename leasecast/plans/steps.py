@@ -25,6 +25,7 @@ from leasecast.sources.column_files import read_listings
 from leasecast.sources.examples import (
     quarantine_lines,
     read_libsvm,
+    store_examples,
     write_scoring_examples,
     write_training_examples,
 )
@@ -69,11 +70,7 @@ def train_and_evaluate(
     Classes are rebalanced before the split, so copies of one example fall on both sides and the
     accuracy is optimistic. The saved forest is the one that was validated.
     """
-    examples, _ = concurrently(
-        lines.sparkSession,
-        partial(write_table, read_libsvm(lines), f"{run}/examples"),
-        partial(quarantine_lines, lines, run),
-    )
+    examples = store_examples(lines, run)
     copies = rebalance_then_split(examples, "line_id")
     nodes = write_forest(train_forest(subset(copies, TRAINING), "line_id", trees, depth), run)
     matrix = confusion_matrix(predict_class(Forest(nodes), subset(copies, VALIDATION)))

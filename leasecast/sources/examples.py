@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions import libsvm
 from leasecast.functions.common import evaluated_once
+from leasecast.runtime import cached
 from leasecast.schema import DATASETS, LOW, SLOTS, TRAIN
 from leasecast.sources.folders import exists
 from leasecast.sources.tables import read_table, table_path, write_table
@@ -41,22 +42,40 @@ def _with_numbers(lines: DataFrame) -> DataFrame:
     return lines.select("*", numbers.alias("numbers"))
 
 
-def read_libsvm(lines: DataFrame) -> DataFrame:
-    """The valid rows of ``lines``, with ``label`` and ``slots`` in place of ``line_text``."""
+def _examples(parsed: DataFrame) -> DataFrame:
     numbers = F.col("numbers")
     return (
-        _with_numbers(lines)
-        .where(libsvm.is_example(numbers))
+        parsed.where(libsvm.is_example(numbers))
         .withColumns({"label": numbers[0].cast("int"), "slots": F.slice(numbers, 2, len(SLOTS))})
         .drop("line_text", "numbers")
     )
 
 
+def _is_invalid() -> Column:
+    return ~(libsvm.is_example(F.col("numbers")) | libsvm.is_blank_or_comment(F.col("line_text")))
+
+
+def _quarantine(invalid: DataFrame, run: str) -> None:
+    invalid.drop("numbers").write.parquet(f"{run}/quarantine/example_lines")
+
+
+def read_libsvm(lines: DataFrame) -> DataFrame:
+    """The valid rows of ``lines``, with ``label`` and ``slots`` in place of ``line_text``."""
+    return _examples(_with_numbers(lines))
+
+
 def quarantine_lines(lines: DataFrame, run: str) -> None:
     """Set aside, in the folder of a run, the lines that are neither examples nor comments."""
-    accepted = libsvm.is_example(F.col("numbers")) | libsvm.is_blank_or_comment(F.col("line_text"))
-    invalid = _with_numbers(lines).where(~accepted).drop("numbers")
-    invalid.write.parquet(f"{run}/quarantine/example_lines")
+    _quarantine(_with_numbers(lines).where(_is_invalid()), run)
+
+
+def store_examples(lines: DataFrame, run: str) -> DataFrame:
+    """``read_libsvm`` into the folder of a run and ``quarantine_lines``, parsing each line once."""
+    invalid_text = F.when(_is_invalid(), F.col("line_text"))
+    with cached(_with_numbers(lines).withColumn("line_text", invalid_text)) as parsed:
+        examples = write_table(_examples(parsed), f"{run}/examples")
+        _quarantine(parsed.dropna(subset="line_text"), run)
+    return examples
 
 
 def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
