point_in_time_scores: get the running sums in one shuffle for ordinary ids

Symptom: point_in_time_scores shuffled about four times the size of its input table.
Evidence: On 300,000 listings (39 MB) it wrote 153 MB of shuffle and read 181 MB; a totals row per id and moment doubled the rows, and all of them were shuffled twice so that a hot id could be split.
Fix: with_running can now leave tied rows out by itself and cut only hot groups into ranges, so the totals rows are gone and ordinary ids are shuffled once; hot ids and hot moments still spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 379 -> 323 s, shuffle 1.41 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 1290 -> 614 s, shuffle 8.76 -> 2.17 GB, spill 0.01 -> 0.00 GB, read 2.06 -> 2.07 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 671 -> 201 MB; with hot keys, at 1 GB of input CPU 335 -> 364 s, shuffle 1.31 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -153,16 +153,19 @@ def encode_out_of_fold(labelled: DataFrame, folds: int) -> DataFrame:
 def encode_point_in_time(labelled: DataFrame) -> DataFrame:
     """Per ``row_id``, the number and mean label of its ids' listings strictly before ``created``.
 
-    On an id's timeline the totals of a moment come after that moment's listings, so a running sum
-    gives each listing what came before it and needs no join.
+    These are running sums along each id's listings. Ordering them by ``row_id`` too lets a moment
+    with very many listings be cut into ranges.
     """
-    listings = by_entity(labelled, "created", "row_id", "label")
-    totals = listings.groupBy(*ENTITY_KEY, "created").agg(
-        F.count("*").alias("n"), F.sum("label").alias("points"), F.lit(True).alias("is_total")
+    running = with_running(
+        by_entity(labelled, "created", "row_id", "label").withColumn("n", F.lit(1)),
+        ENTITY_KEY,
+        ["created", "row_id"],
+        F.sum,
+        strict=True,
+        cut_hot_only=True,
+        earlier="n",
+        earlier_points="label",
     )
-    timeline = listings.drop("label").unionByName(totals, allowMissingColumns=True)
-    order = ["created", "is_total", "row_id"]
-    running = with_running(timeline, ENTITY_KEY, order, F.sum, earlier="n", earlier_points="points")
 
     columns = []
     for entity in ENTITIES:

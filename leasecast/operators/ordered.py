@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from leasecast.operators.joins import Lookup, join_lookups
 from leasecast.runtime import checkpoint, shuffle_partitions
 
+# Enough that a hot group shares its hash bucket with only a small part of one task's rows.
+BUCKETS_PER_TASK = 16
+
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
@@ -26,41 +29,109 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     aggregate: Callable[[str], Column],
+    *,
+    strict: bool = False,
+    cut_hot_only: bool = False,
     **outputs: str,
 ) -> DataFrame:
     """Add each ``output=column`` as a group's running ``F.sum`` or ``F.max``, own row included.
 
     ``order`` must be unique within a group. The rows are cut into ranges of about equal size, so a
     hot group spans many; a range starts from one extra row that carries over the earlier ranges.
+
+    With ``strict``, a row sees only those that are smaller in the first column of ``order``.
+
+    With ``cut_hot_only``, ordinary groups stay whole and are shuffled once instead of twice. This
+    computes ``frame`` three times, so it suits a stored or cheap one with many groups.
+    """
+    tasks, inputs = shuffle_partitions(frame.sparkSession), list(outputs.values())
+    if cut_hot_only:
+        hot, whole_groups = _split_off_hot(frame, keys, tasks)
+        # These come on top of the whole groups, so Spark must not merge them into a few ranges.
+        cut = hot.repartitionByRange(tasks, *keys, *order)
+    else:
+        cut = frame.repartitionByRange(*keys, *order)
+    ranges, piece = checkpoint(cut.withColumn("_range", F.spark_partition_id())), ["_range"]
+    if strict:
+        ranges, piece = _with_steps(ranges, [*keys, order[0]]), ["_range", "_step"]
+    carried = _carried_over(ranges, keys, piece, aggregate, inputs)
+    rows = ranges.unionByName(carried, allowMissingColumns=True)
+    if cut_hot_only:
+        rows = rows.unionByName(whole_groups, allowMissingColumns=True)
+
+    in_order = Window.partitionBy(*keys, *piece).orderBy(F.desc_nulls_last("_is_carried"), *order)
+
+    def running(name: str) -> Column:
+        if not strict:
+            so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return aggregate(name).over(so_far)
+        # Tied rows all get what came before the first of them.
+        before = aggregate(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_tied = F.lag(order[0]).over(in_order).eqNullSafe(F.col(order[0]))
+        return F.last(F.when(~is_tied, before), ignorenulls=True).over(in_order)
+
+    # Each range gets a task of its own; hashing would put several of a hot group into one.
+    return (
+        rows.repartitionById(tasks, "_range")
+        .withColumns({output: running(name) for output, name in outputs.items()})
+        .where(F.col("_is_carried").isNull())
+        .drop(*piece, "_is_carried")
+    )
+
+
+def _split_off_hot(
+    frame: DataFrame, keys: Sequence[str], tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be cut into ranges, and the others with one ``_range`` per group.
+
+    Groups are counted by hash bucket, so that no key is shuffled. A bucket of over twice the mean
+    size is hot; the others cannot give any task more than twice its share.
+    """
+    buckets = BUCKETS_PER_TASK * tasks
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    loads = frame.groupBy(bucket.alias("bucket")).count()
+    hot = loads.where(F.col("count") * buckets > 2 * loads.agg(F.sum("count")).scalar())
+    is_hot = bucket.isin([row.bucket for row in hot.collect()])
+    whole_groups = frame.where(~is_hot).withColumn("_range", bucket % tasks)
+    return checkpoint(frame.where(is_hot)), whole_groups
+
+
+def _with_steps(ranges: DataFrame, tied_in: Sequence[str]) -> DataFrame:
+    """Add a ``_step`` that rises with the ranges, but is the same for rows that tie.
+
+    Only the rows that tie with a range's last can lie in several ranges. They get a step of their
+    own from a table with at most one row per range.
     """
-    ranges = checkpoint(
-        frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    place = F.struct(*tied_in)
+    ends = ranges.groupBy("_range").agg(F.max(place).alias("_end"))
+    steps = ends.groupBy("_end").agg((2 * F.min("_range") + 1).alias("_step"))
+    return (
+        ranges.join(F.broadcast(steps), place == F.col("_end"), "left")
+        .withColumn("_step", F.coalesce("_step", 2 * F.col("_range")))
+        .drop("_end")
     )
-    inputs = list(outputs.values())
-    by_range = Window.partitionBy(*keys).orderBy("_range")
-    carried = (
-        ranges.groupBy(*keys, "_range")
+
+
+def _carried_over(
+    ranges: DataFrame,
+    keys: Sequence[str],
+    piece: Sequence[str],
+    aggregate: Callable[[str], Column],
+    inputs: Sequence[str],
+) -> DataFrame:
+    """One row for each ``piece`` of a group that has others before it, with their aggregates."""
+    by_piece = Window.partitionBy(*keys).orderBy(piece[-1])
+    earlier = by_piece.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ranges.groupBy(*keys, *piece)
         .agg(*(aggregate(name).alias(name) for name in inputs))
         .select(
             *keys,
-            F.lead("_range").over(by_range).alias("_range"),
-            *(aggregate(name).over(by_range).alias(name) for name in inputs),
-            F.lit(True).alias("_is_carried"),
+            *piece,
+            *(aggregate(name).over(earlier).alias(name) for name in inputs),
+            (F.count("*").over(earlier) > 0).alias("_is_carried"),
         )
-        .where(F.col("_range").isNotNull())
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_range")
-        .orderBy(F.desc_nulls_last("_is_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Each range gets a task of its own; hashing would put several of a hot group into one.
-    return (
-        ranges.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(frame.sparkSession), "_range")
-        .withColumns({output: aggregate(name).over(so_far) for output, name in outputs.items()})
-        .where(F.col("_is_carried").isNull())
-        .drop("_range", "_is_carried")
+        .where("_is_carried")
     )
 
 

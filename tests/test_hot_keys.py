@@ -58,8 +58,9 @@ def test_broadcasts_follow_the_limit_of_the_session(spark, limit, most):
         assert fits_broadcast(spark, most) and not fits_broadcast(spark, most + 1)
 
 
+@pytest.mark.parametrize("options", [{}, {"cut_hot_only": True}])
 @pytest.mark.parametrize("aggregate, step", [(F.sum, float.__add__), (F.max, max)])
-def test_running_results(spark, skewed, aggregate, step):
+def test_running_results(spark, skewed, aggregate, step, options):
     expected = [
         pair
         for amounts in amounts_by_key(skewed).values()
@@ -67,11 +68,35 @@ def test_running_results(spark, skewed, aggregate, step):
     ]
     with settings(spark, AS_IF_LARGE):
         rows = skewed.dropna(subset="amount")
-        running = with_running(rows, ["key"], ["row_id"], aggregate, so_far="amount")
+        running = with_running(rows, ["key"], ["row_id"], aggregate, **options, so_far="amount")
         assert_same_rows(running.select("row_id", "so_far"), expected)
         assert largest_task_share(running) < 0.17
 
 
+@pytest.mark.parametrize(
+    "aggregate, total, cut_hot_only", [(F.sum, sum, True), (F.sum, sum, False), (F.max, max, True)]
+)
+def test_strict_running_results_skip_ties_that_span_ranges(
+    spark, skewed, aggregate, total, cut_hot_only
+):
+    moment = "CASE WHEN row_id % 7 = 0 THEN NULL WHEN row_id % 7 < 5 THEN 20 ELSE row_id % 41 END"
+    rows = skewed.withColumn("moment", F.expr(moment))
+    groups, expected = defaultdict(list), []
+    for row in rows.fillna({"moment": -1}).collect():
+        groups[row.key].append(row)
+    for group in groups.values():
+        known = [(row.moment, row.amount) for row in group if row.amount is not None]
+        for row_id, _, _, now in group:
+            earlier = [amount for then, amount in known if then < now]
+            expected.append((row_id, total(earlier) if earlier else None))
+    with settings(spark, AS_IF_LARGE):
+        order, options = ["moment", "row_id"], {"strict": True, "cut_hot_only": cut_hot_only}
+        running = with_running(rows, ["key"], order, aggregate, **options, before="amount")
+        assert running.columns == [*rows.columns, "before"]
+        assert_same_rows(running.select("row_id", "before"), expected)
+        assert largest_task_share(running) < 0.17
+
+
 def test_exact_medians(spark, skewed):
     rows = skewed.fillna({"key": "none"})
     expected = [(key, statistics.median(v.values())) for key, v in amounts_by_key(rows).items()]

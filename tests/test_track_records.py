@@ -1,14 +1,40 @@
-"""Stored lookups survive reloads, repeats and corrections."""
+"""Stored lookups survive reloads, repeats and corrections; encodings are exact and cheap."""
 
 from datetime import timedelta
 
 from leasecast.plans import track_records, track_records_sql
 from leasecast.sources.folders import latest_run
 from tests.awkward_tables import START, TABLES, listing
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    moved_records,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 LOOKUP_COLUMNS = ["lookup_name", "lookup_key", "lookup_value"]
 
+# Made up for the tests: repeated and missing row ids, missing and empty ids, and tied times.
+ODD_LISTINGS = [
+    ("first", "m", "b", "2024-01-01 00:00:00", "high"),
+    ("twice", "m", "b", "2024-01-02 00:00:00", "low"),
+    ("twice", "m", "b", "2024-01-02 00:00:00", "low"),
+    ("tied", "m", None, "2024-01-02 00:00:00", None),
+    (None, "m", "", "2024-01-03 00:00:00", "high"),
+    ("last", "m", "", "2024-02-30 25:61:61", "medium"),
+    ("swapped", "b", "m", "2024-03-01 00:00:00", "low"),
+    ("no ids", None, None, "2024-03-01 00:00:00", "high"),
+    ("undated", None, "b", None, "high"),
+]
+
+
+def write_listings(data_dir, rows) -> str:
+    columns = ["row_id", "manager_id", "building_id", "created", "interest_level"]
+    return write_tables(data_dir, train_listings=[dict(zip(columns, row)) for row in rows])
+
 
 def test_every_key_and_value_survives_a_reload(spark, awkward_dir, out_dir):
     def stored_by(job):
@@ -38,6 +64,27 @@ def test_own_label_leaves_no_trace_in_leave_one_out_scores(spark, tmp_path):
     assert encoding("low") == encoding("high")
 
 
+def test_point_in_time_scores_of_odd_listings(spark, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        scores = track_records.point_in_time_scores(spark, write_listings(tmp_path, ODD_LISTINGS))
+        expected = [
+            ("first", 0, None, 0, None),
+            ("twice", 1, 2.0, 1, 2.0),
+            ("tied", 1, 2.0, 0, None),
+            ("last", 5, 1.0, 1, 2.0),
+            ("swapped", 0, None, 0, None),
+            ("no ids", 0, None, 0, None),
+        ]
+        assert_same_rows(scores, expected)
+
+
+def test_point_in_time_scores_shuffle_each_listing_only_a_few_times(spark, large_dir):
+    with moved_records(spark) as records:
+        scores = track_records.point_in_time_scores(spark, large_dir).collect()
+    # A listing goes to each of its two ids and back; only a hot id costs it a further shuffle.
+    assert records["shuffled"] < 5 * len(scores)
+
+
 def test_a_correction_takes_the_old_count_back_and_a_replay_does_nothing(spark, tmp_path, out_dir):
     known = listing(row_id="1", manager_id="m", building_id=None, interest_level="medium")
 
