@@ -1,13 +1,14 @@
 """Encoding managers and buildings by the interest that their listings have drawn."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasecast.functions.common import as_rows, translate
 from leasecast.functions.labels import count_classes, label_mix_code, mean_label
-from leasecast.operators.joins import Lookup, fits_broadcast, join_lookups, row_bytes
+from leasecast.operators.joins import Lookup, fits_broadcast, join_back, join_lookups, row_bytes
 from leasecast.operators.ordered import with_running
 from leasecast.recipe import UNSEEN_CODE
 from leasecast.runtime import checkpoint, small_table
@@ -119,13 +120,18 @@ def encode_leave_one_out(labelled: DataFrame) -> DataFrame:
     lookups, figures = _split_by_entity(
         checkpoint(class_counts(labelled)), ids=F.count("*"), total=F.sum(mean_label().cast(exact))
     )
-    label, rows = F.col("label"), join_lookups(labelled, *lookups)
+    counted = (
+        replace(lookup, row_count=sum(F.col(f"{entity}_{name}") for name in COUNT_COLUMNS))
+        for entity, lookup in zip(ENTITIES, lookups)
+    )
+    label, rows = F.col("label"), join_back(labelled, *counted)
     for entity in ENTITIES:
         counts = [f"{entity}_{name}" for name in COUNT_COLUMNS]
         without_own = {counts[c]: F.col(counts[c]) - (label == c).cast("int") for c in CLASSES}
         others_total = (F.lit(figures[entity]["total"]) - label).cast("double")
         others_mean = F.try_divide(others_total, F.lit(figures[entity]["ids"]) - 1)
-        has_id = F.col(f"{entity}_id").isNotNull()
+        # Every id has counts. Testing the id itself would carry its text through the joins.
+        has_id = F.col(counts[0]).isNotNull()
         rows = rows.withColumns(without_own).withColumns(
             {
                 f"{entity}_score": F.when(has_id, F.coalesce(mean_label(counts), others_mean)),

@@ -3,13 +3,16 @@
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.runtime import shuffle_partitions, small_table
 
+# Spark's xxhash64 skips nulls, so a null key hashes to the seed.
+NULL_KEY_HASH = 42
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """An upper bound on the size of a row of scalar columns."""
@@ -41,11 +44,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and whether it was measured to be small enough to broadcast."""
+    """A table with one row per key, and whether it was measured to be small enough to broadcast.
+
+    If the table knows how many rows each key will be joined to, ``row_count`` saves counting them.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     is_small: bool
+    row_count: Column | None = None
 
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -53,12 +60,14 @@ class Lookup:
         return cls(table, keys, measures_small(table))
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str = "row_id") -> DataFrame:
+def join_lookups(
+    rows: DataFrame, *lookups: Lookup, spread_by: str = "row_id", tasks: int | None = None
+) -> DataFrame:
     """Left-join each lookup to ``rows``.
 
     A small lookup is broadcast. For a large one, the rows of every hot key, null included, are
     dealt out over several tasks by the column ``spread_by``, and only the lookup rows of those keys
-    are repeated.
+    are repeated. Spark chooses how many tasks such a join has, unless ``tasks`` is given.
     """
     joined = rows
     for lookup in lookups:
@@ -66,27 +75,63 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str = "row_id") -
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), keys, "left")
         else:
-            joined = _salted_join(joined, lookup.table, keys, _hot_keys(rows, keys), spread_by)
+            hot_keys = _hot_keys(rows, lookup)
+            joined = _salted_join(joined, lookup.table, keys, hot_keys, spread_by, tasks)
     return joined
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def join_back(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """``join_lookups`` for stored lookups that were each aggregated from ``rows`` by one column.
+
+    These hold every key of the rows. So unless two of its keys share a hash, a large lookup is
+    joined by the hash, which is just as exact and keeps long keys out of the shuffles.
+    """
+    hashes, narrowed = {}, []
+    for lookup in lookups:
+        (key,) = lookup.keys
+        name, key_hash = f"_{key}_hash", F.when(F.col(key).isNotNull(), F.xxhash64(key))
+        table = lookup.table.withColumn(name, key_hash).drop(key)
+        if not lookup.is_small and table.groupBy(name).count().where("count > 1").isEmpty():
+            hashes[name] = key_hash
+            narrowed.append(replace(lookup, table=table, keys=[name]))
+        else:
+            narrowed.append(lookup)
+    # Spark would merge the narrower rows into fewer tasks, each of which would need more memory.
+    tasks = shuffle_partitions(rows.sparkSession)
+    return join_lookups(rows.withColumns(hashes), *narrowed, tasks=tasks).drop(*hashes)
+
+
+def _hot_keys(rows: DataFrame, lookup: Lookup) -> dict[int, int]:
     """The tasks to give each key, by its hash, that holds more than half of one task's share.
 
     Fewer keys than twice the number of shuffle partitions can be that frequent.
     """
     pieces = 2 * shuffle_partitions(rows.sparkSession)
-    loads = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    key_hash = F.xxhash64(*lookup.keys).alias("key_hash")
+    if lookup.row_count is None:
+        loads, uncounted = rows.groupBy(key_hash).count(), {}
+    else:
+        loads = lookup.table.select(key_hash, lookup.row_count.alias("count"))
+        # A lookup doesn't know how many rows have no key, so these are always spread out.
+        uncounted = {NULL_KEY_HASH: pieces}
     tasks = F.col("count") * pieces / loads.agg(F.sum("count")).scalar()
     hot = loads.select("key_hash", tasks.alias("tasks")).where(F.col("tasks") > 1)
-    return {key.key_hash: math.ceil(key.tasks) for key in hot.collect()}
+    return {key.key_hash: math.ceil(key.tasks) for key in hot.collect()} | uncounted
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: dict[int, int], spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    hot_keys: dict[int, int],
+    spread_by: str,
+    partitions: int | None,
 ) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right.repartition(partitions, *on) if partitions else right, on, "left")
+
     if not hot_keys:
-        return rows.join(table, keys, "left")
+        return join(rows, table, keys)
     hot = F.broadcast(small_table(rows.sparkSession, hot_keys.items(), "_hash bigint, _tasks int"))
     tasks = F.coalesce("_tasks", F.lit(1))
 
@@ -96,5 +141,5 @@ def _salted_join(
 
     one_salt = F.pmod(F.hash(spread_by), tasks)
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
-    joined = salted(rows, one_salt).join(salted(table, every_salt), [*keys, "_salt"], "left")
+    joined = join(salted(rows, one_salt), salted(table, every_salt), [*keys, "_salt"])
     return joined.drop("_salt")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasecast.operators import text
-from leasecast.operators.joins import Lookup, fits_broadcast, join_lookups
+from leasecast.operators.joins import Lookup, fits_broadcast, join_back, join_lookups
 from leasecast.operators.keyed import latest_per_key
 from leasecast.operators.ordered import exact_medians, top_per_group, with_running
 from leasecast.plans.descriptions import description_tfidf
@@ -52,6 +52,15 @@ def test_lookup_join(spark, skewed, is_large):
         assert largest_task_share(joined) < 0.25
 
 
+def test_counts_joined_back_to_their_rows(spark, skewed):
+    table = skewed.dropna(subset="key").groupBy("key").count()
+    sizes = dict(table.collect())
+    with settings(spark, AS_IF_LARGE):
+        joined = join_back(skewed, Lookup(table, ["key"], False, row_count=F.col("count")))
+        assert_same_rows(joined, [(*row, sizes.get(row.key)) for row in skewed.collect()])
+        assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("limit, most", [("10485760b", 10 << 20), ("2MB", 2 << 20), ("512", 512)])
 def test_broadcasts_follow_the_limit_of_the_session(spark, limit, most):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):

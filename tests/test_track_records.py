@@ -2,6 +2,9 @@
 
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from leasecast.plans import track_records, track_records_sql
 from leasecast.sources.folders import latest_run
 from tests.awkward_tables import START, TABLES, listing
@@ -10,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     moved_records,
+    physical_plan,
     rows_of,
     settings,
     write_tables,
@@ -64,6 +68,42 @@ def test_own_label_leaves_no_trace_in_leave_one_out_scores(spark, tmp_path):
     assert encoding("low") == encoding("high")
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
+def test_leave_one_out_scores_of_odd_listings(spark, tmp_path, options):
+    with settings(spark, options):
+        scores = track_records.leave_one_out_scores(spark, write_listings(tmp_path, ODD_LISTINGS))
+        expected = [
+            ("first", 2, 10, 0.8, 2 / 3),
+            ("twice", 0, 10, 1.2, 4 / 3),
+            ("twice", 0, 10, 1.2, 4 / 3),
+            ("tied", 1, 10, 1.0, None),
+            (None, 2, 10, 0.8, 1.0),
+            ("last", 1, 10, 1.0, 2.0),
+            ("swapped", 0, -1, 1.0, 1.25),
+            ("no ids", 2, None, None, None),
+            ("undated", 2, None, None, 2 / 3),
+        ]
+        assert_same_rows(scores, expected)
+
+
+def test_leave_one_out_scores_tell_apart_ids_that_share_a_hash(spark, awkward_dir, monkeypatch):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: xxhash64(*columns) % 7)
+    with settings(spark, AS_IF_LARGE):
+        scores = track_records.leave_one_out_scores(spark, awkward_dir)
+        assert_matches_sql(scores, track_records_sql.LEAVE_ONE_OUT_SCORES, awkward_dir)
+
+
+def test_leave_one_out_scores_scan_twice_and_join_without_the_ids(spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE), moved_records(spark) as records:
+        scores = track_records.leave_one_out_scores(spark, awkward_dir)
+        steps = physical_plan(scores).splitlines()
+        listings = len(scores.collect())
+    assert records["read"] == 2 * listings
+    with_ids = [step for step in steps if "manager_id#" in step or "building_id#" in step]
+    assert with_ids and all("FileScan" in step or "xxhash64" in step for step in with_ids)
+
+
 def test_point_in_time_scores_of_odd_listings(spark, tmp_path):
     with settings(spark, AS_IF_LARGE):
         scores = track_records.point_in_time_scores(spark, write_listings(tmp_path, ODD_LISTINGS))
