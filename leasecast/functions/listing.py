point_in_time_scores: shuffle times and entities as numbers

Symptom: point_in_time_scores shuffled more bytes than its input table holds.
Evidence: On 300,000 listings, 32.0 of 43.9 MB came from the shuffle for the running sums, where each listing carried its posting time and the entity's name as text, once per id.
Fix: The time travels as one number that sorts as its text does, impossible dates included, and the entity as a small integer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 379 -> 323 s, shuffle 1.41 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 1290 -> 614 s, shuffle 8.76 -> 2.17 GB, spill 0.01 -> 0.00 GB, read 2.06 -> 2.07 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 671 -> 201 MB; with hot keys, at 1 GB of input CPU 335 -> 364 s, shuffle 1.31 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -39,6 +39,11 @@ def is_timestamp_text(created: Column) -> Column:
     return created.rlike(CREATED_PATTERN)
 
 
+def timestamp_number(created: Column) -> Column:
+    """The digits of a text in timestamp form as one number, which sorts just as the text does."""
+    return F.translate(created, "-: ", "").try_cast("bigint")
+
+
 def created_parts(created: Column) -> dict[str, Column]:
     """Month, day and hour as written, so that neither calendar nor time zone can alter them."""
     text = F.when(is_timestamp_text(created), created)

@@ -156,14 +156,23 @@ def encode_out_of_fold(labelled: DataFrame, folds: int) -> DataFrame:
     return join_lookups(labelled, *lookups).select(*labelled.columns, *map(score, ENTITIES))
 
 
-def encode_point_in_time(labelled: DataFrame) -> DataFrame:
+def encode_point_in_time(labelled: DataFrame, moment: Column | None = None) -> DataFrame:
     """Per ``row_id``, the number and mean label of its ids' listings strictly before ``created``.
 
     These are running sums along each id's listings. Ordering them by ``row_id`` too lets a moment
     with very many listings be cut into ranges.
+
+    Every listing is shuffled once per id, so the rows are kept narrow: the entity travels as a
+    number, and ``moment``, which must sort and tie as ``created`` does, travels in place of it.
     """
+    if moment is not None:
+        labelled = labelled.withColumn("created", moment)
+    numbers = {entity: number for number, entity in enumerate(ENTITIES)}
+    history = by_entity(labelled, "created", "row_id", "label").withColumns(
+        {"entity": translate(F.col("entity"), numbers), "n": F.lit(1)}
+    )
     running = with_running(
-        by_entity(labelled, "created", "row_id", "label").withColumn("n", F.lit(1)),
+        history,
         ENTITY_KEY,
         ["created", "row_id"],
         F.sum,
@@ -176,7 +185,7 @@ def encode_point_in_time(labelled: DataFrame) -> DataFrame:
     columns = []
     for entity in ENTITIES:
         earlier, points = (
-            F.max(F.when(F.col("entity") == entity, F.col(name)))
+            F.max(F.when(F.col("entity") == numbers[entity], F.col(name)))
             for name in ("earlier", "earlier_points")
         )
         columns.append(F.coalesce(earlier, F.lit(0)).alias(f"{entity}_listings"))

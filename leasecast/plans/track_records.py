@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasecast.functions.labels import label_mix_code, mean_label
-from leasecast.functions.listing import is_timestamp_text
+from leasecast.functions.listing import is_timestamp_text, timestamp_number
 from leasecast.operators import encoders
 from leasecast.operators.encoders import BUILDING, MANAGER, class_counts, lookups_from_counts
 from leasecast.operators.label_events import arrival_batches, encode_events
@@ -111,7 +111,7 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Listings whose posting time isn't in the standard form are left out.
     """
     dated = read_labelled_listings(spark, data_dir).where(is_timestamp_text(F.col("created")))
-    return encoders.encode_point_in_time(dated)
+    return encoders.encode_point_in_time(dated, timestamp_number(F.col("created")))
 
 
 def read_saved_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

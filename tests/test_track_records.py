@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from leasecast.operators import encoders
 from leasecast.plans import track_records, track_records_sql
 from leasecast.sources.folders import latest_run
 from tests.awkward_tables import START, TABLES, listing
@@ -125,6 +126,35 @@ def test_point_in_time_scores_shuffle_each_listing_only_a_few_times(spark, large
     assert records["shuffled"] < 5 * len(scores)
 
 
+def test_point_in_time_scores_shuffle_times_and_entities_as_numbers(spark, tmp_path, monkeypatch):
+    with_running, types = encoders.with_running, {}
+
+    def noting_types(frame, *args, **options):
+        types.update(frame.dtypes)
+        return with_running(frame, *args, **options)
+
+    monkeypatch.setattr(encoders, "with_running", noting_types)
+    # Made up for the test: impossible and malformed times, and repeated and missing ids.
+    rows = [
+        ("least", "m", "m", "0000-00-00 00:00:00", "high"),
+        ("impossible", "m", None, "2024-02-99 99:99:99", "low"),
+        ("impossible", "m", None, "2024-02-99 99:99:99", "low"),
+        (None, "m", "m", "2024-03-00 00:00:00", None),
+        ("greatest", "m", "m", "9999-99-99 99:99:99", "low"),
+        ("digits only", "m", "m", "20240101000000", "high"),
+        ("empty", "m", "m", "", "high"),
+        ("undated", "m", "m", None, "high"),
+    ]
+    scores = track_records.point_in_time_scores(spark, write_listings(tmp_path, rows))
+    expected = [
+        ("least", 0, None, 0, None),
+        ("impossible", 1, 2.0, 0, None),
+        ("greatest", 4, 0.75, 2, 1.5),
+    ]
+    assert_same_rows(scores, expected)
+    assert {name for name, kind in types.items() if kind == "string"} == {"entity_id", "row_id"}
+
+
 def test_a_correction_takes_the_old_count_back_and_a_replay_does_nothing(spark, tmp_path, out_dir):
     known = listing(row_id="1", manager_id="m", building_id=None, interest_level="medium")
 
